@@ -10,10 +10,17 @@ from importlib import resources
 
 
 def statements(package: str) -> dict[str, str]:
-    """A package's statements by query name, each complete with the shared views."""
-    views = resources.files(__name__).joinpath("shared_views.sql").read_text("utf-8")
+    """A package's complete statements by query name."""
+    folder = resources.files(package).joinpath("sql")
+    files = sorted(folder.iterdir(), key=str) if folder.is_dir() else []
     return {
-        file.name.removesuffix(".sql"): f"{views}SELECT * FROM (\n{file.read_text('utf-8')})"
-        for file in sorted(resources.files(package).joinpath("sql").iterdir(), key=str)
+        file.name.removesuffix(".sql"): with_shared_views(file.read_text("utf-8"))
+        for file in files
         if file.name.endswith(".sql")
     }
+
+
+def with_shared_views(statement: str) -> str:
+    """Put the views that statements share in front of one."""
+    views = resources.files(__name__).joinpath("shared_views.sql").read_text("utf-8")
+    return f"{views}SELECT * FROM (\n{statement}\n)"
