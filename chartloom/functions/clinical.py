@@ -18,15 +18,19 @@ PROBLEM_LIST_CONCEPT = 32840
 # How one resource of a bundle points at another.
 ID_PREFIX = "urn:uuid:"
 
-# The usual coding: flat objects of short ASCII strings, the first with exactly one unescaped code.
-# Text that matches is valid JSON, and matching takes less than half the time of parsing.
-_PLAIN = r"[ !#-\[\]-~]"
-_MEMBER = rf'"\w++": ?"{_PLAIN}*+"'
-_OTHER_MEMBER = rf'(?!"code"){_MEMBER}'
-_USUAL_CODING = (
-    rf'^\[\{{(?:{_OTHER_MEMBER}, ?)*+"code": ?"({_PLAIN}++)"(?:, ?{_OTHER_MEMBER})*+\}}'
-    rf"(?:, ?\{{{_MEMBER}(?:, ?{_MEMBER})*+\}})*+\]\z"
-)
+# A character that JSON allows in a string as it is. Java tests listed characters by one table
+# lookup, which is several times faster than testing a range.
+_PLAIN = r'[^"\\' + "".join(rf"\x{control:02x}" for control in range(32)) + "]"
+_TEXT = rf'{_PLAIN}*(?:\\["\\/]{_PLAIN}*)*+'
+
+
+def _usual_element(code: str) -> str:
+    return rf'\{{"system": ?"{_TEXT}", ?"code": ?"{code}"(?:, ?"display": ?"{_TEXT}")?\}}'
+
+
+# Nearly every coding has this shape. Text that matches is valid JSON, and matching takes a fifth
+# of the time of parsing. Any other text is parsed.
+_USUAL_CODING = rf"^\[{_usual_element(f'({_PLAIN}+)')}(?:, ?{_usual_element(_TEXT)})*+\]\z"
 
 
 def first_code(coding: Column | str) -> Column:

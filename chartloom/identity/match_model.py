@@ -16,6 +16,7 @@ from chartloom.functions.documents import Json
 from chartloom.identity.linkage import linked_groups, name_parts, tidy
 from chartloom.learning.classifier import fit_probability
 from chartloom.operators.edit_distance import close_pairs
+from chartloom.operators.lookup import Lookup
 from chartloom.operators.records import latest_patients
 from chartloom.sources.scratch import materialize, materialize_counted
 
@@ -76,7 +77,10 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         F.struct(F.concat(F.lit(f"{number}:"), *equal).alias("block"), F.col(close).alias("text"))
         for number, (equal, close) in enumerate(CANDIDATE_RULES)
     ]
-    return close_pairs(profiles.select("*", F.inline(F.array(*rules))), _MAX_EDITS)
+    blocked = profiles.select("*", F.inline(F.array(*rules))).where("block IS NOT NULL")
+    # Most phones and addresses belong to one record, which needs no search.
+    shared = Lookup(blocked.groupBy("block").count().where("count > 1"), "block")
+    return close_pairs(shared.join(blocked, "left_semi"), _MAX_EDITS)
 
 
 def _strangers(profiles: DataFrame, patients: int) -> DataFrame:

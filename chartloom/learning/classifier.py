@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.sources.scratch import materialize_measured
+from chartloom.sources.scratch import materialize_measured, new_path
 
 _HASHED_FEATURES = 1 << 13
 _MAX_STEPS = 25
@@ -31,14 +31,17 @@ def fit_probability(
     if positives in (0, seen):
         return lambda rows: rows.withColumn(output, F.lit((positives + 1) / (seen + 2)))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     # The penalty weighs as much as one example, so it fades as the data grows.
     learner = LogisticRegression(
         weightCol="count", regParam=1 / seen, standardization=False, maxIter=_MAX_STEPS, tol=1e-4
     )
-    model = learner.fit(hasher.transform(cells))
-    # The training summary holds the session, which cannot travel to executors with the model.
-    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    # A fresh model holds on to the session, which cannot travel to executors. A stored one does not.
+    path = new_path(examples.sparkSession, "model")
+    learner.fit(hasher.transform(cells)).save(path)
+    model = LogisticRegressionModel.load(path)
 
     def with_probability(rows: DataFrame) -> DataFrame:
         scored = model.transform(hasher.transform(rows))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,31 +12,24 @@ from chartloom.operators.lookup import Lookup
 from chartloom.session import shuffle_width
 
 
-def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
-    """The whole row with the least `order` per key. `totals` are aggregates over all its rows."""
-    return _one_per_key(rows, key, order, F.min_by, totals)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row with the least `order` per key."""
+    return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
-def last_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
-    """The whole row with the greatest `order` per key. `totals` are as in `first_per_key`."""
-    return _one_per_key(rows, key, order, F.max_by, totals)
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row with the greatest `order` per key."""
+    return top_per_key(rows, key, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
-def _one_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-    totals: dict[str, Column],
+def last_with_totals(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
+    """`last_per_key` with aggregates over all rows of the key. It also works on a stream."""
     others = [quoted(name) for name in rows.columns if name not in key and name not in totals]
-    chosen = choose(F.struct(*others), F.struct(*order)).alias("chosen")
-    grouped = rows.groupBy(*key).agg(chosen, *[total.alias(name) for name, total in totals.items()])
-    return grouped.select(*key, "chosen.*", *totals)
+    last = F.max_by(F.struct(*others), F.struct(*order)).alias("last")
+    grouped = rows.groupBy(*key).agg(last, *[total.alias(name) for name, total in totals.items()])
+    return grouped.select(*key, "last.*", *totals)
 
 
 def top_per_key(

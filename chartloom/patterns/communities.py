@@ -3,80 +3,119 @@
 The graph joins the codes that clearly go together. In each sweep a code looks for the neighbouring
 community that it is tied to most beyond chance (Barber and Clark, Physical Review E 80, 2009). Only
 a share of the codes moves at a time, so that two of them do not trade places for ever.
+
+Most codes are too rare for a clear tie to any single other code. Each of them then joins the
+community that its patients mainly belong to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartloom.operators.lookup import Lookup
 from chartloom.patterns.cooccurrence import associations
 from chartloom.sources.scratch import materialize, materialize_measured
 
 _MAX_SWEEPS = 25
 _MOVING_PERCENT = 70
 
-# The sweeps end once no more than this share of the codes would rather be elsewhere.
-_SETTLED_SHARE = 0.02
+# The sweeps end once the codes that would rather be elsewhere hold this share of all ties.
+_SETTLED_SHARE = 0.01
+
+# An untied code joins a community only if this many of its patients mainly belong there.
+_PATIENTS_TO_JOIN = 2
 
 
 def code_communities(sets: DataFrame, min_patients: int) -> DataFrame:
     """From `code_sets`, one row per `code` with its `community`.
 
     A community is named after its most common code. `community_size` counts its codes, `patients`
-    the code's own patients, and `cohesion` is the share of the code's ties that stay inside. A code
-    without any tie is a community of its own, with a null cohesion.
+    the code's own patients, and `cohesion` is the share of the code's ties that stay inside, null
+    without ties. A code that nothing places is a community of its own.
     """
     sets = materialize(sets)
     # Whole weights add up to the same totals in any order, so every run finds the same communities.
     ties = associations(sets, min_patients).selectExpr("code", "other", "ceil(10 * z_score) weight")
     ties = materialize(ties)
     labels = _propagate(ties)
-    cohesion = (
+    tied = (
         _pull(ties, labels)
         .join(labels, ["code", "label"], "right")
         .selectExpr("code", "label", "zeroifnull(pull) / degree AS cohesion")
     )
-    members = (
-        sets.select(F.explode("codes").alias("code"))
-        .groupBy("code")
-        .agg(F.count("*").alias("patients"))
-        .join(cohesion, "code", "left")
-        .withColumn("label", F.expr("(label, if(label IS NULL, code, NULL))"))
+    members = materialize(
+        _patients_choice(sets, labels)
+        .join(tied, "code", "left")
+        .selectExpr("code", "patients", "cohesion", "coalesce(label, choice) AS label")
     )
     communities = members.groupBy("label").agg(
-        F.expr("min_by(code, (-patients, code)) AS community"), F.expr("count(*) AS community_size")
+        F.expr("min_by(code, (-patients, code)) AS community"), F.expr("count(*) AS size")
     )
-    return members.join(communities, "label").select(
-        "code", "community", "community_size", "patients", "cohesion"
+    return members.join(communities, "label", "left").selectExpr(
+        "code",
+        "coalesce(community, code) AS community",
+        "coalesce(size, 1) AS community_size",
+        "patients",
+        "cohesion",
     )
 
 
 def _propagate(ties: DataFrame) -> DataFrame:
-    """Each tied `code` with its `degree` and the `label` that it settles on."""
-    alone = ties.groupBy("code").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("code"))
+    """Each tied `code` with its `degree`, the `label` it settles on and that label's `volume`."""
+    degrees = ties.groupBy("code").agg(F.sum("weight").alias("degree"))
+    alone = degrees.selectExpr("code", "degree", "code AS label", "degree AS volume")
     labels, total = materialize_measured(alone, F.zeroifnull(F.sum("degree")))
     for sweep in range(_MAX_SWEEPS if total else 0):
-        volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-        gain = f"pull - degree / {total} * (volume - if(label = current, degree, 0))"
-        wishes = (
-            _pull(ties, labels)
-            .join(volumes, "label")
-            .join(labels.selectExpr("code", "degree", "label AS current"), "code")
-            .groupBy("code", "degree", "current")
-            .agg(F.expr(f"max_by(label, ({gain}, label = current, label)) AS wish"))
+        labels, restless = materialize_measured(
+            _sweep(ties, labels, total, sweep), F.expr("sum(if(restless, degree, 0))")
         )
-        may_move = f"pmod(hash(code, {sweep}), 100) < {_MOVING_PERCENT}"
-        moved = wishes.selectExpr(
-            "code", "degree", f"if({may_move}, wish, current) AS label", "wish != current AS restless"
-        )
-        labels, restless = materialize_measured(moved, F.expr("avg(int(restless))"))
-        if restless <= _SETTLED_SHARE:
+        if restless <= _SETTLED_SHARE * total:
             break
-    return labels.select("code", "degree", "label")
+    return labels
+
+
+def _sweep(ties: DataFrame, labels: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+    """Move a share of the codes to their best label; `restless` marks all that wanted to move."""
+    gain = f"pull - degree / {total_weight} * (volume - if(label = current, degree, 0))"
+    wishes = (
+        _pull(ties, labels)
+        .join(labels.selectExpr("code", "degree", "label AS current"), "code")
+        .groupBy("code", "degree", "current")
+        .agg(F.expr(f"max_by(label, ({gain}, label = current, label)) AS wish"))
+    )
+    may_move = f"pmod(hash(code, {sweep}), 100) < {_MOVING_PERCENT}"
+    moved = wishes.selectExpr(
+        "code", "degree", f"if({may_move}, wish, current) AS label", "wish != current AS restless"
+    )
+    return moved.withColumn("volume", F.sum("degree").over(Window.partitionBy("label")))
 
 
 def _pull(ties: DataFrame, labels: DataFrame) -> DataFrame:
     """The weight of each code's ties to each label."""
-    labelled = ties.join(labels.selectExpr("code AS other", "label"), "other")
-    return labelled.groupBy("code", "label").agg(F.sum("weight").alias("pull"))
+    labelled = ties.join(labels.selectExpr("code AS other", "label", "volume"), "other")
+    return labelled.groupBy("code", "label", "volume").agg(F.sum("weight").alias("pull"))
+
+
+def _patients_choice(sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every `code` with its `patients`, and as `choice` the label that most of them mainly have."""
+    entries = sets.select("person_id", F.explode("codes").alias("code"))
+    main_labels = (
+        Lookup(labels.select("code", "label"), "code")
+        .join(entries, "inner")
+        .groupBy("person_id", "label")
+        .count()
+        .groupBy("person_id")
+        .agg(F.expr("max_by(label, (count, hash(person_id, label))) AS label"))
+    )
+    votes = (
+        sets.join(main_labels, "person_id", "left")
+        .select(F.explode("codes").alias("code"), "label")
+        .groupBy("code", "label")
+        .count()
+    )
+    is_option = f"label IS NOT NULL AND count >= {_PATIENTS_TO_JOIN}"
+    return votes.groupBy("code").agg(
+        F.expr("sum(count) AS patients"),
+        F.expr(f"max_by(label, (count, label)) FILTER (WHERE {is_option}) AS choice"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.clinical import first_code
 from chartloom.models.clinical import person_columns
-from chartloom.operators.keyed import last_per_key
+from chartloom.operators.keyed import last_per_key, last_with_totals
 from chartloom.operators.records import LOAD_ORDER, condition_rows, patient_rows
 from chartloom.sources.files import Folder
 from chartloom.sources.tables import Table
@@ -79,7 +79,7 @@ class CurrentPersons:
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
-        return last_per_key(
+        return last_with_totals(
             versions, ["person_id"], LOAD_ORDER, first_load_date=F.min("first_load_date")
         )
 

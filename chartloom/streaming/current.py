@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartloom.functions.clinical import gender_concept
 from chartloom.functions.times import written_date
 from chartloom.models.marts import with_concept_names
-from chartloom.operators.keyed import last_per_key
+from chartloom.operators.keyed import last_per_key, last_with_totals
 from chartloom.operators.records import condition_rows
 from chartloom.operators.resources import RESOURCE, kept_resources
 from chartloom.plans.merges import MergedTable
@@ -50,7 +50,7 @@ class PersonStream(Stream):
             )
         )
         newest_last = ["modified_at", "file_path", "entry_index"]
-        current = last_per_key(copies, ["person_id"], newest_last, copies=F.count("*"))
+        current = last_with_totals(copies, ["person_id"], newest_last, copies=F.count("*"))
         return current.drop("entry_index").writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, changed: DataFrame, increment: int) -> None:

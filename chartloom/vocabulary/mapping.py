@@ -131,7 +131,7 @@ def release_changes(old: DataFrame, new: DataFrame, raw_conditions: DataFrame) -
 def translations(raw_conditions: DataFrame) -> DataFrame:
     """Which codes of different systems providers write on the same condition, and how often."""
     # Two codings need two opening braces; most rows have one and are not parsed at all.
-    candidates = raw_conditions.where("code_coding LIKE '%{%{%'")
+    candidates = raw_conditions.where("substring_index(code_coding, '{', 2) != code_coding")
     codings = Json.parse("code_coding").cast("array<struct<system:string,code:string>>")
     shown = (
         condition_rows(candidates, "id", codings=F.array_distinct(codings))

@@ -79,3 +79,14 @@ def test_planted_communities_are_found_despite_a_placeholder(spark, tmp_path):
         assert (row.community_size, row.cohesion) == ((1, None) if row.code == "rare" else (8, 1))
     assert sorted(found.values()) == [*families, ["rare"]]
     assert all(name in members for name, members in found.items())
+
+
+def test_a_code_without_ties_joins_its_patients_community(spark, tmp_path):
+    rng = random.Random(6)
+    families = [[f"{letter}{n}" for n in range(8)] for letter in "AB"]
+    held = [(f"p{n}", code) for n in range(300) for code in rng.sample(families[n % 2], 4)]
+    held += [("p1", "rare"), ("p3", "rare"), ("p2", "rare")]
+    folder = write_snapshot(tmp_path, raw_conditions=[raw_condition("c", *pair) for pair in held])
+
+    found = {row.code: row for row in comorbidity_communities(spark, folder).collect()}
+    assert found["rare"][1:] == (found["B0"].community, 9, 3, None)

@@ -1,5 +1,6 @@
 """JSON text, time text and clinical codes. The corrupt texts are made up for the tests."""
 
+import json
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from chartloom.functions import times
 from chartloom.functions.clinical import bare_id, first_code, gender_concept, status_concept
 from chartloom.functions.documents import Json, is_one_object, parse_framed
 from chartloom.sources.scratch import small_frame
+from tests.builders import coding
 
 
 def check(spark, expression, cases, sql_type="STRING"):
@@ -57,7 +59,28 @@ def test_first_code(spark):
     check(spark, first_code("x"), cases)
 
 
+def test_the_usual_coding_reads_the_same_after_any_one_change(spark):
+    # Made up, and then corrupted in every place.
+    usual = '[{"system": "s", "code": "é1", "display": "a \\"b\\""}, {"system":"t","code":"2"}]'
+    texts = {
+        usual[:place] + change + usual[place + cut :]
+        for place in range(len(usual) + 1)
+        for change in ("", '"', "\\", "\t", ",", "}", "x")
+        for cut in (0, 1)
+    }
+
+    def parsed_code(text):
+        try:
+            return json.loads(text)[0]["code"]
+        except (ValueError, KeyError):
+            return None
+
+    check(spark, first_code("x"), {text: parsed_code(text) for text in texts})
+
+
 def test_first_code_of_a_very_long_coding(spark):
+    usual = json.dumps([{"system": "s", "code": "a", "display": '"' * 20_000}] * 20)
+    check(spark, first_code("x"), {usual: "a", coding(*"a" * 20_000): "a"})
     check(spark, first_code("x"), {"[" + ", ".join(['{"code": "a"}'] * 20_000) + "]": "a"})
 
 
