@@ -5,35 +5,22 @@ A command exits with 1 if any part of its work failed, even though the other par
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
-
+from chartloom import commands
 from chartloom.catalog import STREAMS, all_queries
-from chartloom.models.definitions import MODELS
-from chartloom.plans import status, upkeep
-from chartloom.plans.build import ModelRun, Status
-from chartloom.plans.data_checks import run_checks
-from chartloom.plans.ingest import Ingest
-from chartloom.plans.publish import CatalogDestination, FolderDestination, publish
-from chartloom.plans.seed import seed
-from chartloom.plans.workflow import run_workflow
+from chartloom.models.definitions import MODEL_OF_TABLE
+from chartloom.plans.upkeep import DEFAULT_PACKED_BYTES
 from chartloom.session import build_session
-from chartloom.sources.inbox import FolderInbox, Inbox, PackedInbox
-from chartloom.sources.schemas import RAW_TABLES
-from chartloom.sources.snapshot import Snapshot
-from chartloom.sources.vocabulary_file import VocabularyRecords
-from chartloom.sources.warehouse import SOURCE_LAYOUT, Warehouse
-from chartloom.streaming import feeds
+from chartloom.sources.warehouse import SOURCE_LAYOUT
+from chartloom.streaming.feeds import EVENT_TIMES
 
-Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], bool]
+AddCommand = Callable[..., ArgumentParser]
 
 _RETRY_DELAY_SECONDS = 300
-_SHOWN_ROWS = 100
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -44,174 +31,125 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0 if args.command(build_session(args.master), args) else 1
 
 
-def _run(spark: SparkSession, args: Arguments) -> bool:
-    """Seed the vocabulary, ingest the pending batches and rebuild every model."""
-    report = run_workflow(
-        Warehouse(spark, args.warehouse),
-        _inbox(spark, args),
-        VocabularyRecords.from_file(spark, args.vocabulary, args.separator),
-        retry_delay_seconds=args.retry_delay,
-    )
-    return not report.ingest.landing.failed_batches
-
-
-def _ingest(spark: SparkSession, args: Arguments) -> bool:
-    """Land and load all pending batches, or one named batch."""
-    warehouse = Warehouse(spark, args.warehouse)
-    report = Ingest(warehouse, _inbox(spark, args)).run(args.batch)
-    if args.show_status:
-        status.batch_status(warehouse, report).orderBy("batch_name").show(_SHOWN_ROWS, False)
-    return not report.landing.failed_batches
-
-
-def _seed(spark: SparkSession, args: Arguments) -> bool:
-    """Replace the stored vocabulary by that of a CSV file."""
-    records = VocabularyRecords.from_file(spark, args.vocabulary, args.separator)
-    seed(Warehouse(spark, args.warehouse), records)
-    return True
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="chartloom", description=__doc__)
+    parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    def add(name: str, command: Callable[..., bool], warehouse: bool = True) -> ArgumentParser:
+        added = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        if warehouse:
+            added.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+        return added
 
-def _models(spark: SparkSession, args: Arguments) -> bool:
-    """Build the staging, clinical and reporting tables."""
-    warehouse = Warehouse(spark, args.warehouse)
-    chosen = [model for model in MODELS if not args.select or model.table in args.select]
-    results = ModelRun(warehouse, warehouse, args.full_refresh, args.as_of).build_all(chosen)
-    return all(result.status is Status.BUILT for result in results.values())
+    _add_pipeline_commands(add)
+    _add_upkeep_commands(add)
+    _add_stream_commands(add)
+    _add_reading_commands(add)
+    return parser
 
 
-def _check(spark: SparkSession, args: Arguments) -> bool:
-    """Run the declared data checks on the stored models."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return run_checks(lambda table: warehouse.analytics(table).read()).passed
+def _add_pipeline_commands(add: AddCommand) -> None:
+    command = add("run", commands.run_all)
+    _take_inbox(command)
+    _take_vocabulary(command)
+    _take_retry_delay(command)
 
+    command = add("ingest", commands.ingest)
+    _take_inbox(command)
+    command.add_argument("--batch", help="only this batch, named exactly")
+    command.add_argument("--show-status", action="store_true", help="print each batch's state")
 
-def _publish(spark: SparkSession, args: Arguments) -> bool:
-    """Replace the published copies of the ten model tables."""
-    options = dict(option.split("=", 1) for option in args.option)
-    if args.database:
-        destination = CatalogDestination(args.database, args.format, options)
-    else:
-        destination = FolderDestination(args.folder, args.format, options)
-    warehouse = Warehouse(spark, args.warehouse)
-    return not publish(warehouse, destination, retry_delay_seconds=args.retry_delay).errors
+    _take_vocabulary(add("seed", commands.seed_vocabulary))
 
+    command = add("models", commands.build_models)
+    command.add_argument("--full-refresh", action="store_true", help="discard the stored rows")
+    command.add_argument("--as-of", type=date.fromisoformat, help="the day of ages; default today")
+    command.add_argument("--select", nargs="+", choices=MODEL_OF_TABLE, metavar="TABLE")
 
-def _import(spark: SparkSession, args: Arguments) -> bool:
-    """Take over an existing landing zone, ledger, raw tables and vocabulary from a snapshot."""
-    warehouse = Warehouse(spark, args.warehouse)
-    upkeep.import_tables(warehouse, Snapshot(spark, args.snapshot), args.tables)
-    return True
+    add("check", commands.check_models)
 
+    command = add("publish", commands.publish_models)
+    target = command.add_mutually_exclusive_group(required=True)
+    target.add_argument("--folder", help="write one subfolder per table here")
+    target.add_argument("--database", help="write tables to this database of a Spark catalog")
+    target.add_argument("--connector", help="write through this data source, such as jdbc")
+    command.add_argument("--format", default="parquet", help="of a folder's or database's tables")
+    _take_pairs(command, "--option", "a writer option; for a connector, one must contain {table}")
+    _take_retry_delay(command)
 
-def _repair(spark: SparkSession, args: Arguments) -> bool:
-    """Remove the raw rows that a retried load appended twice."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for name in RAW_TABLES.values():
-        upkeep.remove_double_loads(warehouse.source(name))
-    return True
+    command = add("merge", commands.merge_load)
+    command.add_argument("--load-date", required=True, type=date.fromisoformat)
 
 
-def _compact(spark: SparkSession, args: Arguments) -> bool:
-    """Pack the landing zone into few large files."""
-    zone = Warehouse(spark, args.warehouse).landing_zone
-    upkeep.pack_objects(zone.read(), zone, args.file_bytes)
-    return True
+def _add_upkeep_commands(add: AddCommand) -> None:
+    command = add("import", commands.import_snapshot)
+    command.add_argument("--snapshot", required=True, help="a folder of NAME.parquet tables")
+    command.add_argument("--tables", nargs="+", choices=SOURCE_LAYOUT, default=list(SOURCE_LAYOUT))
 
+    add("repair", commands.repair)
+    _take_inbox(add("recover", commands.recover))
 
-def _stream(spark: SparkSession, args: Arguments) -> bool:
-    """Start or resume a stream."""
-    stream = STREAMS[args.name](Warehouse(spark, args.warehouse))
-    if args.feed:
-        feed = feeds.packed_feed(spark, args.feed, stream.feed_table)
-    elif stream.feed_table == "bundle_files":
-        feed = feeds.bundle_folder_feed(spark, args.inbox)
-    else:
-        raise ValueError(f"the stream {args.name} needs a --feed of {stream.feed_table}")
-    stream.start(feed, args.interval).awaitTermination()
-    return True
+    command = add("compact", commands.compact)
+    command.add_argument("--objects", help="a folder of files BATCH/TYPE/ID.json to add")
+    command.add_argument("--file-bytes", type=int, default=DEFAULT_PACKED_BYTES)
 
 
-def _heartbeat(spark: SparkSession, args: Arguments) -> bool:
-    """Tell a quiet feed the time, so that its streams store their last results."""
-    feeds.send_heartbeat(spark, args.feed, args.table, args.now)
-    return True
+def _add_stream_commands(add: AddCommand) -> None:
+    command = add("stream", commands.run_stream)
+    command.add_argument("name", choices=STREAMS)
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feed", help="a folder that the stream's input arrives in, as Parquet")
+    source.add_argument("--inbox", help="batch folders that bundle files arrive in")
+    command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
 
+    command = add("heartbeat", commands.send_heartbeat, warehouse=False)
+    command.add_argument("table", choices=EVENT_TIMES)
+    command.add_argument("--feed", required=True)
+    command.add_argument("--now", type=datetime.fromisoformat, default=datetime.now())
 
-def _query(spark: SparkSession, args: Arguments) -> bool:
-    """Run a query on a warehouse or a snapshot."""
-    rows = all_queries()[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(_SHOWN_ROWS, truncate=False)
-    return True
 
+def _add_reading_commands(add: AddCommand) -> None:
+    queries = all_queries()
+    command = add("query", commands.run_query, warehouse=False)
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
+    command.add_argument("name", choices=queries, metavar="NAME", help="one of those below")
+    command.add_argument("--data", required=True, help="a warehouse root or a snapshot folder")
+    _take_inbox(command, required=False)
+    command.add_argument("--release", help="the CSV file of the vocabulary's next release")
+    _take_pairs(command, "--set", "a parameter of the query, such as as_of=2026-01-01")
+    _take_output(command)
 
-def _inbox(spark: SparkSession, args: Arguments) -> Inbox:
-    if args.packed:
-        return PackedInbox(spark.read.parquet(args.inbox))
-    return FolderInbox(spark, args.inbox)
+    command = add("sql", commands.run_sql)
+    command.add_argument("statement")
+    _take_output(command)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="chartloom", description=__doc__)
-    parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _take_inbox(command: ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--inbox", required=required, help="a folder with one subfolder per batch")
+    command.add_argument("--packed", action="store_true", help="the inbox is a Parquet table")
 
-    def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, text = command.__name__.lstrip("_"), command.__doc__
-        added = commands.add_parser(name, help=text, description=text, parents=shared)
-        added.set_defaults(command=command)
-        return added
 
-    warehouse, inbox, vocabulary, retry = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
-    inbox.add_argument("--inbox", required=True, help="a folder with one subfolder per batch")
-    inbox.add_argument("--packed", action="store_true", help="the inbox is a Parquet table of files")
-    vocabulary.add_argument("--vocabulary", required=True, help="the vocabulary's CSV file")
-    vocabulary.add_argument("--separator", default=",")
-    retry.add_argument("--retry-delay", type=float, default=_RETRY_DELAY_SECONDS, metavar="SECONDS")
+def _take_vocabulary(command: ArgumentParser) -> None:
+    command.add_argument("--vocabulary", required=True, help="the vocabulary's CSV file")
+    command.add_argument("--separator", default=",")
 
-    add(_run, warehouse, inbox, vocabulary, retry)
-    command = add(_ingest, warehouse, inbox)
-    command.add_argument("--batch", help="only this batch, named exactly")
-    command.add_argument("--show-status", action="store_true", help="print each batch's state")
-    add(_seed, warehouse, vocabulary)
 
-    command = add(_models, warehouse)
-    command.add_argument("--full-refresh", action="store_true", help="discard the stored rows")
-    command.add_argument("--as-of", type=date.fromisoformat, help="the day of ages; default today")
-    command.add_argument("--select", nargs="+", choices=[m.table for m in MODELS], metavar="TABLE")
-    add(_check, warehouse)
+def _take_retry_delay(command: ArgumentParser) -> None:
+    command.add_argument("--retry-delay", type=float, default=_RETRY_DELAY_SECONDS, help="seconds")
 
-    command = add(_publish, warehouse, retry)
-    target = command.add_mutually_exclusive_group(required=True)
-    target.add_argument("--folder", help="write one subfolder per table here")
-    target.add_argument("--database", help="write tables to this database of a Spark catalog")
-    command.add_argument("--format", default="parquet")
-    command.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
 
-    command = add(_import, warehouse)
-    command.add_argument("--snapshot", required=True, help="a folder of NAME.parquet tables")
-    command.add_argument("--tables", nargs="+", choices=SOURCE_LAYOUT, default=list(SOURCE_LAYOUT))
-    add(_repair, warehouse)
-    command = add(_compact, warehouse)
-    command.add_argument("--file-bytes", type=int, default=upkeep.DEFAULT_PACKED_BYTES)
+def _take_output(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="a new folder for all rows; without it, print the first")
 
-    command = add(_stream, warehouse)
-    command.add_argument("name", choices=STREAMS)
-    source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--feed", help="a folder that Parquet files of the stream's input arrive in")
-    source.add_argument("--inbox", help="batch folders that bundle files arrive in")
-    command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
 
-    command = add(_heartbeat)
-    command.add_argument("table", choices=feeds.EVENT_TIMES)
-    command.add_argument("--feed", required=True)
-    command.add_argument("--now", type=datetime.fromisoformat, default=datetime.now())
+def _take_pairs(command: ArgumentParser, flag: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
 
-    command = add(_query)
-    command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    command.add_argument("--data", required=True, help="a warehouse root or a snapshot folder")
-    command.add_argument("--output", help="a new folder for all rows; without it, print the first")
-    return parser
+    command.add_argument(
+        flag, action="append", type=pair, default=[], metavar="KEY=VALUE", help=meaning
+    )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.models.marts import with_concept_names
+from chartloom.operators.quantiles import day_quantiles
 from chartloom.operators.records import condition_rows
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch and a standard error of 0.8%.
@@ -52,26 +53,13 @@ def roll_up(sketches: DataFrame) -> DataFrame:
 
 
 def duration_quantiles(raw_conditions: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Quantiles of the days that each code's resolved conditions lasted.
-
-    Durations are whole days, so a histogram is as small as a sketch and has no error.
-    """
-    histogram = (
+    """Quantiles of the days that each code's resolved conditions lasted."""
+    durations = (
         condition_rows(raw_conditions, "code", "start_date", "end_date")
         .where("code IS NOT NULL AND end_date >= start_date")
-        .groupBy("code", F.datediff("end_date", "start_date").alias("days"))
-        .count()
-    )
-    code = Window.partitionBy("code")
-    ranked = histogram.withColumns(
-        {"so_far": F.sum("count").over(code.orderBy("days")), "total": F.sum("count").over(code)}
-    )
-    return ranked.groupBy("code").agg(
-        F.expr("sum(count) AS resolved"),
-        F.expr("min(days) AS min_days"),
-        *[F.expr(f"min(if(100 * so_far >= {p} * total, days, NULL)) AS p{p}_days") for p in percents],
-        F.expr("max(days) AS max_days"),
+        .withColumn("days", F.datediff("end_date", "start_date"))
     )
+    return day_quantiles(durations, "code", percents, count="resolved")
 
 
 def _person_sketch() -> Column:

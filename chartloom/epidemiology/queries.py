@@ -1,4 +1,4 @@
-"""Rates, timelines and cohorts as queries over the source tables in `data_dir`."""
+"""Rates, timelines and cohorts as queries over the source tables in `data`."""
 
 from __future__ import annotations
 
@@ -7,101 +7,132 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.epidemiology import estimates, rates, timelines
-from chartloom.sources.snapshot import SNAPSHOT_DATE, read_tables
+from chartloom.epidemiology import corrected, estimates, rates, signals, timelines
+from chartloom.sources.snapshot import SNAPSHOT_DATE, Data, read_tables
 from chartloom.sources.warehouse import stored
 
 _RAW = ("raw_conditions", "raw_patients")
 
 
-def condition_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_status_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Active and resolved conditions per code, by their clinical status."""
-    return rates.status_counts(*read_tables(spark, data_dir, "raw_conditions"))
+    return rates.status_counts(*read_tables(spark, data, "raw_conditions"))
+
+
+def corrected_prevalence(spark: SparkSession, data: Data) -> DataFrame:
+    """Children per standard concept, without repeated loads, retractions or a child's other ids."""
+    tables = read_tables(spark, data, *_RAW, "concept", "concept_relationship")
+    return corrected.children_per_concept(*tables)
 
 
 def prevalence_cube(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Store each code's prevalence by gender and age band, with all subtotals."""
-    cube = rates.rates_by_gender_and_age(*read_tables(spark, data_dir, *_RAW), as_of)
+    cube = rates.rates_by_gender_and_age(*read_tables(spark, data, *_RAW), as_of)
     return stored(cube, "prevalence_cube", output_dir)
 
 
-def prevalence_by_city(spark: SparkSession, data_dir: str, min_cases: int = 11) -> DataFrame:
+def prevalence_by_city(spark: SparkSession, data: Data, min_cases: int = 11) -> DataFrame:
     """Prevalence by home city for sharing, hiding counts small enough to identify a child."""
-    return rates.rates_by_city(*read_tables(spark, data_dir, *_RAW), min_cases)
+    return rates.rates_by_city(*read_tables(spark, data, *_RAW), min_cases)
 
 
-def provider_standardized_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_standardized_ratios(spark: SparkSession, data: Data) -> DataFrame:
     """Each provider's prevalence against what its mix of ages and genders predicts."""
-    return rates.standardized_ratios(*read_tables(spark, data_dir, *_RAW))
+    return rates.standardized_ratios(*read_tables(spark, data, *_RAW))
 
 
-def top_conditions_by_onset_age(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_conditions_by_onset_age(spark: SparkSession, data: Data, places: int = 10) -> DataFrame:
     """The most common conditions at each age of onset."""
-    return rates.top_codes_by_age(*read_tables(spark, data_dir, *_RAW, "concept"), places)
+    return rates.top_codes_by_age(*read_tables(spark, data, *_RAW, "concept"), places)
 
 
-def yearly_incidence(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+def yearly_incidence(spark: SparkSession, data: Data, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """First diagnoses per code and year, against the children still at risk."""
-    return rates.incidence(*read_tables(spark, data_dir, *_RAW), as_of)
+    return rates.incidence(*read_tables(spark, data, *_RAW), as_of)
 
 
 def monthly_active_patients(
-    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The patients who have each condition on the first day of every month."""
-    return timelines.monthly_census(*read_tables(spark, data_dir, "raw_conditions"), as_of)
+    return timelines.monthly_census(*read_tables(spark, data, "raw_conditions"), as_of)
+
+
+def unusual_case_months(
+    spark: SparkSession,
+    data: Data,
+    as_of: date = SNAPSHOT_DATE,
+    baseline_years: int = 5,
+    min_cases: int = 5,
+    min_z: float = 3.0,
+) -> DataFrame:
+    """The months in which a condition had far more cases than in that season of earlier years."""
+    (conditions,) = read_tables(spark, data, "raw_conditions")
+    return signals.excess_months(conditions, as_of, baseline_years, min_cases, min_z)
+
+
+def observation_periods(
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    as_of: date = SNAPSHOT_DATE,
+    max_gap_days: int = 548,
+) -> DataFrame:
+    """Store the spans in which each patient was in care, as denominators for studies."""
+    periods = timelines.observed_periods(*read_tables(spark, data, *_RAW), as_of, max_gap_days)
+    return stored(periods, "observation_period", output_dir)
 
 
 def condition_eras(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_gap_days: int = 30
+    spark: SparkSession, data: Data, output_dir: str | None = None, max_gap_days: int = 30
 ) -> DataFrame:
     """Store each person's nearby occurrences of a condition as continuous eras of illness."""
-    eras = timelines.eras(*read_tables(spark, data_dir, "raw_conditions"), max_gap_days)
+    eras = timelines.eras(*read_tables(spark, data, "raw_conditions"), max_gap_days)
     return stored(eras, "condition_era", output_dir)
 
 
 def time_to_resolution(
-    spark: SparkSession, data_dir: str, after_days: Sequence[int] = (30, 90, 365)
+    spark: SparkSession, data: Data, after_days: Sequence[int] = (30, 90, 365)
 ) -> DataFrame:
     """The share of each condition's cases that stay unresolved, allowing for open cases."""
-    return timelines.share_unresolved(*read_tables(spark, data_dir, "raw_conditions"), after_days)
+    return timelines.share_unresolved(*read_tables(spark, data, "raw_conditions"), after_days)
 
 
-def patient_condition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_condition_profile(spark: SparkSession, data: Data) -> DataFrame:
     """One row per patient that sums up their conditions across providers."""
-    return timelines.patient_summaries(*read_tables(spark, data_dir, *_RAW))
+    return timelines.patient_summaries(*read_tables(spark, data, *_RAW))
 
 
 def confirmed_case_cohorts(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     output_dir: str | None = None,
     confirm_days: tuple[int, int] = (30, 365),
     lookback_days: int = 365,
 ) -> DataFrame:
     """Store a cohort per condition: patients with a second diagnosis that confirms the first."""
-    (conditions,) = read_tables(spark, data_dir, "raw_conditions")
+    (conditions,) = read_tables(spark, data, "raw_conditions")
     cases = timelines.confirmed_cases(conditions, confirm_days, lookback_days)
     return stored(cases, "confirmed_case_cohort", output_dir)
 
 
-def approx_condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_condition_prevalence(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct patients per condition, for dashboards over very large tables."""
-    return estimates.estimated_prevalence(*read_tables(spark, data_dir, "raw_conditions", "concept"))
+    return estimates.estimated_prevalence(*read_tables(spark, data, "raw_conditions", "concept"))
 
 
 def approx_patient_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Estimated distinct patients per provider, year and overall, from small stored summaries."""
-    sketches = estimates.patient_sketches(*read_tables(spark, data_dir, "raw_conditions"))
+    sketches = estimates.patient_sketches(*read_tables(spark, data, "raw_conditions"))
     return estimates.roll_up(stored(sketches, "patient_sketch", output_dir))
 
 
 def approx_duration_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 90, 99)
+    spark: SparkSession, data: Data, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Typical and long durations of each resolved condition."""
-    return estimates.duration_quantiles(*read_tables(spark, data_dir, "raw_conditions"), percents)
+    return estimates.duration_quantiles(*read_tables(spark, data, "raw_conditions"), percents)

@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions.clinical import GENDER_CONCEPTS, first_code, status_concept
+from chartloom.functions.clinical import first_code, gender_label, status_concept
 from chartloom.functions.times import completed_years
 from chartloom.operators.keyed import top_per_key
 from chartloom.operators.lookup import Lookup
-from chartloom.operators.records import condition_rows, latest_patients, person_codes
+from chartloom.operators.records import condition_rows, home_area, latest_patients, person_codes
 from chartloom.vocabulary.links import condition_concepts
 
 
@@ -37,15 +37,16 @@ def rates_by_gender_and_age(
 
     A patient is in exactly one group, so subtotals are sums of the finest counts.
     """
-    genders = [F.when(F.col("gender_concept_id") == n, name) for name, n in GENDER_CONCEPTS.items()]
     age = as_of.year - F.year("birth_date")
     age_band = (
-        F.when(age >= 15, "15+").when(age >= 10, "10-14").when(age >= 5, "5-9").when(age >= 0, "0-4")
+        F.when(age >= 15, "15+")
+        .when(age >= 10, "10-14")
+        .when(age >= 5, "5-9")
+        .when(age >= 0, "0-4")
+        .otherwise("unknown")
     )
     patients = latest_patients(raw_patients, "gender_concept_id", "birth_date").select(
-        "person_id",
-        F.coalesce(*genders, F.lit("unknown")).alias("gender"),
-        age_band.otherwise("unknown").alias("age_band"),
+        "person_id", gender_label("gender_concept_id").alias("gender"), age_band.alias("age_band")
     )
     group = ["gender", "age_band"]
 
@@ -65,10 +66,7 @@ def rates_by_gender_and_age(
 def rates_by_city(raw_conditions: DataFrame, raw_patients: DataFrame, min_cases: int) -> DataFrame:
     """Prevalence per home city and code. Fewer than `min_cases` could identify a child: hidden."""
     group = ["state", "city"]
-    patients = latest_patients(raw_patients, "home").selectExpr(
-        "person_id",
-        *[f"coalesce(nullif(upper(trim(home.{part})), ''), 'UNKNOWN') AS {part}" for part in group],
-    )
+    patients = latest_patients(raw_patients, "home").select("person_id", *home_area())
     cases, population = _cases_and_population(raw_conditions, patients, group)
     shown = F.when(F.col("cases") >= min_cases, F.col("cases"))
     return cases.join(population, group).select(

@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.operators.records import condition_rows, latest_conditions
+from chartloom.functions.times import written_date
+from chartloom.operators.records import condition_rows, latest_conditions, latest_patients
 
 
 def eras(raw_conditions: DataFrame, max_gap_days: int) -> DataFrame:
@@ -46,6 +47,37 @@ def eras(raw_conditions: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
+def observed_periods(
+    raw_conditions: DataFrame, raw_patients: DataFrame, as_of: date, max_gap_days: int
+) -> DataFrame:
+    """The spans in which each patient was in care, so that no diagnosis can mean no illness.
+
+    Every day on which a condition began, ended or was recorded is a contact, unless it lies
+    outside the patient's life or after `as_of`. A longer silence than `max_gap_days` ends a period.
+    """
+    recorded = written_date("recordeddate")
+    contacts = (
+        condition_rows(raw_conditions, "person_id", "start_date", "end_date", recorded=recorded)
+        .selectExpr("person_id", "explode(array(start_date, end_date, recorded)) AS day")
+        .dropna()
+        .distinct()
+    )
+    life = F.coalesce("birth_date", "day"), F.least("death_date", F.lit(as_of))
+    history = Window.partitionBy("person_id").orderBy("day")
+    return (
+        contacts.join(latest_patients(raw_patients, "birth_date", "death_date"), "person_id")
+        .where(F.col("day").between(*life))
+        .withColumn("after_silence", F.datediff("day", F.lag("day").over(history)) > max_gap_days)
+        .withColumn("period_no", F.count_if("after_silence").over(history).cast("int") + 1)
+        .groupBy("person_id", "period_no")
+        .agg(
+            F.min("day").alias("period_start"),
+            F.max("day").alias("period_end"),
+            F.count("*").alias("contact_days"),
+        )
+    )
+
+
 def monthly_census(raw_conditions: DataFrame, as_of: date) -> DataFrame:
     """The distinct persons who have each code on the first day of each month up to `as_of`.
 

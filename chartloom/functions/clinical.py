@@ -15,8 +15,13 @@ GENDER_CONCEPTS = {"male": 8507, "female": 8532}
 STATUS_CONCEPTS = {"active": 9181, "resolved": 37109701}
 PROBLEM_LIST_CONCEPT = 32840
 
-# How one resource of a bundle points at another.
+# The verification statuses with which a provider rules out or withdraws a condition.
+REFUTED = "refuted"
+RETRACTED = "entered-in-error"
+
+# How one resource of a bundle points at another, and how some providers point at a patient instead.
 ID_PREFIX = "urn:uuid:"
+RELATIVE_PREFIX = "Patient/"
 
 # A character that JSON allows in a string as it is. Java tests listed characters by one table
 # lookup, which is several times faster than testing a range.
@@ -49,6 +54,12 @@ def gender_concept(gender: Column | str) -> Column:
     return _concept_of(lambda name: F.rlike(gender, F.lit(rf"(?i)^{name}\z")), GENDER_CONCEPTS)
 
 
+def gender_label(concept_id: str) -> Column:
+    """`male`, `female` or `unknown`, for a column of gender concept ids."""
+    labels = [F.when(F.col(concept_id) == known, name) for name, known in GENDER_CONCEPTS.items()]
+    return F.coalesce(*labels, F.lit("unknown"))
+
+
 def status_concept(status: str) -> Column:
     """The concept id of a column that holds exactly `active` or `resolved`, else 0."""
     return _concept_of(lambda name: F.col(status) == name, STATUS_CONCEPTS)

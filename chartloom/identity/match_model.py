@@ -1,24 +1,26 @@
 """Learning from linked records what two records of one child look like.
 
-Providers link only some of the true duplicates, so an unlinked pair is not known to be two
-children. A classifier therefore learns the chance that a pair is linked, and dividing by that
-chance among linked pairs gives the chance that it is one child (Elkan and Noto, KDD 2008). Twins
-and siblings are among the candidates on purpose: they teach the model that a shared home, phone and
-surname are not enough.
+The model is that of Fellegi and Sunter (JASA, 1969) with three kinds of pair. Linked records show
+how the fields of one child agree, and random pairs show how those of strangers do. Siblings, twins
+among them, share a given name and a gender only by chance, and how their other fields agree is
+estimated from the unlinked candidates. So a common home, phone and surname are not enough.
+
+Spark finds and compares the pairs. The model is fitted to the count of each pattern of agreement,
+of which there are a few thousand at most.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.documents import Json
 from chartloom.identity.linkage import linked_groups, name_parts, tidy
-from chartloom.learning.classifier import fit_probability
 from chartloom.operators.edit_distance import close_pairs
 from chartloom.operators.lookup import Lookup
 from chartloom.operators.records import latest_patients
-from chartloom.sources.scratch import materialize, materialize_counted
+from chartloom.sources.scratch import materialize, materialize_counted, small_frame
 
 # Two records are candidates if, for any rule, they are equal in the first fields and at most two
 # edits apart in the last. Each rule is matched exactly; no candidate is left out.
@@ -30,9 +32,17 @@ CANDIDATE_RULES = (
     (("birth_date", "address"), "family"),
 )
 _MAX_EDITS = 2
+
+# A phone or address of more patients than this is a clinic's or a placeholder. It tells nothing
+# about a family and counts as missing.
+_LARGEST_HOUSEHOLD = 100
+
 _SPELLED_FIELDS = ("given", "family", "birth_date")
-_EXACT_FIELDS = ("gender", "address", "phone", "birth_order")
-_AGREEMENTS = [f"{field}_agreement" for field in (*_SPELLED_FIELDS, *_EXACT_FIELDS)]
+_FIELDS = (*_SPELLED_FIELDS, "gender", "address", "phone", "birth_order")
+_SHARED_BY_CHANCE = ("given", "gender")
+_AGREEMENTS = [f"{field}_agreement" for field in _FIELDS]
+_LEVELS = ("same", "close", "different")
+_FITTING_STEPS = 50
 
 
 def match_scores(raw_patients: DataFrame) -> DataFrame:
@@ -41,37 +51,87 @@ def match_scores(raw_patients: DataFrame) -> DataFrame:
     The probability is null if no candidates are linked, since there is then nothing to learn from.
     """
     profiles, patients = materialize_counted(_profiles(raw_patients))
-    pairs = materialize(
-        _compared(_candidates(profiles), is_candidate=True)
-        .distinct()
-        .union(_compared(_strangers(profiles, patients), is_candidate=False))
+    profiles = _without_placeholders(profiles)
+    candidates = materialize(_compared(_candidates(profiles)).distinct())
+    patterns = (
+        candidates.withColumn("is_random", F.lit(False))
+        .union(_compared(_random_pairs(profiles, patients)).withColumn("is_random", F.lit(True)))
+        .groupBy(F.array(*_AGREEMENTS).alias("levels"))
+        .agg(
+            F.expr("sum(if(is_random, 0, link_weight)) AS linked"),
+            F.expr("count_if(link_weight = 0 AND NOT is_random) AS unlinked"),
+            F.expr("count_if(link_weight = 0 AND is_random) AS random"),
+        )
+        .collect()
     )
-    with_chance = fit_probability(pairs, _AGREEMENTS, "linked", "link_chance")
-    scored = with_chance(pairs.where("is_candidate"))
-    chance_if_same = scored.where("linked").agg(F.avg("link_chance")).first()[0]
-    probability = F.least(F.col("link_chance") / chance_if_same, F.lit(1.0)) if chance_if_same else None
-    return scored.where("NOT linked").select(
-        "id_a", "id_b", *_AGREEMENTS, F.lit(probability).cast("double").alias("match_probability")
+    scores = []
+    if any(pattern.linked for pattern in patterns):
+        levels, *counts = map(np.array, zip(*patterns, strict=True))
+        scores = zip(levels.tolist(), _fit(levels, *counts, patients).tolist(), strict=True)
+    model = small_frame(profiles.sparkSession, scores, "levels ARRAY<STRING>, probability DOUBLE")
+    return (
+        candidates.where("link_weight = 0")
+        .join(F.broadcast(model), F.array(*_AGREEMENTS) == F.col("levels"), "left")
+        .select("id_a", "id_b", *_AGREEMENTS, F.col("probability").alias("match_probability"))
     )
 
 
+def _fit(
+    levels: np.ndarray, linked: np.ndarray, unlinked: np.ndarray, random: np.ndarray, patients: int
+) -> np.ndarray:
+    """The chance that an unlinked pair of each pattern is one child, by expectation maximisation."""
+    shows = levels[:, :, None] == np.array(_LEVELS)
+
+    def level_shares(pairs: np.ndarray) -> np.ndarray:
+        counts = np.einsum("p,pfl->fl", pairs, shows) + 0.5
+        return counts / counts.sum(axis=1, keepdims=True)
+
+    def likelihood(shares: np.ndarray) -> np.ndarray:
+        return np.where(shows, shares, 1).prod(axis=(1, 2))
+
+    of_one_child, of_strangers = level_shares(linked), level_shares(random)
+    by_chance = np.isin(_FIELDS, _SHARED_BY_CHANCE)[:, None]
+    strangers = patients * (patients - 1) / 2 * likelihood(of_strangers)
+    one_child = siblings = np.full(len(levels), 0.5)
+    for _ in range(_FITTING_STEPS):
+        of_siblings = np.where(by_chance, of_strangers, level_shares(unlinked * siblings))
+        one_child = (unlinked @ one_child + 1) * likelihood(of_one_child)
+        siblings = (unlinked @ siblings + 1) * likelihood(of_siblings)
+        total = one_child + siblings + strangers
+        one_child, siblings = one_child / total, siblings / total
+    return one_child.round(6)
+
+
 def _profiles(raw_patients: DataFrame) -> DataFrame:
     contacts = Json.parse("telecom").cast("array<struct<system:string,value:string>>")
-    phone = F.get(F.filter(contacts, lambda contact: contact["system"] == "phone"), 0)["value"]
     fields = ("main_name", "birth_date", "gender_concept_id", "home", "multiplebirthinteger")
-    patients = latest_patients(raw_patients, *fields, phone=F.regexp_replace(phone, r"\D", ""))
+    patients = latest_patients(raw_patients, *fields, contacts=contacts)
+    phone = F.expr("get(contacts.value, int(array_position(contacts.system, 'phone')) - 1)")
+    address = F.concat(tidy(F.get("home.line", 0)), F.expr("' ' || coalesce(home.postalCode, '')"))
     return patients.join(linked_groups(raw_patients), "person_id", "left").select(
         F.col("person_id").alias("id"),
         "master_id",
+        "group_size",
         *[part.alias(name) for name, part in name_parts().items()],
         F.col("birth_date").cast("string"),
         F.nullifzero("gender_concept_id").alias("gender"),
-        tidy(F.expr("trim(get(home.line, 0)) || ' ' || coalesce(home.postalCode, '')")).alias("address"),
-        tidy("phone").alias("phone"),
+        address.alias("address"),
+        tidy(F.regexp_replace(phone, r"\D", "")).alias("phone"),
         F.col("multiplebirthinteger").alias("birth_order"),
     )
 
 
+def _without_placeholders(profiles: DataFrame) -> DataFrame:
+    counts = profiles.selectExpr("explode(array(address, phone)) AS value").groupBy("value").count()
+    placeholders = Lookup(counts.dropna().where(F.col("count") > _LARGEST_HOUSEHOLD), "value")
+    if placeholders.is_empty:
+        return profiles
+    for field in ("address", "phone"):
+        marked = placeholders.join(profiles, value=field)
+        profiles = marked.withColumn(field, F.when(F.isnull("count"), F.col(field))).drop("count")
+    return profiles
+
+
 def _candidates(profiles: DataFrame) -> DataFrame:
     rules = [
         F.struct(F.concat(F.lit(f"{number}:"), *equal).alias("block"), F.col(close).alias("text"))
@@ -83,21 +143,21 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     return close_pairs(shared.join(blocked, "left_semi"), _MAX_EDITS)
 
 
-def _strangers(profiles: DataFrame, patients: int) -> DataFrame:
-    """Patients next to each other in random handfuls: how fields agree by mere chance."""
+def _random_pairs(profiles: DataFrame, patients: int) -> DataFrame:
+    """Patients next to each other in random handfuls."""
     draw = F.xxhash64("b.id")
-    handful = Window.partitionBy(F.pmod(draw, F.lit(patients // 4 + 1))).orderBy(draw)
+    handful = Window.partitionBy(F.pmod(draw, F.lit(patients // 16 + 1))).orderBy(draw)
     records = profiles.select(F.struct("*").alias("b"))
     return records.withColumn("a", F.lag("b").over(handful)).where("a IS NOT NULL")
 
 
-def _compared(pairs: DataFrame, is_candidate: bool) -> DataFrame:
+def _compared(pairs: DataFrame) -> DataFrame:
+    """How each pair agrees. A linked group's pairs together weigh as much as one chain of links."""
     return pairs.select(
         F.expr("a.id AS id_a"),
         F.expr("b.id AS id_b"),
-        *[_agreement(field) for field in (*_SPELLED_FIELDS, *_EXACT_FIELDS)],
-        F.expr("coalesce(a.master_id = b.master_id, false) AS linked"),
-        F.lit(is_candidate).alias("is_candidate"),
+        *map(_agreement, _FIELDS),
+        F.expr("if(a.master_id = b.master_id, 2 / a.group_size, 0) AS link_weight"),
     )
 
 

@@ -1,38 +1,43 @@
-"""Patient identity as queries over the source tables in `data_dir`."""
+"""Patient identity as queries over the source tables in `data`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.identity import linkage, match_model, versions
-from chartloom.sources.snapshot import read_tables
+from chartloom.identity import anonymity, linkage, match_model, versions
+from chartloom.sources.snapshot import Data, read_tables
 from chartloom.sources.warehouse import stored
 
 
-def patient_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patient_history(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store the history of each patient's gender, birth date and address as validity periods."""
-    periods = versions.validity_periods(*read_tables(spark, data_dir, "raw_patients"))
+    periods = versions.validity_periods(*read_tables(spark, data, "raw_patients"))
     return stored(periods, "patient_history", output_dir)
 
 
-def provider_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """How many patients each pair of providers shares, and how often their records disagree."""
-    return versions.shared_patients(*read_tables(spark, data_dir, "raw_patients"))
+    return versions.shared_patients(*read_tables(spark, data, "raw_patients"))
 
 
-def duplicate_patient_pairs(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+def duplicate_patient_pairs(spark: SparkSession, data: Data, max_edits: int = 2) -> DataFrame:
     """Children who were probably registered twice: one birth date and nearly the same name."""
-    return linkage.lookalikes(*read_tables(spark, data_dir, "raw_patients"), max_edits)
+    return linkage.lookalikes(*read_tables(spark, data, "raw_patients"), max_edits)
 
 
 def patient_identity_groups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Store one master id for all linked records of a child, following links across providers."""
-    masters = linkage.master_ids(*read_tables(spark, data_dir, "raw_patients"))
+    masters = linkage.master_ids(*read_tables(spark, data, "raw_patients"))
     return stored(masters, "patient_master_id", output_dir)
 
 
-def patient_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_match_model(spark: SparkSession, data: Data) -> DataFrame:
     """Learn from linked records how one child's records agree, and score unlinked lookalikes."""
-    return match_model.match_scores(*read_tables(spark, data_dir, "raw_patients"))
+    return match_model.match_scores(*read_tables(spark, data, "raw_patients"))
+
+
+def anonymous_patient_counts(spark: SparkSession, data: Data, min_patients: int = 11) -> DataFrame:
+    """Patients by birth year, gender and home, blurred until no group could identify a child."""
+    return anonymity.anonymous_groups(*read_tables(spark, data, "raw_patients"), min_patients)

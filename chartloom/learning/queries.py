@@ -1,4 +1,4 @@
-"""The learned models as queries over the source tables in `data_dir`.
+"""The learned models as queries over the source tables in `data`.
 
 Each learns from the records before a cut-off and predicts those after it, so that its result shows
 how well it does.
@@ -11,46 +11,46 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.learning import forecasts, risk, segments, suggestions, text_codes
-from chartloom.sources.snapshot import RECENT_LOADS_FROM, read_tables
+from chartloom.sources.snapshot import RECENT_LOADS_FROM, Data, read_tables
 
 _RAW = ("raw_conditions", "raw_patients")
 
 
 def code_from_text(
-    spark: SparkSession, data_dir: str, learn_before: date = RECENT_LOADS_FROM
+    spark: SparkSession, data: Data, learn_before: date = RECENT_LOADS_FROM
 ) -> DataFrame:
     """Propose a code from the free text of each recently loaded or uncoded condition."""
-    return text_codes.proposed_codes(*read_tables(spark, data_dir, "raw_conditions"), learn_before)
+    return text_codes.proposed_codes(*read_tables(spark, data, "raw_conditions"), learn_before)
 
 
 def lasting_condition_risk(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     learn_before: date = date(2023, 1, 1),
     lasting_days: int = 90,
 ) -> DataFrame:
     """Predict at diagnosis whether a condition will last longer than `lasting_days`."""
-    return risk.lasting_risk(*read_tables(spark, data_dir, *_RAW), learn_before, lasting_days)
+    return risk.lasting_risk(*read_tables(spark, data, *_RAW), learn_before, lasting_days)
 
 
-def next_year_burden(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+def next_year_burden(spark: SparkSession, data: Data, year: int = 2024) -> DataFrame:
     """Predict how many conditions each child will have in a year, for planning care."""
-    return forecasts.child_burden(*read_tables(spark, data_dir, *_RAW), year)
+    return forecasts.child_burden(*read_tables(spark, data, *_RAW), year)
 
 
-def monthly_case_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+def monthly_case_forecast(spark: SparkSession, data: Data, year: int = 2024) -> DataFrame:
     """Forecast a year's monthly cases of every condition from its trend and season."""
-    return forecasts.monthly_cases(*read_tables(spark, data_dir, "raw_conditions"), year)
+    return forecasts.monthly_cases(*read_tables(spark, data, "raw_conditions"), year)
 
 
-def patient_segments(spark: SparkSession, data_dir: str, count: int = 8) -> DataFrame:
+def patient_segments(spark: SparkSession, data: Data, count: int = 8) -> DataFrame:
     """Split the patients into segments with similar mixes of diagnoses."""
-    return segments.diagnosis_segments(*read_tables(spark, data_dir, "raw_conditions"), count)
+    return segments.diagnosis_segments(*read_tables(spark, data, "raw_conditions"), count)
 
 
 def next_condition_suggestions(
-    spark: SparkSession, data_dir: str, learn_before: date = date(2024, 1, 1), places: int = 5
+    spark: SparkSession, data: Data, learn_before: date = date(2024, 1, 1), places: int = 5
 ) -> DataFrame:
     """The new diagnoses that each patient is most likely to get, judging by similar histories."""
-    (conditions,) = read_tables(spark, data_dir, "raw_conditions")
+    (conditions,) = read_tables(spark, data, "raw_conditions")
     return suggestions.next_codes(conditions, learn_before, places)

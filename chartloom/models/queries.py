@@ -1,6 +1,6 @@
 """Each model as a query of its own, and the model runs, checks and publishing over all ten.
 
-A query reads the source tables in `data_dir`, stores its tables in `output_dir` (scratch space by
+A query reads the source tables in `data`, stores its tables in `output_dir` (scratch space by
 default) and returns what was stored. Models that `output_dir` does not hold yet serve as views, so
 a single report reads only the raw columns that it needs.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartloom.models import definitions as models
 from chartloom.models.definitions import MODEL_OF_TABLE, MODELS, Model, derive
+from chartloom.models.visits import visit_occurrences
 from chartloom.operators.projection import union_all
 from chartloom.plans.attempts import side_by_side
 from chartloom.plans.build import ModelRun, raise_unless_built
@@ -26,111 +27,120 @@ from chartloom.sources.snapshot import (
     RECENT_LOADS_FROM,
     SNAPSHOT_DATE,
     Amended,
+    Data,
     Sources,
     open_sources,
     split_loads,
 )
 from chartloom.sources.vocabulary_file import VocabularyRecords
-from chartloom.sources.warehouse import Warehouse
+from chartloom.sources.warehouse import Warehouse, stored
 
 
-def stage_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_patients(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Typed patient rows with plain column names."""
-    return _rebuilt(models.STAGE_PATIENTS, spark, data_dir, output_dir)
+    return _rebuilt(models.STAGE_PATIENTS, spark, data, output_dir)
 
 
 def stage_conditions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Typed condition rows with wall clock times and bare patient and encounter ids."""
-    return _rebuilt(models.STAGE_CONDITIONS, spark, data_dir, output_dir)
+    return _rebuilt(models.STAGE_CONDITIONS, spark, data, output_dir)
 
 
-def build_person(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_person(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """The person table of the common clinical model."""
-    return _rebuilt(models.PERSON, spark, data_dir, output_dir)
+    return _rebuilt(models.PERSON, spark, data, output_dir)
 
 
 def build_condition_occurrence(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """The condition occurrence table of the common clinical model."""
-    return _rebuilt(models.CONDITION_OCCURRENCE, spark, data_dir, output_dir)
+    return _rebuilt(models.CONDITION_OCCURRENCE, spark, data, output_dir)
 
 
-def build_concept(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_concept(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """The concept table: the vocabulary with real dates."""
-    return _rebuilt(models.CONCEPT, spark, data_dir, output_dir)
+    return _rebuilt(models.CONCEPT, spark, data, output_dir)
+
+
+def build_visit_occurrence(
+    spark: SparkSession, data: Data, output_dir: str | None = None
+) -> DataFrame:
+    """The visit table of the common clinical model, from the encounters in the inbox."""
+    visits = visit_occurrences(open_sources(spark, data).read("bundle_files"))
+    return stored(visits, "visit_occurrence", output_dir)
 
 
 def condition_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """How often each condition code occurs, the most frequent first."""
-    return _rebuilt(models.CONDITION_SUMMARY, spark, data_dir, output_dir)
+    return _rebuilt(models.CONDITION_SUMMARY, spark, data, output_dir)
 
 
 def condition_prevalence(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Distinct patients and occurrences of each code, the most widespread first."""
-    return _rebuilt(models.CONDITION_PREVALENCE, spark, data_dir, output_dir)
+    return _rebuilt(models.CONDITION_PREVALENCE, spark, data, output_dir)
 
 
 def condition_by_gender(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Occurrences of each code by the patient's gender."""
-    return _rebuilt(models.CONDITION_BY_GENDER, spark, data_dir, output_dir)
+    return _rebuilt(models.CONDITION_BY_GENDER, spark, data, output_dir)
 
 
 def patient_demographics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Every person with gender, birth year and age."""
-    return _rebuilt(models.PATIENT_DEMOGRAPHICS, spark, data_dir, output_dir, as_of)
+    return _rebuilt(models.PATIENT_DEMOGRAPHICS, spark, data, output_dir, as_of)
 
 
 def patient_age_distribution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The number of persons at each age, the youngest first."""
-    return _rebuilt(models.PATIENT_AGE_DISTRIBUTION, spark, data_dir, output_dir, as_of)
+    return _rebuilt(models.PATIENT_AGE_DISTRIBUTION, spark, data, output_dir, as_of)
 
 
 def person_insert_new(
-    spark: SparkSession, data_dir: str, recent_from: date = RECENT_LOADS_FROM
+    spark: SparkSession, data: Data, recent_from: date = RECENT_LOADS_FROM
 ) -> DataFrame:
     """Persons after two insert-only runs, one before the recent loads and one after them."""
-    sources = open_sources(spark, data_dir)
+    sources = open_sources(spark, data)
     runs = [_before_loads(sources, recent_from), sources]
     return _inserted_by_runs(spark, [models.STAGE_PATIENTS, models.PERSON], runs)
 
 
 def condition_occurrence_insert_new(
-    spark: SparkSession, data_dir: str, recent_from: date = RECENT_LOADS_FROM
+    spark: SparkSession, data: Data, recent_from: date = RECENT_LOADS_FROM
 ) -> DataFrame:
     """Occurrences after two insert-only runs, one before the recent loads and one after them."""
-    sources = open_sources(spark, data_dir)
+    sources = open_sources(spark, data)
     runs = [_before_loads(sources, recent_from), sources]
     return _inserted_by_runs(spark, [models.STAGE_CONDITIONS, models.CONDITION_OCCURRENCE], runs)
 
 
-def concept_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def concept_insert_new(spark: SparkSession, data: Data) -> DataFrame:
     """Concepts after two insert-only runs, on the vocabulary in use and on its next release."""
-    sources = open_sources(spark, data_dir)
+    sources = open_sources(spark, data)
     return _inserted_by_runs(spark, [models.CONCEPT], [sources, _with_next_release(sources)])
 
 
 def models_full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Rebuild all ten models and count the rows and distinct keys of each."""
-    warehouse = _all_rebuilt(Warehouse(spark, output_dir), open_sources(spark, data_dir), as_of)
+    warehouse = _all_rebuilt(Warehouse(spark, output_dir), open_sources(spark, data), as_of)
 
     def size(model: Model) -> DataFrame:
-        stored = warehouse.analytics(model.table).read()
-        return stored.selectExpr(
+        rows = warehouse.analytics(model.table).read()
+        return rows.selectExpr(
             "count(*) AS row_count", f"count(DISTINCT {model.key}) AS distinct_keys"
         )
 
@@ -139,12 +149,12 @@ def models_full_refresh(
 
 def models_incremental_run(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     recent_from: date = RECENT_LOADS_FROM,
     as_of: date = SNAPSHOT_DATE,
 ) -> DataFrame:
     """Each model's rows before and after a run that adds the recent loads and the next release."""
-    sources = open_sources(spark, data_dir)
+    sources = open_sources(spark, data)
     warehouse = _all_rebuilt(Warehouse(spark), _before_loads(sources, recent_from), as_of)
 
     def stored_rows(model: Model) -> DataFrame:
@@ -156,19 +166,19 @@ def models_incremental_run(
     return before.join(_per_model(spark, stored_rows).toDF("model", "rows_after"), "model")
 
 
-def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_data_checks(spark: SparkSession, data: Data) -> DataFrame:
     """The failures of each of the 24 declared checks on the staging and clinical tables."""
-    sources = open_sources(spark, data_dir)
+    sources = open_sources(spark, data)
     report = run_checks(lambda table: derive(MODEL_OF_TABLE[table], sources.read))
     schema = "model STRING, column_name STRING, check_name STRING, failures BIGINT, passed BOOLEAN"
     return small_frame(spark, report.results, schema)
 
 
 def publish_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Publish the ten models twice, and compare the second copy with its source."""
-    warehouse = _all_rebuilt(Warehouse(spark), open_sources(spark, data_dir), as_of)
+    warehouse = _all_rebuilt(Warehouse(spark), open_sources(spark, data), as_of)
     destination = FolderDestination(output_dir or new_path(spark, "published"))
     for _ in range(2):
         publish(warehouse, destination).raise_on_failure()
@@ -187,12 +197,12 @@ def publish_tables(
 def _rebuilt(
     model: Model,
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     output_dir: str | None,
     as_of: date | None = None,
 ) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
-    ModelRun(warehouse, open_sources(spark, data_dir), full_refresh=True, as_of=as_of).build(model)
+    ModelRun(warehouse, open_sources(spark, data), full_refresh=True, as_of=as_of).build(model)
     return model.in_order(warehouse.analytics(model.table).read())
 
 

@@ -1 +1 @@
-FROM build_condition_occurrence
+SELECT * EXCLUDE (load_date) FROM loaded_occurrences

@@ -1 +1 @@
-FROM build_person
+SELECT * EXCLUDE (batch_name, load_date) FROM loaded_persons

@@ -1 +1,2 @@
-FROM patient_age_distribution ORDER BY age NULLS LAST
+SELECT age, count(*) AS patient_count FROM patient_demographics GROUP BY ALL
+ORDER BY age NULLS LAST

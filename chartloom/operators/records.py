@@ -64,6 +64,14 @@ def latest_patients(raw_patients: DataFrame, *names: str, **extra: Column) -> Da
     return last_per_key(versions, ["id"], LOAD_ORDER).withColumnRenamed("id", "person_id")
 
 
+def home_area() -> list[Column]:
+    """The `state` and `city` of rows with a `home`, trimmed and in upper case, else UNKNOWN."""
+    return [
+        F.expr(f"coalesce(nullif(upper(trim(home.{part})), ''), 'UNKNOWN')").alias(part)
+        for part in ("state", "city")
+    ]
+
+
 def person_codes(raw_conditions: DataFrame) -> DataFrame:
     """Distinct `person_id` and `code`. No person has more rows here than there are codes."""
     return condition_rows(raw_conditions, "person_id", "code").dropna().distinct()

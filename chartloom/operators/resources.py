@@ -11,8 +11,10 @@ from chartloom.sources.schemas import KEPT_RESOURCE_TYPES
 
 # Where to read in the rows of `with_document` and of `bundle_entries`.
 DOCUMENT = Json.framed("document")
-ENTRY = Json("entry")
-RESOURCE = ENTRY.at("resource")
+RESOURCE = Json("entry").at("resource")
+
+# Of the copies of one resource among `bundle_entries`, the greatest in this order is the newest.
+ARRIVAL_ORDER = ("modified_at", "file_path", "entry_index")
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
@@ -40,6 +42,11 @@ def is_kept() -> Column:
     return kept.eqNullSafe(True)
 
 
+def object_path() -> Column:
+    """Where the resource of a row with `batch_name`, `resource_type` and `id` lands."""
+    return F.expr("batch_name || '/' || resource_type || '/' || id || '.json'")
+
+
 def kept_resources(files: DataFrame) -> DataFrame:
     """The entries that ingest keeps, with the `resource_type` and `object_path` they land at."""
     return _with_object_path(bundle_entries(files).where(is_kept()))
@@ -90,6 +97,5 @@ def _with_identity(entries: DataFrame) -> DataFrame:
 
 def _with_object_path(entries: DataFrame) -> DataFrame:
     folders = [F.when(F.col("declared_type") == name, name.lower()) for name in KEPT_RESOURCE_TYPES]
-    return entries.withColumn("resource_type", F.coalesce(*folders)).withColumn(
-        "object_path", F.expr("batch_name || '/' || resource_type || '/' || id || '.json'")
-    )
+    typed = entries.withColumn("resource_type", F.coalesce(*folders))
+    return typed.withColumn("object_path", object_path())

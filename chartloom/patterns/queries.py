@@ -1,4 +1,4 @@
-"""Patterns of conditions as queries over the source tables in `data_dir`."""
+"""Patterns of conditions as queries over the source tables in `data`."""
 
 from __future__ import annotations
 
@@ -8,44 +8,44 @@ from pyspark.sql import functions as F
 from chartloom.operators.neighbours import nearest_sets
 from chartloom.operators.records import code_sets, condition_rows
 from chartloom.patterns import communities, cooccurrence
-from chartloom.sources.snapshot import read_tables
+from chartloom.sources.snapshot import Data, read_tables
 
 
-def comorbidity_pairs(spark: SparkSession, data_dir: str, min_patients: int = 5) -> DataFrame:
+def comorbidity_pairs(spark: SparkSession, data: Data, min_patients: int = 5) -> DataFrame:
     """Pairs of conditions that occur in the same patients, and how much more than by chance."""
-    return cooccurrence.code_pairs(_code_sets(spark, data_dir), min_patients)
+    return cooccurrence.code_pairs(_code_sets(spark, data), min_patients)
 
 
 def condition_transitions(
-    spark: SparkSession, data_dir: str, within_days: int = 90, min_patients: int = 2
+    spark: SparkSession, data: Data, within_days: int = 90, min_patients: int = 2
 ) -> DataFrame:
     """Which new diagnoses tend to follow which."""
-    (conditions,) = read_tables(spark, data_dir, "raw_conditions")
+    (conditions,) = read_tables(spark, data, "raw_conditions")
     return cooccurrence.transitions(conditions, within_days, min_patients)
 
 
 def frequent_condition_sets(
-    spark: SparkSession, data_dir: str, min_patients: int = 5, min_support: float = 0.01
+    spark: SparkSession, data: Data, min_patients: int = 5, min_support: float = 0.01
 ) -> DataFrame:
     """All combinations of conditions, of any size, that many patients share."""
-    (conditions,) = read_tables(spark, data_dir, "raw_conditions")
+    (conditions,) = read_tables(spark, data, "raw_conditions")
     return cooccurrence.frequent_sets(conditions, min_patients, min_support)
 
 
-def comorbidity_communities(spark: SparkSession, data_dir: str, min_patients: int = 5) -> DataFrame:
+def comorbidity_communities(spark: SparkSession, data: Data, min_patients: int = 5) -> DataFrame:
     """Group the conditions into communities that tend to affect the same patients."""
-    return communities.code_communities(_code_sets(spark, data_dir), min_patients)
+    return communities.code_communities(_code_sets(spark, data), min_patients)
 
 
 def similar_patients(
-    spark: SparkSession, data_dir: str, min_codes: int = 5, min_jaccard: float = 0.3
+    spark: SparkSession, data: Data, min_codes: int = 5, min_jaccard: float = 0.3
 ) -> DataFrame:
     """For each patient with enough diagnoses, another whose diagnoses are very similar."""
-    sets = _code_sets(spark, data_dir).where(F.size("codes") >= min_codes).toDF("id", "members")
+    sets = _code_sets(spark, data).where(F.size("codes") >= min_codes).toDF("id", "members")
     nearest = nearest_sets(sets, min_jaccard)
     return nearest.toDF("person_id", "similar_person_id", "shared_codes", "jaccard")
 
 
-def _code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    (conditions,) = read_tables(spark, data_dir, "raw_conditions")
+def _code_sets(spark: SparkSession, data: Data) -> DataFrame:
+    (conditions,) = read_tables(spark, data, "raw_conditions")
     return code_sets(condition_rows(conditions, "person_id", "code"))

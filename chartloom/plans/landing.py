@@ -64,19 +64,12 @@ def broken_pieces(pieces: DataFrame) -> DataFrame:
     return pieces.where("NOT readable").selectExpr("file_path", "batch_name", "text AS bundle_json")
 
 
-def add_new_objects(
-    warehouse: Warehouse, pieces: DataFrame, batches: Sequence[str], landed_at: datetime
-) -> int:
-    """Append the batches' resources from `split_bundles` whose path is still free.
+def first_copies(resources: DataFrame, landed_at: datetime) -> DataFrame:
+    """One landing zone row per path, from readable rows of `split_bundles`.
 
-    A stored object is never rewritten. Among new copies the first file by name wins, and within a
-    file the first entry. Only the paths of these batches are read from the landing zone.
+    The first file by name wins, and within a file the first entry.
     """
-    in_batches = F.col("batch_name").isin(list(batches))
-    resources = pieces.where(F.col("readable") & in_batches)
-    winners = first_per_key(resources, ["object_path"], ["file_path", "entry_index"])
-    taken = warehouse.read("landed_objects").where(in_batches).select("object_path")
-    new_objects = winners.join(taken, "object_path", "left_anti").select(
+    return first_per_key(resources, ["object_path"], ["file_path", "entry_index"]).select(
         "object_path",
         "batch_name",
         "resource_type",
@@ -86,4 +79,17 @@ def add_new_objects(
         "file_path",
         "entry_index",
     )
-    return warehouse.landing_zone.append(new_objects.hint("rebalance", "batch_name", "resource_type"))
+
+
+def add_new_objects(
+    warehouse: Warehouse, pieces: DataFrame, batches: Sequence[str], landed_at: datetime
+) -> int:
+    """Append the batches' resources from `split_bundles` whose path is still free.
+
+    A stored object is never rewritten. Only these batches' paths are read from the landing zone.
+    """
+    in_batches = F.col("batch_name").isin(list(batches))
+    objects = first_copies(pieces.where(F.col("readable") & in_batches), landed_at)
+    taken = warehouse.read("landed_objects").where(in_batches).select("object_path")
+    zone = warehouse.landing_zone
+    return zone.append(zone.gathered(objects.join(taken, "object_path", "left_anti")))

@@ -29,20 +29,25 @@ def unreadable_objects(warehouse: Warehouse, resource_type: str) -> Table:
 
 
 class RawLoad:
-    """The load of some batches. Every step can be repeated without doubling a row."""
+    """The load of some batches. Every step can be repeated without doubling a row.
+
+    It reads the landing zone, unless it is given other `objects` to load.
+    """
 
     def __init__(
         self,
         warehouse: Warehouse,
         batches: Sequence[str],
         resource_types: Collection[str] = tuple(RAW_TABLES),
+        objects: DataFrame | None = None,
     ):
         self._warehouse = warehouse
         self._batches = list(batches)
-        landed = warehouse.read("landed_objects").where(
+        landed = warehouse.read("landed_objects") if objects is None else objects
+        chosen = landed.where(
             F.col("batch_name").isin(self._batches) & F.col("resource_type").isin(*resource_types)
         )
-        self._objects = with_document(landed, "resource_json")
+        self._objects = with_document(chosen, "resource_json")
 
     @functools.cached_property
     def columns(self) -> list[FlatColumn]:
@@ -63,18 +68,21 @@ class RawLoad:
             logger.info("%s: added columns %s", name, ", ".join(added))
         return added
 
-    def write_rows(self, resource_type: str, load_date: date) -> int:
-        """Replace the batches' rows in the type's raw table by one row per readable object."""
+    def rows(self, resource_type: str, load_date: date) -> DataFrame:
+        """One row per readable object of a type, once its raw table is wide enough for them."""
         self.widen(resource_type)
-        table = self._warehouse.source(RAW_TABLES[resource_type])
-        schema = table.schema()
+        schema = self._warehouse.source(RAW_TABLES[resource_type]).schema()
         fields = [
             column.value(schema[name].dataType).alias(name)
             for name, column in self._columns_of(resource_type).items()
         ]
         objects = self._objects_of(resource_type).where("readable")
-        rows = objects.withColumn("load_date", F.lit(load_date)).select(*fields, *_OWN_COLUMNS)
-        loaded = table.replace_partitions(rows, self._batches)
+        return objects.withColumn("load_date", F.lit(load_date)).select(*fields, *_OWN_COLUMNS)
+
+    def write_rows(self, resource_type: str, load_date: date) -> int:
+        """Replace the batches' rows in the type's raw table."""
+        table = self._warehouse.source(RAW_TABLES[resource_type])
+        loaded = table.replace_partitions(self.rows(resource_type, load_date), self._batches)
         logger.info("%s: %d rows loaded", RAW_TABLES[resource_type], loaded)
         return loaded
 
@@ -83,7 +91,7 @@ class RawLoad:
         quarantine = unreadable_objects(self._warehouse, resource_type)
         objects = self._objects_of(resource_type).where("NOT readable")
         rows = objects.select("object_path", "batch_name", "resource_json")
-        skipped = quarantine.replace_partitions(rows.hint("rebalance", "batch_name"), self._batches)
+        skipped = quarantine.replace_partitions(quarantine.gathered(rows), self._batches)
         if skipped:
             logger.warning("%d unreadable objects were skipped; see %s", skipped, quarantine.path)
         return skipped

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.clinical import first_code
+from chartloom.functions.clinical import RETRACTED, first_code
 from chartloom.models.clinical import person_columns
 from chartloom.operators.keyed import last_per_key, last_with_totals
 from chartloom.operators.records import LOAD_ORDER, condition_rows, patient_rows
@@ -15,9 +15,6 @@ from chartloom.sources.files import Folder
 from chartloom.sources.tables import Table
 from chartloom.sources.warehouse import Warehouse
 
-# The verification status with which a provider withdraws a condition.
-RETRACTED = "entered-in-error"
-
 
 class MergedTable:
     """A stored table that changes are merged into.
@@ -35,7 +32,7 @@ class MergedTable:
         resolve: Callable[[DataFrame], DataFrame],
         settle_share: float = 0.1,
     ):
-        self.table: Table = warehouse.analytics(name, ["part"])
+        self.table: Table = warehouse.state(name, ["part"])
         self._resolve = resolve
         self._settle_share = settle_share
 
@@ -64,8 +61,13 @@ class MergedTable:
 class CurrentPersons:
     """One person row per id: the latest load wins whole, nulls included."""
 
+    name = "current_person"
+
     def __init__(self, warehouse: Warehouse):
-        self._merged = MergedTable(warehouse, "current_person", self._latest)
+        self._merged = MergedTable(warehouse, self.name, self._latest)
+
+    def exists(self) -> bool:
+        return self._merged.table.exists()
 
     def merge(self, raw_patients: DataFrame) -> None:
         versions = patient_rows(raw_patients, "id", "gender", "birth_date", *LOAD_ORDER)
@@ -90,8 +92,13 @@ class CurrentConditions:
     A retraction stays stored as a marker, so that an older load merged again cannot revive the row.
     """
 
+    name = "current_condition_occurrence"
+
     def __init__(self, warehouse: Warehouse):
-        self._merged = MergedTable(warehouse, "current_condition_occurrence", self._latest)
+        self._merged = MergedTable(warehouse, self.name, self._latest)
+
+    def exists(self) -> bool:
+        return self._merged.table.exists()
 
     def merge(self, raw_conditions: DataFrame) -> None:
         fields = ("id", "person_id", "code", "start_date", "end_date", *LOAD_ORDER)

@@ -17,6 +17,8 @@ from chartloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_TABLE_SLOT = "{table}"
+
 
 class Destination(Protocol):
     """A place that holds the published tables."""
@@ -66,6 +68,31 @@ class CatalogDestination:
         return spark.table(f"{self.database}.{model.table}")
 
 
+@dataclass(frozen=True)
+class ConnectorDestination:
+    """A database or warehouse reached through a Spark data source, such as `jdbc`.
+
+    Wherever an option's value has `{table}`, the table's name is filled in, as in
+    `{"url": ..., "dbtable": "analytics.{table}"}`.
+    """
+
+    format: str
+    options: Mapping[str, str] = field(repr=False)
+
+    def __post_init__(self) -> None:
+        if not any(_TABLE_SLOT in value for value in self.options.values()):
+            raise ValueError(f"no option has {_TABLE_SLOT}, so each table would replace the last")
+
+    def replace(self, model: Model, rows: DataFrame) -> None:
+        rows.write.format(self.format).options(**self._options_of(model)).mode("overwrite").save()
+
+    def read(self, spark: SparkSession, model: Model) -> DataFrame:
+        return spark.read.format(self.format).options(**self._options_of(model)).load()
+
+    def _options_of(self, model: Model) -> dict[str, str]:
+        return {key: value.replace(_TABLE_SLOT, model.table) for key, value in self.options.items()}
+
+
 @dataclass(frozen=True)
 class PublishReport:
     """The rows of each published table, and the error of each table that failed twice."""

@@ -1,31 +1,43 @@
 """Trial runs of the jobs that change a warehouse.
 
-Each query copies the tables that its job changes from `data_dir` to scratch space, runs the job
-there and returns what it stored. `data_dir` itself is never changed.
+Each query copies the tables that its job changes from `data` to scratch space, runs the job
+there and returns what it stored. `data` itself is never changed.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.functions.times import wall_clock_literal
 from chartloom.operators.projection import union_all
+from chartloom.operators.resources import with_document
 from chartloom.plans.attempts import side_by_side
 from chartloom.plans.loading import RawLoad
 from chartloom.plans.merges import CurrentConditions, CurrentPersons
+from chartloom.plans.recovery import catch_up, restore_unreadable
 from chartloom.plans.running_prevalence import RunningPrevalence
+from chartloom.plans.status import stored_counts
 from chartloom.plans.upkeep import (
     DEFAULT_PACKED_BYTES,
     pack_objects,
     remove_double_loads,
     trial_copy,
 )
+from chartloom.sources.inbox import PackedInbox
 from chartloom.sources.ledger import Step
-from chartloom.sources.schemas import RAW_TABLES
+from chartloom.sources.schemas import INGEST_TABLES, RAW_TABLES
 from chartloom.sources.scratch import small_frame
-from chartloom.sources.snapshot import RECENT_LOADS_FROM, SNAPSHOT_DATE, read_tables, split_loads
+from chartloom.sources.snapshot import (
+    RECENT_LOADS_FROM,
+    SNAPSHOT_DATE,
+    SNAPSHOT_TIME,
+    Data,
+    read_tables,
+    split_loads,
+)
 from chartloom.sources.warehouse import Warehouse
 
 _LOADED_PATIENT_COLUMNS = (
@@ -60,22 +72,22 @@ _LOADED_CONDITION_COLUMNS = (
 
 
 def load_raw_patients(
-    spark: SparkSession, data_dir: str, load_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, load_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Flatten the landed patients of the batches not yet loaded into the raw patient table."""
-    return _loaded(spark, data_dir, "patient", _LOADED_PATIENT_COLUMNS, load_date)
+    return _loaded(spark, data, "patient", _LOADED_PATIENT_COLUMNS, load_date)
 
 
 def load_raw_conditions(
-    spark: SparkSession, data_dir: str, load_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, load_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Flatten the landed conditions of the batches not yet loaded into the raw condition table."""
-    return _loaded(spark, data_dir, "condition", _LOADED_CONDITION_COLUMNS, load_date)
+    return _loaded(spark, data, "condition", _LOADED_CONDITION_COLUMNS, load_date)
 
 
-def raw_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_schema_evolution(spark: SparkSession, data: Data) -> DataFrame:
     """Find the columns of the objects that wait to be loaded, and widen the raw tables by them."""
-    warehouse = trial_copy(spark, data_dir, "landed_objects", "batch_tracking", *RAW_TABLES.values())
+    warehouse = trial_copy(spark, data, *INGEST_TABLES)
     load = RawLoad(warehouse, _unloaded_batches(warehouse))
     added = {(kind, name) for kind in RAW_TABLES for name in load.widen(kind)}
     rows = [
@@ -97,39 +109,39 @@ def raw_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_upsert(
-    spark: SparkSession, data_dir: str, recent_from: date = RECENT_LOADS_FROM
+    spark: SparkSession, data: Data, recent_from: date = RECENT_LOADS_FROM
 ) -> DataFrame:
     """One current row per person, after merging the recent loads into the earlier ones."""
     persons = CurrentPersons(Warehouse(spark))
-    for load in split_loads(*read_tables(spark, data_dir, "raw_patients"), recent_from):
+    for load in split_loads(*read_tables(spark, data, "raw_patients"), recent_from):
         persons.merge(load)
     return persons.read()
 
 
 def condition_merge_retractions(
-    spark: SparkSession, data_dir: str, recent_from: date = RECENT_LOADS_FROM
+    spark: SparkSession, data: Data, recent_from: date = RECENT_LOADS_FROM
 ) -> DataFrame:
     """The conditions that remain after the recent loads' corrections and retractions."""
     conditions = CurrentConditions(Warehouse(spark))
-    for load in split_loads(*read_tables(spark, data_dir, "raw_conditions"), recent_from):
+    for load in split_loads(*read_tables(spark, data, "raw_conditions"), recent_from):
         conditions.merge(load)
     return conditions.read()
 
 
 def prevalence_incremental_refresh(
-    spark: SparkSession, data_dir: str, recent_from: date = RECENT_LOADS_FROM
+    spark: SparkSession, data: Data, recent_from: date = RECENT_LOADS_FROM
 ) -> DataFrame:
     """Patients and occurrences per code, before and after adding only the recent loads."""
-    earlier, recent = split_loads(*read_tables(spark, data_dir, "raw_conditions"), recent_from)
+    earlier, recent = split_loads(*read_tables(spark, data, "raw_conditions"), recent_from)
     prevalence = RunningPrevalence(Warehouse(spark))
     prevalence.apply(f"before {recent_from}", earlier)
     prevalence.apply(f"from {recent_from}", recent)
     return prevalence.read()
 
 
-def double_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_load_repair(spark: SparkSession, data: Data) -> DataFrame:
     """Repair the batches that a retried load appended twice, and count each batch's rows."""
-    warehouse = trial_copy(spark, data_dir, *RAW_TABLES.values())
+    warehouse = trial_copy(spark, data, *RAW_TABLES.values())
 
     def repair(name: str) -> DataFrame:
         table = warehouse.source(name)
@@ -145,11 +157,11 @@ def double_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_compaction(
-    spark: SparkSession, data_dir: str, file_bytes: int = DEFAULT_PACKED_BYTES
+    spark: SparkSession, data: Data, file_bytes: int = DEFAULT_PACKED_BYTES
 ) -> DataFrame:
     """Pack the landed objects into few large files, and take checksums of the packed copy."""
     packed = Warehouse(spark).landing_zone
-    pack_objects(*read_tables(spark, data_dir, "landed_objects"), packed, file_bytes)
+    pack_objects(*read_tables(spark, data, "landed_objects"), packed, file_bytes)
     return (
         packed.read()
         .groupBy("batch_name", "resource_type")
@@ -162,15 +174,42 @@ def landing_compaction(
     )
 
 
+def restore_landed_objects(
+    spark: SparkSession, data: Data, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Replace unreadable landed objects by their copies in the inbox, and count what is left."""
+    warehouse = trial_copy(spark, data, "landed_objects")
+    restore_unreadable(warehouse, PackedInbox(*read_tables(spark, data, "bundle_files")), run_time)
+    objects = warehouse.read("landed_objects").where(F.col("resource_type").isin(*RAW_TABLES))
+    return (
+        with_document(objects, "resource_json")
+        .groupBy("batch_name", "resource_type")
+        .agg(
+            F.count("*").alias("objects"),
+            F.count_if(F.col("landed_at") == wall_clock_literal(run_time)).alias("restored"),
+            F.count_if(~F.col("readable")).alias("still_unreadable"),
+        )
+    )
+
+
+def catch_up_finished_batches(
+    spark: SparkSession, data: Data, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Land and load what came after the ledger had marked its batch, and count what is stored."""
+    warehouse = trial_copy(spark, data, *INGEST_TABLES)
+    catch_up(warehouse, PackedInbox(*read_tables(spark, data, "bundle_files")), run_time)
+    return stored_counts(warehouse)
+
+
 def _unloaded_batches(warehouse: Warehouse) -> list[str]:
     return warehouse.ledger.pending(Step.LOADED, warehouse.landing_zone.partitions())
 
 
 def _loaded(
-    spark: SparkSession, data_dir: str, resource_type: str, shown: tuple[str, ...], load_date: date
+    spark: SparkSession, data: Data, resource_type: str, shown: tuple[str, ...], load_date: date
 ) -> DataFrame:
     raw_table = RAW_TABLES[resource_type]
-    warehouse = trial_copy(spark, data_dir, "landed_objects", "batch_tracking", raw_table)
+    warehouse = trial_copy(spark, data, "landed_objects", "batch_tracking", raw_table)
     batches = _unloaded_batches(warehouse)
     load = RawLoad(warehouse, batches, [resource_type])
     load.write_rows(resource_type, load_date)

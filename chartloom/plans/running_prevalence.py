@@ -18,7 +18,7 @@ class RunningPrevalence:
 
     def __init__(self, warehouse: Warehouse):
         self._report = warehouse.analytics("running_prevalence")
-        self._sightings = warehouse.analytics("running_prevalence_sightings", ["load_name"])
+        self._sightings = warehouse.state("running_prevalence_sightings", ["load_name"])
 
     def apply(self, load_name: str, raw_conditions: DataFrame) -> None:
         """Add the rows of one load, unless a load of this name has been added already."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.operators.keyed import first_per_key
+from chartloom.operators.projection import union_all
 from chartloom.plans.attempts import side_by_side
 from chartloom.sources.scratch import small_frame
 from chartloom.sources.snapshot import Sources, open_sources
@@ -29,13 +30,11 @@ def import_tables(
     """Replace source tables by copies of existing ones, and return the rows of each."""
 
     def copy(name: str) -> int:
-        table, rows = warehouse.source(name), sources.read(name, all_columns=True)
-        if table.partition_by:
-            # Few files per batch, while a large batch is still split over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-        return table.replace(rows)
+        table = warehouse.source(name)
+        return table.replace(table.gathered(sources.read(name, all_columns=True)))
 
-    return {name: job.result() for name, job in side_by_side(warehouse.spark, copy, names).items()}
+    copies = side_by_side(warehouse.spark, copy, names)
+    return {name: outcome.result() for name, outcome in copies.items()}
 
 
 def trial_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
@@ -91,3 +90,15 @@ def pack_objects(
     task = F.expr("first + pmod(hash(object_path), files)")
     packed = landed_objects.join(layout, folder).repartitionById(max(1, tasks), task)
     return target.replace(packed.select(*landed_objects.columns))
+
+
+def compact_landing_zone(
+    warehouse: Warehouse,
+    loose_objects: DataFrame | None = None,
+    file_bytes: int = DEFAULT_PACKED_BYTES,
+) -> int:
+    """Pack a warehouse's landing zone in place, along with other objects whose path is free."""
+    objects = warehouse.read("landed_objects", all_columns=True)
+    if loose_objects is not None:
+        objects = union_all([objects, loose_objects.join(objects, "object_path", "left_anti")])
+    return pack_objects(objects, warehouse.landing_zone, file_bytes)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.projection import union_all
+from chartloom.functions.documents import Json
+from chartloom.operators.lookup import Lookup
+from chartloom.operators.projection import select_once, union_all
 from chartloom.operators.resources import (
-    ENTRY,
-    RESOURCE,
+    DOCUMENT,
     bundle_entries,
     is_kept,
     kept_resources,
@@ -63,23 +64,37 @@ def entry_census(files: DataFrame) -> DataFrame:
 def unresolved_references(files: DataFrame) -> DataFrame:
     """Subject and encounter references that no entry of their own file answers to.
 
-    Each entry's address and its references are sorted together, so repeated addresses multiply
-    nothing and no group is larger than one file.
+    A file is checked within its own row, so only counts per file are shuffled.
     """
-    mentions = [F.struct(F.lit("address").alias("field"), ENTRY.at("fullUrl").string().alias("url"))]
-    mentions += [
-        F.struct(F.lit(field).alias("field"), RESOURCE.at(field, "reference").string().alias("url"))
+
+    def mentions(element: Column) -> Column:
+        entry, resource = Json(element), Json(element).at("resource")
+        return F.struct(
+            entry.at("fullUrl").string().alias("address"),
+            resource.at("resourceType").string().alias("resource_type"),
+            *[resource.at(field, "reference").string().alias(field) for field in _REFERRING_FIELDS],
+        )
+
+    per_file = select_once(
+        with_document(files, "bundle_json").where("readable"),
+        "batch_name",
+        "file_path",
+        entries=F.transform(DOCUMENT.at("entry").elements(), mentions),
+    )
+    wanted = F.concat(*[f"entries.{field}" for field in _REFERRING_FIELDS])
+    origin = ["batch_name", "file_path"]
+    resolves = [
+        F.when(F.isnotnull(field), ~F.array_contains("missing", F.col(field))).alias(field)
         for field in _REFERRING_FIELDS
     ]
-    is_address = F.col("field") == "address"
     references = (
-        bundle_entries(files)
-        .select("batch_name", "file_path", "declared_type", F.inline(F.array(*mentions)))
-        .where("url IS NOT NULL")
-        .withColumn("resolves", F.bool_or(is_address).over(Window.partitionBy("file_path", "url")))
-        .where(~is_address & F.isnotnull("declared_type"))
+        per_file.withColumn("missing", F.array_compact(F.array_except(wanted, "entries.address")))
+        .select(*origin, "missing", F.inline("entries"))
+        .select(*origin, "resource_type", *resolves)
+        .unpivot([*origin, "resource_type"], list(_REFERRING_FIELDS), "field", "resolves")
+        .dropna()
     )
-    return references.groupBy("batch_name", F.expr("declared_type AS resource_type"), "field").agg(
+    return references.groupBy("batch_name", "resource_type", "field").agg(
         F.expr("count(*) AS reference_count"),
         F.expr("count_if(NOT resolves) AS unresolved"),
         F.expr("count(DISTINCT if(resolves, NULL, file_path)) AS files_affected"),
@@ -105,8 +120,13 @@ def rejected_objects(objects: DataFrame) -> DataFrame:
 
 def with_restore_source(rejects: DataFrame, files: DataFrame) -> DataFrame:
     """Add `restore_from`, the first inbox file that holds each rejected object's resource."""
-    holders = kept_resources(files).groupBy("object_path")
-    return rejects.join(holders.agg(F.min("file_path").alias("restore_from")), "object_path", "left")
+    holders = (
+        Lookup(rejects.select("object_path"), "object_path")
+        .join(kept_resources(files), "left_semi")
+        .groupBy("object_path")
+        .agg(F.min("file_path").alias("restore_from"))
+    )
+    return rejects.join(holders, "object_path", "left")
 
 
 def reconcile(

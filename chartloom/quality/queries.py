@@ -1,7 +1,8 @@
-"""The audits as queries over the source tables in `data_dir`."""
+"""The audits as queries over the source tables in `data`."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,48 +11,54 @@ from pyspark.sql import functions as F
 from chartloom.models.definitions import MODELS, derive
 from chartloom.operators.checks import Unique
 from chartloom.operators.projection import union_all
-from chartloom.quality import deliveries, rows
+from chartloom.quality import deliveries, freshness, rows
 from chartloom.sources.schemas import RAW_TABLES
-from chartloom.sources.snapshot import SNAPSHOT_DATE, open_sources, read_tables
+from chartloom.sources.snapshot import (
+    RECENT_LOADS_FROM,
+    SNAPSHOT_DATE,
+    Data,
+    open_sources,
+    read_tables,
+)
 from chartloom.sources.warehouse import Warehouse
 
 
-def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_batches(spark: SparkSession, data: Data) -> DataFrame:
     """Which batches still need landing or loading, and how much waits in each."""
-    tables = read_tables(spark, data_dir, "bundle_files", "landed_objects", "batch_tracking")
+    tables = read_tables(spark, data, "bundle_files", "landed_objects", "batch_tracking")
     return deliveries.waiting_work(*tables)
 
 
-def bundle_entry_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def bundle_entry_census(spark: SparkSession, data: Data) -> DataFrame:
     """Account for every bundle entry as kept, repeated or skipped by ingest's rules."""
-    return deliveries.entry_census(*read_tables(spark, data_dir, "bundle_files"))
+    return deliveries.entry_census(*read_tables(spark, data, "bundle_files"))
 
 
-def bundle_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def bundle_reference_check(spark: SparkSession, data: Data) -> DataFrame:
     """How many subject and encounter references do not resolve inside their own bundle."""
-    return deliveries.unresolved_references(*read_tables(spark, data_dir, "bundle_files"))
+    return deliveries.unresolved_references(*read_tables(spark, data, "bundle_files"))
 
 
-def landed_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def landed_rejects(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Quarantine the unreadable landed objects, and find an inbox file to restore each from."""
-    objects, files = read_tables(spark, data_dir, "landed_objects", "bundle_files")
+    objects, files = read_tables(spark, data, "landed_objects", "bundle_files")
     quarantine = Warehouse(spark, output_dir).quarantine("landed_rejects")
     quarantine.replace(deliveries.rejected_objects(objects))
     return deliveries.with_restore_source(quarantine.read().drop("resource_json"), files)
 
 
-def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Compare inbox, landing zone and raw tables id by id, to find data that the ledger hides."""
-    read = open_sources(spark, data_dir).read
+    read = open_sources(spark, data).read
     raw = {resource_type: read(table) for resource_type, table in RAW_TABLES.items()}
     return deliveries.reconcile(
         read("bundle_files"), read("landed_objects"), raw, read("batch_tracking")
     )
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The keys that fail a uniqueness check, telling plain repeats from conflicting versions."""
-    read = open_sources(spark, data_dir).read
+    read = open_sources(spark, data).read
     return union_all(
         rows.repeated_keys(derive(model, read), check.column).select(
             F.lit(model.name).alias("model"), "*"
@@ -62,14 +69,14 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_conditions(spark: SparkSession, data: Data) -> DataFrame:
     """The conditions that belong to no known patient, with the likely cause."""
-    return rows.orphans(*read_tables(spark, data_dir, "raw_conditions", "raw_patients"))
+    return rows.orphans(*read_tables(spark, data, "raw_conditions", "raw_patients"))
 
 
-def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Profile every raw column per batch, to spot a provider that omits or garbles a field."""
-    read = open_sources(spark, data_dir).read
+    read = open_sources(spark, data).read
     return union_all(
         rows.column_profile(read(table, all_columns=True)).select(
             F.lit(table).alias("raw_table"), "*"
@@ -79,15 +86,30 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_plausibility(
-    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Flag the conditions whose dates are unreadable or clinically impossible."""
-    tables = read_tables(spark, data_dir, "raw_conditions", "raw_patients")
+    tables = read_tables(spark, data, "raw_conditions", "raw_patients")
     return rows.implausible_conditions(*tables, as_of)
 
 
 def chart_review_sample(
-    spark: SparkSession, data_dir: str, per_batch: int = 25, draw_name: str = "review-2025"
+    spark: SparkSession, data: Data, per_batch: int = 25, draw_name: str = "review-2025"
 ) -> DataFrame:
     """Draw a reproducible sample of each provider's conditions to check against the charts."""
-    return rows.review_sample(*read_tables(spark, data_dir, "raw_conditions"), per_batch, draw_name)
+    return rows.review_sample(*read_tables(spark, data, "raw_conditions"), per_batch, draw_name)
+
+
+def recording_delays(
+    spark: SparkSession, data: Data, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
+    """How long each provider takes to record a condition, to tell when a month is complete."""
+    return freshness.days_until_recorded(*read_tables(spark, data, "raw_conditions"), percents)
+
+
+def missed_corrections(
+    spark: SparkSession, data: Data, built_before: date = RECENT_LOADS_FROM
+) -> DataFrame:
+    """The corrections that insert-only model runs ignore, to tell when a full refresh is due."""
+    tables = read_tables(spark, data, "raw_conditions", "raw_patients")
+    return freshness.ignored_changes(*tables, built_before)

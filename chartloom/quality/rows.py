@@ -7,14 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.clinical import RELATIVE_PREFIX
 from chartloom.functions.names import quoted
 from chartloom.functions.times import written_date
 from chartloom.operators.keyed import last_per_key, top_per_key
 from chartloom.operators.lookup import Lookup
 from chartloom.operators.records import LOAD_ORDER, condition_rows, latest_patients
 
-_RELATIVE_PREFIX = "Patient/"
-
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several rows have: their `copies`, and how many `versions` these are."""
@@ -36,7 +35,7 @@ def orphans(raw_conditions: DataFrame, raw_patients: DataFrame) -> DataFrame:
     patients = raw_patients.selectExpr("id AS person_id").distinct()
     unknown = conditions.select("person_id").dropna().distinct().join(patients, "person_id", "anti")
     relative = patients.select(
-        F.concat(F.lit(_RELATIVE_PREFIX), "person_id").alias("person_id"),
+        F.concat(F.lit(RELATIVE_PREFIX), "person_id").alias("person_id"),
         F.lit("relative_reference").alias("cause"),
     )
     causes = unknown.join(relative, "person_id", "left").fillna({"cause": "unknown_patient"})

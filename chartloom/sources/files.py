@@ -17,6 +17,14 @@ class Usage(NamedTuple):
     bytes: int
 
 
+class File(NamedTuple):
+    """One file of a listing."""
+
+    path: str
+    bytes: int
+    modified_millis: int
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -49,14 +57,14 @@ class Folder:
         found = self._system.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))
         return [item.getPath().toString().removeprefix(f"{self.path}/") for item in found or ()]
 
-    def walk(self) -> Iterator[tuple[str, int]]:
-        """Relative path and length of each file, at any depth."""
+    def walk(self, prefix: str = "") -> Iterator[File]:
+        """Each file at any depth, with its relative path after `prefix`."""
         for item in self._system.listStatus(self._path):
             name = item.getPath().getName()
             if item.isDirectory():
-                yield from ((f"{name}/{path}", size) for path, size in self.child(name).walk())
+                yield from self.child(name).walk(f"{prefix}{name}/")
             else:
-                yield name, item.getLen()
+                yield File(prefix + name, item.getLen(), item.getModificationTime())
 
     def usage(self) -> Usage:
         if not self.exists():

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.sources.files import Folder, literal_path
-from chartloom.sources.schemas import SOURCE_SCHEMAS
 from chartloom.sources.scratch import small_frame
 
 # Bundles are mostly a few kilobytes. Spark would give a task only some thirty of them.
@@ -71,12 +70,30 @@ class FolderInbox:
 
     def _passed_over(self, batches: Sequence[str]) -> DataFrame:
         rows = [
-            (f"{batch}/{path}", batch, None, "")
+            (f"{batch}/{file.path}", batch, file.modified_millis)
             for batch in batches
-            for path, size in self._root.child(batch).walk()
-            if size == 0 or any(part.startswith(("_", ".")) for part in path.split("/"))
+            for file in self._root.child(batch).walk()
+            if not file.bytes or any(part.startswith(("_", ".")) for part in file.path.split("/"))
         ]
-        return small_frame(self._spark, rows, SOURCE_SCHEMAS["bundle_files"])
+        found = small_frame(self._spark, rows, "file_path STRING, batch_name STRING, millis BIGINT")
+        return found.select(
+            "file_path",
+            "batch_name",
+            F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"),
+            F.lit("").alias("bundle_json"),
+        )
+
+
+def read_object_folders(spark: SparkSession, root: str) -> DataFrame:
+    """A landing zone kept as files `BATCH/TYPE/ID.json`, as `landed_objects` rows."""
+    folders = FolderInbox(spark, root)
+    return folders.files(folders.batches()).selectExpr(
+        "file_path AS object_path",
+        "batch_name",
+        "split_part(file_path, '/', 2) AS resource_type",
+        "modified_at AS landed_at",
+        "bundle_json AS resource_json",
+    )
 
 
 class PackedInbox:

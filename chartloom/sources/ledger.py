@@ -52,10 +52,14 @@ class Ledger:
             return self._table.read()
         return small_frame(self._table.spark, [], SOURCE_SCHEMAS["batch_tracking"])
 
+    def finished(self, step: Step) -> list[str]:
+        """The batches that are marked for the step, sorted."""
+        done = self.read().where(step.is_done()).select("batch_name").collect()
+        return sorted(row.batch_name for row in done)
+
     def pending(self, step: Step, batches: Collection[str]) -> list[str]:
         """Those of the batches that still need the step, sorted."""
-        done = self.read().where(step.is_done()).select("batch_name").collect()
-        return sorted(set(batches) - {row.batch_name for row in done})
+        return sorted(set(batches) - set(self.finished(step)))
 
     def mark(self, step: Step, batches: Collection[str], at: datetime) -> None:
         """Record a finished step. The other step's columns and other batches keep their values."""

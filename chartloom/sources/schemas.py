@@ -42,3 +42,6 @@ KEPT_RESOURCE_TYPES = ("Patient", "Condition")
 
 # The raw table of each folder of the landing zone, in loading order.
 RAW_TABLES = {"patient": "raw_patients", "condition": "raw_conditions"}
+
+# The tables that ingest changes, the largest first.
+INGEST_TABLES = ("raw_conditions", "landed_objects", "raw_patients", "batch_tracking")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -29,6 +30,10 @@ class Sources(Protocol):
         """A table with its declared columns and, on request, any others that it has gained."""
 
 
+# What a query reads: the folder of a snapshot or of a warehouse, or sources that are already open.
+Data = str | os.PathLike | Sources
+
+
 class Snapshot:
     """A read-only folder of source tables."""
 
@@ -54,15 +59,17 @@ class Amended:
         return self.sources.read(name, all_columns)
 
 
-def open_sources(spark: SparkSession, folder: str) -> Sources:
+def open_sources(spark: SparkSession, data: Data) -> Sources:
     """Open a folder as a live warehouse if it has a ledger, and else as a snapshot."""
-    warehouse = Warehouse(spark, str(folder))
-    return warehouse if warehouse.source("batch_tracking").exists() else Snapshot(spark, folder)
+    if not isinstance(data, str | os.PathLike):
+        return data
+    warehouse = Warehouse(spark, str(data))
+    return warehouse if warehouse.source("batch_tracking").exists() else Snapshot(spark, data)
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The named source tables of a snapshot or warehouse."""
-    sources = open_sources(spark, folder)
+def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
+    """The named source tables."""
+    sources = open_sources(spark, data)
     return [sources.read(name) for name in names]
 
 

@@ -74,6 +74,10 @@ class Table:
             if name.startswith(prefix)
         }
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows to be written as few files per partition. A large one is still split."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
         """Switch to new contents, and new notes, in one step."""
         current = self._find_manifest()
@@ -116,8 +120,7 @@ class Table:
     def _write(self, rows: DataFrame, folder: str, mode: str, overwrite: str) -> dict[str, Any]:
         measures = [F.count("*").alias("rows")]
         if overwrite == "dynamic":
-            (column,) = self.partition_by
-            measures.append(F.collect_set(column).alias("partitions"))
+            measures.append(F.collect_set(self.partition_by[0]).alias("partitions"))
         written = Observation()
         writer = rows.observe(written, *measures).write.partitionBy(*self.partition_by)
         writer.mode(mode).option("partitionOverwriteMode", overwrite).parquet(folder)

@@ -15,10 +15,27 @@ from chartloom.sources.files import literal_path
 from chartloom.sources.schemas import SOURCE_SCHEMAS
 
 # What a non-empty field of each numeric column must look like. Dates are YYYYMMDD.
-_NUMBER_FORMATS = {"concept_id": r"\d+", "valid_start_date": r"\d{1,8}", "valid_end_date": r"\d{1,8}"}
+_NUMBER_FORMATS = {
+    "concept_id": r"\d+",
+    "valid_start_date": r"\d{1,8}",
+    "valid_end_date": r"\d{1,8}",
+}
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
+def read_lines(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """A file, or a folder of parts, as `concept_csv` rows: the header is line 0, all others 1.
+
+    The header must name the declared columns in order.
+    """
+    header = separator.join(StructType.fromDDL(SOURCE_SCHEMAS["concept"]).names)
+    lines = spark.read.text(literal_path(path)).toDF("line_text")
+    is_header = F.lower(F.translate("line_text", '"', "")) == header
+    if lines.where(is_header).isEmpty():
+        raise ValueError(f"{path} lacks the header {header!r}")
+    return lines.select((~is_header).cast("bigint").alias("line_no"), "line_text")
+
+
 class VocabularyRecords:
     """The lines after the header, as the column `line_text`. Empty lines are no records."""
 
@@ -28,17 +45,12 @@ class VocabularyRecords:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, separator: str = ",") -> VocabularyRecords:
-        """Read a file, or a folder of parts, whose header names the declared columns in order."""
-        header = separator.join(StructType.fromDDL(SOURCE_SCHEMAS["concept"]).names)
-        lines = spark.read.text(literal_path(path)).toDF("line_text")
-        is_header = F.lower(F.translate("line_text", '"', "")) == header
-        if lines.where(is_header).isEmpty():
-            raise ValueError(f"{path} lacks the header {header!r}")
-        return cls(lines.where(~is_header), separator)
+        """Read a file, or a folder of parts."""
+        return cls(read_lines(spark, path, separator).where("line_no > 0"), separator)
 
     @classmethod
     def from_numbered_lines(cls, lines: DataFrame) -> VocabularyRecords:
-        """Take a file kept as a table of `line_no` and `line_text`; its first line is the header."""
+        """Take rows of `line_no` and `line_text`, of which the first is the header."""
         header_no = lines.agg(F.min("line_no")).scalar()
         return cls(lines.where(F.col("line_no") > header_no))
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.session import prepare
+from chartloom.sources.files import Folder
 from chartloom.sources.ledger import Ledger
 from chartloom.sources.schemas import SOURCE_SCHEMAS
 from chartloom.sources.scratch import new_path, small_frame
@@ -43,6 +44,10 @@ class Warehouse:
         """A model or report, in a namespace apart from the raw tables."""
         return Table(self.spark, f"{self.root}/analytics/{name}", partition_by)
 
+    def state(self, name: str, partition_by: Sequence[str] = ()) -> Table:
+        """What a job keeps between its runs. Only that job knows how to read it."""
+        return Table(self.spark, f"{self.root}/state/{name}", partition_by)
+
     def quarantine(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """Input that a job set aside, kept with its original text."""
         return Table(self.spark, f"{self.root}/quarantine/{name}", partition_by)
@@ -64,6 +69,17 @@ class Warehouse:
         rows = declared.unionByName(table.read(), allowMissingColumns=True)
         return rows if all_columns else rows.select(*declared.columns)
 
+    def create_views(self) -> list[str]:
+        """Give Spark SQL a temporary view of each stored source table, model and report."""
+        analytics = Folder(self.spark, f"{self.root}/analytics")
+        tables = {name: self.source(name) for name in SOURCE_LAYOUT}
+        if analytics.exists():
+            tables |= {name: self.analytics(name) for name in analytics.subfolders()}
+        names = sorted(name for name, table in tables.items() if table.exists())
+        for name in names:
+            tables[name].read().createOrReplaceTempView(name)
+        return names
+
 
 def stored(rows: DataFrame, name: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace a report table and return its stored rows."""

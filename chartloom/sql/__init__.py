@@ -6,8 +6,25 @@ and without regard to scale, and the tests compare the two.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+# Statements that others may select from by name. Each builds only on those listed before it.
+_REUSED = {
+    "stage_patients": "chartloom.models",
+    "stage_conditions": "chartloom.models",
+    "build_person": "chartloom.models",
+    "build_condition_occurrence": "chartloom.models",
+    "build_concept": "chartloom.models",
+    "condition_summary": "chartloom.models",
+    "condition_prevalence": "chartloom.models",
+    "condition_by_gender": "chartloom.models",
+    "patient_demographics": "chartloom.models",
+    "patient_age_distribution": "chartloom.models",
+    "map_condition_concepts": "chartloom.vocabulary",
+    "patient_identity_groups": "chartloom.identity",
+}
+
 
 def statements(package: str) -> dict[str, str]:
     """A package's complete statements by query name."""
@@ -22,5 +39,10 @@ def statements(package: str) -> dict[str, str]:
 
 def with_shared_views(statement: str) -> str:
     """Put the views that statements share in front of one."""
+    reused = ""
+    for name, package in reversed(_REUSED.items()):
+        if re.search(rf"\b{name}\b", reused + statement):
+            text = resources.files(package).joinpath(f"sql/{name}.sql").read_text("utf-8")
+            reused = f", {name} AS (\n{text})\n{reused}"
     views = resources.files(__name__).joinpath("shared_views.sql").read_text("utf-8")
-    return f"{views}SELECT * FROM (\n{statement}\n)"
+    return f"{views}{reused}SELECT * FROM (\n{statement}\n)"

@@ -40,23 +40,7 @@ dated_conditions AS (
     FROM conditions WHERE person_id IS NOT NULL AND code IS NOT NULL AND start_date IS NOT NULL
 ),
 
--- The models.
-stage_patients AS (
-    SELECT resourcetype AS resource_type, id, name, telecom, gender, birth_date, address,
-        multiplebirthboolean AS multiple_birth_boolean, contact, communication,
-        maritalstatus_coding AS marital_status_coding, maritalstatus_text AS marital_status_text,
-        multiplebirthinteger AS multiple_birth_integer
-    FROM patients
-),
-stage_conditions AS (
-    SELECT resourcetype AS resource_type, id, onset_at AS onset_date_time,
-        recorded_at AS recorded_date, clinicalstatus_coding AS clinical_status_coding,
-        verificationstatus_coding AS verification_status_coding, code_coding, code_text,
-        person_id AS subject_reference,
-        replace(encounter_reference, 'urn:uuid:', '') AS encounter_reference,
-        abatement_at AS abatement_date_time
-    FROM conditions
-),
+-- What the models are selected from.
 loaded_persons AS (
     SELECT person_id, gender_concept_id, year(birth_date)::INT AS year_of_birth,
         month(birth_date)::INT AS month_of_birth, day(birth_date)::INT AS day_of_birth, birth_date,
@@ -73,8 +57,6 @@ loaded_occurrences AS (
         code AS condition_source_value, load_date
     FROM conditions
 ),
-build_person AS (SELECT * EXCLUDE (batch_name, load_date) FROM loaded_persons),
-build_condition_occurrence AS (SELECT * EXCLUDE (load_date) FROM loaded_occurrences),
 release_fields AS (
     SELECT [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
         FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS f
@@ -99,30 +81,10 @@ released_concepts AS (
             AS valid_end_date)
     FROM (SELECT *, 1 AS release_no FROM concept UNION ALL SELECT *, 2 FROM next_release)
 ),
-build_concept AS (SELECT * EXCLUDE (release_no) FROM released_concepts WHERE release_no = 1),
 named_conditions AS (
     SELECT person_id, code AS snomed_code, concept_name
     FROM conditions LEFT JOIN concept ON code = concept_code
 ),
-condition_summary AS (
-    SELECT snomed_code, concept_name, count(*) AS count FROM named_conditions GROUP BY ALL
-),
-condition_prevalence AS (
-    SELECT snomed_code, concept_name, count(DISTINCT person_id) AS patient_count,
-        count(*) AS total_occurrences
-    FROM named_conditions GROUP BY ALL
-),
-condition_by_gender AS (
-    SELECT gender, snomed_code, concept_name, count(*) AS count
-    FROM named_conditions LEFT JOIN patients USING (person_id) GROUP BY ALL
-),
-patient_demographics AS (
-    SELECT person_id, gender_source_value, year_of_birth, 2025 - year_of_birth AS age
-    FROM build_person
-),
-patient_age_distribution AS (
-    SELECT age, count(*) AS patient_count FROM patient_demographics GROUP BY ALL
-),
 
 -- The inbox and the landing zone.
 files AS (

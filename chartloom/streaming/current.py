@@ -15,7 +15,7 @@ from chartloom.functions.times import written_date
 from chartloom.models.marts import with_concept_names
 from chartloom.operators.keyed import last_per_key, last_with_totals
 from chartloom.operators.records import condition_rows
-from chartloom.operators.resources import RESOURCE, kept_resources
+from chartloom.operators.resources import ARRIVAL_ORDER, RESOURCE, kept_resources
 from chartloom.plans.merges import MergedTable
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.base import Stream
@@ -49,8 +49,7 @@ class PersonStream(Stream):
                 "entry_index",
             )
         )
-        newest_last = ["modified_at", "file_path", "entry_index"]
-        current = last_with_totals(copies, ["person_id"], newest_last, copies=F.count("*"))
+        current = last_with_totals(copies, ["person_id"], ARRIVAL_ORDER, copies=F.count("*"))
         return current.drop("entry_index").writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, changed: DataFrame, increment: int) -> None:

@@ -28,6 +28,12 @@ def condition_concepts(concepts: DataFrame) -> DataFrame:
     return diagnoses.withColumnRenamed("concept_code", "code")
 
 
+def with_concept_name(per_concept: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Put the least name of each `concept_id` beside it; null if the vocabulary has none."""
+    names = concepts.groupBy("concept_id").agg(F.min("concept_name").alias("concept_name"))
+    return names.join(per_concept, "concept_id", "right")
+
+
 def occurrences_by_concept(concepts: DataFrame, raw_conditions: DataFrame) -> DataFrame:
     """The condition rows that carry any code of each `concept_id`, each row counted once."""
     codes = concepts.selectExpr("concept_id", "concept_code AS code").distinct()
@@ -68,10 +74,7 @@ def family_prevalence(
         .groupBy("concept_id")
         .agg(F.sum("count").alias("occurrences"), F.count("person_id").alias("patients"))
     )
-    names = concepts.groupBy("concept_id").agg(F.min("concept_name").alias("concept_name"))
-    return totals.join(names, "concept_id", "left").select(
-        "concept_id", "concept_name", "occurrences", "patients"
-    )
+    return with_concept_name(totals, concepts)
 
 
 def final_successors(

@@ -1,10 +1,10 @@
-"""Terminology work as queries over the source tables in `data_dir`."""
+"""Terminology work as queries over the source tables in `data`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.sources.snapshot import read_tables
+from chartloom.sources.snapshot import Data, read_tables
 from chartloom.sources.vocabulary_file import VocabularyRecords
 from chartloom.sources.warehouse import stored
 from chartloom.vocabulary import links, mapping
@@ -13,49 +13,49 @@ _CONDITIONS_AND_VOCABULARY = ("raw_conditions", "concept", "concept_relationship
 
 
 def map_condition_concepts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Store every condition with the standard concept that the occurrence model leaves null."""
-    tables = read_tables(spark, data_dir, *_CONDITIONS_AND_VOCABULARY)
+    tables = read_tables(spark, data, *_CONDITIONS_AND_VOCABULARY)
     return stored(mapping.mapped_occurrences(*tables), "mapped_condition_occurrence", output_dir)
 
 
-def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_codes(spark: SparkSession, data: Data) -> DataFrame:
     """A work list of the condition codes that the vocabulary lacks."""
-    return mapping.unknown_codes(*read_tables(spark, data_dir, "raw_conditions", "concept"))
+    return mapping.unknown_codes(*read_tables(spark, data, "raw_conditions", "concept"))
 
 
-def ambiguous_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_codes(spark: SparkSession, data: Data) -> DataFrame:
     """The codes that match several vocabulary rows, and by how much they inflate the reports."""
-    tables = read_tables(spark, data_dir, "raw_conditions", "concept")
+    tables = read_tables(spark, data, "raw_conditions", "concept")
     return mapping.codes_with_several_concepts(*tables)
 
 
-def vocabulary_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_release_diff(spark: SparkSession, data: Data) -> DataFrame:
     """What the next vocabulary release changes, and how many conditions each change touches."""
-    old, lines, conditions = read_tables(spark, data_dir, "concept", "concept_csv", "raw_conditions")
+    old, lines, conditions = read_tables(spark, data, "concept", "concept_csv", "raw_conditions")
     new = VocabularyRecords.from_numbered_lines(lines).accepted()
     return mapping.release_changes(old, new, conditions)
 
 
-def coding_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def coding_crosswalk(spark: SparkSession, data: Data) -> DataFrame:
     """Translations between code systems, derived from conditions that carry several codings."""
-    return mapping.translations(*read_tables(spark, data_dir, "raw_conditions"))
+    return mapping.translations(*read_tables(spark, data, "raw_conditions"))
 
 
 def concept_ancestors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
     """Store the ancestor table of the vocabulary's hierarchy, at any depth."""
-    closure = links.ancestors(*read_tables(spark, data_dir, "concept_relationship"))
+    closure = links.ancestors(*read_tables(spark, data, "concept_relationship"))
     return stored(closure, "concept_ancestor", output_dir)
 
 
-def prevalence_by_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
+def prevalence_by_ancestor(spark: SparkSession, data: Data) -> DataFrame:
     """Patients and occurrences of each disease family, all its descendant concepts included."""
-    return links.family_prevalence(*read_tables(spark, data_dir, *_CONDITIONS_AND_VOCABULARY))
+    return links.family_prevalence(*read_tables(spark, data, *_CONDITIONS_AND_VOCABULARY))
 
 
-def retired_concept_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+def retired_concept_successors(spark: SparkSession, data: Data) -> DataFrame:
     """The final successor of each replaced concept, and the conditions to recode."""
-    return links.final_successors(*read_tables(spark, data_dir, *_CONDITIONS_AND_VOCABULARY))
+    return links.final_successors(*read_tables(spark, data, *_CONDITIONS_AND_VOCABULARY))

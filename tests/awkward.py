@@ -174,6 +174,18 @@ def _resource(rng, resource_type, id):
     )
 
 
+def _visit_files():
+    def visit(id, start, **fields):
+        return {"resourceType": "Encounter", "id": id, "period": {"start": start}, **fields}
+
+    newest = visit("e1", "2024-01-02T23:00:00-06:00", subject={"reference": "urn:uuid:p1"})
+    odd = [visit("e2", "2010", type="visit"), visit("e3", None, type=[{"text": "call"}])]
+    return [
+        bundle_file("007/visits.json", bundle(visit("e1", "2020-01-01"), visit("", None), *odd)),
+        bundle_file("a[1]/visits.json", bundle(visit("e1", "2021-01-01"), newest)),
+    ]
+
+
 def _files(rng):
     skipped = [patient(""), patient(None), patient(7), {"resourceType": "condition", "id": "c0"}, {}]
     files = [
@@ -182,6 +194,7 @@ def _files(rng):
         bundle_file("New one/no entries.json", '{"entry": {"resource": {"id": "x"}}}'),
         bundle_file("New one/mixed.json", json.dumps({"entry": [1, None, {"resource": patient("q")}]})),
     ]
+    files += _visit_files()
     for number in range(40):
         resources = [_resource(rng, "condition", f"c{rng.randrange(15)}") for _ in range(3)]
         resources += [_resource(rng, "patient", rng.choice(PERSONS[:8])), rng.choice(skipped)]

@@ -1,5 +1,8 @@
 """The command line, from bundle folders to published reports."""
 
+import json
+import uuid
+
 import pytest
 
 from chartloom.cli import main
@@ -7,28 +10,85 @@ from chartloom.plans.attempts import with_one_retry
 from tests.builders import CSV_HEADER, bundle, condition, patient, rows_of, write_files
 
 
-def test_from_folders_to_published_reports(spark, tmp_path):
+@pytest.fixture(scope="module")
+def root(spark, tmp_path_factory):
+    """A made-up inbox and vocabulary, and the warehouse that one run makes of them."""
     fever = condition("c", code={"coding": [{"code": "01"}]}, onsetDateTime="2024-05-01")
     files = {
-        "inbox/A/1.json": bundle(patient("p", gender="female"), fever),
-        "inbox/Broken/1.json": "made up: no JSON",
+        "inbox/A/1.json": bundle(patient("p", gender="female", birthDate="2020-02-02"), fever),
+        "inbox/Broken/1.json": "no JSON",
         "concept.csv": f"{CSV_HEADER}\n1,Fever,Condition,V,C,S,01,20200101,20991231,\n",
+        "next.csv": f"{CSV_HEADER}\n1,Pyrexia,Condition,V,C,S,01,20200101,20991231,\n",
     }
-    root = write_files(tmp_path, files)
-    warehouse = ["--warehouse", f"{root}/warehouse"]
-    inbox = ["--inbox", f"{root}/inbox"]
+    root = write_files(tmp_path_factory.mktemp("site"), files)
+    inputs = ["--inbox", f"{root}/inbox", "--vocabulary", f"{root}/concept.csv"]
+    assert main(["run", "--warehouse", f"{root}/warehouse", *inputs, "--retry-delay", "0"]) == 1
+    return root
+
+
+@pytest.fixture
+def output_of(spark, tmp_path):
+    def run(*argv):
+        folder = str(tmp_path / uuid.uuid4().hex)
+        assert main([*argv, "--output", folder]) == 0
+        return spark.read.parquet(folder)
 
-    assert main(["run", *warehouse, *inbox, "--vocabulary", f"{root}/concept.csv", "--retry-delay", "0"]) == 1
+    return run
+
+
+def test_from_folders_to_published_reports(spark, root):
+    warehouse, inbox = ["--warehouse", f"{root}/warehouse"], ["--inbox", f"{root}/inbox"]
     assert main(["ingest", *warehouse, *inbox, "--batch", "A", "--show-status"]) == 0
     assert main(["check", *warehouse]) == 1
     assert main(["repair", *warehouse]) == 0
+    assert main(["recover", *warehouse, *inbox]) == 0
     assert main(["compact", *warehouse]) == 0
     assert main(["publish", *warehouse, "--folder", f"{root}/out", "--retry-delay", "0"]) == 0
     report = spark.read.parquet(f"{root}/out/mart_condition_by_gender")
     assert rows_of(report) == [("female", "01", "Fever", 1)]
 
-    assert main(["query", "condition_eras", "--data", warehouse[1], "--output", f"{root}/eras"]) == 0
-    assert rows_of(spark.read.parquet(f"{root}/eras"), "person_id", "code") == [("p", "01")]
+
+def test_publishing_through_a_connector(spark, root, tmp_path):
+    command = ["publish", "--warehouse", f"{root}/warehouse", "--retry-delay", "0"]
+    with pytest.raises(ValueError, match="replace the last"):
+        main([*command, "--connector", "json", "--option", f"path={tmp_path}/all"])
+    assert main([*command, "--connector", "json", "--option", f"path={tmp_path}/{{table}}"]) == 0
+    assert rows_of(spark.read.json(f"{tmp_path}/omop_person"), "person_id") == [("p",)]
+
+
+def test_queries_take_a_warehouse_files_and_parameters(root, output_of):
+    data = ["--data", f"{root}/warehouse"]
+    eras = output_of("query", "condition_eras", *data, "--set", "max_gap_days=5")
+    assert rows_of(eras, "person_id", "code") == [("p", "01")]
+    ages = output_of("query", "patient_demographics", *data, "--set", "as_of=2030-01-01")
+    assert rows_of(ages, "age") == [(10,)]
+    pending = output_of("query", "pending_batches", *data, "--inbox", f"{root}/inbox")
+    assert rows_of(pending, "batch_name", "files") == [("Broken", 1)]
+    changes = output_of("query", "vocabulary_release_diff", *data, "--release", f"{root}/next.csv")
+    assert rows_of(changes) == [(1, "changed", "Fever", "Pyrexia", 1)]
+    with pytest.raises(ValueError, match="max_gap_days"):
+        output_of("query", "condition_eras", *data, "--set", "gap=5")
+
+
+def test_sql_sees_raw_tables_models_and_merged_tables(spark, root, output_of):
+    warehouse = ["--warehouse", f"{root}/warehouse"]
+    ((day,),) = rows_of(output_of("sql", *warehouse, "SELECT load_date FROM raw_patients"))
+    assert main(["merge", *warehouse, "--load-date", str(day)]) == 0
+    statement = """SELECT p.year_of_birth, patient_count
+        FROM omop_person AS p JOIN current_person USING (person_id)
+        JOIN current_condition_occurrence USING (person_id)
+        JOIN running_prevalence ON snomed_code = condition_source_value"""
+    assert rows_of(output_of("sql", *warehouse, statement)) == [(2020, 1)]
+
+
+def test_objects_kept_as_single_files_are_packed_once(warehouse, tmp_path):
+    texts = {"A b/patient/p.json": json.dumps(patient("p")), "A b/condition/empty.json": ""}
+    command = ["compact", "--warehouse", warehouse.root, "--objects"]
+    assert main([*command, write_files(tmp_path / "objects", texts)]) == 0
+    assert main([*command, write_files(tmp_path / "later", dict.fromkeys(texts, "{}"))]) == 0
+    objects = warehouse.landing_zone.read().where("landed_at IS NOT NULL")
+    assert dict(rows_of(objects, "object_path", "resource_json")) == texts
+    assert rows_of(objects, "resource_type") == [("condition",), ("patient",)]
 
 
 def test_taking_over_a_snapshot(warehouse, awkward_dir):

@@ -11,7 +11,7 @@ import pytest
 from chartloom.identity.queries import patient_match_model
 from chartloom.learning import queries
 from chartloom.sql import statements, with_shared_views
-from tests.builders import rows_of, write_snapshot
+from tests.builders import raw_patient, rows_of, write_snapshot
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -174,3 +174,18 @@ def test_matching_copes_with_awkward_rows(spark, awkward_dir):
     scores = patient_match_model(spark, awkward_dir).toPandas()
     assert len(scores) and (scores.id_a < scores.id_b).all()
     assert scores.match_probability.dropna().between(0, 1).all()
+
+
+def test_a_placeholder_phone_makes_no_candidates(spark, tmp_path):
+    def child(id, family, born, phone):
+        name, telecom = [{"given": ["Ann"], "family": family}], [{"system": "phone", "value": phone}]
+        return raw_patient(id, name=json.dumps(name), birthdate=born, telecom=json.dumps(telecom))
+
+    rows = [child(f"p{n}", "Li", f"{1900 + n}-01-01", "000") for n in range(120)]
+    rows += [child("q", "Lee", "1900-01-01", "000")]
+    rows += [child("x", "Oak", "2021-01-01", "1-2"), child("y", "Birch", None, "12")]
+    scores = patient_match_model(spark, write_snapshot(tmp_path, raw_patients=rows))
+    assert rows_of(scores, "id_a", "id_b", "phone_agreement", "match_probability") == [
+        ("p0", "q", "missing", None),
+        ("x", "y", "same", None),
+    ]
