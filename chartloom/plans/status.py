@@ -59,10 +59,12 @@ def stored_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def objects_from_files(warehouse: Warehouse) -> DataFrame:
-    """The objects landed here, each with the file and entry it came from; imported ones have none."""
-    origin = ["id", "file_path", "entry_index"]
-    landed = warehouse.landing_zone.read().where("file_path IS NOT NULL")
-    return landed.select("object_path", "batch_name", "resource_type", *origin, "resource_json")
+    """The objects landed here, with the file and entry of each. Imported ones are left out."""
+    origin = small_frame(warehouse.spark, [], "id STRING, file_path STRING, entry_index INT")
+    landed = union_all([warehouse.read("landed_objects", all_columns=True), origin])
+    return landed.where("file_path IS NOT NULL").select(
+        "object_path", "batch_name", "resource_type", *origin.columns, "resource_json"
+    )
 
 
 def _raw_ids(warehouse: Warehouse) -> DataFrame:

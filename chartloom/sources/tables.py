@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import secrets
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -121,9 +122,15 @@ class Table:
         measures = [F.count("*").alias("rows")]
         if overwrite == "dynamic":
             measures.append(F.collect_set(self.partition_by[0]).alias("partitions"))
+        options = {
+            "partitionOverwriteMode": overwrite,
+            # Hadoop commits all finished task files of an attempt number, which is always 0 by
+            # default. An append would then also commit what a killed job had left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
         written = Observation()
         writer = rows.observe(written, *measures).write.partitionBy(*self.partition_by)
-        writer.mode(mode).option("partitionOverwriteMode", overwrite).parquet(folder)
+        writer.mode(mode).options(**options).parquet(folder)
         return written.get
 
     def _commit(self, manifest: _Manifest) -> None:

@@ -1,7 +1,7 @@
 """The vocabulary's CSV file: a header, then one concept per line.
 
-Records are split here rather than by Spark's CSV reader, which takes an unclosed quote for a field
-that runs to the end of the line and so accepts a record that was cut off.
+Each record's shape is checked before Spark's CSV parser reads it. Left alone, the parser takes an
+unclosed quote for a field that runs to the end of the line, and so accepts a record that was cut.
 """
 
 from __future__ import annotations
@@ -66,25 +66,23 @@ class VocabularyRecords:
 
     def _split(self, lines: DataFrame, separator: str) -> DataFrame:
         comma = rf"\x{{{ord(separator):x}}}"
-        field = rf'{comma}({_QUOTED_FIELD}|(?!")[^{comma}]*+)'
-        line = F.concat(F.lit(separator), "line_text")
-        fields = F.when(
-            line.rlike(rf"^(?:{field})++\z"),
-            F.transform(F.regexp_extract_all(line, F.lit(field), 1), _unquoted),
+        field = rf'(?:{_QUOTED_FIELD}|(?!")[^{comma}]*+)'
+        line = F.col("line_text")
+        misshapen = (
+            F.when(line.rlike(rf"^{field}(?:{comma}{field}){{{len(self._schema) - 1}}}\z"), None)
+            .when(line.rlike(rf"^{field}(?:{comma}{field})*+\z"), "wrong number of fields")
+            .otherwise("unbalanced quotes")
         )
-        named = select_once(lines, "line_text", fields=fields).withColumns(
-            {name: F.get("fields", place) for place, name in enumerate(self._schema.names)}
-        )
-        reason = F.when(F.isnull("fields"), "unbalanced quotes").when(
-            F.size("fields") != len(self._schema), "wrong number of fields"
-        )
-        for name, digits in _NUMBER_FORMATS.items():
-            text = F.col(name)
-            fits = text.rlike(rf"^{digits}\z") & text.try_cast("bigint").isNotNull()
-            reason = reason.when(text.isNotNull() & ~fits, f"bad {name}")
-        return named.withColumn("reason", reason)
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+        as_text = ", ".join(f"{name} STRING" for name in self._schema.names)
+        record = F.from_csv(line, as_text, {"sep": separator, "escape": '"'})
+        records = select_once(lines, "line_text", record=record, misshapen=misshapen)
+        bad_numbers = [
+            F.when(~_fits(F.col("record")[name], digits), f"bad {name}")
+            for name, digits in _NUMBER_FORMATS.items()
+        ]
+        reason = F.coalesce("misshapen", *bad_numbers)
+        return records.select("line_text", "record.*", reason.alias("reason"))
+
+
+def _fits(text: Column, digits: str) -> Column:
+    return text.isNull() | text.rlike(rf"^{digits}\z") & text.try_cast("bigint").isNotNull()

@@ -138,3 +138,9 @@ def test_a_run_that_stops_after_any_write_can_be_restarted(spark, warehouse):
         ("A", "condition", 2, 2, 2, True),
         ("A", "patient", 1, 1, 1, True),
     ]
+
+
+def test_imported_objects_are_not_listed_as_landed_from_files(spark, warehouse):
+    imported = [landed("A/patient/p.json", patient("p"))]
+    warehouse.landing_zone.replace(frame(spark, "landed_objects", imported))
+    assert status.objects_from_files(warehouse).isEmpty()

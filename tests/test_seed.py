@@ -1,5 +1,9 @@
 """Seeding the vocabulary from its CSV file. The broken records are made up for the tests."""
 
+import csv
+import io
+import random
+
 import pytest
 
 from chartloom.plans.seed import SeedReport, rejected_records, seed
@@ -34,6 +38,29 @@ def test_records_are_accepted_or_rejected_with_a_reason(spark, warehouse, tmp_pa
     assert dict(rows_of(rejected_records(warehouse).read())) == bad
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_text_survives_the_file(spark, tmp_path, quoting):
+    rng = random.Random(quoting)
+
+    def text():
+        return "".join(rng.choices('a",\\ \t#é😀', k=rng.randrange(5))) or None
+
+    concepts = [(id, *(text() for _ in range(6)), None, 20991231, text()) for id in range(2_000)]
+    written = io.StringIO()
+    csv.writer(written, quoting=quoting).writerows(concepts)
+    records = read(spark, tmp_path / "v.csv", [CSV_HEADER, written.getvalue()])
+    assert rows_of(records.accepted()) == concepts
+
+
+def test_quotes_inside_an_unquoted_field_are_plain_characters(spark, tmp_path):
+    names = ['a"b', 'a""b', 'a"', ' "a"', ' ""', 'a\\"']
+    lines = [f"{id},{name},,,,,,,,{name}" for id, name in enumerate(names)]
+    accepted = read(spark, tmp_path / "v.csv", [CSV_HEADER, *lines]).accepted()
+    assert rows_of(accepted, "concept_id", "concept_name", "invalid_reason") == [
+        (id, name, name) for id, name in enumerate(names)
+    ]
+
+
 def test_a_new_release_replaces_the_old_one(spark, warehouse, tmp_path):
     seed(warehouse, read(spark, tmp_path / "1.csv", [CSV_HEADER, "1,old,,,,,,,,"]))
     tabbed = [CSV_HEADER.upper().replace(",", "\t"), "2\tnew, too" + "\t" * 8]

@@ -46,6 +46,14 @@ def test_a_failed_replacement_leaves_the_earlier_rows(spark, table, rows):
     assert rows_of(table.read()) == [("y", 3)]
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(table, rows):
+    table.replace(rows(("x", 1)))
+    # What a finished task leaves behind when its job is killed before the commit.
+    rows(("x", 2)).write.partitionBy("batch").parquet(f"{table.location()}/_temporary/0/task_1")
+    table.append(rows(("x", 2)))
+    assert rows_of(table.read()) == [("x", 1), ("x", 2)]
+
+
 def test_partition_values_come_back_unchanged(table, rows):
     names = ["007", "A b+c", "a/b", "é=50%20", "2025-01-01", "[x]*"]
     table.replace(rows(*[(name, 1) for name in names]))
