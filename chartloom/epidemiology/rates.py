@@ -21,8 +21,9 @@ from chartloom.vocabulary.links import condition_concepts
 
 def status_counts(raw_conditions: DataFrame) -> DataFrame:
     """Each code's rows by clinical status, with those that have an end and their share."""
+    status = first_code("clinicalstatus_coding")
     counts = (
-        condition_rows(raw_conditions, "code", "end_date", status=first_code("clinicalstatus_coding"))
+        condition_rows(raw_conditions, "code", "end_date", status=status)
         .groupBy(F.expr("code AS snomed_code"), status_concept("status").alias("status_concept_id"))
         .agg(F.count("*").alias("occurrences"), F.count("end_date").alias("with_end"))
     )
@@ -80,9 +81,10 @@ def rates_by_city(raw_conditions: DataFrame, raw_patients: DataFrame, min_cases:
 
 
 def standardized_ratios(raw_conditions: DataFrame, raw_patients: DataFrame) -> DataFrame:
-    """Each provider's cases of each code, against those expected from its birth years and genders."""
+    """Each provider's cases of each code, and those that its birth years and genders predict."""
+    stratum = F.struct(F.year("birth_date"), "gender_concept_id")
     patients = latest_patients(raw_patients, "birth_date", "gender_concept_id").select(
-        "person_id", "batch_name", F.struct(F.year("birth_date"), "gender_concept_id").alias("stratum")
+        "person_id", "batch_name", stratum.alias("stratum")
     )
     cases, population = _cases_and_population(raw_conditions, patients, ["batch_name", "stratum"])
     mix = population.groupBy("stratum").agg(
@@ -126,7 +128,8 @@ def top_codes_by_age(
         .groupBy(completed_years("birth_date", "start_date").alias("onset_age"), "code")
         .agg(F.count_distinct("person_id").alias("patients"))
     )
-    names = condition_concepts(concepts).groupBy("code").agg(F.expr("min(concept_name) concept_name"))
+    least_name = F.min("concept_name").alias("concept_name")
+    names = condition_concepts(concepts).groupBy("code").agg(least_name)
     return (
         top_per_key(counts, ["onset_age"], [F.desc("patients"), "code"], places, "place")
         .join(names, "code", "left")

@@ -130,7 +130,7 @@ def share_unresolved(raw_conditions: DataFrame, after_days: Sequence[int]) -> Da
     )
     at_risk = F.sum("conditions").over(Window.partitionBy("code").orderBy(F.desc("days")))
     still_open = [
-        F.product(F.when(F.col("days") <= day, F.col("survives")).otherwise(1.0)).alias(f"open_{day}")
+        F.product(F.expr(f"if(days <= {day}, survives, 1)")).alias(f"open_{day}")
         for day in after_days
     ]
     return (
@@ -153,13 +153,14 @@ def confirmed_cases(
     history = Window.partitionBy("person_id", "code").orderBy("day")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     day = F.col("day")
+    since_previous = day - F.lag("day").over(history)
     marked = (
         starts.withColumn("day", F.unix_date("start_date"))
         .withColumns(
             {
                 "confirmed_on": F.min("start_date").over(history.rangeBetween(*confirm_days)),
                 "leaves": F.least(day + lookback_days, F.lead("day").over(history)) + 1,
-                "counts_itself": (day - F.lag("day").over(history) <= lookback_days).eqNullSafe(True),
+                "counts_itself": (since_previous <= lookback_days).eqNullSafe(True),
             }
         )
         .withColumn("confirmed_before", F.count("confirmed_on").over(earlier) > 0)

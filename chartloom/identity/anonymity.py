@@ -42,6 +42,5 @@ def anonymous_groups(raw_patients: DataFrame, min_patients: int) -> DataFrame:
         levels.append(groups.where(is_safe))
         blurred = groups.where(~is_safe).withColumns({name: F.expr(step[name]) for name in step})
         groups = blurred.groupBy(*_TRAITS).agg(F.sum("patients").alias("patients"))
-    return union_all(
-        rows.select(F.lit(level).alias("level"), "*") for level, rows in enumerate([*levels, groups])
-    )
+    levels.append(groups)
+    return union_all(rows.select(F.lit(n).alias("level"), "*") for n, rows in enumerate(levels))

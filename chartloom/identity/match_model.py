@@ -79,7 +79,7 @@ def match_scores(raw_patients: DataFrame) -> DataFrame:
 def _fit(
     levels: np.ndarray, linked: np.ndarray, unlinked: np.ndarray, random: np.ndarray, patients: int
 ) -> np.ndarray:
-    """The chance that an unlinked pair of each pattern is one child, by expectation maximisation."""
+    """Expectation maximisation: the chance that an unlinked pair of each pattern is one child."""
     shows = levels[:, :, None] == np.array(_LEVELS)
 
     def level_shares(pairs: np.ndarray) -> np.ndarray:

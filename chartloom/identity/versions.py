@@ -16,7 +16,8 @@ def validity_periods(raw_patients: DataFrame) -> DataFrame:
     A day's greatest batch speaks for that day, so a window has at most one row per load date.
     """
     tracked = ["gender", "birth_date", "city", "postal_code"]
-    versions = patient_rows(raw_patients, "id", *LOAD_ORDER, "gender", "birth_date", "home").selectExpr(
+    rows = patient_rows(raw_patients, "id", *LOAD_ORDER, "gender", "birth_date", "home")
+    versions = rows.selectExpr(
         "id AS person_id",
         "load_date AS valid_from",
         "batch_name",

@@ -38,7 +38,7 @@ def fit_probability(
     learner = LogisticRegression(
         weightCol="count", regParam=1 / seen, standardization=False, maxIter=_MAX_STEPS, tol=1e-4
     )
-    # A fresh model holds on to the session, which cannot travel to executors. A stored one does not.
+    # A fresh model holds the session, which cannot travel to executors. A stored one does not.
     path = new_path(examples.sparkSession, "model")
     learner.fit(hasher.transform(cells)).save(path)
     model = LogisticRegressionModel.load(path)

@@ -50,7 +50,9 @@ def child_burden(raw_conditions: DataFrame, raw_patients: DataFrame, year: int)
     if examples < _FEWEST_EXAMPLES:
         predicted = predicted.withColumn("prediction", F.col("rate"))
     else:
-        learner = LinearRegression(labelCol="ago_1", weightCol="weight", regParam=0.01, solver="normal")
+        learner = LinearRegression(
+            labelCol="ago_1", weightCol="weight", regParam=0.01, solver="normal"
+        )
         model = learner.fit(_history_features(children.where(is_example), year, years_back=1))
         predicted = model.transform(predicted)
     return predicted.selectExpr(
@@ -74,7 +76,8 @@ def _history_features(children: DataFrame, year: int, years_back: int) -> DataFr
     terms.append(f"gender_concept_id = {GENDER_CONCEPTS['female']}")
     features = array_to_vector(F.array(*[F.expr(f"double({term})") for term in terms]))
     # Counts scatter more at high rates. The weight also keeps a placeholder from ruling the fit.
-    return known.withColumns({"features": features, "weight": F.expr("1 / (1 + rate + rate * rate / 10)")})
+    weight = F.expr("1 / (1 + rate + rate * rate / 10)")
+    return known.withColumns({"features": features, "weight": weight})
 
 
 def monthly_cases(raw_conditions: DataFrame, year: int) -> DataFrame:
@@ -86,12 +89,14 @@ def monthly_cases(raw_conditions: DataFrame, year: int) -> DataFrame:
     history = (
         latest_conditions(raw_conditions, "code", "start_date")
         .where(F.isnotnull("code") & (F.year("start_date") <= year))
-        .groupBy("code", (year - F.year("start_date")).alias("ago"), F.month("start_date").alias("month"))
+        .selectExpr("code", f"{year} - year(start_date) AS ago", "month(start_date) AS month")
+        .groupBy("code", "ago", "month")
         .count()
     )
 
     def by_month(years: str) -> Column:
-        return F.array(*[F.expr(f"sum(if({years} AND month = {m}, count, 0))") for m in range(1, 13)])
+        sums = [f"sum(if({years} AND month = {month}, count, 0))" for month in range(1, 13)]
+        return F.array(*map(F.expr, sums))
 
     def weighted(weights: np.ndarray) -> Column:
         weight = F.get(F.lit(weights.tolist()), F.col("ago") - 1)
@@ -122,7 +127,7 @@ def monthly_cases(raw_conditions: DataFrame, year: int) -> DataFrame:
 
 
 def _trend_weights() -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the totals of 1, 2, ... years ago that give their mean, and the rise from there."""
+    """Weights of the totals of 1, 2, ... years ago that give their mean and the rise since."""
     ago = np.arange(1, _TREND_YEARS + 1)
     weights = _YEARLY_DECAY**ago / np.sum(_YEARLY_DECAY**ago)
     centre = weights @ ago

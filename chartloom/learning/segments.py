@@ -23,7 +23,8 @@ def diagnosis_segments(raw_conditions: DataFrame, segments: int) -> DataFrame:
     A profile is the unit vector of a person's codes. K-means runs on hashed codes, which bounds its
     centres; the distances are then measured exactly, on the codes themselves.
     """
-    sets, persons = materialize_counted(code_sets(condition_rows(raw_conditions, "person_id", "code")))
+    conditions = condition_rows(raw_conditions, "person_id", "code")
+    sets, persons = materialize_counted(code_sets(conditions))
     labelled = _cluster(sets, segments) if persons else sets.withColumn("segment", F.lit(0))
     entries = labelled.selectExpr(
         "person_id", "bigint(size(codes)) AS size", "segment", "explode(codes) AS code"

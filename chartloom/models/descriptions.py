@@ -47,7 +47,7 @@ COLUMN_DESCRIPTIONS = {
         "condition_end_date": "The day it ended; null while it lasts.",
         "condition_end_date_time": "The time of day it ended, as HH:mm:ss and any fraction.",
         "condition_type_concept_id": "Always 32840: taken from a health record's problem list.",
-        "condition_status_concept_id": "9181 for the code 'active', 37109701 for 'resolved', else 0.",
+        "condition_status_concept_id": "9181 for code 'active', 37109701 for 'resolved', else 0.",
         "condition_source_value": "The first code of the diagnosis.",
     },
     "omop_concept": {

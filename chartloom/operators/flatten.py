@@ -50,7 +50,7 @@ def discover_columns(objects: DataFrame) -> list[FlatColumn]:
         depth *= 2
         found = _describe_leaves(readable, depth)
     columns = [
-        FlatColumn(row.resource_type, row.name, sorted(row.paths), row.kind, row.filled, row.batches)
+        FlatColumn(row.resource_type, row.name, row.paths, row.kind, row.filled, row.batches)
         for row in found
         if row.name not in DROPPED_COLUMNS
     ]
@@ -90,7 +90,7 @@ def _describe_leaves(objects: DataFrame, depth: int) -> list[Row]:
     )
     name = F.lower(F.translate(F.array_join("path", "_"), ".", "_"))
     by_name = by_path.groupBy("resource_type", name.alias("name")).agg(
-        F.collect_set("path").alias("paths"),
+        F.sort_array(F.collect_set("path")).alias("paths"),
         F.expr("if(bool_or(has_array), 'json', 'scalar')").alias("kind"),
         F.sum("filled").alias("filled"),
         F.size(F.collect_set("batch_name")).alias("batches"),
@@ -104,10 +104,13 @@ def _describe_leaves(objects: DataFrame, depth: int) -> list[Row]:
 
 def _count_shared_names_once(objects: DataFrame, columns: list[FlatColumn]) -> list[FlatColumn]:
     """Recount the columns with several paths, since one object may fill more than one of them."""
+
+    def is_filled(column: FlatColumn) -> Column:
+        of_its_type = F.col("resource_type") == column.resource_type
+        return of_its_type & column.value(StringType()).isNotNull()
+
     recounts = [
-        F.count_if(
-            (F.col("resource_type") == column.resource_type) & column.value(StringType()).isNotNull()
-        ).alias(str(place))
+        F.count_if(is_filled(column)).alias(str(place))
         for place, column in enumerate(columns)
         if len(column.paths) > 1
     ]

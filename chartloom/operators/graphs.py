@@ -83,7 +83,8 @@ def connected_components(edges: DataFrame, block_edges: int = _EDGES_PER_BLOCK)
         choices = map_blocks(
             edges, merge_block, block_edges, f"node {node_type}, parent {node_type}, draw BIGINT"
         )
-        parents = Lookup(choices.groupBy("node").agg(F.min_by("parent", "draw").alias("parent")), "node")
+        chosen = choices.groupBy("node").agg(F.min_by("parent", "draw").alias("parent"))
+        parents = Lookup(chosen, "node")
         passes.append(parents)
         for end in ("source", "target"):
             edges = parents.join(edges, node=end).drop(end).withColumnRenamed("parent", end)
@@ -100,5 +101,7 @@ def connected_components(edges: DataFrame, block_edges: int = _EDGES_PER_BLOCK)
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+    ordered = edges.selectExpr(
+        "least(source, target) AS source", "greatest(source, target) AS target"
+    )
     return ordered.where("source != target").distinct()

@@ -43,4 +43,5 @@ def nearest_sets(
         stretch,
         "id STRING, other_id STRING, shared INT, jaccard DOUBLE",
     )
-    return last_per_key(found.where(F.col("jaccard") >= min_jaccard), ["id"], ["jaccard", "other_id"])
+    close_enough = found.where(F.col("jaccard") >= min_jaccard)
+    return last_per_key(close_enough, ["id"], ["jaccard", "other_id"])

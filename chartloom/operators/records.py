@@ -59,7 +59,7 @@ def latest_conditions(raw_conditions: DataFrame, *names: str, **extra: Column) -
 
 
 def latest_patients(raw_patients: DataFrame, *names: str, **extra: Column) -> DataFrame:
-    """Each patient's latest version: `person_id`, `load_date`, `batch_name` and the named fields."""
+    """Each patient's latest version: `person_id`, `load_date`, `batch_name` and named fields."""
     versions = patient_rows(raw_patients, "id", *LOAD_ORDER, *names, **extra)
     return last_per_key(versions, ["id"], LOAD_ORDER).withColumnRenamed("id", "person_id")
 

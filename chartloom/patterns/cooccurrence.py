@@ -67,7 +67,8 @@ def _frequent_pairs(sets: DataFrame, min_patients: int) -> tuple[DataFrame, Data
     pair frequent by themselves, so the largest sets are never paired up: each code carries a bit
     for each of them, and they are added to the pairs that the others produce.
     """
-    sets = sets.selectExpr("*", "size(codes) size", f"least(1D, {_FULL_WEIGHT_CODES} / size) weight")
+    weight = F.least(F.lit(1.0), _FULL_WEIGHT_CODES / F.size("codes"))
+    sets = sets.withColumns({"size": F.size("codes"), "weight": weight})
     by_size = sets.orderBy(F.desc("size"), "person_id").select("person_id", "weight")
     largest = dict(by_size.take(min(min_patients - 1, _MASK_BITS)))
     place = F.array_position(F.lit(list(largest)).cast("array<string>"), F.col("person_id"))

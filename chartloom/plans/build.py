@@ -71,7 +71,7 @@ class ModelRun:
     audit_columns: Mapping[str, int | str] = field(default_factory=dict)
 
     def build_all(self, models: Collection[Model] = MODELS) -> dict[str, ModelResult]:
-        """Build layer by layer. A failed model keeps its old rows and its dependents are skipped."""
+        """Build layer by layer. A failed model keeps its old rows; its dependents are skipped."""
         results: dict[Model, ModelResult] = {}
         for layer in LAYERS:
             stale = {m.table for m, result in results.items() if result.status is not Status.BUILT}
@@ -81,7 +81,9 @@ class ModelRun:
             for model, outcome in side_by_side(self.warehouse.spark, self.build, ready).items():
                 if error := outcome.exception():
                     logger.error("%s failed", model.name, exc_info=error)
-                results[model] = ModelResult(Status.FAILED, error=error) if error else outcome.result()
+                    results[model] = ModelResult(Status.FAILED, error=error)
+                else:
+                    results[model] = outcome.result()
         return {model.name: result for model, result in results.items()}
 
     def build(self, model: Model) -> ModelResult:
@@ -113,7 +115,9 @@ class ModelRun:
         return table.read() if table.exists() else derive(MODEL_OF_TABLE[name], self.sources.read)
 
 
-def _count_values(rows: DataFrame, columns: Collection[str]) -> tuple[DataFrame, Observation | None]:
+def _count_values(
+    rows: DataFrame, columns: Collection[str]
+) -> tuple[DataFrame, Observation | None]:
     """Count the columns' non-null values while the rows pass, so that it takes no second scan."""
     if not columns:
         return rows, None

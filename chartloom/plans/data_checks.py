@@ -44,7 +44,8 @@ def run_checks(read: TableReader, models: Collection[Model] = MODELS) -> CheckRe
         for model in models
         if model.checks
     )
-    results = sorted(CheckResult(**row.asDict(), passed=not row.failures) for row in counts.collect())
+    verdicts = counts.withColumn("passed", F.col("failures") == 0)
+    results = sorted(CheckResult(**row.asDict()) for row in verdicts.collect())
     for result in results:
         if not result.passed:
             logger.warning("%s.%s fails %s %d times", *result[:4])

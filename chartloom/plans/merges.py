@@ -1,4 +1,4 @@
-"""Tables that keep one current row per key as loads arrive, in any order and any number of times."""
+"""Tables that keep one current row per key, whatever the order of loads and however they repeat."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ class MergedTable:
         self._settle_share = settle_share
 
     def merge(self, changes: DataFrame) -> None:
-        """Merge in new versions. If this stops midway, the table is readable and a rerun ends it."""
+        """Merge in new versions. After a stop midway the table is readable; merge them again."""
         if not self.table.exists():
             self._settle(self._resolve(changes))
             return

@@ -42,10 +42,11 @@ def batch_rows(warehouse: Warehouse, batch: str) -> DataFrame:
 
 
 def stored_counts(warehouse: Warehouse) -> DataFrame:
-    """Per batch and type: landed objects, raw rows, their distinct ids, and whether it is loaded."""
+    """Per batch and type: landed objects, raw rows, their distinct ids and the loaded flag."""
     objects = warehouse.read("landed_objects").where(F.col("resource_type").isin(*RAW_TABLES))
+    paths = objects.select("batch_name", "resource_type", "object_path")
     counts = (
-        union_all([objects.select("batch_name", "resource_type", "object_path"), _raw_ids(warehouse)])
+        union_all([paths, _raw_ids(warehouse)])
         .groupBy("batch_name", "resource_type")
         .agg(
             F.count("object_path").alias("objects"),

@@ -61,7 +61,7 @@ class PersonStream(Stream):
 
 
 class PrevalenceStream(Stream):
-    """The prevalence report, exact after every increment. By default it uses the seeded concepts."""
+    """The prevalence report, exact after every increment. It defaults to the seeded concepts."""
 
     name = "prevalence"
     feed_table = "raw_conditions"

@@ -56,6 +56,7 @@ def watermarked(feed: DataFrame, time_column: str, lateness: timedelta) -> DataF
     that it infers from joins, in front of the watermark, and the heartbeats would have no effect.
     """
     delay = f"{int(lateness.total_seconds()) + 1} seconds"
-    timed = feed.withColumn("event_time", to_instant(time_column)).withWatermark("event_time", delay)
+    timed = feed.withColumn("event_time", to_instant(time_column))
+    timed = timed.withWatermark("event_time", delay)
     data = F.when(F.isnotnull("batch_name"), F.array(F.struct(*feed.columns)))
     return timed.select("event_time", F.inline(data))

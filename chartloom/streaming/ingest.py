@@ -105,7 +105,9 @@ class PatientMatchStream(AppendingStream):
 
     name = "patient_matches"
     feed_table = "landed_objects"
-    schema = "condition_path STRING, patient_path STRING, person_id STRING, gender STRING, lag_ms BIGINT"
+    schema = (
+        "condition_path STRING, patient_path STRING, person_id STRING, gender STRING, lag_ms BIGINT"
+    )
 
     def __init__(
         self,

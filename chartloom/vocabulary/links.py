@@ -42,7 +42,7 @@ def occurrences_by_concept(concepts: DataFrame, raw_conditions: DataFrame) -> Da
 
 
 def ancestors(relationships: DataFrame) -> DataFrame:
-    """Each concept of the hierarchy with all its ancestors, itself included, and the least depth."""
+    """Each concept of the hierarchy with itself and all its ancestors, at their least depth."""
     return shortest_paths(valid_links(relationships, IS_A)).selectExpr(
         "target AS ancestor_concept_id", "source AS descendant_concept_id", "hops AS min_levels"
     )
@@ -64,7 +64,8 @@ def family_prevalence(
         .groupBy("code")
         .agg(F.collect_set(F.coalesce("ancestor_concept_id", "concept_id")).alias("families"))
     )
-    histories = condition_rows(raw_conditions, "person_id", "code").groupBy("person_id", "code").count()
+    conditions = condition_rows(raw_conditions, "person_id", "code")
+    histories = conditions.groupBy("person_id", "code").count()
     totals = (
         Lookup(families, "code")
         .join(histories.repartition("person_id"), "inner")

@@ -46,6 +46,8 @@ ODD_CODINGS = [
     '[{"system": "x", "code": "A"}, {"system": "y", "code": "8"}, {"code": "9"}]',
 ]
 GENDERS = ["male", "MALE", "female", "Female", "male ", "other", "", None]
+BIRTH_DATES = ["2016-02-29", "2020-03-01T23:00:00-05:00", "2031-01-01", "2010", None]
+VERIFICATIONS = [coding("confirmed"), coding("entered-in-error"), None]
 CORRUPT_TEXTS = ["", " ", "[]", "null", '{"id": "x"', '{"id": "x"} tail', "<html>"]
 
 
@@ -88,13 +90,14 @@ def _time(rng, around):
 
 def _raw_patient(rng, id):
     name = {"given": [rng.choice(["Ann", " ANN ", "Anna", "Änne", "Bo", ""])], "family": "Li"}
-    home = {"city": rng.choice(["Elm", " elm", "", None]), "state": "ZQ", "postalCode": rng.choice("12")}
+    city = rng.choice(["Elm", " elm", "", None])
+    home = {"city": city, "state": "ZQ", "postalCode": rng.choice("12")}
     links = [{"other": {"reference": f"urn:uuid:{rng.choice(PERSONS)}"}}, {"other": None}, 5]
     return raw_patient(
         id,
         name=rng.choice([json.dumps([name])] * 6 + ["[]", json.dumps(name), None]),
         gender=rng.choice(GENDERS),
-        birthdate=rng.choice(["2016-02-29", "2020-03-01T23:00:00-05:00", "2031-01-01", "2010", None]),
+        birthdate=rng.choice(BIRTH_DATES),
         deceaseddatetime=rng.choice([None, None, "2021-03-01"]),
         address=rng.choice([json.dumps([home])] * 4 + ["[]", None]),
         multiplebirthinteger=rng.choice([None, 1, 2]),
@@ -116,7 +119,7 @@ def _raw_condition(rng, id):
         recordeddate=_time(rng, around),
         encounter_reference=rng.choice([None, "urn:uuid:e1", "e1", "urn:uuid:e2"]),
         clinicalstatus_coding=coding(rng.choice(["active", "Active", "resolved", None])),
-        verificationstatus_coding=rng.choice([coding("confirmed"), coding("entered-in-error"), None]),
+        verificationstatus_coding=rng.choice(VERIFICATIONS),
     )
 
 
@@ -147,7 +150,8 @@ def _relationship(rng):
 def _csv_lines(concepts):
     text = io.StringIO()
     csv.writer(text).writerows(concept.values() for concept in concepts)
-    corrupt = ["", "1,short", "n/a,,,,,,,,,", '2,,,,,,,,,"open', "3,,,,,,,2002-01-31,,", "4,,,,,,,,,,"]
+    corrupt = ["", "1,short", "n/a,,,,,,,,,", '2,,,,,,,,,"open']
+    corrupt += ["3,,,,,,,2002-01-31,,", "4,,,,,,,,,,"]
     lines = [CSV_HEADER, *text.getvalue().splitlines(), "99,New,,,,,zz,,,", *corrupt]
     return [{"line_no": 10 + place, "line_text": line} for place, line in enumerate(lines)][::-1]
 
@@ -167,7 +171,9 @@ def _resource(rng, resource_type, id):
     return condition(
         id,
         rng.choice(PERSONS[:8]),
-        code={"coding": rng.choice([[{"code": rng.choice(CODES)}], {"code": "A"}, [], [{"code": 1}]])},
+        code={
+            "coding": rng.choice([[{"code": rng.choice(CODES)}], {"code": "A"}, [], [{"code": 1}]])
+        },
         onsetDateTime=_time(rng, date(2024, 1, 1)),
         encounter=rng.choice([{"reference": "urn:uuid:e1"}, {"reference": 5}, "e1"]),
         recorder=rng.choice(["someone", {"identifier": {"type": {"text": "t", "a.b": {"C": 1}}}}]),
@@ -187,12 +193,14 @@ def _visit_files():
 
 
 def _files(rng):
-    skipped = [patient(""), patient(None), patient(7), {"resourceType": "condition", "id": "c0"}, {}]
+    lower_cased = {"resourceType": "condition", "id": "c0"}
+    skipped = [patient(""), patient(None), patient(7), lower_cased, {}]
+    mixed_entries = [1, None, {"resource": patient("q")}]
     files = [
         bundle_file("Broken/empty.json", ""),
         bundle_file("007/cut.json", '{"entry": ['),
         bundle_file("New one/no entries.json", '{"entry": {"resource": {"id": "x"}}}'),
-        bundle_file("New one/mixed.json", json.dumps({"entry": [1, None, {"resource": patient("q")}]})),
+        bundle_file("New one/mixed.json", json.dumps({"entry": mixed_entries})),
     ]
     files += _visit_files()
     for number in range(40):
@@ -200,17 +208,19 @@ def _files(rng):
         resources += [_resource(rng, "patient", rng.choice(PERSONS[:8])), rng.choice(skipped)]
         rng.shuffle(resources)
         at = NOON + timedelta(minutes=30 * rng.randrange(8), microseconds=rng.choice([0, 0, 1]))
-        files.append(bundle_file(f"{rng.choice(INBOX_BATCHES)}/{number}.json", bundle(*resources), at))
+        path = f"{rng.choice(INBOX_BATCHES)}/{number}.json"
+        files.append(bundle_file(path, bundle(*resources), at))
     return files
 
 
 def _objects(rng):
     objects = {}
     for _ in range(130):
-        kind = rng.choice(["patient", "patient", "condition", "condition", "condition", "encounter"])
+        kind = rng.choice(["patient"] * 2 + ["condition"] * 3 + ["encounter"])
         id = rng.choice(PERSONS[:8]) if kind == "patient" else f"c{rng.randrange(25)}"
         path = f"{rng.choice([*INBOX_BATCHES[1:], 'Only landed'])}/{kind}/{id}.json"
         resource = rng.choice(CORRUPT_TEXTS) if rng.random() < 0.15 else _resource(rng, kind, id)
-        at = NOON + timedelta(hours=rng.choice([0, 24, 48, 100]), microseconds=rng.choice([0, 0, -1]))
+        hours = rng.choice([0, 24, 48, 100])
+        at = NOON + timedelta(hours=hours, microseconds=rng.choice([0, 0, -1]))
         objects[path] = landed(path, resource, at)
     return list(objects.values())

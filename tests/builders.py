@@ -87,7 +87,8 @@ def bundle(*resources):
 
 
 def bundle_file(path, text, at=NOON):
-    return {"file_path": path, "batch_name": path.split("/")[0], "modified_at": at, "bundle_json": text}
+    batch = path.split("/")[0]
+    return {"file_path": path, "batch_name": batch, "modified_at": at, "bundle_json": text}
 
 
 def landed(path, resource, at=NOON):

@@ -29,7 +29,9 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, as_json: Collection[str] = ()):
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: pa.Table, as_json: Collection[str] = ()
+) -> None:
     """Same columns, types and rows in any order. Floating-point values may differ by rounding."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

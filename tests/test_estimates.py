@@ -19,7 +19,8 @@ def data_dir(request, data_root, awkward_dir):
 
 
 def exact(statement, data_dir):
-    return [tuple(row.values()) for row in run_sql(with_shared_views(statement), data_dir).to_pylist()]
+    rows = run_sql(with_shared_views(statement), data_dir).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def assert_close(estimated, true):
@@ -61,7 +62,8 @@ def test_similar_patients_are_nearly_the_best(spark, data_dir):
         assert shared_codes == len(sets[person] & sets[other])
         assert jaccard == shared_codes / len(sets[person] | sets[other]) >= 0.3
         found[person] = jaccard
-    assert np.mean([found.get(person, 0) >= b - 0.1 for person, b in best.items() if b >= 0.3]) > 0.95
+    nearly_best = [found.get(person, 0) >= b - 0.1 for person, b in best.items() if b >= 0.3]
+    assert np.mean(nearly_best) > 0.95
 
 
 def test_planted_communities_are_found_despite_a_placeholder(spark, tmp_path):

@@ -33,7 +33,8 @@ def test_names_agree_with_pandas_at_any_depth(spark):
 def test_a_field_may_be_a_scalar_an_array_and_an_object(spark):
     objects = objects_of(spark, {"a": "{x}"}, {"a": [1]}, {"a": {"b": 2}}, {"a": None}, "{made up")
     assert flat_rows(objects) == [{"a": "{x}"}, {"a": "[1]"}, {"a_b": "2"}, {}, {}]
-    found = [(c.name, c.kind, c.filled_objects, c.batches) for c in flatten.discover_columns(objects)]
+    columns = flatten.discover_columns(objects)
+    found = [(c.name, c.kind, c.filled_objects, c.batches) for c in columns]
     assert found == [("a", "json", 2, 2), ("a_b", "scalar", 1, 1)]
 
 

@@ -19,7 +19,7 @@ def check(spark, expression, cases, sql_type="STRING"):
 
 def test_only_one_complete_object_is_readable(spark):
     readable = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"a": "\\u00e9"}']
-    cut_or_padded = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}]}']
+    cut_or_padded = ['{"a": 1' + end for end in ("", "} x", '}{"b": 2}', '}, {"b": 2}', "}]}")]
     others = [None, "", " ", "null", "[{}]", '"{}"', "{'a': 1}", "<html>"]
     cases = dict.fromkeys(readable, True) | dict.fromkeys(cut_or_padded + others, False)
     check(spark, is_one_object(parse_framed("x")), cases)
@@ -29,7 +29,7 @@ def test_typed_accessors_do_not_convert(spark):
     value = Json.parse("x")
     check(spark, value.string(), {'"1"': "1", '""': "", "1": None, "null": None, '["a"]': None})
     check(spark, value.boolean(), {"false": False, '"true"': None, "1": None})
-    check(spark, value.integer(), {"2": 2, '"2"': None, "2.5": None, "true": None, "3000000000": None})
+    check(spark, value.integer(), {"2": 2} | dict.fromkeys(['"2"', "2.5", "true", "3000000000"]))
     check(spark, value.length(), {"[]": 0, "[1, null, {}]": 3, "{}": None, '"[]"': None})
 
 
@@ -85,7 +85,8 @@ def test_first_code_of_a_very_long_coding(spark):
 
 
 def test_times_keep_the_wall_clock_and_invent_nothing(spark):
-    unreadable = [None, "", "2010", "2010-05", "2019-02-30", "0000-01-01", "2020-1-1", " 2020-01-01"]
+    unreadable = [None, "", "2010", "2010-05", "2019-02-30", "0000-01-01"]
+    unreadable += ["2020-1-1", " 2020-01-01"]
     unreadable += ["2020-01-01\n", "2020-01-01Z", "2020-01-01T10:00", "2020-01-01 10:00:00"]
     unreadable += ["2020-01-01T24:00:00", "2020-01-01T10:00:00.1234567", "2020-01-01T10:00:00+0100"]
     cases = dict.fromkeys(unreadable) | {
@@ -98,18 +99,23 @@ def test_times_keep_the_wall_clock_and_invent_nothing(spark):
 
 
 def test_time_of_day_has_no_trailing_zeros(spark):
-    cases = {datetime(2020, 1, 1): "00:00:00", datetime(2020, 1, 1, 18, 28, 40, 120_000): "18:28:40.12"}
+    cases = {
+        datetime(2020, 1, 1): "00:00:00",
+        datetime(2020, 1, 1, 18, 28, 40, 120_000): "18:28:40.12",
+    }
     check(spark, times.time_of_day("x"), cases, "TIMESTAMP_NTZ")
 
 
 def test_instants_survive_a_clock_change(spark):
-    moments = [datetime(2021, 3, 14, 2, 30, 0, 1), datetime(2021, 11, 7, 1, 30), datetime(1960, 1, 1)]
+    skipped, repeated = datetime(2021, 3, 14, 2, 30, 0, 1), datetime(2021, 11, 7, 1, 30)
+    moments = [skipped, repeated, datetime(1960, 1, 1)]
     rows = small_frame(spark, zip(moments), "x TIMESTAMP_NTZ")
-    assert [r[0] for r in rows.select(times.from_instant(times.to_instant("x"))).collect()] == moments
+    round_trip = rows.select(times.from_instant(times.to_instant("x")))
+    assert [row[0] for row in round_trip.collect()] == moments
 
 
 def test_date_from_digits(spark):
-    cases = {20991231: date(2099, 12, 31), 20190229: None, 2020011: None, -2020101: None, None: None}
+    cases = {20991231: date(2099, 12, 31)} | dict.fromkeys([20190229, 2020011, -2020101, None])
     check(spark, times.date_from_digits("x"), cases, "INT")
 
 
@@ -119,6 +125,7 @@ def test_a_leap_day_child_turns_a_year_older_in_march(spark):
 
 
 def test_concept_ids_and_bare_ids(spark):
-    check(spark, gender_concept("x"), {"MALE": 8507, "Female": 8532, "male ": 0, "male\n": 0, None: 0})
+    genders = {"MALE": 8507, "Female": 8532, "male ": 0, "male\n": 0, None: 0}
+    check(spark, gender_concept("x"), genders)
     check(spark, status_concept("x"), {"active": 9181, "resolved": 37109701, "Active": 0, None: 0})
     check(spark, bare_id("x"), {"urn:uuid:urn:uuid:a": "a", "URN:UUID:a": "URN:UUID:a", None: None})

@@ -38,10 +38,12 @@ def stored_files(folder):
 
 def test_bundles_become_objects_and_rows_once(warehouse, ingest, tmp_path):
     first = patient("p", gender="first", extension=[{"valueDecimal": 4.0}], multipleBirthInteger=2)
-    skipped = [patient(""), patient(5), {"resourceType": "Claim", "id": "x", "contained": [patient("n")]}]
+    claim = {"resourceType": "Claim", "id": "x", "contained": [patient("n")]}
+    skipped = [patient(""), patient(5), claim]
+    second = patient("p", gender="second")
     job = ingest(
         {
-            "A b+[1]/1.json": bundle(*skipped, first, patient("p", gender="second"), condition("c")),
+            "A b+[1]/1.json": bundle(*skipped, first, second, condition("c")),
             "A b+[1]/2 (2).json": bundle(patient("p", gender="third")),
             "B/1.json": bundle(patient("p", gender="x")).replace('"x"', '"lost", "gender": "last"'),
             "B/no entries.json": "{}",
@@ -74,7 +76,12 @@ def test_bundles_become_objects_and_rows_once(warehouse, ingest, tmp_path):
 
 def test_a_broken_file_fails_only_its_batch_until_it_is_mended(warehouse, ingest):
     whole = bundle(patient("p"))
-    broken = {"Cut/2.json": whole[:-5], "Empty/2.json": "", "Hidden/_2.json": whole, "List/2.json": "[]"}
+    broken = {
+        "Cut/2.json": whole[:-5],
+        "Empty/2.json": "",
+        "Hidden/_2.json": whole,
+        "List/2.json": "[]",
+    }
     report = ingest({"Cut/1.json": whole, "Good/1.json": whole, **broken}).run()
     assert report.landing.failed_batches == ["Cut", "Empty", "Hidden", "List"]
     assert rows_of(broken_files(warehouse).read(), "file_path") == sorted(zip(broken))
@@ -82,7 +89,8 @@ def test_a_broken_file_fails_only_its_batch_until_it_is_mended(warehouse, ingest
     assert rows_of(warehouse.ledger.read(), "batch_name") == [("Good",)]
 
     assert ingest({"Cut/2.json": whole}).run("Cut").load.loaded_batches == ["Cut"]
-    assert rows_of(broken_files(warehouse).read(), "batch_name") == [("Empty",), ("Hidden",), ("List",)]
+    still_broken = rows_of(broken_files(warehouse).read(), "batch_name")
+    assert still_broken == [("Empty",), ("Hidden",), ("List",)]
 
 
 def test_a_named_batch_leaves_the_others_unread(warehouse, ingest):
@@ -91,11 +99,15 @@ def test_a_named_batch_leaves_the_others_unread(warehouse, ingest):
         job.run("A  1")
     assert job.run("A+ 1").landing.failed_batches == []
     assert rows_of(warehouse.ledger.read(), "batch_name") == [("A+ 1",)]
-    assert rows_of(status.batch_rows(warehouse, "A+ 1"), "raw_table", "id") == [("raw_patients", "a")]
+    rows = status.batch_rows(warehouse, "A+ 1")
+    assert rows_of(rows, "raw_table", "id") == [("raw_patients", "a")]
 
 
 def test_stored_objects_win_and_stale_rows_go(spark, warehouse, ingest):
-    objects = [landed("A/patient/p.json", patient("p", gender="old")), landed("A/condition/c.json", "{")]
+    objects = [
+        landed("A/patient/p.json", patient("p", gender="old")),
+        landed("A/condition/c.json", "{"),
+    ]
     warehouse.landing_zone.replace(frame(spark, "landed_objects", objects))
     stale = [raw_condition("left behind"), raw_condition("kept", batch_name="Other")]
     warehouse.source("raw_conditions").replace(frame(spark, "raw_conditions", stale))
@@ -114,7 +126,10 @@ def test_a_later_batch_widens_the_raw_table(warehouse, ingest):
     ingest({"B/1.json": bundle(patient("b", **fields))}).run()
     table = warehouse.source("raw_patients")
     columns = ["batch_name", "multiplebirthboolean", "meta_tag", "resource_batch_name"]
-    assert rows_of(table.read(), *columns) == [("A", True, None, None), ("B", None, '["t"]', "theirs")]
+    assert rows_of(table.read(), *columns) == [
+        ("A", True, None, None),
+        ("B", None, '["t"]', "theirs"),
+    ]
     assert table.schema()["meta_tag"].metadata == {"kind": "json"}
 
 

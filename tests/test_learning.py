@@ -55,7 +55,8 @@ def test_codes_from_text(spark, data_dir, sample_dir):
 
 
 def test_lasting_risk(spark, data_dir, sample_dir):
-    facts = """SELECT id AS condition_occurrence_id, coalesce(end_date - start_date > 90, true) AS lasted
+    facts = """SELECT id AS condition_occurrence_id,
+            coalesce(end_date - start_date > 90, true) AS lasted
         FROM latest_conditions WHERE code IS NOT NULL AND load_date - start_date > 90
             AND coalesce(end_date >= start_date, true) AND year(start_date) >= 2023"""
     rows = checked(queries.lasting_condition_risk(spark, data_dir), facts, data_dir)
@@ -82,7 +83,8 @@ def test_child_burden(spark, data_dir, sample_dir):
 def test_monthly_forecast(spark, data_dir, sample_dir):
     facts = """SELECT code, make_date(2024, month, 1) AS month_start,
             count(*) FILTER (year(start_date) = 2024 AND month(start_date) = month) AS actual_cases,
-            count(*) FILTER (year(start_date) = 2023 AND month(start_date) = month) AS last_year_cases
+            count(*) FILTER (year(start_date) = 2023 AND month(start_date) = month)
+                AS last_year_cases
         FROM (SELECT code, start_date, unnest(range(1, 13)) AS month FROM latest_conditions)
         WHERE code IS NOT NULL GROUP BY code, month HAVING year(min(start_date)) < 2024"""
     rows = checked(queries.monthly_case_forecast(spark, data_dir), facts, data_dir)
@@ -159,7 +161,8 @@ def test_hidden_links_are_found_again_and_twins_are_not_merged(spark, sample_dir
     for row in patients:
         if row["link"] and master[row["id"]][-1] in "0123":
             others = [link["other"]["reference"].split(":")[-1] for link in json.loads(row["link"])]
-            hidden |= {tuple(sorted((row["id"], id))) for id in others if id in master and id != row["id"]}
+            known = (master.keys() & others) - {row["id"]}
+            hidden |= {tuple(sorted((row["id"], id))) for id in known}
             row["link"] = None
 
     scores = patient_match_model(spark, write_snapshot(tmp_path, raw_patients=patients)).toPandas()
@@ -178,7 +181,8 @@ def test_matching_copes_with_awkward_rows(spark, awkward_dir):
 
 def test_a_placeholder_phone_makes_no_candidates(spark, tmp_path):
     def child(id, family, born, phone):
-        name, telecom = [{"given": ["Ann"], "family": family}], [{"system": "phone", "value": phone}]
+        name = [{"given": ["Ann"], "family": family}]
+        telecom = [{"system": "phone", "value": phone}]
         return raw_patient(id, name=json.dumps(name), birthdate=born, telecom=json.dumps(telecom))
 
     rows = [child(f"p{n}", "Li", f"{1900 + n}-01-01", "000") for n in range(120)]

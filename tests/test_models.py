@@ -1,7 +1,5 @@
 """Model runs, data checks and publishing."""
 
-from datetime import date
-
 import pytest
 
 from chartloom.models import definitions as models
@@ -123,7 +121,8 @@ def test_each_kind_of_check_counts_its_own_way(spark):
     rows = small_frame(spark, zip([1, 1, 1, 2, 3, 3, None, None]), "x INT")
     parents = small_frame(spark, zip([2, 2, None]), "id INT")
     checks = [NotNull("x"), Unique("x"), AcceptedValues("x", (2, 3)), Relationship("x", "t", "id")]
-    failures = dict(rows_of(count_failures(rows, checks, {"t": parents}.get), "check_name", "failures"))
+    counts = count_failures(rows, checks, {"t": parents}.get)
+    failures = dict(rows_of(counts, "check_name", "failures"))
     assert failures == {"not_null": 2, "unique": 2, "accepted_values": 1, "relationships": 5}
 
 
@@ -131,7 +130,8 @@ def test_the_check_report_signals_failure(built):
     report = run_checks(lambda table: built.analytics(table).read())
     assert len(report.results) == 24
     assert not report.passed
-    assert ("build_condition_occurrence", "condition_concept_id", "not_null", 3, False) in report.results
+    always_null = ("build_condition_occurrence", "condition_concept_id", "not_null", 3, False)
+    assert always_null in report.results
 
 
 def test_a_table_is_retried_once_and_fails_alone(spark, built, tmp_path):

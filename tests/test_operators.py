@@ -48,7 +48,8 @@ def test_a_large_lookup_equals_a_plain_join(spark, how):
 def test_a_crowded_key_stays_spread_over_tasks(spark):
     rows = spark.range(0, 9_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key")
     joined = Lookup(spark.range(9_000).toDF("key"), "key").join(rows)
-    assert joined.groupBy(F.spark_partition_id(), "key").count().agg(F.max("count")).first()[0] == 375
+    per_task = joined.groupBy(F.spark_partition_id(), "key").count()
+    assert per_task.agg(F.max("count")).first()[0] == 375
 
 
 @pytest.mark.parametrize("count", [2, 1_200])
@@ -78,7 +79,8 @@ def test_connected_components(spark, block_edges):
     edges = [(n, n + 1) for n in range(90)] + [(100, n) for n in range(101, 160)]
     edges += [tuple(rng.sample(range(200, 300), 2)) for _ in range(60)]
     found = defaultdict(set)
-    for node, label in connected_components(small_frame(spark, edges, EDGES), block_edges).collect():
+    components = connected_components(small_frame(spark, edges, EDGES), block_edges)
+    for node, label in components.collect():
         found[label].add(node)
     both_ways = edges + [(b, a) for a, b in edges]
     expected = {frozenset(distances_from(a, both_ways)) for a, _ in edges}
@@ -96,16 +98,19 @@ def test_followers_of_short_and_long_baskets(spark, reach):
     in_reach = reach and (lambda item, later: later - item <= reach)
     found = followers(small_frame(spark, zip(baskets), "items ARRAY<INT>"), in_reach)
     pairs = [pair for basket in baskets for pair in itertools.combinations(basket, 2)]
-    assert Counter(rows_of(found)) == Counter((a, b) for a, b in pairs if not reach or b - a <= reach)
+    expected = [(a, b) for a, b in pairs if not reach or b - a <= reach]
+    assert Counter(rows_of(found)) == Counter(expected)
 
 
 @pytest.mark.parametrize(("max_edits", "crowded"), [(2, 1_000), (2, 3), (1, 3), (3, 5)])
 def test_close_pairs_misses_none(spark, max_edits, crowded):
     rng = random.Random(max_edits)
     records = [
-        (id, rng.choice("xy"), "".join(rng.choices("ab é😀", k=rng.randrange(10)))) for id in range(220)
+        (id, rng.choice("xy"), "".join(rng.choices("ab é😀", k=rng.randrange(10))))
+        for id in range(220)
     ]
-    rows = small_frame(spark, [*records, (900, None, "a"), (901, "x", None)], "id INT, block STRING, text STRING")
+    incomplete = [(900, None, "a"), (901, "x", None)]
+    rows = small_frame(spark, records + incomplete, "id INT, block STRING, text STRING")
     expected = [
         (a, b, edits)
         for (a, block_a, text_a), (b, block_b, text_b) in itertools.combinations(records, 2)

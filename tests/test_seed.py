@@ -31,8 +31,9 @@ def test_records_are_accepted_or_rejected_with_a_reason(spark, warehouse, tmp_pa
     }
     records = read(spark, tmp_path / "v.csv", [CSV_HEADER, *good, "", *bad])
     assert seed(warehouse, records) == SeedReport(len(good), len(bad))
+    name = 'Fièvre, "A\\B" '
     assert rows_of(warehouse.read("concept")) == [
-        (5000000000, 'Fièvre, "A\\B" ', "Condition", "V", '5" tall', None, "007", 20190229, 1, None),
+        (5000000000, name, "Condition", "V", '5" tall', None, "007", 20190229, 1, None),
         (None,) * 10,
     ]
     assert dict(rows_of(rejected_records(warehouse).read())) == bad

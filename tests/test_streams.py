@@ -69,7 +69,8 @@ def test_the_first_copy_lands_once(spark, warehouse, tmp_path):
 def test_occurrences_are_stored_once_and_unreadable_objects_reported(warehouse, tmp_path):
     stream = OccurrenceStream(warehouse)
     coded = landed("A/condition/c.json", condition("c", code={"coding": [{"code": 7}]}))
-    deliver(stream, tmp_path, coded, landed("A/condition/x.json", "{"), landed("A/patient/p.json", "{"))
+    cut_off = [landed("A/condition/x.json", "{"), landed("A/patient/p.json", "{")]
+    deliver(stream, tmp_path, coded, *cut_off)
     lose_last_commit(stream)
     assert deliver(stream, tmp_path, landed("B/condition/c.json", "{}")) == [
         ("A/condition/c.json", "A", "c", "p", "7", None, None),
@@ -88,7 +89,8 @@ def test_prevalence_is_exact_after_each_increment_and_a_replay(spark, warehouse,
     assert arrive(("p", "A"), ("p", "A")) == [("A", "x", 1, 4), ("A", "y", 1, 2)]
     arrive(("p", "A"), ("q", "A"), (None, None))
     lose_last_commit(stream)
-    assert arrive(("q", "A"), ("q", None)) == [("A", "x", 2, 10), ("A", "y", 2, 5), (None, None, 1, 2)]
+    final = arrive(("q", "A"), ("q", None))
+    assert final == [("A", "x", 2, 10), ("A", "y", 2, 5), (None, None, 1, 2)]
 
 
 def test_an_older_file_that_comes_late_does_not_win(warehouse, tmp_path):

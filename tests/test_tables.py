@@ -39,8 +39,9 @@ def test_a_table_can_be_replaced_from_its_own_rows(table, rows):
 
 def test_a_failed_replacement_leaves_the_earlier_rows(spark, table, rows):
     table.replace(rows(("x", 1)))
+    failing = spark.range(9).selectExpr("'x' AS batch", "if(id < 8, 2, raise_error('stopped')) n")
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(9).selectExpr("'x' batch", "if(id < 8, 2, raise_error('stopped')) n"))
+        table.replace(failing)
     assert rows_of(table.read()) == [("x", 1)]
     table.replace(rows(("y", 3)))
     assert rows_of(table.read()) == [("y", 3)]
@@ -63,7 +64,8 @@ def test_partition_values_come_back_unchanged(table, rows):
 
 def test_replacing_partitions_also_empties_those_without_new_rows(table, rows):
     table.replace(rows(("kept", 1), ("rewritten", 2), ("em ptied%", 3)))
-    assert table.replace_partitions(rows(("rewritten", 9)), ["rewritten", "em ptied%", "absent"]) == 1
+    replaced = ["rewritten", "em ptied%", "absent"]
+    assert table.replace_partitions(rows(("rewritten", 9)), replaced) == 1
     assert rows_of(table.read()) == [("kept", 1), ("rewritten", 9)]
     assert table.replace_partitions(rows(), ["rewritten"]) == 0
     assert rows_of(table.read()) == [("kept", 1)]
@@ -95,7 +97,8 @@ def test_marking_a_step_leaves_everything_else(spark, warehouse):
         ("nulls", None, None, True, later),
         ("other", None, None, False, None),
     ]
-    assert warehouse.ledger.pending(Step.LANDED, ["unseen", "nulls", "landed"]) == ["nulls", "unseen"]
+    pending = warehouse.ledger.pending(Step.LANDED, ["unseen", "nulls", "landed"])
+    assert pending == ["nulls", "unseen"]
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
