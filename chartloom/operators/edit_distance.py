@@ -17,6 +17,7 @@ from chartloom.session import shuffle_width
 from chartloom.sources.scratch import materialize
 
 _CROWDED_SEGMENT = 200
+_SLICES = 16
 
 
 def close_pairs(records: DataFrame, max_edits: int, crowded: int = _CROWDED_SEGMENT) -> DataFrame:
@@ -39,10 +40,15 @@ def close_pairs(records: DataFrame, max_edits: int, crowded: int = _CROWDED_SEGM
         .distinct()
     )
     equal = texts.where("count > 1").selectExpr("block", "text", "text", "0")
+    # The pairs of a text that many records share are put together in slices, by several tasks.
+    sliced = records.toDF("other", "block", "text_b").withColumn(
+        "slice", F.pmod(F.hash("other.id"), F.lit(_SLICES))
+    )
     return (
         close.union(equal)
         .join(records.toDF("one", "block", "text_a"), ["block", "text_a"])
-        .join(records.toDF("other", "block", "text_b"), ["block", "text_b"])
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+        .join(sliced, ["block", "text_b", "slice"])
         .where("if(edits = 0, one.id < other.id, one.id != other.id)")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "block", "edits")
     )

@@ -6,6 +6,7 @@ Each pass ends in a stored table, so plans stay short and a lost executor costs
 from __future__ import annotations
 
 import functools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,31 +75,33 @@ def connected_components(edges: DataFrame, block_edges: int = _EDGES_PER_BLOCK)
     Each pass merges nodes that a block of edges connects and keeps only the edges between the
     merged nodes. So a giant component shrinks away instead of gathering on one task.
     """
-    node_type = edges.schema["source"].dataType.simpleString()
-    labels = edges.selectExpr("source AS node", "source AS component").limit(0)
     passes: list[Lookup] = []
     edges, remaining = materialize_counted(_simple(edges))
     while remaining:
-        merge_block = functools.partial(merge_nodes, seed=len(passes))
-        choices = map_blocks(
-            edges, merge_block, block_edges, f"node {node_type}, parent {node_type}, draw BIGINT"
-        )
-        chosen = choices.groupBy("node").agg(F.min_by("parent", "draw").alias("parent"))
-        parents = Lookup(chosen, "node")
+        blocks = edges.coalesce(math.ceil(remaining / block_edges))
+        parents = Lookup(_merged_into(blocks, block_edges, seed=len(passes)), "node")
         passes.append(parents)
+        if remaining <= block_edges:
+            break
         for end in ("source", "target"):
             edges = parents.join(edges, node=end).drop(end).withColumnRenamed("parent", end)
         edges, remaining = materialize_counted(_simple(edges))
 
-    for depth, parents in enumerate(reversed(passes)):
-        if depth == 0:
-            labels = parents.rows.toDF("node", "component")
-        else:
-            relabelled = Lookup(labels, "node").join(parents.rows, node="parent")
-            labels = relabelled.selectExpr("node", "coalesce(component, parent) AS component")
+    labels = (passes.pop().rows if passes else edges).toDF("node", "component")
+    for parents in reversed(passes):
+        relabelled = Lookup(labels, "node").join(parents.rows, node="parent")
+        labels = relabelled.selectExpr("node", "coalesce(component, parent) AS component")
     return labels
 
 
+def _merged_into(edges: DataFrame, block_edges: int, seed: int) -> DataFrame:
+    """Each `node` with the one `parent` that it merges into in this pass."""
+    node_type = edges.schema["source"].dataType.simpleString()
+    schema = f"node {node_type}, parent {node_type}, draw BIGINT"
+    choices = map_blocks(edges, functools.partial(merge_nodes, seed=seed), block_edges, schema)
+    return choices.groupBy("node").agg(F.min_by("parent", "draw").alias("parent"))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ordered = edges.selectExpr(

@@ -88,6 +88,7 @@ def _sweep(ties: DataFrame, labels: DataFrame, total_weight: int, sweep: int) ->
     moved = wishes.selectExpr(
         "code", "degree", f"if({may_move}, wish, current) AS label", "wish != current AS restless"
     )
+    # A label's window has one row per code, however many patients there are.
     return moved.withColumn("volume", F.sum("degree").over(Window.partitionBy("label")))
 
 

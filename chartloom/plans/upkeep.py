@@ -88,7 +88,8 @@ def pack_objects(
         target.spark, ranges, "batch_name STRING, resource_type STRING, first INT, files INT"
     )
     task = F.expr("first + pmod(hash(object_path), files)")
-    packed = landed_objects.join(layout, folder).repartitionById(max(1, tasks), task)
+    # The layout has one row per folder, however many objects there are.
+    packed = landed_objects.join(F.broadcast(layout), folder).repartitionById(max(1, tasks), task)
     return target.replace(packed.select(*landed_objects.columns))
 
 

@@ -11,6 +11,9 @@ from chartloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.builders import write_snapshot
 
+# Settings that make every join take the way that it takes with large tables.
+NOTHING_IS_SMALL = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,7 +47,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Make every join take the way that it takes with large tables."""
-    limits = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings_applied(spark, limits):
+    with settings_applied(spark, NOTHING_IS_SMALL):
         yield

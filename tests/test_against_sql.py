@@ -3,23 +3,37 @@
 import pytest
 
 from chartloom.catalog import QUERY_PACKAGES, all_queries
+from chartloom.plans.attempts import side_by_side
+from chartloom.session import settings_applied
 from chartloom.sql import statements
 from tests.compare import REPRINTED_JSON, assert_same_rows, run_sql
+from tests.conftest import NOTHING_IS_SMALL
 
 STATEMENTS = {name: sql for package in QUERY_PACKAGES for name, sql in statements(package).items()}
 
 
-def check(spark, name, data_dir):
-    rows = all_queries()[name](spark, str(data_dir))
-    assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir), REPRINTED_JSON.get(name, ()))
+@pytest.fixture(scope="module", params=["sample", "awkward rows without broadcasts"])
+def scenario(request, data_root, awkward_dir):
+    """A data folder, and the settings to read it with."""
+    if request.param == "sample":
+        return str(data_root / "sf0.001"), {}
+    return awkward_dir, NOTHING_IS_SMALL
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+@pytest.fixture(scope="module")
+def results(spark, scenario):
+    """Each query's rows or error. Small jobs leave most cores idle, so they run side by side."""
+    (data_dir, settings), queries = scenario, all_queries()
+
+    def run(name):
+        return queries[name](spark, data_dir).toArrow()
+
+    with settings_applied(spark, settings):
+        return side_by_side(spark, run, STATEMENTS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.usefixtures("nothing_is_small")
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_rows_equal_the_statement(scenario, results, name):
+    data_dir, _ = scenario
+    expected = run_sql(STATEMENTS[name], data_dir)
+    assert_same_rows(results[name].result(), expected, REPRINTED_JSON.get(name, ()))
