@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Spark stops parsing after the first complete value and ignores what follows it. Parsing the text
 # inside a frame, followed by a marker, shows whether anything was left over.
-_MARKER = "\u241e"
+_MARKER = "<end of text>"
 _FRAME_START = '{"v":['
 _FRAME_END = f',"{_MARKER}"]}}'
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextlib
+import functools
+import warnings
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
@@ -22,11 +24,20 @@ SUGGESTED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark's VARIANT type decodes text with the JVM's default charset. Before Java 18 that follows the
+# locale, which is plain ASCII in many containers.
+_NEEDS_UTF8 = (
+    "Spark's JVMs do not default to UTF-8, so names outside ASCII would be garbled; add "
+    "-Dfile.encoding=UTF-8 to spark.driver.extraJavaOptions and spark.executor.extraJavaOptions"
+)
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that right results depend on to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    if not _keeps_accents(spark):
+        warnings.warn(_NEEDS_UTF8, RuntimeWarning, stacklevel=2)
     return spark
 
 
@@ -37,17 +48,27 @@ def build_session(
     builder = (
         SparkSession.builder.appName("chartloom")
         .config("spark.ui.enabled", "false")
+        .config("spark.executorEnv.LC_CTYPE", "C.UTF-8")
         # Recording a Python call site for every column expression costs milliseconds each.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
+    if not _keeps_accents(spark):
+        raise RuntimeError(_NEEDS_UTF8)
     for name, value in SUGGESTED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return prepare(spark)
 
 
+@functools.cache
+def _keeps_accents(spark: SparkSession) -> bool:
+    """Whether an executor reads an accented JSON string back unchanged."""
+    read_back = spark.range(0, 1, 1, 1).selectExpr("""string(parse_json('"é' || id || '"'))""")
+    return read_back.first()[0] == "é0"
+
+
 @contextlib.contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session leaves open, for the length of a block."""

@@ -1,10 +1,15 @@
 """The command line, from bundle folders to published reports."""
 
 import json
+import os
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 
 import pytest
 
+import chartloom
 from chartloom.cli import main
 from chartloom.plans.attempts import with_one_retry
 from tests.builders import CSV_HEADER, bundle, condition, patient, rows_of, write_files
@@ -106,3 +111,17 @@ def test_a_step_is_tried_twice_and_no_more():
     assert with_one_retry("dividing", lambda: 1 / next(divisors)) == 1
     with pytest.raises(ZeroDivisionError):
         with_one_retry("dividing", lambda: 1 / next(divisors))
+
+
+def test_a_jvm_that_would_garble_names_is_refused(tmp_path):
+    command = [sys.executable, "-m", "chartloom", "--master", "local[1]"]
+    finished = subprocess.run(
+        [*command, "compact", "--warehouse", str(tmp_path / "warehouse")],
+        cwd=Path(chartloom.__file__).parents[1],
+        env=os.environ | {"JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"},
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert finished.returncode == 1 and "-Dfile.encoding=UTF-8" in finished.stderr
+    assert not (tmp_path / "warehouse").exists()
