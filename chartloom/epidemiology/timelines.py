@@ -150,28 +150,7 @@ def confirmed_cases(
     So no case is compared with the person's other rows.
     """
     starts = condition_rows(raw_conditions, "person_id", "code", "start_date").dropna().distinct()
-    history = Window.partitionBy("person_id", "code").orderBy("day")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    day = F.col("day")
-    since_previous = day - F.lag("day").over(history)
-    marked = (
-        starts.withColumn("day", F.unix_date("start_date"))
-        .withColumns(
-            {
-                "confirmed_on": F.min("start_date").over(history.rangeBetween(*confirm_days)),
-                "leaves": F.least(day + lookback_days, F.lead("day").over(history)) + 1,
-                "counts_itself": (since_previous <= lookback_days).eqNullSafe(True),
-            }
-        )
-        .withColumn("confirmed_before", F.count("confirmed_on").over(earlier) > 0)
-        .withColumn(
-            "index_case",
-            F.when(
-                F.expr("confirmed_on IS NOT NULL AND NOT confirmed_before"),
-                F.struct("code", "start_date", "confirmed_on", "counts_itself"),
-            ),
-        )
-    )
+    marked = _with_index_cases(starts, confirm_days, lookback_days)
     events = (
         marked.selectExpr(
             "person_id",
@@ -196,6 +175,27 @@ def confirmed_cases(
     )
 
 
+def _with_index_cases(
+    starts: DataFrame, confirm_days: tuple[int, int], lookback_days: int
+) -> DataFrame:
+    """Give each start its `day` and the day it `leaves` the lookback.
+
+    A code's first confirmed start also gets an `index_case`, which `counts_itself` if an earlier
+    start of the same code lies in its lookback.
+    """
+    history = Window.partitionBy("person_id", "code").orderBy("day")
+    day, previous, following = F.col("day"), F.lag("day").over(history), F.lead("day").over(history)
+    is_first_confirmed = F.isnotnull("confirmed_on") & (F.count("confirmed_on").over(history) == 1)
+    case = F.struct("code", "start_date", "confirmed_on", "counts_itself")
+    return (
+        starts.withColumn("day", F.unix_date("start_date"))
+        .withColumn("leaves", F.least(day + lookback_days, following) + 1)
+        .withColumn("counts_itself", (day - previous <= lookback_days).eqNullSafe(True))
+        .withColumn("confirmed_on", F.min("start_date").over(history.rangeBetween(*confirm_days)))
+        .withColumn("index_case", F.when(is_first_confirmed, case))
+    )
+
+
 def patient_summaries(raw_conditions: DataFrame, raw_patients: DataFrame) -> DataFrame:
     """One row per patient that sums up the latest versions of their conditions."""
     conditions = latest_conditions(

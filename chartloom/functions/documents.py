@@ -69,6 +69,11 @@ class Json:
         """Any value as text: strings verbatim, numbers as digits, arrays and objects as JSON."""
         return self.cast("string")
 
+    def json(self) -> Column:
+        """Any value as JSON text."""
+        value = self.cast("variant")
+        return F.when(~F.is_variant_null(value), F.to_json(value))
+
     def string(self) -> Column:
         """The value if it is a JSON string."""
         return self._only("STRING", "string")

@@ -1,19 +1,12 @@
-"""Forecasts of a calendar year from the years before it: per child and per condition."""
+"""Forecasting each condition's monthly cases in a calendar year from the years before it."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.clinical import GENDER_CONCEPTS
-from chartloom.operators.records import latest_conditions, latest_patients
-from chartloom.sources.scratch import materialize_measured
-
-# With fewer children than this to learn from, a child's own rate is the forecast.
-_FEWEST_EXAMPLES = 200
+from chartloom.operators.records import latest_conditions
 
 # A trend is fitted to this many years, each weighing this much less than the next.
 _TREND_YEARS = 8
@@ -24,62 +17,6 @@ _CASES_FOR_TREND = 10
 _CASES_FOR_SEASON = 60
 
 
-def child_burden(raw_conditions: DataFrame, raw_patients: DataFrame, year: int) -> DataFrame:
-    """Each child's predicted and actual number of conditions in `year`.
-
-    A regression learns how the year before followed from the history up to it, and is then applied
-    one year on. Its inputs are the child's rate so far, recent counts, age and gender.
-    """
-    counts = [f"count_if(year(start_date) = {year - ago}) AS ago_{ago}" for ago in range(5)]
-    counts.append(f"count_if(year(start_date) < {year}) AS prior")
-    histories = (
-        latest_conditions(raw_conditions, "person_id", "start_date")
-        .groupBy("person_id")
-        .agg(*map(F.expr, counts))
-    )
-    children = (
-        latest_patients(raw_patients, "birth_date", "gender_concept_id")
-        .where(F.year("birth_date") < year)
-        .join(histories, "person_id", "left")
-        .fillna(0)
-    )
-    is_example = F.year("birth_date") < year - 1
-    children, examples = materialize_measured(children, F.count_if(is_example))
-
-    predicted = _history_features(children, year, years_back=0)
-    if examples < _FEWEST_EXAMPLES:
-        predicted = predicted.withColumn("prediction", F.col("rate"))
-    else:
-        learner = LinearRegression(
-            labelCol="ago_1", weightCol="weight", regParam=0.01, solver="normal"
-        )
-        model = learner.fit(_history_features(children.where(is_example), year, years_back=1))
-        predicted = model.transform(predicted)
-    return predicted.selectExpr(
-        "person_id",
-        "prior AS prior_conditions",
-        "ago_0 AS actual_conditions",
-        "round(greatest(prediction, 0D), 6) AS predicted_conditions",
-    )
-
-
-def _history_features(children: DataFrame, year: int, years_back: int) -> DataFrame:
-    """Describe each child as known on 1 January, `years_back` years before `year`."""
-    so_far = " - ".join(["prior", *[f"ago_{ago + 1}" for ago in range(years_back)]])
-    last, second, third = (f"ago_{years_back + ago}" for ago in (1, 2, 3))
-    known = children.selectExpr(
-        "*",
-        f"datediff(make_date({year - years_back}, 1, 1), birth_date) / 365.25D AS age",
-        f"({so_far} + 1) / (age + 1) AS rate",
-    )
-    terms = ["rate", "1 / (age + 1)", "if(age < 5, rate, 0)", last, f"{second} + {third}"]
-    terms.append(f"gender_concept_id = {GENDER_CONCEPTS['female']}")
-    features = array_to_vector(F.array(*[F.expr(f"double({term})") for term in terms]))
-    # Counts scatter more at high rates. The weight also keeps a placeholder from ruling the fit.
-    weight = F.expr("1 / (1 + rate + rate * rate / 10)")
-    return known.withColumns({"features": features, "weight": weight})
-
-
 def monthly_cases(raw_conditions: DataFrame, year: int) -> DataFrame:
     """Each code's forecast, actual and previous cases for the twelve months of `year`.
 

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.learning import forecasts, risk, segments, suggestions, text_codes
+from chartloom.learning import burden, forecasts, risk, segments, suggestions, text_codes
 from chartloom.sources.snapshot import RECENT_LOADS_FROM, Data, read_tables
 
 _RAW = ("raw_conditions", "raw_patients")
@@ -35,7 +35,7 @@ def lasting_condition_risk(
 
 def next_year_burden(spark: SparkSession, data: Data, year: int = 2024) -> DataFrame:
     """Predict how many conditions each child will have in a year, for planning care."""
-    return forecasts.child_burden(*read_tables(spark, data, *_RAW), year)
+    return burden.child_burden(*read_tables(spark, data, *_RAW), year)
 
 
 def monthly_case_forecast(spark: SparkSession, data: Data, year: int = 2024) -> DataFrame:

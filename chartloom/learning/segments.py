@@ -14,7 +14,9 @@ from chartloom.sources.scratch import materialize_counted
 
 _HASHED_CODES = 1 << 14
 _MAX_STEPS = 12
-_SEED = 7
+
+# K-means can end with a centre that has lost all its persons. It then starts from the next seed.
+_SEEDS = (7, 8, 9)
 
 
 def diagnosis_segments(raw_conditions: DataFrame, segments: int) -> DataFrame:
@@ -54,7 +56,10 @@ def _cluster(sets: DataFrame, segments: int) -> DataFrame:
             Normalizer(inputCol="held", outputCol="features"),
         ]
     )
-    learner = KMeans(k=segments, weightCol="count", maxIter=_MAX_STEPS, seed=_SEED)
-    model = learner.fit(to_profile.transform(sets.groupBy("codes").count()))
+    profiles = to_profile.transform(sets.groupBy("codes").count())
+    for seed in _SEEDS:
+        model = KMeans(k=segments, weightCol="count", maxIter=_MAX_STEPS, seed=seed).fit(profiles)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
     labelled = model.transform(to_profile.transform(sets))
     return labelled.selectExpr("person_id", "codes", "prediction AS segment")

@@ -36,32 +36,44 @@ def next_codes(raw_conditions: DataFrame, learn_before: date, places: int) -> Da
         F.zeroifnull(F.max(F.size("codes"))),
     )
     model = Lookup(_learn(histories), "code")
+    entries = _with_common_codes(histories, model.rows, longest, places)
+    # Every entry proposes its own code, and a held code also proposes those that it raises.
+    itself = "array((code AS candidate, share, 0D AS rise))"
+    proposals = model.join(entries).selectExpr(
+        "person_id",
+        "size",
+        "if(is_held, code, NULL) AS held",
+        f"inline(if(is_held, concat({itself}, raised), {itself}))",
+    )
+    damping = _HALVING_LENGTH / (_HALVING_LENGTH + F.max("size"))
+    scored = proposals.groupBy("person_id", F.col("candidate").alias("code")).agg(
+        F.round(F.max("share") + F.sum("rise") * damping, 12).alias("score"),
+        F.expr("bool_or(held <=> candidate)").alias("is_held"),
+    )
+    best_first = [F.desc("score"), "code"]
+    best = top_per_key(scored.where("NOT is_held"), ["person_id"], best_first, places, "place")
+    return best.select("person_id", "place", "code", "score")
+
+
+def _with_common_codes(
+    histories: DataFrame, shares: DataFrame, longest: int, places: int
+) -> DataFrame:
+    """One row per `code` that a person holds, and for the `places` most common that they lack.
+
+    Persons are partitioned here, so that the many proposals made from these rows need no shuffle.
+    """
     most_common = (
-        model.rows.orderBy(F.desc("share"), "code")
+        shares.orderBy(F.desc("share"), "code")
         .limit(longest + places)
         .agg(F.expr("sort_array(collect_list((-share, code))).code"))
     )
     lacking = f"slice(array_except(slice(most_common, 1, size + {places}), codes), 1, {places})"
-    entries = (
+    return (
         histories.repartition(shuffle_width(histories.sparkSession), "person_id")
         .withColumns({"most_common": most_common.scalar(), "size": F.size("codes")})
         .selectExpr("person_id", "size", f"posexplode(concat(codes, {lacking})) AS (entry, code)")
+        .withColumn("is_held", F.col("entry") < F.col("size"))
     )
-    itself = "array((code AS candidate, share, 0D AS rise))"
-    candidates = model.join(entries).selectExpr(
-        "person_id",
-        "size",
-        "if(entry < size, code, NULL) AS held",
-        f"inline(if(entry < size, concat({itself}, raised), {itself}))",
-    )
-    score = f"max(share) + sum(rise) * {_HALVING_LENGTH} / ({_HALVING_LENGTH} + max(size))"
-    scored = (
-        candidates.groupBy("person_id", F.col("candidate").alias("code"))
-        .agg(F.expr(f"round({score}, 12) AS score"), F.expr("bool_or(held <=> candidate) AS known"))
-        .where("NOT known")
-    )
-    best = top_per_key(scored, ["person_id"], [F.desc("score"), "code"], places, "place")
-    return best.select("person_id", "place", "code", "score")
 
 
 def _learn(histories: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ that is a scalar here and an object there gives both kinds of column.
 from __future__ import annotations
 
 import dataclasses
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -40,21 +41,36 @@ class FlatColumn:
         """The column's value in a row of `with_document`; null if it is not of the given type."""
         return F.coalesce(*[_leaf_value(DOCUMENT.at(*path), data_type) for path in self.paths])
 
+    def json_value(self) -> Column:
+        """The column's value as JSON text, in which a bare string keeps its quotes."""
+        places = [DOCUMENT.at(*path) for path in self.paths]
+        return F.coalesce(*[F.when(~place.is_object(), place.json()) for place in places])
+
 
 def discover_columns(objects: DataFrame) -> list[FlatColumn]:
     """Every column of the readable rows of `with_document`, however rare or deep."""
     readable = objects.where("readable")
     depth = _USUAL_DEPTH
-    found = _describe_leaves(readable, depth)
-    while any(row.goes_deeper for row in found):
+    found = _describe_paths(readable, depth)
+    while any(leaf.goes_deeper for leaf in found):
         depth *= 2
-        found = _describe_leaves(readable, depth)
+        found = _describe_paths(readable, depth)
+
+    by_name: dict[tuple[str, str], list[Row]] = defaultdict(list)
+    for leaf in found:
+        by_name[leaf.resource_type, "_".join(leaf.path).replace(".", "_").lower()].append(leaf)
     columns = [
-        FlatColumn(row.resource_type, row.name, row.paths, row.kind, row.filled, row.batches)
-        for row in found
-        if row.name not in DROPPED_COLUMNS
+        FlatColumn(
+            resource_type,
+            name,
+            paths=sorted(leaf.path for leaf in leaves),
+            kind="json" if any(leaf.has_array for leaf in leaves) else "scalar",
+            filled_objects=sum(leaf.filled for leaf in leaves),
+            batches=len({batch for leaf in leaves for batch in leaf.batches}),
+        )
+        for (resource_type, name), leaves in sorted(by_name.items())
+        if name not in DROPPED_COLUMNS
     ]
-    columns.sort(key=lambda column: (column.resource_type, column.name))
     return _count_shared_names_once(readable, columns)
 
 
@@ -77,26 +93,25 @@ def _leaves(objects: DataFrame, depth: int) -> DataFrame:
     return leaves
 
 
-def _describe_leaves(objects: DataFrame, depth: int) -> list[Row]:
+def _describe_paths(objects: DataFrame, depth: int) -> list[Row]:
     value = Json("value")
-    by_path = (
+    found = (
         _leaves(objects, depth)
-        .groupBy("resource_type", "batch_name", "path")
+        .groupBy("resource_type", "path", "batch_name")
         .agg(
             F.count_if(~F.is_variant_null("value")).alias("filled"),
             F.bool_or(value.length().isNotNull()).alias("has_array"),
             F.bool_or(value.is_object()).alias("goes_deeper"),
         )
+        .groupBy("resource_type", "path")
+        .agg(
+            F.sum("filled").alias("filled"),
+            F.bool_or("has_array").alias("has_array"),
+            F.bool_or("goes_deeper").alias("goes_deeper"),
+            F.collect_list("batch_name").alias("batches"),
+        )
+        .take(MAX_COLUMNS + 1)
     )
-    name = F.lower(F.translate(F.array_join("path", "_"), ".", "_"))
-    by_name = by_path.groupBy("resource_type", name.alias("name")).agg(
-        F.sort_array(F.collect_set("path")).alias("paths"),
-        F.expr("if(bool_or(has_array), 'json', 'scalar')").alias("kind"),
-        F.sum("filled").alias("filled"),
-        F.size(F.collect_set("batch_name")).alias("batches"),
-        F.bool_or("goes_deeper").alias("goes_deeper"),
-    )
-    found = by_name.take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the resources flatten to more than {MAX_COLUMNS} columns")
     return found

@@ -67,39 +67,52 @@ def _frequent_pairs(sets: DataFrame, min_patients: int) -> tuple[DataFrame, Data
     pair frequent by themselves, so the largest sets are never paired up: each code carries a bit
     for each of them, and they are added to the pairs that the others produce.
     """
-    weight = F.least(F.lit(1.0), _FULL_WEIGHT_CODES / F.size("codes"))
-    sets = sets.withColumns({"size": F.size("codes"), "weight": weight})
-    by_size = sets.orderBy(F.desc("size"), "person_id").select("person_id", "weight")
-    largest = dict(by_size.take(min(min_patients - 1, _MASK_BITS)))
-    place = F.array_position(F.lit(list(largest)).cast("array<string>"), F.col("person_id"))
-    sets = sets.withColumn("place", place)
-    per_code = Lookup(
-        sets.withColumn("code", F.explode("codes"))
-        .groupBy("code")
-        .agg(
-            F.expr("count(*) AS patients"),
-            F.expr("sum(weight * (size - 1)) AS companions"),
-            F.expr("bit_or(if(place = 0, 0L, shiftleft(1L, int(place) - 1))) AS mask"),
-        ),
-        "code",
-    )
+    sets, weights_of_largest = _mark_largest(sets, min(min_patients - 1, _MASK_BITS))
+    per_code = Lookup(_code_totals(sets), "code")
     pairs = (
-        followers(sets.where("place = 0").selectExpr("codes AS items", "weight"))
-        .groupBy(F.expr("item AS code_a"), F.expr("follower AS code_b"))
+        followers(sets.where("bit = 0").selectExpr("codes AS items", "weight"))
+        .groupBy(F.col("item").alias("code_a"), F.col("follower").alias("code_b"))
         .agg(F.count("*").alias("patients_both"), F.sum("weight").alias("together"))
     )
     for side in "ab":
         names = {name: f"{name}_{side}" for name in per_code.rows.columns}
         pairs = per_code.join(pairs, "inner", **names)
-    both = F.expr("mask_a & mask_b")
-    weights = [F.getbit(both, F.lit(bit)) * weight for bit, weight in enumerate(largest.values())]
+
+    largest_with_both = F.expr("mask_a & mask_b")
+    their_weights = [
+        F.getbit(largest_with_both, F.lit(place)) * weight
+        for place, weight in enumerate(weights_of_largest)
+    ]
     totals = {
-        "patients_both": F.col("patients_both") + F.bit_count(both),
-        "together": sum(weights, F.col("together")),
+        "patients_both": F.col("patients_both") + F.bit_count(largest_with_both),
+        "together": sum(their_weights, F.col("together")),
     }
     return pairs.withColumns(totals).where(F.col("patients_both") >= min_patients), per_code.rows
 
 
+def _mark_largest(sets: DataFrame, count: int) -> tuple[DataFrame, list[float]]:
+    """Give every set its `weight`, and each of the `count` largest its own `bit`; others get 0.
+
+    The weights of the largest are returned too, in the order of their bits.
+    """
+    sets = sets.withColumn("weight", F.least(F.lit(1.0), _FULL_WEIGHT_CODES / F.size("codes")))
+    by_size = sets.orderBy(F.size("codes").desc(), "person_id").select("person_id", "weight")
+    largest = dict(by_size.take(count))
+    bits = [F.when(F.col("person_id") == id, 1 << place) for place, id in enumerate(largest)]
+    bit = F.coalesce(*bits, F.lit(0)).cast("bigint")
+    return sets.withColumn("bit", bit), list(largest.values())
+
+
+def _code_totals(sets: DataFrame) -> DataFrame:
+    """Per `code`: its `patients`, their weighted other codes, and the bits of the largest sets."""
+    entries = sets.withColumn("size", F.size("codes")).withColumn("code", F.explode("codes"))
+    return entries.groupBy("code").agg(
+        F.count("*").alias("patients"),
+        F.sum(F.col("weight") * (F.col("size") - 1)).alias("companions"),
+        F.bit_or("bit").alias("mask"),
+    )
+
+
 def transitions(raw_conditions: DataFrame, within_days: int, min_patients: int) -> DataFrame:
     """How many persons first get one code 1 to `within_days` days after they first got another."""
     first_starts = (

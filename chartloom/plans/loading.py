@@ -73,7 +73,7 @@ class RawLoad:
         self.widen(resource_type)
         schema = self._warehouse.source(RAW_TABLES[resource_type]).schema()
         fields = [
-            column.value(schema[name].dataType).alias(name)
+            _stored_value(column, schema[name]).alias(name)
             for name, column in self._columns_of(resource_type).items()
         ]
         objects = self._objects_of(resource_type).where("readable")
@@ -105,3 +105,8 @@ class RawLoad:
             for column in self.columns
             if column.resource_type == resource_type
         }
+
+
+def _stored_value(column: FlatColumn, stored: StructField) -> Column:
+    is_json = stored.metadata.get("kind") == "json"
+    return column.json_value() if is_json else column.value(stored.dataType)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import functools
+import re
 import warnings
 from collections.abc import Iterator, Mapping
 
@@ -15,14 +16,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These only affect speed and memory. A deployment's own values take precedence.
-SUGGESTED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# These only affect speed. A deployment's own values take precedence.
+SUGGESTED_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 # Spark's VARIANT type decodes text with the JVM's default charset. Before Java 18 that follows the
 # locale, which is plain ASCII in many containers.
@@ -82,6 +77,11 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

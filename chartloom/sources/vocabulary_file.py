@@ -30,7 +30,7 @@ def read_lines(spark: SparkSession, path: str, separator: str = ",") -> DataFram
     """
     header = separator.join(StructType.fromDDL(SOURCE_SCHEMAS["concept"]).names)
     lines = spark.read.text(literal_path(path)).toDF("line_text")
-    is_header = F.lower(F.translate("line_text", '"', "")) == header
+    is_header = F.replace("line_text", F.lit('"')).rlike(rf"(?i)^\Q{header}\E\z")
     if lines.where(is_header).isEmpty():
         raise ValueError(f"{path} lacks the header {header!r}")
     return lines.select((~is_header).cast("bigint").alias("line_no"), "line_text")

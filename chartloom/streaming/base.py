@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chartloom.session import settings_applied
+from chartloom.session import is_local, settings_applied, shuffle_width
 from chartloom.sources.files import Folder, literal_path
 from chartloom.sources.scratch import small_frame
 from chartloom.sources.warehouse import Warehouse
@@ -16,6 +16,11 @@ from chartloom.sources.warehouse import Warehouse
 _SETTINGS = {
     # Merge rows into sessions before the shuffle, so that a large batch is not one task's work.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # State grows with the patients, so it is kept off the heap and saved as changes only.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # In a `file:` folder Spark's default way of renaming starts several processes for every state file,
@@ -48,10 +53,8 @@ class Stream(abc.ABC):
         """Look for new files at an interval, or without one stop after those that are there."""
         writer = self.writer(feed).option("checkpointLocation", f"{self.folder}/progress")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        spark = self.warehouse.spark
-        is_mounted = Folder(spark, self.folder).path.startswith("file:")
         # A stream keeps the settings that it was started with.
-        with settings_applied(spark, _SETTINGS | (_MOUNTED_FOLDER_SETTINGS if is_mounted else {})):
+        with settings_applied(self.warehouse.spark, self._settings()):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> None:
@@ -66,6 +69,15 @@ class Stream(abc.ABC):
     def read(self) -> DataFrame:
         """What the stream has stored so far."""
 
+    def _settings(self) -> dict[str, str]:
+        spark = self.warehouse.spark
+        is_mounted = Folder(spark, self.folder).path.startswith("file:")
+        # The number of state partitions is fixed for good, and only a cluster can still grow.
+        cores = spark.sparkContext.defaultParallelism
+        partitions = cores if is_local(spark) else max(cores, shuffle_width(spark))
+        width = {"spark.sql.shuffle.partitions": str(partitions)}
+        return _SETTINGS | width | (_MOUNTED_FOLDER_SETTINGS if is_mounted else {})
+
 
 class AppendingStream(Stream):
     """A stream whose rows are final. Spark's file sink stores each of them exactly once."""

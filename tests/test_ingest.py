@@ -159,3 +159,16 @@ def test_imported_objects_are_not_listed_as_landed_from_files(spark, warehouse):
     imported = [landed("A/patient/p.json", patient("p"))]
     warehouse.landing_zone.replace(frame(spark, "landed_objects", imported))
     assert status.objects_from_files(warehouse).isEmpty()
+
+
+def test_a_column_added_as_json_holds_only_json(warehouse, ingest):
+    sites = {"array": [{"text": "arm"}], "none": None, "object": {"text": "arm"}, "string": "arm"}
+    ingest({"A/1.json": bundle(*[condition(id, bodySite=s) for id, s in sites.items()])}).run()
+    ingest({"B/1.json": bundle(condition("later", bodySite="leg"))}).run()
+    assert rows_of(warehouse.source("raw_conditions").read(), "id", "bodysite") == [
+        ("array", '[{"text":"arm"}]'),
+        ("later", '"leg"'),
+        ("none", None),
+        ("object", None),
+        ("string", '"arm"'),
+    ]
