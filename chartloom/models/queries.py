@@ -21,16 +21,15 @@ from chartloom.plans.attempts import side_by_side
 from chartloom.plans.build import ModelRun, raise_unless_built
 from chartloom.plans.data_checks import run_checks
 from chartloom.plans.publish import FolderDestination, publish
-from chartloom.sources.schemas import RAW_TABLES
 from chartloom.sources.scratch import new_path, small_frame
 from chartloom.sources.snapshot import (
     RECENT_LOADS_FROM,
     SNAPSHOT_DATE,
     Amended,
     Data,
+    LoadedBefore,
     Sources,
     open_sources,
-    split_loads,
 )
 from chartloom.sources.vocabulary_file import VocabularyRecords
 from chartloom.sources.warehouse import Warehouse, stored
@@ -113,7 +112,7 @@ def person_insert_new(
 ) -> DataFrame:
     """Persons after two insert-only runs, one before the recent loads and one after them."""
     sources = open_sources(spark, data)
-    runs = [_before_loads(sources, recent_from), sources]
+    runs = [LoadedBefore(sources, recent_from), sources]
     return _inserted_by_runs(spark, [models.STAGE_PATIENTS, models.PERSON], runs)
 
 
@@ -122,7 +121,7 @@ def condition_occurrence_insert_new(
 ) -> DataFrame:
     """Occurrences after two insert-only runs, one before the recent loads and one after them."""
     sources = open_sources(spark, data)
-    runs = [_before_loads(sources, recent_from), sources]
+    runs = [LoadedBefore(sources, recent_from), sources]
     return _inserted_by_runs(spark, [models.STAGE_CONDITIONS, models.CONDITION_OCCURRENCE], runs)
 
 
@@ -155,7 +154,7 @@ def models_incremental_run(
 ) -> DataFrame:
     """Each model's rows before and after a run that adds the recent loads and the next release."""
     sources = open_sources(spark, data)
-    warehouse = _all_rebuilt(Warehouse(spark), _before_loads(sources, recent_from), as_of)
+    warehouse = _all_rebuilt(Warehouse(spark), LoadedBefore(sources, recent_from), as_of)
 
     def stored_rows(model: Model) -> DataFrame:
         return warehouse.analytics(model.table).read().groupBy().count()
@@ -229,13 +228,6 @@ def _per_model(spark: SparkSession, measure: Callable[[Model], DataFrame]) -> Da
     )
 
 
-def _before_loads(sources: Sources, first_excluded: date) -> Sources:
-    earlier = {
-        name: split_loads(sources.read(name), first_excluded)[0] for name in RAW_TABLES.values()
-    }
-    return Amended(sources, earlier)
-
-
 def _with_next_release(sources: Sources) -> Sources:
     release = VocabularyRecords.from_numbered_lines(sources.read("concept_csv"))
     return Amended(sources, {"concept": release.accepted()})

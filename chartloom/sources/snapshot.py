@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartloom.session import prepare
 from chartloom.sources.files import literal_path
-from chartloom.sources.schemas import SOURCE_SCHEMAS
+from chartloom.sources.schemas import RAW_TABLES, SOURCE_SCHEMAS
 from chartloom.sources.warehouse import Warehouse
 
 # Defaults of the queries, fixed so that a query over a snapshot gives the same rows on any day:
@@ -59,6 +59,18 @@ class Amended:
         return self.sources.read(name, all_columns)
 
 
+@dataclass(frozen=True)
+class LoadedBefore:
+    """Sources whose raw tables are as they were before a day."""
+
+    sources: Sources
+    day: date
+
+    def read(self, name: str, all_columns: bool = False) -> DataFrame:
+        rows = self.sources.read(name, all_columns)
+        return split_loads(rows, self.day)[0] if name in RAW_TABLES.values() else rows
+
+
 def open_sources(spark: SparkSession, data: Data) -> Sources:
     """Open a folder as a live warehouse if it has a ledger, and else as a snapshot."""
     if not isinstance(data, str | os.PathLike):

@@ -10,8 +10,10 @@ from pathlib import Path
 import pytest
 
 import chartloom
+from chartloom.catalog import all_queries
 from chartloom.cli import main
 from chartloom.plans.attempts import with_one_retry
+from chartloom.streaming.monitors import LandingMonitor
 from tests.builders import CSV_HEADER, bundle, condition, patient, rows_of, write_files
 
 
@@ -96,6 +98,23 @@ def test_objects_kept_as_single_files_are_packed_once(warehouse, tmp_path):
     assert rows_of(objects, "resource_type") == [("condition",), ("patient",)]
 
 
+def test_streams_read_batch_folders_and_feeds(spark, root, warehouse, tmp_path):
+    stream, feed = ["stream", "--warehouse", warehouse.root], ["--feed", str(tmp_path / "feed")]
+    assert main([*stream, "landing", "--inbox", f"{root}/inbox"]) == 0
+    warehouse.read("landed_objects").write.parquet(feed[1])
+    assert main(["heartbeat", "landed_objects", *feed, "--now", "2200-01-01T00:00"]) == 0
+    assert main([*stream, "landing_monitor", *feed]) == 0
+    hours = LandingMonitor(warehouse).read()
+    assert rows_of(hours, "batch_name", "patients", "conditions") == [("A", 1, 1)]
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__}" in shown for name, query in all_queries().items())
+
+
 def test_taking_over_a_snapshot(warehouse, awkward_dir):
     root = ["--warehouse", warehouse.root]
     assert main(["models", *root, "--select", "omop_concept"]) == 1
