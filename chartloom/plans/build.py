@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from chartloom.models.definitions import LAYERS, MODEL_OF_TABLE, MODELS, Model, derive
+from chartloom.models.definitions import LAYERS, MODEL_OF_TABLE, MODELS, Model
 from chartloom.models.descriptions import COLUMN_DESCRIPTIONS
 from chartloom.operators.keyed import with_new_keys
 from chartloom.plans.attempts import side_by_side
@@ -111,8 +111,10 @@ class ModelRun:
         """A source table or a stored model. A model that was never stored serves as a view."""
         if name not in MODEL_OF_TABLE:
             return self.sources.read(name)
-        table = self.warehouse.analytics(name)
-        return table.read() if table.exists() else derive(MODEL_OF_TABLE[name], self.sources.read)
+        table, model = self.warehouse.analytics(name), MODEL_OF_TABLE[name]
+        if table.exists():
+            return table.read()
+        return model.rows([self._read(parent) for parent in model.inputs], self.as_of)
 
 
 def _count_values(

@@ -88,6 +88,14 @@ def test_an_incremental_run_inserts_new_and_null_keys_only(spark, warehouse, tmp
     assert rows_of(table.read(), "concept_name") == [("changed",)]
 
 
+def test_a_model_that_is_not_stored_is_a_view_of_its_stored_parent(spark, warehouse, tmp_path):
+    for id, model in [("staged", models.STAGE_PATIENTS), ("raw", models.PATIENT_DEMOGRAPHICS)]:
+        folder = write_snapshot(tmp_path / id, raw_patients=[raw_patient(id)])
+        ModelRun(warehouse, Snapshot(spark, folder)).build(model)
+    report = warehouse.analytics(models.PATIENT_DEMOGRAPHICS.table).read()
+    assert rows_of(report, "person_id") == [("staged",)]
+
+
 def test_dependents_of_a_failed_model_are_skipped(spark, warehouse, tmp_path):
     folder = write_snapshot(tmp_path / "snapshot", **TABLES)
     (tmp_path / "snapshot" / "raw_patients.parquet").write_text("made up: not a Parquet file")
