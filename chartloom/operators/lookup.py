@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from chartloom.functions.names import quoted
+from chartloom.session import shuffle_width
 from chartloom.sources.scratch import materialize_measured
 
 # The session setting for the largest lookup table to broadcast, in uncompressed bytes.
@@ -21,39 +22,49 @@ _FIELD_BYTES = 16
 class Lookup:
     """A table with one row per key, computed and measured once.
 
-    If it is small it is broadcast. Otherwise one pass of bounded memory finds the crowded keys of
-    the other side. Only their few lookup rows are broadcast, so their many rows stay spread where
-    they are, and the remaining keys take an evenly loaded shuffle.
+    If it is small it is broadcast. Otherwise a pass of bounded memory over the other side's keys
+    finds the crowded ones. Their few lookup rows are copied to every task of a salted join, so
+    their many rows stay as spread as they were.
     """
 
     def __init__(self, table: DataFrame, key: str):
         self._key = key
-        self.rows, size = materialize_measured(table, F.sum(_row_bytes(table)))
+        row_bytes = sum(_bytes_of(F.col(quoted(f.name)), f.dataType) for f in table.schema)
+        self.rows, size = materialize_measured(table, F.sum(row_bytes))
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         self.is_empty = size is None
         self._is_small = self.is_empty or size <= int(limit)
 
-    def join(self, rows: DataFrame, how: str = "left", **renamed: str) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None, /, **renamed: str
+    ) -> DataFrame:
         """Join `rows` to the table: `left`, `inner`, `left_semi` or `left_anti`.
 
-        Keyword arguments rename the table's columns for this join, the key included.
+        If the rows' keys are costly to compute, `keys` may give rows that are crowded in the same
+        way, such as those they were made from. Keyword arguments rename the table's columns for
+        this join, the key included.
         """
         key, table = renamed.get(self._key, self._key), self.rows.withColumnsRenamed(renamed)
         if self._is_small:
             return rows.join(F.broadcast(table), key, how)
         # Keys are told apart by hash, so that the null key can be crowded like any other.
-        hashes = rows.select(F.xxhash64(key).alias("hash"))
+        hashes = (rows if keys is None else keys).select(F.xxhash64(key).alias("hash"))
         is_crowded = F.xxhash64(key).isin(hashes.freqItems(["hash"], _CROWDED_SHARE).first()[0])
-        in_place = rows.where(is_crowded).join(F.broadcast(table.where(is_crowded)), key, how)
-        shuffled = rows.where(~is_crowded).join(table.hint("merge"), key, how)
-        return in_place.unionByName(shuffled)
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    size = F.lit(_FIELD_BYTES * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.zeroifnull(F.octet_length(quoted(field.name)))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.zeroifnull(F.octet_length(F.to_json(quoted(field.name))))
-    return size
+        salts = F.when(is_crowded, shuffle_width(rows.sparkSession)).otherwise(1)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    size = F.lit(_FIELD_BYTES).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return size + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, size, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, size)
+    if isinstance(kind, AtomicType):
+        return size
+    return _bytes_of(F.to_json(value), StringType())
