@@ -1,15 +1,42 @@
-"""Each operator applied to all documents of a data folder, with the settings used in production."""
+"""Each operator applied to all documents of a data folder, with the settings used in production.
+
+The folder holds `documents.parquet`, and `labels.parquet` with `doc_id`, `quality` and `toxic`.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.llm.corpus import in_fold, read_documents
+from chartloom.llm.corpus import in_fold, read_documents, read_labels
 from chartloom.llm.exact_dedup import mark_copies
+from chartloom.llm.jaccard_join import JaccardJoin
 from chartloom.llm.language_model import score_texts
+from chartloom.llm.mixing import Mixer, Recipe
+from chartloom.llm.packing import pack_sequences
+from chartloom.llm.quality_classifier import QualityClassifier, describe
+from chartloom.llm.quality_rules import clean_lines
 from chartloom.llm.substring_dedup import remove_seen_passages
 from chartloom.llm.suffix_dedup import remove_repeated_strings
+from chartloom.llm.toxicity import ToxicityModel
+from chartloom.sources.scratch import materialize
+
+# From this score on, a classifier predicts the label 1.
+THRESHOLD = 0.3
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from each document."""
+    mixer = Mixer(read_documents(spark, data_dir))
+    return mixer.selection(stepped_recipe(mixer))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is to be toxic, learnt from three quarters of the labels."""
+    scores = toxicity_model(spark, data_dir).scores(read_documents(spark, data_dir))
+    return _predictions(scores, _held_out_for_toxicity())
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +55,23 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(read_documents(spark, data_dir), held_out=in_fold(0, 10))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is to be of good quality, learnt from four fifths of the labels."""
+    described, held_out = materialize(describe(read_documents(spark, data_dir))), in_fold(0, 5)
+    labels = read_labels(spark, data_dir, "quality").where(~held_out)
+    return _predictions(QualityClassifier.fit(described, labels).scores(described), held_out)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that it is linked to."""
+    return JaccardJoin(read_documents(spark, data_dir)).classes()
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, and whether enough of it is left after cleaning its lines."""
+    return clean_lines(read_documents(spark, data_dir)).drop("clean_text")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of equal texts, and whether it is the one that stays."""
     return mark_copies(read_documents(spark, data_dir))
@@ -38,3 +82,28 @@ def seen_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_seen_passages(read_documents(spark, data_dir), window=50).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 words."""
+    return pack_sequences(read_documents(spark, data_dir))
+
+
+def stepped_recipe(mixer: Mixer) -> Recipe:
+    """The recipe in which the sources, in their order, weigh 1, 2, 3, 1, 2, 3 and so on."""
+    return Recipe(dict(zip(mixer.source_sizes, itertools.cycle([1, 2, 3]))))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from a folder's labels, apart from those held out to judge it."""
+    labels = read_labels(spark, data_dir, "toxic").where(~_held_out_for_toxicity())
+    return ToxicityModel.fit(read_documents(spark, data_dir), labels)
+
+
+def _held_out_for_toxicity() -> Column:
+    return in_fold(2, 4)
+
+
+def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
