@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
@@ -14,8 +17,9 @@ from chartloom.sources.scratch import materialize_measured
 BROADCAST_LIMIT_SETTING = "spark.chartloom.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# A key is crowded if it has this share of the rows, so there are at most a thousand such keys.
-_CROWDED_SHARE = 0.001
+# So many of the most frequent keys are spread, each until it fills at most this share of a task.
+_CROWDED_KEYS = 1_000
+_SHARE_OF_TASK = 0.25
 _FIELD_BYTES = 16
 
 
@@ -23,8 +27,8 @@ class Lookup:
     """A table with one row per key, computed and measured once.
 
     If it is small it is broadcast. Otherwise a pass of bounded memory over the other side's keys
-    finds the crowded ones. Their few lookup rows are copied to every task of a salted join, so
-    their many rows stay as spread as they were.
+    finds the crowded ones. In one salted join, each of them is then spread over as many tasks as
+    its share of the rows calls for, with a copy of its lookup row in each.
     """
 
     def __init__(self, table: DataFrame, key: str):
@@ -47,13 +51,29 @@ class Lookup:
         key, table = renamed.get(self._key, self._key), self.rows.withColumnsRenamed(renamed)
         if self._is_small:
             return rows.join(F.broadcast(table), key, how)
-        # Keys are told apart by hash, so that the null key can be crowded like any other.
-        hashes = (rows if keys is None else keys).select(F.xxhash64(key).alias("hash"))
-        is_crowded = F.xxhash64(key).isin(hashes.freqItems(["hash"], _CROWDED_SHARE).first()[0])
-        salts = F.when(is_crowded, shuffle_width(rows.sparkSession)).otherwise(1)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+        width = shuffle_width(rows.sparkSession)
+        salts = _salts(rows if keys is None else keys, key, width)
+
+        def dealt(side: DataFrame, salt: Column) -> DataFrame:
+            task = (F.pmod(F.hash(key), F.lit(width)) + F.col("_task")) % width
+            return side.withColumn("_task", salt).withColumn("_task", task)
+
+        salted = dealt(rows, F.spark_partition_id() % salts).repartitionById(width, "_task")
+        copied = dealt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        copied = copied.repartitionById(width, "_task").hint("merge")
+        return salted.join(copied, [key, "_task"], how).drop("_task")
+
+
+def _salts(rows: DataFrame, key: str, width: int) -> Column:
+    """Over how many tasks a key is spread. Keys go by their hash, so null is one like any other."""
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(hash, {_CROWDED_KEYS})").first()
+    by_tasks = defaultdict(list)
+    for value, count in frequent or ():
+        if (tasks := math.ceil(count / total * width / _SHARE_OF_TASK)) > 1:
+            by_tasks[min(width, 1 << (tasks - 1).bit_length())].append(value)
+    spread = [F.when(F.xxhash64(key).isin(values), tasks) for tasks, values in by_tasks.items()]
+    return F.coalesce(*spread, F.lit(1))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
