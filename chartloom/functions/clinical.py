@@ -37,11 +37,17 @@ def _usual_element(code: str) -> str:
 # of the time of parsing. Any other text is parsed.
 _USUAL_CODING = rf"^\[{_usual_element(f'({_PLAIN}+)')}(?:, ?{_usual_element(_TEXT)})*+\]\z"
 
+_DECIMAL_CODE = r'("code"\s*:\s*)(-?(?:0|[1-9]\d*)\.\d+)(?=\s*[,}])'
+
 
 def first_code(coding: Column | str) -> Column:
-    """The `code` of a coding array's first element, as text; null if there is none."""
+    """The `code` of a coding array's first element, as text; null if there is none.
+
+    A number keeps its digits as written, since 250.1 and 250.10 are different diagnoses.
+    """
     usual = F.nullif(F.regexp_extract(coding, _USUAL_CODING, 1), F.lit(""))
-    return F.coalesce(usual, Json.parse(coding).at(0, "code").text())
+    quoted_decimals = F.regexp_replace(coding, _DECIMAL_CODE, '$1"$2"')
+    return F.coalesce(usual, Json.parse(quoted_decimals).at(0, "code").text())
 
 
 def bare_id(reference: Column | str) -> Column:

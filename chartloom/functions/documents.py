@@ -7,10 +7,12 @@ accessor gives null for a missing field, a JSON null or a value of the wrong kin
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Spark stops parsing after the first complete value and ignores what follows it. Parsing the text
 # inside a frame, followed by a marker, shows whether anything was left over.
@@ -19,10 +21,34 @@ _FRAME_START = '{"v":['
 _FRAME_END = f',"{_MARKER}"]}}'
 _PLAIN_KEY = re.compile(r"\w+", re.ASCII)
 
+# The VARIANT parser refuses a string of more characters than this. `from_json` can be told not to.
+_LONGEST_VARIANT_STRING = 20_000_000
+WHOLE_STRINGS = {"maxStringLen": str(2**31 - 1)}
+_STRING_START_AND_END = r'''("(?:[^"\\]|\\u....|\\.){0,1000000}+)(?:[^"\\]++|\\.)*+("?)'''
+
+
+def is_oversized(text: Column | str) -> Column:
+    """Whether a text may hold a string, such as an attachment, that is too long for a VARIANT."""
+    return F.octet_length(text) > _LONGEST_VARIANT_STRING
+
 
 def parse_framed(text: Column | str) -> Column:
-    """Parse text for `Json.framed` and `is_one_object`; null if it is no JSON."""
-    return F.try_parse_json(F.concat(F.lit(_FRAME_START), text, F.lit(_FRAME_END)))
+    """Parse text for `Json.framed` and `is_one_object`; null if it is no JSON.
+
+    Of an oversized text the result has the whole structure, but only the first million characters
+    of each string. `whole_value` reads such a string in full.
+    """
+    shortened = F.when(is_oversized(text), F.regexp_replace(text, _STRING_START_AND_END, "$1$2"))
+    framed = F.concat(F.lit(_FRAME_START), F.coalesce(shortened, text), F.lit(_FRAME_END))
+    return F.try_parse_json(framed)
+
+
+def whole_value(text: Column | str, keys: Sequence[str]) -> Column:
+    """The value under a path of object keys as text, however long it is."""
+    for key in keys:
+        member = StructType([StructField(key, StringType())])
+        text = F.from_json(text, member, WHOLE_STRINGS)[key]
+    return text
 
 
 def is_one_object(framed: Column | str) -> Column:
@@ -46,7 +72,10 @@ class Json:
     @classmethod
     def parse(cls, text: Column | str) -> Json:
         """The top of a JSON text. Each accessor parses it again, so take one value from it."""
-        return cls.framed(parse_framed(text))
+        # Whatever follows a first value breaks the array or the object, or lengthens the array.
+        is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+        parsed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+        return cls(F.when(is_one_value, parsed), "$.v")
 
     def at(self, *steps: str | int) -> Json:
         """Follow object keys and array positions."""
@@ -86,6 +115,11 @@ class Json:
         """The value if it is a JSON integer that fits the type."""
         return self._only("BIGINT", sql_type)
 
+    def number(self) -> Column:
+        """The value as a DOUBLE if it is a JSON number."""
+        kind = F.schema_of_variant(self.cast("variant"))
+        return F.when(kind.rlike("^(?:BIGINT|DECIMAL|DOUBLE)"), self.cast("double"))
+
     def elements(self) -> Column:
         """An array's elements, each a VARIANT."""
         return self.cast("array<variant>")

@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import dataclasses
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType
 
-from chartloom.functions.documents import Json
+from chartloom.functions.documents import Json, is_oversized, whole_value
 from chartloom.operators.resources import DOCUMENT
 
 # Flattened columns that are never stored: narrative, extensions and record numbers.
 DROPPED_COLUMNS = ("extension", "identifier", "text_status", "text_div")
 
-# More columns than this mean that a provider uses data as keys. The load then fails.
+# A batch with more fields than this uses data as keys. No table could take them all as columns.
 MAX_COLUMNS = 5_000
 _USUAL_DEPTH = 4
 
@@ -36,25 +37,52 @@ class FlatColumn:
     kind: str
     filled_objects: int
     batches: int
+    in_oversized_object: bool
 
     def value(self, data_type: DataType) -> Column:
         """The column's value in a row of `with_document`; null if it is not of the given type."""
-        return F.coalesce(*[_leaf_value(DOCUMENT.at(*path), data_type) for path in self.paths])
+        values = [_leaf_value(DOCUMENT.at(*path), data_type) for path in self.paths]
+        return self._in_full(values) if isinstance(data_type, StringType) else F.coalesce(*values)
 
     def json_value(self) -> Column:
         """The column's value as JSON text, in which a bare string keeps its quotes."""
         places = [DOCUMENT.at(*path) for path in self.paths]
-        return F.coalesce(*[F.when(~place.is_object(), place.json()) for place in places])
+        values = [F.when(~place.is_object(), place.json()) for place in places]
+        return self._in_full(values, quote_strings=True)
 
+    def _in_full(self, values: Sequence[Column], quote_strings: bool = False) -> Column:
+        """The first of the paths' texts, read anew where the document may have shortened it."""
 
-def discover_columns(objects: DataFrame) -> list[FlatColumn]:
-    """Every column of the readable rows of `with_document`, however rare or deep."""
+        def read_anew(path: Sequence[str], value: Column) -> Column:
+            whole = whole_value("resource_json", path)
+            if quote_strings:
+                quoted = F.btrim(F.to_json(F.array(whole)), F.lit("[]"))
+                whole = F.when(DOCUMENT.at(*path).string().isNull(), whole).otherwise(quoted)
+            return F.when(is_oversized("resource_json") & value.isNotNull(), whole).otherwise(value)
+
+        if self.in_oversized_object:
+            values = list(map(read_anew, self.paths, values))
+        return F.coalesce(*values)
+
+
+class Discovery(NamedTuple):
+    """The columns of some objects, and the batches whose fields are too many to become columns."""
+
+    columns: list[FlatColumn]
+    overflowing_batches: list[str]
+
+
+def discover_columns(objects: DataFrame, known_names: Collection[str] = ()) -> Discovery:
+    """Every column of the readable landed objects of `with_document`, however rare or deep.
+
+    Each batch is judged by itself. One with over `MAX_COLUMNS` fields adds only `known_names`.
+    """
     readable = objects.where("readable")
     depth = _USUAL_DEPTH
-    found = _describe_paths(readable, depth)
+    found, overflowing = _describe_paths(readable, depth, known_names)
     while any(leaf.goes_deeper for leaf in found):
         depth *= 2
-        found = _describe_paths(readable, depth)
+        found, overflowing = _describe_paths(readable, depth, known_names)
 
     by_name: dict[tuple[str, str], list[Row]] = defaultdict(list)
     for leaf in found:
@@ -67,17 +95,19 @@ def discover_columns(objects: DataFrame) -> list[FlatColumn]:
             kind="json" if any(leaf.has_array for leaf in leaves) else "scalar",
             filled_objects=sum(leaf.filled for leaf in leaves),
             batches=len({batch for leaf in leaves for batch in leaf.batches}),
+            in_oversized_object=any(leaf.oversized for leaf in leaves),
         )
         for (resource_type, name), leaves in sorted(by_name.items())
         if name not in DROPPED_COLUMNS
     ]
-    return _count_shared_names_once(readable, columns)
+    return Discovery(_count_shared_names_once(readable, columns), overflowing)
 
 
 def _leaves(objects: DataFrame, depth: int) -> DataFrame:
     """One row per value that is no object, and per object at the given depth, with its `path`."""
-    origin = ["resource_type", "batch_name"]
-    top = objects.select(*origin, F.explode(DOCUMENT.members()).alias("key", "value"))
+    origin = ["resource_type", "batch_name", "oversized"]
+    sized = objects.withColumn("oversized", is_oversized("resource_json"))
+    top = sized.select(*origin, F.explode(DOCUMENT.members()).alias("key", "value"))
     leaves = top.select(*origin, F.array("key").alias("path"), "value")
     value = Json("value")
     for _ in range(depth - 1):
@@ -93,28 +123,39 @@ def _leaves(objects: DataFrame, depth: int) -> DataFrame:
     return leaves
 
 
-def _describe_paths(objects: DataFrame, depth: int) -> list[Row]:
+def _describe_paths(
+    objects: DataFrame, depth: int, known_names: Collection[str]
+) -> tuple[list[Row], list[str]]:
+    """A row per path, and the overflowing batches."""
     value = Json("value")
-    found = (
+    per_batch = (
         _leaves(objects, depth)
         .groupBy("resource_type", "path", "batch_name")
         .agg(
             F.count_if(~F.is_variant_null("value")).alias("filled"),
             F.bool_or(value.length().isNotNull()).alias("has_array"),
             F.bool_or(value.is_object()).alias("goes_deeper"),
+            F.bool_or("oversized").alias("oversized"),
         )
-        .groupBy("resource_type", "path")
-        .agg(
-            F.sum("filled").alias("filled"),
-            F.bool_or("has_array").alias("has_array"),
-            F.bool_or("goes_deeper").alias("goes_deeper"),
-            F.collect_list("batch_name").alias("batches"),
-        )
-        .take(MAX_COLUMNS + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the resources flatten to more than {MAX_COLUMNS} columns")
-    return found
+    found = _over_batches(per_batch).take(MAX_COLUMNS + 1)
+    if len(found) <= MAX_COLUMNS:
+        return found, []
+    widths = per_batch.groupBy("batch_name").count().collect()
+    overflowing = sorted(batch for batch, width in widths if width > MAX_COLUMNS)
+    name = F.lower(F.translate(F.array_join("path", "_"), ".", "_"))
+    parents = {known[:at] for known in known_names for at, sign in enumerate(known) if sign == "_"}
+    is_known = name.isin(*known_names) | F.col("goes_deeper") & name.isin(*parents)
+    kept = per_batch.where(~F.col("batch_name").isin(overflowing) | is_known)
+    return _over_batches(kept).collect(), overflowing
+
+
+def _over_batches(per_batch: DataFrame) -> DataFrame:
+    return per_batch.groupBy("resource_type", "path").agg(
+        F.sum("filled").alias("filled"),
+        *[F.bool_or(flag).alias(flag) for flag in ("has_array", "goes_deeper", "oversized")],
+        F.collect_list("batch_name").alias("batches"),
+    )
 
 
 def _count_shared_names_once(objects: DataFrame, columns: list[FlatColumn]) -> list[FlatColumn]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.documents import Json, is_one_object, parse_framed
+from chartloom.functions.documents import WHOLE_STRINGS, Json, is_one_object, parse_framed
 from chartloom.operators.projection import select_once
 from chartloom.sources.schemas import KEPT_RESOURCE_TYPES
 
@@ -36,6 +36,21 @@ def bundle_entries(files: DataFrame) -> DataFrame:
     return _with_identity(entries)
 
 
+def entries_of_type(files: DataFrame, declared_type: str) -> DataFrame:
+    """The `bundle_entries` of one type that have an id, and in the same pass each broken file.
+
+    A broken file gives one row with its `broken_text` and no entry.
+    """
+    kept = [name for name in files.columns if name != "bundle_json"]
+    entries = with_document(files, "bundle_json").select(
+        *kept,
+        F.when(~F.col("readable"), F.col("bundle_json")).alias("broken_text"),
+        F.posexplode_outer(_entry_array()).alias("entry_index", "entry"),
+    )
+    is_wanted = (F.col("declared_type") == declared_type) & (F.col("id") != "")
+    return _with_identity(entries).where(is_wanted | F.isnotnull("broken_text"))
+
+
 def is_kept() -> Column:
     """Whether ingest keeps a row of `bundle_entries`: a patient or condition that has an id."""
     kept = F.col("declared_type").isin(*KEPT_RESOURCE_TYPES) & (F.col("id") != "")
@@ -59,7 +74,7 @@ def split_bundles(files: DataFrame) -> DataFrame:
     gives one row with `readable` false and the file's `text`.
     """
     # The text is not printed from the VARIANT, which would turn a measured 4.0 into 4.
-    texts = F.from_json("bundle_json", "entry ARRAY<STRING>")["entry"]
+    texts = F.from_json("bundle_json", "entry ARRAY<STRING>", WHOLE_STRINGS)["entry"]
     entries = F.arrays_zip(_entry_array().alias("entry"), texts.alias("entry_text"))
     exploded = with_document(files, "bundle_json").select(
         "batch_name",
@@ -69,7 +84,7 @@ def split_bundles(files: DataFrame) -> DataFrame:
         F.posexplode_outer(entries).alias("entry_index", "both"),
     )
     wanted = _with_identity(exploded.select("*", "both.*")).where(~F.col("readable") | is_kept())
-    resource_text = F.from_json("entry_text", "resource STRING")["resource"]
+    resource_text = F.from_json("entry_text", "resource STRING", WHOLE_STRINGS)["resource"]
     return _with_object_path(wanted).select(
         "object_path",
         "batch_name",

@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -35,3 +35,8 @@ def side_by_side(
     """Run a job per item and wait for all of them. One failure does not stop the others."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         return {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps. If any fails, that is raised once all have ended."""
+    return [done.result() for done in side_by_side(spark, lambda step: step(), steps).values()]

@@ -2,21 +2,32 @@
 
 All pending batches go through each step together, and a step is marked only after its write has
 succeeded. Both steps can be repeated, so a run that stopped anywhere is simply started again.
+Runs for different batches may work on one warehouse at the same time.
 """
 
 from __future__ import annotations
 
+import functools
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+from chartloom.plans.attempts import all_at_once, side_by_side
 from chartloom.plans.landing import LandingReport, land_batches
 from chartloom.plans.loading import RawLoad
+from chartloom.plans.rewrites import finish_rewrites
 from chartloom.sources.inbox import Inbox
 from chartloom.sources.ledger import Step
 from chartloom.sources.schemas import RAW_TABLES
 from chartloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class UnknownBatchError(LookupError):
     """A batch was named that is neither in the inbox nor in the landing zone."""
@@ -29,6 +40,23 @@ class LoadReport:
     loaded_batches: list[str] = field(default_factory=list)
     rows: dict[str, int] = field(default_factory=dict)
     unreadable_objects: dict[str, int] = field(default_factory=dict)
+    overflowing_batches: list[str] = field(default_factory=list)
+    failed_batches: list[str] = field(default_factory=list)
+
+    def __add__(self, other: LoadReport) -> LoadReport:
+        def summed(first: dict[str, int], second: dict[str, int]) -> dict[str, int]:
+            return {table: first.get(table, 0) + second.get(table, 0) for table in first | second}
+
+        return LoadReport(
+            self.loaded_batches + other.loaded_batches,
+            summed(self.rows, other.rows),
+            summed(self.unreadable_objects, other.unreadable_objects),
+            self.overflowing_batches + other.overflowing_batches,
+            self.failed_batches + other.failed_batches,
+        )
+
+
+Report = TypeVar("Report", LandingReport, LoadReport)
 
 
 @dataclass(frozen=True)
@@ -39,6 +67,10 @@ class IngestReport:
     landing: LandingReport
     load: LoadReport
 
+    @property
+    def failed_batches(self) -> list[str]:
+        return sorted(self.landing.failed_batches + self.load.failed_batches)
+
 
 @dataclass(frozen=True)
 class Ingest:
@@ -58,6 +90,7 @@ class Ingest:
         """Ingest all batches, or only the named one. A failed batch does not hold up the others."""
         batches = self.batches(batch)
         self.warehouse.ledger.create_if_absent()
+        finish_rewrites(self.warehouse)
         landing = self.land(batches)
         load = self.load([name for name in batches if name not in landing.failed_batches])
         return IngestReport(batches, landing, load)
@@ -73,24 +106,62 @@ class Ingest:
 
     def land(self, batches: Sequence[str]) -> LandingReport:
         """Land those of the batches that are not marked landed, then mark them."""
-        ledger = self.warehouse.ledger
-        pending = ledger.pending(Step.LANDED, batches)
-        report = land_batches(self.warehouse, self.inbox, pending, self.run_time)
+        pending = self.warehouse.ledger.pending(Step.LANDED, batches)
+        return _isolating_faults(self._land_together, pending, LandingReport)
+
+    def load(self, batches: Sequence[str]) -> LoadReport:
+        """Load those of the batches that are not marked loaded, then mark them."""
+        pending = self.warehouse.ledger.pending(Step.LOADED, batches)
+        return _isolating_faults(self._load_together, pending, LoadReport)
+
+    def _land_together(self, batches: list[str]) -> LandingReport:
+        report = land_batches(self.warehouse, self.inbox, batches, self.run_time)
         if report.landed_batches:
             self.after_write("landed_objects")
-            ledger.mark(Step.LANDED, report.landed_batches, self.run_time)
+            self.warehouse.ledger.mark(Step.LANDED, report.landed_batches, self.run_time)
         return report
 
-    def load(self, batches: Sequence[str]) -> LoadReport:
-        """Load those of the batches that are not marked loaded, then mark them."""
-        ledger = self.warehouse.ledger
-        report = LoadReport(ledger.pending(Step.LOADED, batches))
-        if report.loaded_batches:
-            load = RawLoad(self.warehouse, report.loaded_batches)
+    def _load_together(self, batches: list[str]) -> LoadReport:
+        load, rows = RawLoad(self.warehouse, batches), {}
+
+        def write_rows() -> None:
             for resource_type, table in RAW_TABLES.items():
-                report.rows[table] = load.write_rows(resource_type, self.run_time.date())
+                rows[table] = load.write_rows(resource_type, self.run_time.date())
                 self.after_write(table)
-            for resource_type, table in RAW_TABLES.items():
-                report.unreadable_objects[table] = load.set_aside_unreadable(resource_type)
-            ledger.mark(Step.LOADED, report.loaded_batches, self.run_time)
-        return report
+
+        set_aside = [functools.partial(load.set_aside_unreadable, kind) for kind in RAW_TABLES]
+        _, *skipped = all_at_once(self.warehouse.spark, write_rows, *set_aside)
+        self.warehouse.ledger.mark(Step.LOADED, batches, self.run_time)
+        unreadable = dict(zip(RAW_TABLES.values(), skipped, strict=True))
+        return LoadReport(batches, rows, unreadable, load.discovery.overflowing_batches)
+
+
+def ingest_each(warehouse: Warehouse, inbox: Inbox, run_time: datetime) -> IngestReport:
+    """Ingest every batch as a task of its own, several at a time.
+
+    The tasks share nothing but what is stored, like those that a scheduler starts as processes.
+    """
+
+    def task(batch: str) -> IngestReport:
+        return Ingest(Warehouse(warehouse.spark, warehouse.root), inbox, run_time).run(batch)
+
+    batches = Ingest(warehouse, inbox).batches()
+    reports = [done.result() for done in side_by_side(warehouse.spark, task, batches).values()]
+    landing = sum((report.landing for report in reports), LandingReport())
+    return IngestReport(batches, landing, sum((report.load for report in reports), LoadReport()))
+
+
+def _isolating_faults(
+    step: Callable[[list[str]], Report], batches: list[str], report: type[Report]
+) -> Report:
+    """Run a step on all batches. If Spark fails, halve them until those at fault stand alone."""
+    if not batches:
+        return report()
+    try:
+        return step(batches)
+    except (PySparkException, Py4JJavaError):
+        if len(batches) == 1:
+            logger.exception("batch %s failed and stays pending", batches[0])
+            return report(failed_batches=batches)
+    halves = batches[: len(batches) // 2], batches[len(batches) // 2 :]
+    return sum((_isolating_faults(step, half, report) for half in halves), report())

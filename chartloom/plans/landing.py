@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.times import wall_clock_literal
 from chartloom.operators.keyed import first_per_key
+from chartloom.operators.lookup import Lookup
 from chartloom.operators.resources import split_bundles
+from chartloom.plans.attempts import all_at_once
+from chartloom.plans.erased import ErasedPersons
 from chartloom.sources.inbox import Inbox
 from chartloom.sources.scratch import materialize_measured
 from chartloom.sources.tables import Table
@@ -29,6 +32,13 @@ class LandingReport:
     failed_batches: list[str] = field(default_factory=list)
     new_objects: int = 0
 
+    def __add__(self, other: LandingReport) -> LandingReport:
+        return LandingReport(
+            self.landed_batches + other.landed_batches,
+            self.failed_batches + other.failed_batches,
+            self.new_objects + other.new_objects,
+        )
+
 
 def broken_files(warehouse: Warehouse) -> Table:
     """The files that failed each batch's last landing, with their text."""
@@ -38,23 +48,36 @@ def broken_files(warehouse: Warehouse) -> Table:
 def land_batches(
     warehouse: Warehouse, inbox: Inbox, batches: Sequence[str], landed_at: datetime
 ) -> LandingReport:
-    """Land all the given batches in one job. A batch with a broken file lands nothing."""
+    """Land all the given batches in one job. A batch with a broken file lands nothing.
+
+    Files that an earlier landing has dealt with are not read again.
+    """
     if not batches:
         return LandingReport()
+    dealt_with = warehouse.state("landed_files")
+    delivery = inbox.delivery(batches, dealt_with.read() if dealt_with.exists() else None)
     # Whether a batch is whole is known only after its last file, so the resources wait in scratch
     # space meanwhile. That way each file is fetched once.
     pieces, failed = materialize_measured(
-        split_bundles(inbox.files(batches)), F.expr("collect_set(if(readable, NULL, batch_name))")
+        split_bundles(delivery.files), F.expr("collect_set(if(readable, NULL, batch_name))")
     )
     whole = [name for name in batches if name not in failed]
 
-    quarantine = broken_files(warehouse)
-    if failed or not quarantine.partitions().keys().isdisjoint(batches):
-        quarantine.replace_partitions(broken_pieces(pieces), batches)
-    for name in failed:
-        logger.error("batch %s was not landed; its broken files are in %s", name, quarantine.path)
-
-    new_objects = add_new_objects(warehouse, pieces, whole, landed_at)
+    def set_aside() -> None:
+        quarantine = broken_files(warehouse)
+        if failed or not quarantine.partitions().keys().isdisjoint(batches):
+            quarantine.replace_partitions(broken_pieces(pieces), batches)
+        for name in failed:
+            logger.error("batch %s was not landed; see its files in %s", name, quarantine.path)
+
+    def land() -> int:
+        if not whole:
+            return 0
+        added = add_new_objects(warehouse, pieces, whole, landed_at)
+        dealt_with.append(delivery.versions.where(F.col("batch_name").isin(whole)))
+        return added
+
+    _, new_objects = all_at_once(warehouse.spark, set_aside, land)
     logger.info("landed %d new objects of %d batches", new_objects, len(whole))
     return LandingReport(whole, sorted(failed), new_objects)
 
@@ -82,14 +105,22 @@ def first_copies(resources: DataFrame, landed_at: datetime) -> DataFrame:
 
 
 def add_new_objects(
-    warehouse: Warehouse, pieces: DataFrame, batches: Sequence[str], landed_at: datetime
+    warehouse: Warehouse,
+    pieces: DataFrame,
+    batches: Sequence[str],
+    landed_at: datetime,
+    is_increment: bool = False,
 ) -> int:
     """Append the batches' resources from `split_bundles` whose path is still free.
 
     A stored object is never rewritten. Only these batches' paths are read from the landing zone.
+    An increment is small beside its batches, so only the paths that it holds are shuffled.
     """
     in_batches = F.col("batch_name").isin(list(batches))
     objects = first_copies(pieces.where(F.col("readable") & in_batches), landed_at)
     taken = warehouse.read("landed_objects").where(in_batches).select("object_path")
-    zone = warehouse.landing_zone
-    return zone.append(zone.gathered(objects.join(taken, "object_path", "left_anti")))
+    if is_increment:
+        arrived = Lookup(pieces.select("object_path").distinct(), "object_path")
+        taken = arrived.join(taken, "left_semi")
+    free = ErasedPersons(warehouse).removed_from(objects).join(taken, "object_path", "left_anti")
+    return warehouse.landing_zone.append(warehouse.landing_zone.gathered(free))

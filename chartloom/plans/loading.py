@@ -7,18 +7,22 @@ import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
-from chartloom.operators.flatten import FlatColumn, discover_columns
+from chartloom.operators.flatten import Discovery, FlatColumn, discover_columns
 from chartloom.operators.resources import with_document
-from chartloom.sources.schemas import RAW_TABLES
+from chartloom.plans.erased import ErasedPersons
+from chartloom.sources.schemas import RAW_TABLES, SOURCE_SCHEMAS
 from chartloom.sources.tables import Table
 from chartloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The whole object, in the rows of a batch whose fields are too many to become columns.
+OVERFLOW_COLUMN = "unflattened"
+
 # Columns that the load fills itself. A field of the same name is stored as `resource_NAME`.
 _OWN_COLUMNS = ("object_path", "batch_name", "load_date")
 
@@ -43,29 +47,30 @@ class RawLoad:
     ):
         self._warehouse = warehouse
         self._batches = list(batches)
-        landed = warehouse.read("landed_objects") if objects is None else objects
+        landed = warehouse.read("landed_objects", all_columns=True) if objects is None else objects
         chosen = landed.where(
             F.col("batch_name").isin(self._batches) & F.col("resource_type").isin(*resource_types)
         )
-        self._objects = with_document(chosen, "resource_json")
+        allowed = ErasedPersons(warehouse).removed_from(chosen)
+        self._objects = with_document(allowed, "resource_json")
 
     @functools.cached_property
-    def columns(self) -> list[FlatColumn]:
+    def discovery(self) -> Discovery:
         """The flattened columns of all the objects to load."""
-        return discover_columns(self._objects)
+        tables = [self._raw_table(resource_type) for resource_type in RAW_TABLES]
+        found = discover_columns(self._objects, {n for table in tables for n in table.schema().names})
+        for batch in found.overflowing_batches:
+            logger.warning("batch %s has too many fields; they are in %s", batch, OVERFLOW_COLUMN)
+        return found
 
     def widen(self, resource_type: str) -> list[str]:
         """Add the columns that the type's raw table lacks, as JSON or text, and name them."""
-        name = RAW_TABLES[resource_type]
-        table = self._warehouse.source(name)
-        if not table.exists():
-            table.replace(self._warehouse.read(name))
-        added = table.add_columns(
+        added = self._raw_table(resource_type).add_columns(
             StructField(stored_name, StringType(), metadata={"kind": column.kind})
             for stored_name, column in self._columns_of(resource_type).items()
         )
         if added:
-            logger.info("%s: added columns %s", name, ", ".join(added))
+            logger.info("%s: added columns %s", RAW_TABLES[resource_type], ", ".join(added))
         return added
 
     def rows(self, resource_type: str, load_date: date) -> DataFrame:
@@ -76,6 +81,9 @@ class RawLoad:
             _stored_value(column, schema[name]).alias(name)
             for name, column in self._columns_of(resource_type).items()
         ]
+        if overflowing := self.discovery.overflowing_batches:
+            whole = F.when(F.col("batch_name").isin(overflowing), F.col("resource_json"))
+            fields.append(whole.alias(OVERFLOW_COLUMN, metadata={"kind": "json"}))
         objects = self._objects_of(resource_type).where("readable")
         return objects.withColumn("load_date", F.lit(load_date)).select(*fields, *_OWN_COLUMNS)
 
@@ -90,19 +98,30 @@ class RawLoad:
         """Copy the objects that give no row to the quarantine, and count them."""
         quarantine = unreadable_objects(self._warehouse, resource_type)
         objects = self._objects_of(resource_type).where("NOT readable")
+        if "file_path" in objects.columns:
+            # What was landed from a file here is JSON, so only imported objects are parsed again.
+            objects = objects.where("file_path IS NULL")
         rows = objects.select("object_path", "batch_name", "resource_json")
         skipped = quarantine.replace_partitions(quarantine.gathered(rows), self._batches)
         if skipped:
             logger.warning("%d unreadable objects were skipped; see %s", skipped, quarantine.path)
         return skipped
 
+    def _raw_table(self, resource_type: str) -> Table:
+        name = RAW_TABLES[resource_type]
+        table = self._warehouse.source(name)
+        if not table.exists():
+            table.add_columns(StructType.fromDDL(SOURCE_SCHEMAS[name]))
+        return table
+
     def _objects_of(self, resource_type: str) -> DataFrame:
         return self._objects.where(F.col("resource_type") == resource_type)
 
     def _columns_of(self, resource_type: str) -> dict[str, FlatColumn]:
+        taken = (*_OWN_COLUMNS, OVERFLOW_COLUMN)
         return {
-            f"resource_{column.name}" if column.name in _OWN_COLUMNS else column.name: column
-            for column in self.columns
+            f"resource_{column.name}" if column.name in taken else column.name: column
+            for column in self.discovery.columns
             if column.resource_type == resource_type
         }
 

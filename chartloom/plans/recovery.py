@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from chartloom.operators.lookup import Lookup
 from chartloom.operators.projection import union_all
 from chartloom.operators.resources import object_path, split_bundles
+from chartloom.plans.erased import ErasedPersons
 from chartloom.plans.landing import LandingReport, first_copies, land_batches
 from chartloom.plans.loading import RawLoad
+from chartloom.plans.rewrites import finish_rewrites, rewrite_batches
 from chartloom.quality.deliveries import rejected_objects
 from chartloom.sources.inbox import Inbox
 from chartloom.sources.ledger import Step
@@ -43,6 +45,7 @@ def restore_unreadable(warehouse: Warehouse, inbox: Inbox, run_time: datetime) -
 
     Returns the number of objects restored. Only the batches that have any are rewritten.
     """
+    finish_rewrites(warehouse)
     objects = warehouse.read("landed_objects", all_columns=True)
     damaged, batches = materialize_measured(
         rejected_objects(objects).select("object_path", "batch_name"), F.collect_set("batch_name")
@@ -50,12 +53,13 @@ def restore_unreadable(warehouse: Warehouse, inbox: Inbox, run_time: datetime) -
     resources = split_bundles(inbox.files(batches)).where("readable")
     copies = Lookup(damaged.select("object_path"), "object_path").join(resources, "left_semi")
     restored, (count, batches) = materialize_measured(
-        first_copies(copies, run_time), F.struct(F.count("*"), F.collect_set("batch_name"))
+        ErasedPersons(warehouse).removed_from(first_copies(copies, run_time)),
+        F.struct(F.count("*"), F.collect_set("batch_name")),
     )
     if count:
         in_batches = objects.where(F.col("batch_name").isin(batches))
         intact = in_batches.join(restored, "object_path", "left_anti")
-        warehouse.landing_zone.replace_partitions(union_all([intact, restored]), batches)
+        rewrite_batches(warehouse.landing_zone, union_all([intact, restored]), batches)
     logger.info("restored %d unreadable objects", count)
     return count
 
@@ -66,6 +70,7 @@ def catch_up(warehouse: Warehouse, inbox: Inbox, run_time: datetime) -> CatchUpR
     Rows are only added. Loading such a batch afresh would give all its rows a new load date, and
     would lose those whose objects have since been archived.
     """
+    finish_rewrites(warehouse)
     ledger = warehouse.ledger
     landing = land_batches(warehouse, inbox, ledger.finished(Step.LANDED), run_time)
     batches = ledger.finished(Step.LOADED)

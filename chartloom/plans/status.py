@@ -25,12 +25,35 @@ def batch_status(warehouse: Warehouse, report: IngestReport) -> DataFrame:
     rows = _raw_ids(warehouse).groupBy("batch_name").agg(*[counts[n].alias(n) for n in counts])
     return (
         with_batches(warehouse.ledger.read(), handled)
-        .withColumn("failed", F.col("batch_name").isin(report.landing.failed_batches))
+        .withColumn("failed", F.col("batch_name").isin(report.failed_batches))
         .join(rows, "batch_name", "left")
         .fillna(0, list(counts))
     )
 
 
+def batch_contents(warehouse: Warehouse, report: IngestReport) -> DataFrame:
+    """Each batch of `batch_status` with plain flags, its objects and its rows with a version."""
+    raw = union_all(warehouse.read(table, all_columns=True) for table in RAW_TABLES.values())
+    version = F.col("meta_versionid") if "meta_versionid" in raw.columns else F.lit(None)
+    versioned = raw.groupBy("batch_name").agg(F.count(version).alias("versioned_rows"))
+    objects = warehouse.read("landed_objects").groupBy("batch_name").count()
+    return (
+        batch_status(warehouse, report)
+        .join(objects, "batch_name", "left")
+        .join(versioned, "batch_name", "left")
+        .select(
+            "batch_name",
+            "failed",
+            Step.LANDED.is_done().alias("landed"),
+            Step.LOADED.is_done().alias("loaded"),
+            F.zeroifnull("count").alias("objects"),
+            "patient_rows",
+            "condition_rows",
+            F.zeroifnull("versioned_rows").alias("versioned_rows"),
+        )
+    )
+
+
 def batch_rows(warehouse: Warehouse, batch: str) -> DataFrame:
     """One batch's rows of both raw tables, with a few telling columns as they were sent."""
     return union_all(

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from chartloom.operators.keyed import first_per_key
 from chartloom.operators.projection import union_all
 from chartloom.plans.attempts import side_by_side
+from chartloom.plans.erased import ErasedPersons
+from chartloom.plans.rewrites import finish_rewrite, rewrite_batches
 from chartloom.sources.scratch import small_frame
-from chartloom.sources.snapshot import Sources, open_sources
+from chartloom.sources.snapshot import Data, Sources, open_sources
 from chartloom.sources.tables import Table
 from chartloom.sources.warehouse import SOURCE_LAYOUT, Warehouse
 
@@ -31,16 +33,17 @@ def import_tables(
 
     def copy(name: str) -> int:
         table = warehouse.source(name)
+        finish_rewrite(table)
         return table.replace(table.gathered(sources.read(name, all_columns=True)))
 
     copies = side_by_side(warehouse.spark, copy, names)
     return {name: outcome.result() for name, outcome in copies.items()}
 
 
-def trial_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+def trial_copy(spark: SparkSession, data: Data, *names: str) -> Warehouse:
     """A warehouse in scratch space with copies of the named tables, to try a job on."""
     warehouse = Warehouse(spark)
-    import_tables(warehouse, open_sources(spark, data_dir), names)
+    import_tables(warehouse, open_sources(spark, data), names)
     return warehouse
 
 
@@ -54,6 +57,7 @@ class BatchRepeats(NamedTuple):
 
 def remove_double_loads(raw_table: Table) -> list[BatchRepeats]:
     """Keep each id's earliest row per batch. Only batches that have repeats are rewritten."""
+    finish_rewrite(raw_table)
     rows = raw_table.read()
     copies = rows.groupBy("batch_name", "id").count()
     per_batch = copies.groupBy("batch_name").agg(F.sum("count"), F.expr("count_if(count > 1)"))
@@ -62,7 +66,7 @@ def remove_double_loads(raw_table: Table) -> list[BatchRepeats]:
     if affected:
         doubled = rows.where(F.col("batch_name").isin(affected))
         kept = first_per_key(doubled, ["id", "batch_name"], ["load_date"])
-        raw_table.replace_partitions(kept, affected)
+        rewrite_batches(raw_table, kept, affected)
         logger.info("%s: repaired batches %s", raw_table.path, ", ".join(sorted(affected)))
     return batches
 
@@ -99,7 +103,9 @@ def compact_landing_zone(
     file_bytes: int = DEFAULT_PACKED_BYTES,
 ) -> int:
     """Pack a warehouse's landing zone in place, along with other objects whose path is free."""
+    finish_rewrite(warehouse.landing_zone)
     objects = warehouse.read("landed_objects", all_columns=True)
     if loose_objects is not None:
-        objects = union_all([objects, loose_objects.join(objects, "object_path", "left_anti")])
+        allowed = ErasedPersons(warehouse).removed_from(loose_objects)
+        objects = union_all([objects, allowed.join(objects, "object_path", "left_anti")])
     return pack_objects(objects, warehouse.landing_zone, file_bytes)

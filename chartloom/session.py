@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import contextlib
 import functools
+import math
 import re
-import warnings
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
@@ -32,7 +32,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     if not _keeps_accents(spark):
-        warnings.warn(_NEEDS_UTF8, RuntimeWarning, stacklevel=2)
+        raise RuntimeError(_NEEDS_UTF8)
     return spark
 
 
@@ -49,8 +49,6 @@ def build_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if not _keeps_accents(spark):
-        raise RuntimeError(_NEEDS_UTF8)
     for name, value in SUGGESTED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -85,3 +83,12 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices to cut each key of a join whose other side is copied to every slice.
+
+    A crowded key's load falls with the slices while the copies' load rises, so the sum is least
+    near the square root of the number of tasks.
+    """
+    return math.ceil(2 * math.sqrt(shuffle_width(spark)))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,14 +19,6 @@ class Usage(NamedTuple):
     bytes: int
 
 
-class File(NamedTuple):
-    """One file of a listing."""
-
-    path: str
-    bytes: int
-    modified_millis: int
-
-
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -57,15 +51,6 @@ class Folder:
         found = self._system.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))
         return [item.getPath().toString().removeprefix(f"{self.path}/") for item in found or ()]
 
-    def walk(self, prefix: str = "") -> Iterator[File]:
-        """Each file at any depth, with its relative path after `prefix`."""
-        for item in self._system.listStatus(self._path):
-            name = item.getPath().getName()
-            if item.isDirectory():
-                yield from self.child(name).walk(f"{prefix}{name}/")
-            else:
-                yield File(prefix + name, item.getLen(), item.getModificationTime())
-
     def usage(self) -> Usage:
         if not self.exists():
             return Usage(0, 0)
@@ -96,3 +81,25 @@ class Folder:
         self._system.mkdirs(child._path)
         self._system.deleteOnExit(child._path)
         return child.path
+
+    @contextlib.contextmanager
+    def staged_additions(self) -> Iterator[str]:
+        """A new hidden folder to write in. Unless that fails, what it holds is added to this one.
+
+        Jobs that append straight to one folder share a staging place and clear each other's files.
+        """
+        staging = self.child(f"_staging-{uuid.uuid4().hex}")
+        try:
+            yield staging.path
+            self._move_contents(staging._path, self._path)
+        finally:
+            self._system.delete(staging._path, True)
+
+    def _move_contents(self, source: JavaObject, target: JavaObject) -> None:
+        for item in self._system.listStatus(source):
+            path = item.getPath()
+            moved = self._to_path(target, path.getName())
+            if item.isDirectory() and self._system.exists(moved):
+                self._move_contents(path, moved)
+            elif path.getName() != "_SUCCESS" and not self._system.rename(path, moved):
+                raise OSError(f"could not add {moved.toString()}")

@@ -2,43 +2,57 @@
 
 from __future__ import annotations
 
+import abc
+import functools
 from collections.abc import Sequence
-from typing import Protocol
+from typing import NamedTuple
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.sources.files import Folder, literal_path
-from chartloom.sources.scratch import small_frame
+from chartloom.sources import file_tasks
+from chartloom.sources.files import Folder
+from chartloom.sources.scratch import materialize_measured, small_frame
+
+# These steps travel with each job, so executors need no copy of this library.
+cloudpickle.register_pickle_by_value(file_tasks)
+
+# What tells one delivered file from another. A file that is sent again under its name is new.
+FILE_VERSION = ["file_path", "batch_name", "modified_at"]
 
-# Bundles are mostly a few kilobytes. Spark would give a task only some thirty of them.
 _FILES_PER_TASK = 4_000
 _BYTES_PER_TASK = 128 << 20
 
 
-class Inbox(Protocol):
-    """Anything that can name its batches and give their files in the `bundle_files` schema."""
+class Delivery(NamedTuple):
+    """The `FILE_VERSION` of some files, and the same files in the `bundle_files` schema."""
+
+    versions: DataFrame
+    files: DataFrame
+
 
+class Inbox(abc.ABC):
+    """Anything that can name its batches and give their files."""
+
+    @abc.abstractmethod
     def batches(self) -> list[str]:
         """The names of all batches, sorted."""
 
+    @abc.abstractmethod
+    def delivery(self, batches: Sequence[str], known: DataFrame | None = None) -> Delivery:
+        """The files of the given batches, apart from `known` versions. No others are read."""
+
     def files(self, batches: Sequence[str]) -> DataFrame:
-        """One row per file of the given batches. Other batches are not read."""
+        return self.delivery(batches).files
 
 
-def as_bundle_files(binary_files: DataFrame, root: Folder) -> DataFrame:
-    """Turn a `binaryFile` scan or stream below `root` into `bundle_files` rows."""
-    file_path = F.substr("path", F.lit(len(root.path) + 2))
-    return binary_files.select(
-        file_path.alias("file_path"),
-        F.substring_index(file_path, "/", 1).alias("batch_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("bundle_json"),
-    )
+class FolderInbox(Inbox):
+    """Batch folders under a root, each file holding one JSON document, whatever its name.
 
-
-class FolderInbox:
-    """Batch folders under a root, each file holding one JSON document."""
+    Executors list the folders and read the files. One that cannot be read has an error message as
+    its text, and so counts as broken.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
@@ -47,41 +61,25 @@ class FolderInbox:
     def batches(self) -> list[str]:
         return self._root.subfolders()
 
-    def files(self, batches: Sequence[str]) -> DataFrame:
-        """Read the batches' files.
-
-        Spark silently passes over empty files and names that start with `_` or `.`. They are
-        returned with empty text, so that their batch fails instead of landing incomplete.
-        """
-        usage = {name: self._root.child(name).usage() for name in batches}
-        folders = [literal_path(f"{self._root.path}/{name}") for name in usage if usage[name].files]
-        if not folders:
-            return self._passed_over([])
-        tasks = max(
-            self._spark.sparkContext.defaultParallelism,
-            sum(folder.files for folder in usage.values()) // _FILES_PER_TASK,
-            sum(folder.bytes for folder in usage.values()) // _BYTES_PER_TASK,
+    def delivery(self, batches: Sequence[str], known: DataFrame | None = None) -> Delivery:
+        listed = small_frame(self._spark, zip(batches), "batch_name STRING").mapInArrow(
+            functools.partial(file_tasks.list_files, root=self._root.path),
+            "file_path STRING, batch_name STRING, micros BIGINT, bytes BIGINT",
         )
-        scan = self._spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-        files = as_bundle_files(scan, self._root).coalesce(tasks)
-        seen = dict(files.groupBy("batch_name").count().collect())
-        short = [name for name in usage if seen.get(name, 0) < usage[name].files]
-        return files.unionByName(self._passed_over(short)) if short else files
-
-    def _passed_over(self, batches: Sequence[str]) -> DataFrame:
-        rows = [
-            (f"{batch}/{file.path}", batch, file.modified_millis)
-            for batch in batches
-            for file in self._root.child(batch).walk()
-            if not file.bytes or any(part.startswith(("_", ".")) for part in file.path.split("/"))
-        ]
-        found = small_frame(self._spark, rows, "file_path STRING, batch_name STRING, millis BIGINT")
-        return found.select(
-            "file_path",
-            "batch_name",
-            F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"),
-            F.lit("").alias("bundle_json"),
+        timed = listed.withColumn("modified_at", F.timestamp_micros("micros").cast("timestamp_ntz"))
+        tasks_needed = F.greatest(F.count("*") / _FILES_PER_TASK, F.sum("bytes") / _BYTES_PER_TASK)
+        stored, tasks = materialize_measured(_without(timed, known), F.ceil(tasks_needed))
+        versions = stored.select(*FILE_VERSION)
+        tasks = max(tasks, self._spark.sparkContext.defaultParallelism)
+        return Delivery(versions, self.read(versions.repartition(tasks, "file_path")))
+
+    def read(self, versions: DataFrame) -> DataFrame:
+        """The files that a table or stream of versions names."""
+        fetched = versions.mapInArrow(
+            functools.partial(file_tasks.read_files, root=self._root.path),
+            f"{versions.schema.toDDL()}, content BINARY",
         )
+        return fetched.select(*FILE_VERSION, F.col("content").cast("string").alias("bundle_json"))
 
 
 def read_object_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +94,7 @@ def read_object_folders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-class PackedInbox:
+class PackedInbox(Inbox):
     """Bundle files packed into a table, for deliveries with too many files to list."""
 
     def __init__(self, bundle_files: DataFrame):
@@ -106,5 +104,15 @@ class PackedInbox:
         names = self._files.select("batch_name").distinct().collect()
         return sorted(row.batch_name for row in names)
 
-    def files(self, batches: Sequence[str]) -> DataFrame:
-        return self._files.where(F.col("batch_name").isin(list(batches)))
+    def delivery(self, batches: Sequence[str], known: DataFrame | None = None) -> Delivery:
+        files = self._files.where(F.col("batch_name").isin(list(batches)))
+        if known is None:
+            return Delivery(files.select(*FILE_VERSION), files)
+        versions, batches = materialize_measured(
+            _without(files.select(*FILE_VERSION), known), F.collect_set("batch_name")
+        )
+        return Delivery(versions, self.files(batches).join(versions, FILE_VERSION, "left_semi"))
+
+
+def _without(files: DataFrame, known: DataFrame | None) -> DataFrame:
+    return files if known is None else files.join(known, FILE_VERSION, "left_anti")

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import enum
+import time
 from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartloom.functions.times import wall_clock_literal
 from chartloom.sources.schemas import SOURCE_SCHEMAS
 from chartloom.sources.scratch import small_frame
 from chartloom.sources.tables import Table
 
+_STORED_SCHEMA = f"{SOURCE_SCHEMAS['batch_tracking']}, mark_no BIGINT"
+
 
 class Step(enum.Enum):
     """A step of ingest, with the ledger columns that record it."""
@@ -38,24 +42,31 @@ def with_batches(ledger: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 class Ledger:
-    """The stored ledger. Every change replaces it in one step, so it is never half written."""
+    """The stored ledger.
+
+    A mark is a new row of its batch and no stored row is rewritten, so tasks can mark side by side.
+    Reading folds each batch's rows into one.
+    """
 
     def __init__(self, table: Table):
         self._table = table
 
     def create_if_absent(self) -> None:
-        if not self._table.exists():
-            self._table.replace(self.read())
+        self._table.add_columns(StructType.fromDDL(_STORED_SCHEMA))
 
     def read(self) -> DataFrame:
-        if self._table.exists():
-            return self._table.read()
-        return small_frame(self._table.spark, [], SOURCE_SCHEMAS["batch_tracking"])
+        def latest(step: Step) -> Column:
+            # A mark of this step outranks an imported row, which outranks a mark of the other step.
+            rank = f"CASE WHEN mark_no IS NULL THEN 0 WHEN {step.flag} THEN mark_no ELSE -1 END"
+            return F.max_by(F.struct(step.flag, step.time), F.expr(rank)).alias(step.name)
+
+        folded = self._stored_rows().groupBy("batch_name").agg(*map(latest, Step))
+        return folded.select("batch_name", *[f"{step.name}.*" for step in Step])
 
     def finished(self, step: Step) -> list[str]:
         """The batches that are marked for the step, sorted."""
-        done = self.read().where(step.is_done()).select("batch_name").collect()
-        return sorted(row.batch_name for row in done)
+        done = self._stored_rows().where(step.is_done()).select("batch_name").collect()
+        return sorted({row.batch_name for row in done})
 
     def pending(self, step: Step, batches: Collection[str]) -> list[str]:
         """Those of the batches that still need the step, sorted."""
@@ -65,14 +76,15 @@ class Ledger:
         """Record a finished step. The other step's columns and other batches keep their values."""
         if not batches:
             return
-        finished = small_frame(
-            self._table.spark,
-            [(name, True) for name in set(batches)],
-            "batch_name STRING, finished BOOLEAN",
-        )
-        changes = {
-            step.flag: F.coalesce("finished", step.flag),
-            step.time: F.coalesce(F.when(F.col("finished"), wall_clock_literal(at)), step.time),
-        }
-        merged = with_batches(self.read(), finished).withColumns(changes)
-        self._table.replace(merged.drop("finished"))
+        values = {"mark_no": F.lit(time.time_ns())}
+        for each in Step:
+            values[each.flag] = F.lit(each is step)
+            values[each.time] = F.when(F.lit(each is step), wall_clock_literal(at))
+        names = small_frame(self._table.spark, zip(set(batches)), "batch_name STRING")
+        self._table.append(names.withColumns(values).coalesce(1))
+
+    def _stored_rows(self) -> DataFrame:
+        none = small_frame(self._table.spark, [], _STORED_SCHEMA)
+        if not self._table.exists():
+            return none
+        return none.unionByName(self._table.read(), allowMissingColumns=True)

@@ -35,6 +35,9 @@ SOURCE_SCHEMAS = {
         "concept_id_1 BIGINT, concept_id_2 BIGINT, relationship_id STRING, valid_start_date INT, "
         "valid_end_date INT, invalid_reason STRING"
     ),
+    "visit_files": (
+        "file_id BIGINT, batch_name STRING, modified_at TIMESTAMP_NTZ, bundle_json STRING"
+    ),
 }
 
 # The resource types that ingest keeps, as bundles spell them.

@@ -29,6 +29,9 @@ class Sources(Protocol):
     def read(self, name: str, all_columns: bool = False) -> DataFrame:
         """A table with its declared columns and, on request, any others that it has gained."""
 
+    def today(self) -> date:
+        """The day that the tables show: the present for a warehouse, a fixed one for a snapshot."""
+
 
 # What a query reads: the folder of a snapshot or of a warehouse, or sources that are already open.
 Data = str | os.PathLike | Sources
@@ -45,6 +48,9 @@ class Snapshot:
         schema = None if all_columns else SOURCE_SCHEMAS[name]
         return self._spark.read.load(f"{self._folder}/{name}.parquet", "parquet", schema)
 
+    def today(self) -> date:
+        return SNAPSHOT_DATE
+
 
 @dataclass(frozen=True)
 class Amended:
@@ -58,6 +64,9 @@ class Amended:
             return self.substitutes[name]
         return self.sources.read(name, all_columns)
 
+    def today(self) -> date:
+        return self.sources.today()
+
 
 @dataclass(frozen=True)
 class LoadedBefore:
@@ -70,6 +79,9 @@ class LoadedBefore:
         rows = self.sources.read(name, all_columns)
         return split_loads(rows, self.day)[0] if name in RAW_TABLES.values() else rows
 
+    def today(self) -> date:
+        return self.sources.today()
+
 
 def open_sources(spark: SparkSession, data: Data) -> Sources:
     """Open a folder as a live warehouse if it has a ledger, and else as a snapshot."""
@@ -85,6 +97,11 @@ def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]
     return [sources.read(name) for name in names]
 
 
+def report_day(spark: SparkSession, data: Data, as_of: date | None) -> date:
+    """The given day, or else the day that the sources show."""
+    return as_of or open_sources(spark, data).today()
+
+
 def split_loads(raw: DataFrame, recent_from: date) -> tuple[DataFrame, DataFrame]:
     """The rows loaded before a day, and the rest."""
     is_recent = F.col("load_date") >= F.lit(recent_from)

@@ -3,15 +3,16 @@
 A table's folder has two sides, `a` and `b`. A replacement is written to the side that is not in
 use and counts only once its manifest, a small file with the schema, has been added. So a table can
 be rebuilt from its own rows, the earlier contents stay readable meanwhile, and a column is added
-without touching any data. One job at a time may write a table.
+without touching any data. Jobs may append, widen and replace different partitions side by side:
+each adds a manifest of its own, and the table has the columns of all of them.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
-import secrets
-from collections.abc import Collection, Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -66,14 +67,7 @@ class Table:
 
     def partitions(self) -> dict[str, str]:
         """The folder of each value of the first partition column, found without reading rows."""
-        if not self.exists():
-            return {}
-        location, prefix = self.location(), f"{self.partition_by[0]}="
-        return {
-            unquote(name.removeprefix(prefix)): f"{location}/{name}"
-            for name in Folder(self.spark, location).subfolders()
-            if name.startswith(prefix)
-        }
+        return self._values_in(self.location(), self.partition_by[0]) if self.exists() else {}
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows to be written as few files per partition. A large one is still split."""
@@ -82,69 +76,92 @@ class Table:
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
         """Switch to new contents, and new notes, in one step."""
         current = self._find_manifest()
-        side = "b" if current and current.side == "a" else "a"
-        written = self._write(rows, f"{self.path}/{side}", "overwrite", "static")
+        # Side `a` of a new table stays clear, in case this write stops and an append follows.
+        side = "a" if current and current.side == "b" else "b"
+        written = self._write(rows, f"{self.path}/{side}", "static")
         version = current.version + 1 if current else 1
         self._commit(_Manifest(version, side, rows.schema.jsonValue(), dict(notes or {})))
         return written["rows"]
 
+    def forget_earlier(self) -> None:
+        """Empty the side that still holds the rows from before the last replacement."""
+        spare = "b" if self._manifest().side == "a" else "a"
+        self._write(self.read().limit(0), f"{self.path}/{spare}", "static")
+
     def append(self, rows: DataFrame) -> int:
         """Add rows, creating or widening the table as needed. Stored files are not touched."""
-        if not self.exists():
-            return self.replace(rows)
         self.add_columns(rows.schema)
-        return self._write(rows, self.location(), "append", "static")["rows"]
+        with Folder(self.spark, self.location()).staged_additions() as staging:
+            return self._write(rows, staging, "static")["rows"]
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> int:
         """Make `rows` the contents of the given partitions, so a repeated write doubles nothing."""
-        if not self.exists():
-            return self.replace(rows)
         self.add_columns(rows.schema)
-        written = self._write(rows, self.location(), "overwrite", "dynamic")
+        written = self._write(rows, self.location(), "dynamic")
         # A dynamic overwrite passes over partitions that get no rows; theirs are replaced by none.
-        unwritten = set(values) - set(written["partitions"])
-        for value, folder in self.partitions().items() if unwritten else ():
-            if value in unwritten:
-                rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+        filled = set(map(tuple, written["partitions"]))
+        for value, folder in self.partitions().items():
+            for partition, leaf in self._leaves((value,), folder) if value in values else ():
+                if partition not in filled:
+                    rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(leaf)
         return written["rows"]
 
     def add_columns(self, fields: Iterable[StructField]) -> list[str]:
-        """Add the columns that the table lacks and return their names. Older rows read null."""
-        current = self._manifest()
-        schema = StructType.fromJson(current.schema)
-        added = [field for field in fields if field.name not in schema.names]
+        """Add the columns that the table lacks, creating it if need be, and return their names.
+
+        Older rows read null in them.
+        """
+        current = self._find_manifest() or _Manifest(0, "a", StructType().jsonValue(), {})
+        names = set(StructType.fromJson(current.schema).names)
+        added = StructType([field for field in fields if field.name not in names])
         if added:
-            wider = StructType([*schema.fields, *added]).jsonValue()
-            self._commit(dataclasses.replace(current, version=current.version + 1, schema=wider))
-        return [field.name for field in added]
+            version, schema = current.version + 1, added.jsonValue()
+            self._commit(dataclasses.replace(current, version=version, schema=schema))
+        return added.names
 
-    def _write(self, rows: DataFrame, folder: str, mode: str, overwrite: str) -> dict[str, Any]:
+    def _values_in(self, folder: str, column: str) -> dict[str, str]:
+        return {
+            unquote(name.removeprefix(f"{column}=")): f"{folder}/{name}"
+            for name in Folder(self.spark, folder).subfolders()
+            if name.startswith(f"{column}=")
+        }
+
+    def _leaves(self, values: tuple[str, ...], folder: str) -> Iterator[tuple[tuple[str, ...], str]]:
+        """The innermost partitions below one, each with all its values."""
+        if len(values) == len(self.partition_by):
+            yield values, folder
+        else:
+            for value, inner in self._values_in(folder, self.partition_by[len(values)]).items():
+                yield from self._leaves((*values, value), inner)
+
+    def _write(self, rows: DataFrame, folder: str, overwrite: str) -> dict[str, Any]:
         measures = [F.count("*").alias("rows")]
         if overwrite == "dynamic":
-            measures.append(F.collect_set(self.partition_by[0]).alias("partitions"))
-        options = {
-            "partitionOverwriteMode": overwrite,
-            # Hadoop commits all finished task files of an attempt number, which is always 0 by
-            # default. An append would then also commit what a killed job had left behind.
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
-        }
+            measures.append(F.collect_set(F.array(*self.partition_by)).alias("partitions"))
         written = Observation()
         writer = rows.observe(written, *measures).write.partitionBy(*self.partition_by)
-        writer.mode(mode).options(**options).parquet(folder)
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(folder)
         return written.get
 
     def _commit(self, manifest: _Manifest) -> None:
         Folder(self.spark, f"{self.path}/{manifest.side}").add_text(
-            f"_manifest-{manifest.version:012}.json", json.dumps(dataclasses.asdict(manifest))
+            f"_manifest-{manifest.version:012}-{uuid.uuid4().hex}.json",
+            json.dumps(dataclasses.asdict(manifest)),
         )
 
     def _find_manifest(self) -> _Manifest | None:
+        """The newest manifest, with the columns of all manifests of its side."""
         folder = Folder(self.spark, self.path)
-        found = folder.matching("[ab]/_manifest-*.json")
+        found = sorted(folder.matching("[ab]/_manifest-*.json"), key=lambda path: path[2:])
         if not found:
             return None
-        newest = max(found, key=lambda path: path.rpartition("/")[2])
-        return _Manifest(**json.loads(folder.read_text(newest)))
+        fields = {}
+        for path in found:
+            if path[0] == found[-1][0]:
+                newest = _Manifest(**json.loads(folder.read_text(path)))
+                for field in newest.schema["fields"]:
+                    fields.setdefault(field["name"], field)
+        return dataclasses.replace(newest, schema=newest.schema | {"fields": [*fields.values()]})
 
     def _manifest(self) -> _Manifest:
         manifest = self._find_manifest()

@@ -6,7 +6,7 @@ unclosed quote for a field that runs to the end of the line, and so accepts a re
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,14 +26,18 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 def read_lines(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """A file, or a folder of parts, as `concept_csv` rows: the header is line 0, all others 1.
 
-    The header must name the declared columns in order.
+    The header must name the declared columns in order. Each file has one; a copy of it is a record.
     """
     header = separator.join(StructType.fromDDL(SOURCE_SCHEMAS["concept"]).names)
-    lines = spark.read.text(literal_path(path)).toDF("line_text")
+    lines = spark.read.text(literal_path(path)).selectExpr("value line_text", "_metadata.file_path")
     is_header = F.replace("line_text", F.lit('"')).rlike(rf"(?i)^\Q{header}\E\z")
-    if lines.where(is_header).isEmpty():
+    copy = F.row_number().over(Window.partitionBy("file_path").orderBy("line_text"))
+    headers = lines.where(is_header).select(F.least(copy - 1, F.lit(1)), "line_text")
+    found = {row[0] for row in headers.drop("line_text").distinct().collect()}
+    if not found:
         raise ValueError(f"{path} lacks the header {header!r}")
-    return lines.select((~is_header).cast("bigint").alias("line_no"), "line_text")
+    numbered = lines.select((~is_header).cast("bigint").alias("line_no"), "line_text")
+    return numbered.where("line_no = 1").union(headers) if 1 in found else numbered
 
 
 class VocabularyRecords:

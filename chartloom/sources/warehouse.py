@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,9 @@ class Warehouse:
         self.landing_zone = self.source("landed_objects")
         self.ledger = Ledger(self.source("batch_tracking"))
 
+    def today(self) -> date:
+        return date.today()
+
     def source(self, name: str) -> Table:
         """The landing zone, the ledger, a raw table or a seed."""
         if name not in SOURCE_LAYOUT:
@@ -62,6 +66,8 @@ class Warehouse:
         A field that no provider has sent yet is null. Tables that ingest has not filled yet are
         empty, whereas a missing seed is an error.
         """
+        if name == "batch_tracking":
+            return self.ledger.read()
         table = self.source(name)
         declared = small_frame(self.spark, [], SOURCE_SCHEMAS[name])
         if SOURCE_LAYOUT[name][0] != "seeds" and not table.exists():
@@ -77,7 +83,8 @@ class Warehouse:
             tables |= {name: self.analytics(name) for name in analytics.subfolders()}
         names = sorted(name for name, table in tables.items() if table.exists())
         for name in names:
-            tables[name].read().createOrReplaceTempView(name)
+            rows = self.ledger.read() if name == "batch_tracking" else tables[name].read()
+            rows.createOrReplaceTempView(name)
         return names
 
 

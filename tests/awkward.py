@@ -16,10 +16,13 @@ from tests.builders import (
     bundle_file,
     coding,
     condition,
+    encounter,
     landed,
+    observation,
     patient,
     raw_condition,
     raw_patient,
+    visit_file,
 )
 
 LOADS = [
@@ -49,6 +52,12 @@ GENDERS = ["male", "MALE", "female", "Female", "male ", "other", "", None]
 BIRTH_DATES = ["2016-02-29", "2020-03-01T23:00:00-05:00", "2031-01-01", "2010", None]
 VERIFICATIONS = [coding("confirmed"), coding("entered-in-error"), None]
 CORRUPT_TEXTS = ["", " ", "[]", "null", '{"id": "x"', '{"id": "x"} tail', "<html>"]
+_TEST_CONCEPT = {
+    "concept_id": 900,
+    "concept_code": "T",
+    "domain_id": "Measurement",
+    "standard_concept": "S",
+}
 
 
 def awkward_tables():
@@ -57,7 +66,7 @@ def awkward_tables():
     return {
         "raw_patients": _versions(rng, PERSONS[:34], _raw_patient),
         "raw_conditions": _versions(rng, [f"c{number}" for number in range(500)], _raw_condition),
-        "concept": concepts + concepts[:4],
+        "concept": concepts + concepts[:4] + [_TEST_CONCEPT],
         "concept_csv": _csv_lines(concepts[5:] + [_concept(rng) for _ in range(8)]),
         "concept_relationship": [_relationship(rng) for _ in range(110)],
         "bundle_files": _files(rng),
@@ -69,6 +78,7 @@ def awkward_tables():
             {"batch_name": "Kids+Care 2"},
             {"batch_name": "Gone"},
         ],
+        "visit_files": _second_inbox(rng),
     }
 
 
@@ -224,3 +234,19 @@ def _objects(rng):
         at = NOON + timedelta(hours=hours, microseconds=rng.choice([0, 0, -1]))
         objects[path] = landed(path, resource, at)
     return list(objects.values())
+
+
+def _second_inbox(rng):
+    def entry():
+        id, person = f"v{rng.randrange(400)}", rng.choice(PERSONS[:4])
+        start = date(2020, 1, 1) + timedelta(rng.randrange(900))
+        if rng.random() < 0.5:
+            end = rng.choice([None, "2020", start + timedelta(rng.randrange(-2, 40))])
+            return encounter(id, person, start, end, rng.choice(["IMP", "IMP", "imp", None]))
+        value = rng.choice([None, "3", -1, 2.5, 4])
+        parts = rng.choice([None, [], [None, 7, observation("", "", None, 1e2)]])
+        normal = rng.choice([[], [{"low": {"value": 0}}], [{"high": {"value": 2.5}}]])
+        return observation(id, person, start, value, component=parts, referenceRange=normal)
+
+    texts = [bundle(*[entry() for _ in range(20)]) for _ in range(30)] + CORRUPT_TEXTS
+    return [visit_file(2**40 - n, text, rng.choice("AB")) for n, text in enumerate(texts)]

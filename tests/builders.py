@@ -81,6 +81,21 @@ def condition(id, person="p", **fields):
     return {"resourceType": "Condition", "id": id, "subject": subject, **fields}
 
 
+def encounter(id, person, start, end=None, kind="IMP"):
+    fields = {"class": {"code": kind}, "period": {"start": str(start), "end": end and str(end)}}
+    return condition(id, person, **fields) | {"resourceType": "Encounter"}
+
+
+def observation(id, person, at, value=None, **fields):
+    result = {"code": {"coding": [{"code": "T"}]}, "valueQuantity": {"value": value, "unit": "u"}}
+    timed = {"resourceType": "Observation", "effectiveDateTime": at and str(at)}
+    return condition(id, person) | timed | result | fields
+
+
+def visit_file(file_id, text, batch="A"):
+    return {"file_id": file_id, "batch_name": batch, "modified_at": NOON, "bundle_json": text}
+
+
 def bundle(*resources):
     entries = [{"fullUrl": f"urn:uuid:{r.get('id')}", "resource": r} for r in resources]
     return json.dumps({"resourceType": "Bundle", "entry": entries})

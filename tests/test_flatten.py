@@ -15,7 +15,7 @@ def objects_of(spark, *resources):
 
 
 def flat_rows(objects):
-    columns = flatten.discover_columns(objects)
+    columns = flatten.discover_columns(objects).columns
     rows = objects.select(*[column.value(StringType()).alias(column.name) for column in columns])
     return [{k: v for k, v in row.asDict().items() if v is not None} for row in rows.collect()]
 
@@ -27,13 +27,14 @@ def test_names_agree_with_pandas_at_any_depth(spark):
         {"with.dot": {"it's": 1}, "with space": True},
     ]
     expected = {name.replace(".", "_").lower() for name in pd.json_normalize(resources).columns}
-    assert {c.name for c in flatten.discover_columns(objects_of(spark, *resources))} == expected
+    columns = flatten.discover_columns(objects_of(spark, *resources)).columns
+    assert {column.name for column in columns} == expected
 
 
 def test_a_field_may_be_a_scalar_an_array_and_an_object(spark):
     objects = objects_of(spark, {"a": "{x}"}, {"a": [1]}, {"a": {"b": 2}}, {"a": None}, "{made up")
     assert flat_rows(objects) == [{"a": "{x}"}, {"a": "[1]"}, {"a_b": "2"}, {}, {}]
-    columns = flatten.discover_columns(objects)
+    columns = flatten.discover_columns(objects).columns
     found = [(c.name, c.kind, c.filled_objects, c.batches) for c in columns]
     assert found == [("a", "json", 2, 2), ("a_b", "scalar", 1, 1)]
 
@@ -46,12 +47,14 @@ def test_only_the_exact_names_are_dropped(spark):
 
 def test_paths_that_share_a_name_count_an_object_once(spark):
     objects = objects_of(spark, {"a_b": "1", "a": {"B": "1"}}, {"A.b": "2"})
-    (column,) = flatten.discover_columns(objects)
+    (column,) = flatten.discover_columns(objects).columns
     assert (column.name, len(column.paths), column.filled_objects) == ("a_b", 3, 2)
     assert flat_rows(objects) == [{"a_b": "1"}, {"a_b": "2"}]
 
 
-def test_data_used_as_keys_fails_loudly(spark):
-    objects = objects_of(spark, {f"key{n}": n for n in range(flatten.MAX_COLUMNS + 1)})
-    with pytest.raises(ValueError, match="more than"):
-        flatten.discover_columns(objects)
+@pytest.mark.parametrize("surplus", [0, 1])
+def test_each_batch_overflows_by_itself(spark, surplus):
+    wide = {f"key{n}": n for n in range(flatten.MAX_COLUMNS + surplus)}
+    found = flatten.discover_columns(objects_of(spark, wide, {"sound": 1}), known_names=["key7"])
+    assert found.overflowing_batches == ["B0"] * surplus
+    assert {column.name for column in found.columns} == {"sound", *(["key7"] if surplus else wide)}

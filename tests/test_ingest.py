@@ -3,12 +3,16 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from chartloom.operators.flatten import MAX_COLUMNS
 from chartloom.plans import status
-from chartloom.plans.ingest import Ingest, UnknownBatchError
+from chartloom.plans.ingest import Ingest, UnknownBatchError, ingest_each
 from chartloom.plans.landing import broken_files
 from chartloom.plans.loading import unreadable_objects
 from chartloom.sources.inbox import FolderInbox, PackedInbox
+from chartloom.sources.schemas import INGEST_TABLES
+from chartloom.sources.warehouse import Warehouse
 from tests.builders import (
     NOON,
     bundle,
@@ -79,7 +83,7 @@ def test_a_broken_file_fails_only_its_batch_until_it_is_mended(warehouse, ingest
     broken = {
         "Cut/2.json": whole[:-5],
         "Empty/2.json": "",
-        "Hidden/_2.json": whole,
+        "Hidden/_2.json": whole[:-1],
         "List/2.json": "[]",
     }
     report = ingest({"Cut/1.json": whole, "Good/1.json": whole, **broken}).run()
@@ -172,3 +176,51 @@ def test_a_column_added_as_json_holds_only_json(warehouse, ingest):
         ("object", None),
         ("string", '"arm"'),
     ]
+
+
+def test_files_land_whatever_they_are_called(warehouse, ingest):
+    names = ["_1.json", ".2.json", "2025-06-01T10:00:00.json", "_inner/%20.json.gz"]
+    texts = {f"A/{name}": bundle(patient(f"p{n}")) for n, name in enumerate(names)}
+    assert ingest(texts | {"A/._1.json.crc": "a checksum"}).run().failed_batches == []
+    assert rows_of(warehouse.landing_zone.read(), "file_path") == sorted(zip(texts))
+
+
+@pytest.mark.parametrize("millions", [19, 21])
+def test_a_huge_attachment_lands_and_loads_whole(warehouse, ingest, millions):
+    photo = [{"data": 'é\\"' + "x" * millions * 1_000_000}]
+    assert not ingest({"A/1.json": bundle(patient("p", photo=photo, gender="x"))}).run().failed_batches
+    loaded = warehouse.source("raw_patients").read().selectExpr("gender", "length(photo)")
+    expected = json.dumps(photo, ensure_ascii=False, separators=(",", ":"))
+    assert rows_of(loaded) == [("x", len(expected))]
+
+
+def test_a_batch_with_too_many_fields_is_kept_whole_and_holds_up_no_other(warehouse, ingest):
+    wide = patient("w", gender="x", **{f"key{n}": n for n in range(MAX_COLUMNS + 1)})
+    report = ingest({"Wide/1.json": bundle(wide), "B/1.json": bundle(patient("b", new="y"))}).run()
+    assert (report.load.loaded_batches, report.load.overflowing_batches) == (["B", "Wide"], ["Wide"])
+    sound, overflowed = rows_of(warehouse.source("raw_patients").read(), "new", "gender", "unflattened")
+    assert sound == ("y", None, None)
+    assert overflowed[1] == "x" and json.loads(overflowed[2]) == wide
+
+
+def test_a_batch_that_makes_a_job_fail_fails_alone(spark, warehouse, tmp_path):
+    files = [bundle_file(f"{batch}/1.json", bundle(patient("p"))) for batch in "AB"]
+    frame(spark, "bundle_files", files).write.parquet(f"{tmp_path}/packed")
+    packed = spark.read.parquet(f"{tmp_path}/packed")
+    fault = F.expr("if(batch_name = 'A', raise_error('unreadable'), bundle_json)")
+    report = Ingest(warehouse, PackedInbox(packed.withColumn("bundle_json", fault)), NOON).run()
+    assert (report.failed_batches, report.load.loaded_batches) == (["A"], ["B"])
+
+
+def test_tasks_side_by_side_equal_one_run(spark, tmp_path):
+    texts = {
+        f"{batch}/1.json": bundle(patient("p", shared=batch, **{f"own{batch}": 1}), condition("c"))
+        for batch in "abcd"
+    }
+    inbox = FolderInbox(spark, write_files(tmp_path / "inbox", texts | {"e/1.json": "{"}))
+    together, apart = (Warehouse(spark, f"{tmp_path}/{name}") for name in ("together", "apart"))
+    assert ingest_each(apart, inbox, NOON) == Ingest(together, inbox, NOON).run()
+    for name in INGEST_TABLES:
+        expected, found = (each.read(name, all_columns=True) for each in (together, apart))
+        assert sorted(found.columns) == sorted(expected.columns)
+        assert rows_of(found, *expected.columns) == rows_of(expected)

@@ -1,10 +1,14 @@
 """Recovering damaged objects and late files. The damaged texts are made up for the tests."""
 
 import json
+import os
 from datetime import date, timedelta
 
+import pytest
+
 from chartloom.plans.ingest import Ingest
 from chartloom.plans.recovery import catch_up, restore_unreadable
+from chartloom.plans.upkeep import remove_double_loads
 from chartloom.sources.inbox import FolderInbox
 from chartloom.sources.ledger import Step
 from tests.builders import NOON, bundle, frame, landed, patient, raw_patient, rows_of, write_files
@@ -62,3 +66,29 @@ def test_imported_rows_are_neither_doubled_nor_lost(spark, warehouse, tmp_path):
         "late": LATER.date(),
         "p": date(2025, 1, 1),
     }
+
+
+def test_catching_up_does_not_read_finished_files(spark, warehouse, tmp_path):
+    inbox = FolderInbox(spark, write_files(tmp_path / "inbox", {"A/1.json": bundle(patient("p"))}))
+    Ingest(warehouse, inbox, NOON).run()
+    finished = tmp_path / "inbox" / "A" / "1.json"
+    delivered_at = finished.stat().st_mtime_ns
+    finished.write_text("this would fail the batch")
+    os.utime(finished, ns=(delivered_at, delivered_at))
+    assert catch_up(warehouse, inbox, LATER).landing.failed_batches == []
+
+
+def test_a_repair_that_stops_while_swapping_files_loses_no_row(spark, warehouse, monkeypatch):
+    table = warehouse.source("raw_patients")
+    table.replace(frame(spark, "raw_patients", [raw_patient(id) for id in "ppq"]))
+    swap = table.replace_partitions
+
+    def stop_after_clearing(rows, batches):
+        swap(rows.limit(0), batches)
+        raise InterruptedError
+
+    monkeypatch.setattr(table, "replace_partitions", stop_after_clearing)
+    with pytest.raises(InterruptedError):
+        remove_double_loads(table)
+    remove_double_loads(warehouse.source("raw_patients"))
+    assert rows_of(table.read(), "id") == [("p",), ("q",)]
