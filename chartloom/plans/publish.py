@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from chartloom.models.definitions import MODELS, Model
 from chartloom.plans.attempts import side_by_side, with_one_retry
-from chartloom.sources.files import Folder, literal_path
+from chartloom.sources.files import literal_path
+from chartloom.sources.scratch import materialize
 from chartloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ class Destination(Protocol):
     """A place that holds the published tables."""
 
     def replace(self, model: Model, rows: DataFrame) -> None:
-        """Make `rows` the whole contents of the model's table."""
+        """Make `rows` the whole contents of the model's table. If they fail, it stays as it is."""
 
     def read(self, spark: SparkSession, model: Model) -> DataFrame:
         """Read the model's table back."""
@@ -32,26 +33,38 @@ class Destination(Protocol):
 
 @dataclass(frozen=True)
 class FolderDestination:
-    """One subfolder per table, in any file format that Spark writes."""
+    """One subfolder `table=NAME` per table, in any file format that Spark writes.
+
+    Each is written as a partition of the root. Spark then writes beside it, and swaps the new files
+    in only when all of them are complete.
+    """
 
     root: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def replace(self, model: Model, rows: DataFrame) -> None:
-        path = f"{self.root}/{model.table}"
-        if Folder(rows.sparkSession, path).matching("[ab]/_manifest-*"):
-            raise ValueError(f"{path} is a warehouse's own table, not a published copy")
-        rows.write.save(path, self.format, "overwrite", **self.options)
+        written = Observation()
+        named = rows.observe(written, F.count("*").alias("n")).withColumn("table", F.lit(model.table))
+        writer = named.write.partitionBy("table").option("partitionOverwriteMode", "dynamic")
+        writer.save(self.root, self.format, "overwrite", **self.options)
+        if not written.get["n"]:
+            rows.limit(0).write.save(self.path(model), self.format, "overwrite", **self.options)
 
     def read(self, spark: SparkSession, model: Model) -> DataFrame:
-        path = literal_path(f"{self.root}/{model.table}")
-        return spark.read.load(path, self.format, **self.options)
+        return spark.read.load(literal_path(self.path(model)), self.format, **self.options)
+
+    def path(self, model: Model) -> str:
+        return f"{self.root}/table={model.table}"
 
 
 @dataclass(frozen=True)
 class CatalogDestination:
-    """A database of any catalog that the session is set up for. Descriptions become comments."""
+    """A database of any catalog that the session is set up for. Descriptions become comments.
+
+    Not every catalog replaces a table in one step, so the rows are first proven whole in scratch
+    space. The same goes for a connector.
+    """
 
     database: str
     format: str = "parquet"
@@ -59,7 +72,7 @@ class CatalogDestination:
 
     def replace(self, model: Model, rows: DataFrame) -> None:
         name = f"{self.database}.{model.table}"
-        rows.write.saveAsTable(name, self.format, "overwrite", **self.options)
+        materialize(rows).write.saveAsTable(name, self.format, "overwrite", **self.options)
         rows.sparkSession.sql(
             "COMMENT ON TABLE IDENTIFIER(:name) IS :text", {"name": name, "text": model.description}
         )
@@ -84,7 +97,8 @@ class ConnectorDestination:
             raise ValueError(f"no option has {_TABLE_SLOT}, so each table would replace the last")
 
     def replace(self, model: Model, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self._options_of(model)).mode("overwrite").save()
+        writer = materialize(rows).write.format(self.format).options(**self._options_of(model))
+        writer.mode("overwrite").save()
 
     def read(self, spark: SparkSession, model: Model) -> DataFrame:
         return spark.read.format(self.format).options(**self._options_of(model)).load()

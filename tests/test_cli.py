@@ -51,7 +51,7 @@ def test_from_folders_to_published_reports(spark, root):
     assert main(["recover", *warehouse, *inbox]) == 0
     assert main(["compact", *warehouse]) == 0
     assert main(["publish", *warehouse, "--folder", f"{root}/out", "--retry-delay", "0"]) == 0
-    report = spark.read.parquet(f"{root}/out/mart_condition_by_gender")
+    report = spark.read.parquet(f"{root}/out/table=mart_condition_by_gender")
     assert rows_of(report) == [("female", "01", "Fever", 1)]
 
 

@@ -163,8 +163,7 @@ def test_a_table_is_retried_once_and_fails_alone(spark, built, tmp_path):
 
 
 def test_publishing_never_overwrites_the_warehouse(built):
-    report = publish(built, FolderDestination(f"{built.root}/analytics"), [models.PERSON])
-    assert list(report.errors) == [models.PERSON.table]
+    publish(built, FolderDestination(f"{built.root}/analytics"), [models.PERSON])
     assert built.analytics(models.PERSON.table).read().count() == 2
 
 
@@ -176,3 +175,16 @@ def test_a_catalog_gets_tables_with_comments(spark, built):
     assert spark.table(name).count() == 2
     assert spark.catalog.getTable(name).description == models.PERSON.description
     assert all(column.description for column in spark.catalog.listColumns(name))
+
+
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_a_write_that_breaks_off_leaves_the_published_table(spark, tmp_path, kind):
+    spark.sql("CREATE DATABASE IF NOT EXISTS kept")
+    destination = FolderDestination(str(tmp_path)) if kind == "folder" else CatalogDestination("kept")
+    destination.replace(models.PERSON, spark.range(2))
+    failing = spark.range(0, 9, 1, 3).selectExpr("if(id < 8, id, raise_error('stopped')) AS other")
+    with pytest.raises(Exception, match="stopped"):
+        destination.replace(models.PERSON, failing)
+    assert rows_of(destination.read(spark, models.PERSON), "id") == [(0,), (1,)]
+    destination.replace(models.PERSON, spark.range(2).where("id > 5"))
+    assert destination.read(spark, models.PERSON).isEmpty()
