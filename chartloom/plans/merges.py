@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.clinical import RETRACTED, first_code
 from chartloom.models.clinical import person_columns
 from chartloom.operators.keyed import last_per_key, last_with_totals
+from chartloom.operators.lookup import Lookup
 from chartloom.operators.records import LOAD_ORDER, condition_rows, patient_rows
 from chartloom.sources.files import Folder
 from chartloom.sources.tables import Table
@@ -29,10 +30,12 @@ class MergedTable:
         self,
         warehouse: Warehouse,
         name: str,
+        key: str,
         resolve: Callable[[DataFrame], DataFrame],
         settle_share: float = 0.1,
     ):
         self.table: Table = warehouse.state(name, ["part"])
+        self._key = key
         self._resolve = resolve
         self._settle_share = settle_share
 
@@ -50,9 +53,14 @@ class MergedTable:
             self._settle(self.read())
 
     def read(self) -> DataFrame:
-        """The current row of each key."""
-        rows = self.table.read().drop("part")
-        return self._resolve(rows) if "changes" in self.table.partitions() else rows
+        """The current row of each key. Only the keys with pending changes are resolved."""
+        rows = self.table.read()
+        if "changes" not in self.table.partitions():
+            return rows.drop("part")
+        changed = Lookup(rows.where("part = 'changes'").select(self._key).distinct(), self._key)
+        untouched = changed.join(rows.drop("part"), "left_anti")
+        resolved = self._resolve(changed.join(rows.drop("part"), "left_semi"))
+        return resolved.unionByName(untouched)
 
     def _settle(self, rows: DataFrame) -> None:
         self.table.replace(rows.withColumn("part", F.lit("settled")))
@@ -64,7 +72,7 @@ class CurrentPersons:
     name = "current_person"
 
     def __init__(self, warehouse: Warehouse):
-        self._merged = MergedTable(warehouse, self.name, self._latest)
+        self._merged = MergedTable(warehouse, self.name, "person_id", self._latest)
 
     def exists(self) -> bool:
         return self._merged.table.exists()
@@ -95,7 +103,7 @@ class CurrentConditions:
     name = "current_condition_occurrence"
 
     def __init__(self, warehouse: Warehouse):
-        self._merged = MergedTable(warehouse, self.name, self._latest)
+        self._merged = MergedTable(warehouse, self.name, "condition_occurrence_id", self._latest)
 
     def exists(self) -> bool:
         return self._merged.table.exists()

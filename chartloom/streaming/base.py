@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import abc
+import logging
+from collections.abc import Callable
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -12,6 +15,9 @@ from chartloom.session import is_local, settings_applied, shuffle_width
 from chartloom.sources.files import Folder, literal_path
 from chartloom.sources.scratch import small_frame
 from chartloom.sources.warehouse import Warehouse
+from chartloom.streaming.feeds import FolderFeed
+
+logger = logging.getLogger(__name__)
 
 _SETTINGS = {
     # Merge rows into sessions before the shuffle, so that a large batch is not one task's work.
@@ -49,17 +55,43 @@ class Stream(abc.ABC):
         self.warehouse = warehouse
         self.folder = warehouse.stream_folder(self.name)
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, feed: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Look for new files at an interval, or without one stop after those that are there."""
         writer = self.writer(feed).option("checkpointLocation", f"{self.folder}/progress")
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        trigger = {"availableNow": True}
+        if interval:
+            trigger = {"processingTime": f"{interval // timedelta(milliseconds=1)} milliseconds"}
         # A stream keeps the settings that it was started with.
         with settings_applied(self.warehouse.spark, self._settings()):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(feed).awaitTermination()
+    def follow(
+        self,
+        feed: DataFrame,
+        interval: timedelta | None = None,
+        poll: Callable[[], None] = lambda: None,
+    ) -> int:
+        """Start the stream and wait for its end. Rows too late to count are logged and totalled."""
+        query, dropped = self.start(feed, interval), {}
+        while True:
+            has_ended = query.awaitTermination(interval.total_seconds() if interval else 1)
+            for progress in query.recentProgress:
+                late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                if late and progress.batchId not in dropped:
+                    dropped[progress.batchId] = late
+                    logger.warning("%s: %d rows came later than it allows", self.name, late)
+            if has_ended:
+                return sum(dropped.values())
+            if interval:
+                poll()
+
+    def follow_folders(self, root: str, interval: timedelta | None = None) -> int:
+        """`follow` the bundle files that arrive in batch folders."""
+        if self.feed_table != "bundle_files":
+            raise ValueError(f"the stream {self.name} needs a feed of {self.feed_table}")
+        feed = FolderFeed(self.warehouse.spark, root, f"{self.folder}/arrivals")
+        feed.poll()
+        return self.follow(feed.files(), interval, feed.poll)
 
     @abc.abstractmethod
     def writer(self, feed: DataFrame) -> DataStreamWriter:

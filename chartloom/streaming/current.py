@@ -17,6 +17,7 @@ from chartloom.operators.keyed import last_per_key, last_with_totals
 from chartloom.operators.records import condition_rows
 from chartloom.operators.resources import ARRIVAL_ORDER, RESOURCE, kept_resources
 from chartloom.plans.merges import MergedTable
+from chartloom.session import slice_count
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.base import Stream
 
@@ -31,7 +32,10 @@ class PersonStream(Stream):
         super().__init__(warehouse)
         # A person's count of copies only grows, so it tells the later of two stored rows.
         self._persons = MergedTable(
-            warehouse, "streamed_person", lambda rows: last_per_key(rows, ["person_id"], ["copies"])
+            warehouse,
+            "streamed_person",
+            "person_id",
+            lambda rows: last_per_key(rows, ["person_id"], ["copies"]),
         )
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -72,25 +76,20 @@ class PrevalenceStream(Stream):
         self._report = warehouse.analytics("streamed_condition_prevalence")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        # Each row is tallied under its code alone and under its code and person. All rows of an
-        # increment see the same clock, so a person is new while first and last seen are equal.
-        # Unlike dropDuplicates, this reduces a crowded key before the shuffle.
-        tallies = (
-            condition_rows(feed, "code", "person_id")
-            .selectExpr("code", "explode(array_distinct(array(NULL, person_id))) AS person_id")
-            .withColumn("seen", F.current_timestamp())
-            .groupBy("code", "person_id")
-            .agg(F.expr("count(*) AS rows"), F.expr("min(seen) = max(seen) AS is_new"))
+        conditions = condition_rows(feed, "id", "code", "person_id")
+        # A crowded pair is first thinned in slices, so that one task never gets all its rows.
+        new_patients = (
+            conditions.where("person_id IS NOT NULL")
+            .withColumn("slice", F.pmod(F.hash("id"), F.lit(slice_count(feed.sparkSession))))
+            .dropDuplicates(["code", "person_id", "slice"])
+            .dropDuplicates(["code", "person_id"])
+            .selectExpr("code AS snomed_code", "1L AS patient_count", "0L AS condition_rows")
         )
-        changes = tallies.selectExpr(
-            "code AS snomed_code",
-            "if(person_id IS NOT NULL AND is_new, 1L, 0L) AS patient_count",
-            "if(person_id IS NULL, rows, 0L) AS condition_rows",
-        )
-        return changes.writeStream.outputMode("update").foreachBatch(self.apply)
+        changes = new_patients.union(conditions.selectExpr("code", "0L", "1L"))
+        return changes.writeStream.foreachBatch(self.apply)
 
     def apply(self, changes: DataFrame, increment: int) -> None:
-        """Add one increment's new patients and running row counts, unless the report has them."""
+        """Add one increment's new patients and rows, unless the report has them."""
         applied = self._report.notes().get("increment", -1)
         if increment <= applied:
             # The report was stored just before a stop. The state store still has to take this step.
@@ -100,8 +99,8 @@ class PrevalenceStream(Stream):
             changes = changes.union(self._report.read().select(*changes.columns).distinct())
         per_code = changes.groupBy("snomed_code").agg(
             F.sum("patient_count").alias("patient_count"),
-            F.max("condition_rows").alias("total_occurrences"),
-            F.max("condition_rows").alias("condition_rows"),
+            F.sum("condition_rows").alias("total_occurrences"),
+            F.sum("condition_rows").alias("condition_rows"),
         )
         report = with_concept_names(per_code, self._concepts, "total_occurrences")
         self._report.replace(report, {"increment": increment})

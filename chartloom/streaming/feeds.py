@@ -6,13 +6,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartloom.functions.times import to_instant
-from chartloom.session import prepare
-from chartloom.sources.files import Folder, literal_path
-from chartloom.sources.inbox import as_bundle_files
+from chartloom.session import prepare, shuffle_width
+from chartloom.sources.files import literal_path
+from chartloom.sources.inbox import FolderInbox
 from chartloom.sources.schemas import SOURCE_SCHEMAS
 from chartloom.sources.scratch import small_frame
+from chartloom.sources.tables import Table
 
 # The column that says when a row of each kind of feed came about.
 EVENT_TIMES = {"bundle_files": "modified_at", "landed_objects": "landed_at"}
@@ -20,24 +22,42 @@ EVENT_TIMES = {"bundle_files": "modified_at", "landed_objects": "landed_at"}
 # An increment reads about this much, so that a backlog is worked off in steps of bounded size.
 DEFAULT_INCREMENT_BYTES = 64 << 30
 
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# By default Spark ignores a file whose modification time is over a week behind the newest.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
+_VERSION_SCHEMA = "file_path STRING, batch_name STRING, modified_at TIMESTAMP_NTZ"
 
 
 def packed_feed(
     spark: SparkSession, folder: str, table: str, increment_bytes: int = DEFAULT_INCREMENT_BYTES
 ) -> DataFrame:
     """Parquet files with rows of the named source table, as they arrive in a folder."""
-    reader = prepare(spark).readStream.option("maxBytesPerTrigger", increment_bytes)
+    reader = prepare(spark).readStream.options(maxBytesPerTrigger=increment_bytes, **_ANY_AGE)
     return reader.schema(SOURCE_SCHEMAS[table]).parquet(literal_path(folder))
 
 
-def bundle_folder_feed(
-    spark: SparkSession, root: str, increment_bytes: int = DEFAULT_INCREMENT_BYTES
-) -> DataFrame:
-    """Bundle files as they arrive in batch folders. Spark does not see empty or hidden files."""
-    reader = prepare(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=increment_bytes)
-    return as_bundle_files(reader.load(literal_path(root)), Folder(spark, root))
+class FolderFeed:
+    """Every bundle file that arrives in batch folders, whatever its name, size or age.
+
+    Spark's file source would pass over some of them. So `poll` lists the folders and adds the new
+    files' names to a table in `folder`, and the stream follows that table and reads the files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, folder: str):
+        self._spark = prepare(spark)
+        self._inbox = FolderInbox(spark, root)
+        self._arrived = Table(spark, folder)
+        self._arrived.add_columns(StructType.fromDDL(_VERSION_SCHEMA))
+
+    def poll(self) -> None:
+        new = self._inbox.delivery(self._inbox.batches(), known=self._arrived.read()).versions
+        if not new.isEmpty():
+            self._arrived.append(new)
+
+    def files(self) -> DataFrame:
+        reader = self._spark.readStream.options(**_ANY_AGE).schema(_VERSION_SCHEMA)
+        versions = reader.parquet(literal_path(self._arrived.location()))
+        return self._inbox.read(versions.repartition(shuffle_width(self._spark), "file_path"))
 
 
 def send_heartbeat(spark: SparkSession, folder: str, table: str, now: datetime) -> None:

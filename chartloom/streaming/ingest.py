@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 from datetime import datetime, timedelta
 
@@ -13,6 +14,8 @@ from chartloom.functions.clinical import bare_id
 from chartloom.functions.times import written_date
 from chartloom.operators.resources import DOCUMENT, split_bundles, with_document
 from chartloom.plans.landing import add_new_objects, broken_pieces
+from chartloom.session import slice_count
+from chartloom.sources.files import Folder
 from chartloom.sources.warehouse import Warehouse
 from chartloom.streaming.base import AppendingStream, Stream
 from chartloom.streaming.feeds import watermarked
@@ -51,7 +54,7 @@ class LandingStream(Stream):
                 files = broken_pieces(pieces).withColumn("increment", F.lit(str(increment)))
                 self.broken_files.replace_partitions(files, [str(increment)])
                 logger.warning("%d broken files are in %s", broken, self.broken_files.path)
-            add_new_objects(self.warehouse, pieces, batches, datetime.now())
+            add_new_objects(self.warehouse, pieces, batches, datetime.now(), is_increment=True)
         finally:
             pieces.unpersist()
 
@@ -99,8 +102,9 @@ class PatientMatchStream(AppendingStream):
     """Matches each condition with the patients of its batch that land within `wait` of it.
 
     A condition that finds none is stored with nulls once the wait is over, and waiting rows are
-    then released. Each patient waits in `slices` places and each condition in one of them, so a
-    placeholder patient's conditions do not gather in one task.
+    then released. Each patient waits in several slices and each condition in one of them, so a
+    placeholder patient's conditions do not gather in one task. Objects more than `lateness` behind
+    the newest are reported by `follow` instead of being matched.
     """
 
     name = "patient_matches"
@@ -114,12 +118,18 @@ class PatientMatchStream(AppendingStream):
         warehouse: Warehouse,
         wait: timedelta = timedelta(hours=24),
         lateness: timedelta = timedelta(hours=1),
-        slices: int = 8,
     ):
         super().__init__(warehouse)
         self._wait = wait
         self._lateness = lateness
-        self._slices = slices
+
+    @functools.cached_property
+    def _slices(self) -> int:
+        """Chosen at the first start and kept with the progress, as waiting rows depend on it."""
+        folder = Folder(self.warehouse.spark, self.folder)
+        if not folder.matching("slices"):
+            folder.add_text("slices", str(slice_count(self.warehouse.spark)))
+        return int(folder.read_text("slices"))
 
     def results(self, feed: DataFrame) -> DataFrame:
         timed = watermarked(feed, "landed_at", self._lateness)

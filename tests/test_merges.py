@@ -50,7 +50,9 @@ def test_only_a_later_version_revives_a_retracted_condition(spark, warehouse):
 
 
 def test_a_small_merge_does_not_rewrite_a_large_table(spark, warehouse):
-    merged = MergedTable(warehouse, "t", lambda rows: rows.groupBy("id").max("n").toDF("id", "n"))
+    merged = MergedTable(
+        warehouse, "t", "id", lambda rows: rows.groupBy("id").max("n").toDF("id", "n")
+    )
     merged.merge(spark.range(50_000).selectExpr("id", "1 AS n"))
     settled = set(merged.table.read().inputFiles())
     merged.merge(spark.range(1).selectExpr("id", "2 AS n"))

@@ -1,5 +1,7 @@
 """The streams, restarted after every delivery. The broken texts are made up for the tests."""
 
+import os
+import time
 import uuid
 from datetime import timedelta
 from pathlib import Path
@@ -37,7 +39,7 @@ def deliver(stream, folder, *rows, heartbeat=None):
         pq.write_table(arrow_table(stream.feed_table, rows), feed / f"{uuid.uuid4()}.parquet")
     if heartbeat:
         feeds.send_heartbeat(spark, str(feed), stream.feed_table, heartbeat)
-    stream.catch_up(feeds.packed_feed(spark, str(feed), stream.feed_table))
+    stream.follow(feeds.packed_feed(spark, str(feed), stream.feed_table))
     return rows_of(stream.read())
 
 
@@ -48,11 +50,11 @@ def lose_last_commit(stream):
     last.with_name(f".{last.name}.crc").unlink()
 
 
-def test_the_first_copy_lands_once(spark, warehouse, tmp_path):
+def test_the_first_copy_lands_once(warehouse, tmp_path):
     stream = LandingStream(warehouse)
 
     def arrive(texts):
-        stream.catch_up(feeds.bundle_folder_feed(spark, write_files(tmp_path / "inbox", texts)))
+        stream.follow_folders(write_files(tmp_path / "inbox", texts))
 
     arrive({"A+ 1/2.json": bundle(patient("p"))})
     arrive({"A+ 1/1.json": bundle(patient("p"), condition("c")), "A+ 1/cut.json": '{"entry": ['})
@@ -151,3 +153,41 @@ def test_a_late_file_joins_two_deliveries(warehouse, tmp_path):
         ("A", NOON, after(minutes=60), 3, 1, 2),
         ("A", apart, apart, 1, 1, 0),
     ]
+
+
+def make_old(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def test_old_hidden_and_empty_files_are_all_accounted_for(warehouse, tmp_path):
+    landing, persons = streams = LandingStream(warehouse), PersonStream(warehouse)
+    root = write_files(tmp_path / "inbox", {"A/new.json": bundle(patient("new"))})
+    for stream in streams:
+        stream.follow_folders(root)
+    texts = {f"A/_{days}.json": bundle(patient(f"{days} days")) for days in (6, 30)}
+    write_files(tmp_path / "inbox", texts | {"A/empty.json": ""})
+    for days in (6, 30):
+        make_old(f"{root}/A/_{days}.json", days)
+    for stream in streams:
+        stream.follow_folders(root)
+    everyone = [("30 days",), ("6 days",), ("new",)]
+    assert rows_of(landing.read(), "id") == rows_of(persons.read(), "person_id") == everyone
+    assert rows_of(landing.broken_files.read(), "file_path") == [("A/empty.json",)]
+
+
+def test_a_delivery_counts_its_empty_files(warehouse, tmp_path):
+    root = write_files(tmp_path / "inbox", {"A/empty.json": "", "B/now.json": "{}"})
+    make_old(f"{root}/A/empty.json", 30)
+    stream = DeliveryMonitor(warehouse)
+    stream.follow_folders(root)
+    assert rows_of(stream.read(), "batch_name", "files", "broken_files") == [("A", 1, 1)]
+
+
+def test_an_old_feed_file_is_read_and_its_late_rows_are_reported(spark, warehouse, tmp_path):
+    stream = PatientMatchStream(warehouse, lateness=timedelta(hours=2))
+    deliver(stream, tmp_path, landed("A/patient/p.json", patient("p")))
+    late = [landed(f"A/condition/{n}.json", condition(n), after(hours=-n)) for n in (2, 3)]
+    pq.write_table(arrow_table(stream.feed_table, late), tmp_path / "feed" / "old.parquet")
+    make_old(tmp_path / "feed" / "old.parquet", 30)
+    assert stream.follow(feeds.packed_feed(spark, f"{tmp_path}/feed", stream.feed_table)) == 1
+    assert rows_of(stream.read(), "condition_path") == [("A/condition/2.json",)]
