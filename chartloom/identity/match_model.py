@@ -4,9 +4,10 @@ The model is that of Fellegi and Sunter (JASA, 1969) with three kinds of pair. L
 how the fields of one child agree, and random pairs show how those of strangers do. Siblings, twins
 among them, share a given name and a gender only by chance, and how their other fields agree is
 estimated from the unlinked candidates. So a common home, phone and surname are not enough.
+An equal address or phone weighs by how rare it is, so a clinic's or a placeholder proves little.
 
 Spark finds and compares the pairs. The model is fitted to the count of each pattern of agreement,
-of which there are a few thousand at most.
+whose number does not depend on that of the patients.
 """
 
 from __future__ import annotations
@@ -17,29 +18,28 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.documents import Json
 from chartloom.identity.linkage import linked_groups, name_parts, tidy
-from chartloom.operators.edit_distance import close_pairs
+from chartloom.operators.edit_distance import close_texts
 from chartloom.operators.lookup import Lookup
 from chartloom.operators.records import latest_patients
 from chartloom.sources.scratch import materialize, materialize_counted, small_frame
 
 # Two records are candidates if, for any rule, they are equal in the first fields and at most two
-# edits apart in the last. Each rule is matched exactly; no candidate is left out.
+# edits apart in the last. Records that a rule cannot tell apart form a group, and are compared with
+# its representative and those of close groups. The last rule splits what the others leave together.
 CANDIDATE_RULES = (
     (("birth_date",), "full_name"),
     (("phone",), "given"),
     (("address",), "given"),
     (("birth_date", "phone"), "family"),
     (("birth_date", "address"), "family"),
+    (("birth_date", "contact"), "full_name"),
 )
 _MAX_EDITS = 2
 
-# A phone or address of more patients than this is a clinic's or a placeholder. It tells nothing
-# about a family and counts as missing.
-_LARGEST_HOUSEHOLD = 100
-
 _SPELLED_FIELDS = ("given", "family", "birth_date")
 _FIELDS = (*_SPELLED_FIELDS, "gender", "address", "phone", "birth_order")
 _SHARED_BY_CHANCE = ("given", "gender")
+_WEIGHED_BY_RARITY = ("address", "phone")
 _AGREEMENTS = [f"{field}_agreement" for field in _FIELDS]
 _LEVELS = ("same", "close", "different")
 _FITTING_STEPS = 50
@@ -51,12 +51,12 @@ def match_scores(raw_patients: DataFrame) -> DataFrame:
     The probability is null if no candidates are linked, since there is then nothing to learn from.
     """
     profiles, patients = materialize_counted(_profiles(raw_patients))
-    profiles = _without_placeholders(profiles)
+    profiles = materialize(_with_rarities(profiles, patients))
     candidates = materialize(_compared(_candidates(profiles)).distinct())
     patterns = (
         candidates.withColumn("is_random", F.lit(False))
         .union(_compared(_random_pairs(profiles, patients)).withColumn("is_random", F.lit(True)))
-        .groupBy(F.array(*_AGREEMENTS).alias("levels"))
+        .groupBy(F.array(*_AGREEMENTS).alias("levels"), "rarity")
         .agg(
             F.expr("sum(if(is_random, 0, link_weight)) AS linked"),
             F.expr("count_if(link_weight = 0 AND NOT is_random) AS unlinked"),
@@ -66,18 +66,26 @@ def match_scores(raw_patients: DataFrame) -> DataFrame:
     )
     scores = []
     if any(pattern.linked for pattern in patterns):
-        levels, *counts = map(np.array, zip(*patterns, strict=True))
-        scores = zip(levels.tolist(), _fit(levels, *counts, patients).tolist(), strict=True)
-    model = small_frame(profiles.sparkSession, scores, "levels ARRAY<STRING>, probability DOUBLE")
+        levels, rarity, *counts = map(np.array, zip(*patterns, strict=True))
+        chances = _fit(levels, rarity, *counts, patients)
+        scores = zip(levels.tolist(), rarity.tolist(), chances.tolist(), strict=True)
+    schema = "levels ARRAY<STRING>, rarity INT, probability DOUBLE"
+    model = small_frame(profiles.sparkSession, scores, schema)
     return (
         candidates.where("link_weight = 0")
-        .join(F.broadcast(model), F.array(*_AGREEMENTS) == F.col("levels"), "left")
+        .withColumn("levels", F.array(*_AGREEMENTS))
+        .join(F.broadcast(model), ["levels", "rarity"], "left")
         .select("id_a", "id_b", *_AGREEMENTS, F.col("probability").alias("match_probability"))
     )
 
 
 def _fit(
-    levels: np.ndarray, linked: np.ndarray, unlinked: np.ndarray, random: np.ndarray, patients: int
+    levels: np.ndarray,
+    rarity: np.ndarray,
+    linked: np.ndarray,
+    unlinked: np.ndarray,
+    random: np.ndarray,
+    patients: int,
 ) -> np.ndarray:
     """Expectation maximisation: the chance that an unlinked pair of each pattern is one child."""
     shows = levels[:, :, None] == np.array(_LEVELS)
@@ -91,7 +99,9 @@ def _fit(
 
     of_one_child, of_strangers = level_shares(linked), level_shares(random)
     by_chance = np.isin(_FIELDS, _SHARED_BY_CHANCE)[:, None]
-    strangers = patients * (patients - 1) / 2 * likelihood(of_strangers)
+    by_rarity = np.isin(_FIELDS, _WEIGHED_BY_RARITY)[:, None] & (np.array(_LEVELS) == "same")
+    coincidence = likelihood(np.where(by_rarity, 1, of_strangers)) * 0.5**rarity
+    strangers = patients * (patients - 1) / 2 * coincidence
     one_child = siblings = np.full(len(levels), 0.5)
     for _ in range(_FITTING_STEPS):
         of_siblings = np.where(by_chance, of_strangers, level_shares(unlinked * siblings))
@@ -107,6 +117,7 @@ def _profiles(raw_patients: DataFrame) -> DataFrame:
     fields = ("main_name", "birth_date", "gender_concept_id", "home", "multiplebirthinteger")
     patients = latest_patients(raw_patients, *fields, contacts=contacts)
     phone = F.expr("get(contacts.value, int(array_position(contacts.system, 'phone')) - 1)")
+    digits = tidy(F.regexp_replace(phone, r"\D", ""))
     address = F.concat(tidy(F.get("home.line", 0)), F.expr("' ' || coalesce(home.postalCode, '')"))
     return patients.join(linked_groups(raw_patients), "person_id", "left").select(
         F.col("person_id").alias("id"),
@@ -116,19 +127,18 @@ def _profiles(raw_patients: DataFrame) -> DataFrame:
         F.col("birth_date").cast("string"),
         F.nullifzero("gender_concept_id").alias("gender"),
         address.alias("address"),
-        tidy(F.regexp_replace(phone, r"\D", "")).alias("phone"),
+        digits.alias("phone"),
+        F.concat_ws("|", address, digits).alias("contact"),
         F.col("multiplebirthinteger").alias("birth_order"),
     )
 
 
-def _without_placeholders(profiles: DataFrame) -> DataFrame:
-    counts = profiles.selectExpr("explode(array(address, phone)) AS value").groupBy("value").count()
-    placeholders = Lookup(counts.dropna().where(F.col("count") > _LARGEST_HOUSEHOLD), "value")
-    if placeholders.is_empty:
-        return profiles
-    for field in ("address", "phone"):
-        marked = placeholders.join(profiles, value=field)
-        profiles = marked.withColumn(field, F.when(F.isnull("count"), F.col(field))).drop("count")
+def _with_rarities(profiles: DataFrame, patients: int) -> DataFrame:
+    """Add, in bits, how unlikely another patient is to have the same address and phone."""
+    for field in _WEIGHED_BY_RARITY:
+        shared = profiles.dropna(subset=field).groupBy(field).count().where("count > 1")
+        bits = F.log2((patients - 1) / (F.col("count") - 1)).alias(f"{field}_rarity")
+        profiles = Lookup(shared.select(field, bits), field).join(profiles)
     return profiles
 
 
@@ -137,10 +147,30 @@ def _candidates(profiles: DataFrame) -> DataFrame:
         F.struct(F.concat(F.lit(f"{number}:"), *equal).alias("block"), F.col(close).alias("text"))
         for number, (equal, close) in enumerate(CANDIDATE_RULES)
     ]
-    blocked = profiles.select("*", F.inline(F.array(*rules))).where("block IS NOT NULL")
-    # Most phones and addresses belong to one record, which needs no search.
-    shared = Lookup(blocked.groupBy("block").count().where("count > 1"), "block")
-    return close_pairs(shared.join(blocked, "left_semi"), _MAX_EDITS)
+    record = F.struct("*").alias("record")
+    members = profiles.select(record, F.explode(F.array(*rules)).alias("group")).where(
+        "group.block IS NOT NULL AND group.text IS NOT NULL"
+    )
+    groups = materialize(members.groupBy("group").agg(F.min("record").alias("representative")))
+    # Most phones and addresses belong to one group, which needs no search.
+    shared = Lookup(groups.groupBy("group.block").count().where("count > 1"), "block")
+    close = close_texts(shared.join(groups.select("group.*"), "left_semi"), _MAX_EDITS)
+    one, other = (f"named_struct('block', block, 'text', text_{side})" for side in "ab")
+    neighbours = close.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (near, group)")
+    to_meet = (
+        neighbours.join(groups, "group")
+        .selectExpr("near AS group", "representative")
+        .union(groups)
+        .groupBy("group")
+        .agg(F.collect_list("representative").alias("representatives"))
+    )
+    return (
+        Lookup(to_meet, "group")
+        .join(members, "inner")
+        .selectExpr("record", "explode(representatives) AS other")
+        .where("record.id != other.id")
+        .selectExpr("least(record, other) AS a", "greatest(record, other) AS b")
+    )
 
 
 def _random_pairs(profiles: DataFrame, patients: int) -> DataFrame:

@@ -13,8 +13,8 @@ from chartloom.functions.clinical import GENDER_CONCEPTS
 from chartloom.operators.records import latest_conditions, latest_patients
 from chartloom.sources.scratch import materialize_measured
 
-# With fewer children than this to learn from, a child's own rate is the forecast.
-_FEWEST_EXAMPLES = 200
+# The penalty on departing from a child's own rate weighs as much as this many examples.
+_PRIOR_EXAMPLES = 20
 
 # The inputs look back three years, and learning starts one year earlier still.
 _YEARS_COUNTED = 4
@@ -24,27 +24,29 @@ def child_burden(raw_conditions: DataFrame, raw_patients: DataFrame, year: int)
     """Each child's predicted and actual number of conditions in `year`.
 
     A regression learns how the year before followed from the history up to it, and is then applied
-    one year on. Its inputs are the child's rate so far, recent counts, age and gender.
+    one year on. Its inputs are the child's rate so far, recent counts, age and gender. It learns a
+    correction to that rate, which the penalty keeps small until the examples bear it out.
     """
     is_example = F.year("birth_date") < year - 1
     children, examples = materialize_measured(
         _yearly_counts(raw_conditions, raw_patients, year), F.count_if(is_example)
     )
     current = _as_known_in(children, year, so_far=F.col("prior_conditions"))
-    if examples < _FEWEST_EXAMPLES:
-        predicted = current.withColumn("prediction", F.col("rate"))
-    else:
+    predicted = current.withColumn("prediction", F.lit(0.0))
+    if examples:
         outcome = _count_in(year - 1)
         earlier = _as_known_in(
             children.where(is_example), year - 1, so_far=F.col("prior_conditions") - outcome
         )
-        learner = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
-        predicted = learner.fit(earlier.withColumn("label", outcome)).transform(current)
+        penalty = _PRIOR_EXAMPLES / examples
+        learner = LinearRegression(weightCol="weight", regParam=penalty, solver="normal")
+        model = learner.fit(earlier.withColumn("label", outcome - F.col("rate")))
+        predicted = model.transform(current)
     return predicted.select(
         "person_id",
         "prior_conditions",
         _count_in(year).alias("actual_conditions"),
-        F.round(F.greatest("prediction", F.lit(0.0)), 6).alias("predicted_conditions"),
+        F.expr("round(greatest(rate + prediction, 0), 6) AS predicted_conditions"),
     )
 
 

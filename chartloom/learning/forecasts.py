@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.records import latest_conditions
 
-# A trend is fitted to this many years, each weighing this much less than the next.
-_TREND_YEARS = 8
-_YEARLY_DECAY = 0.7
+# A trend is fitted to all earlier years, each weighing this share of the next.
+_YEARLY_DECAY = 0.65
 
 # A code's trend and season are half trusted at these numbers of yearly and of total cases.
 _CASES_FOR_TREND = 10
@@ -35,11 +33,10 @@ def monthly_cases(raw_conditions: DataFrame, year: int) -> DataFrame:
         sums = [f"sum(if({years} AND month = {month}, count, 0))" for month in range(1, 13)]
         return F.array(*map(F.expr, sums))
 
-    def weighted(weights: np.ndarray) -> Column:
-        weight = F.get(F.lit(weights.tolist()), F.col("ago") - 1)
-        return F.zeroifnull(F.sum(F.col("count") * weight))
+    def weighted(weight: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("ago") > 0, F.col("count") * weight)))
 
-    level_weights, growth_weights = _trend_weights()
+    level_weights, growth_weights = _trend_weights(F.col("ago"))
     codes = history.groupBy("code").agg(
         by_month("ago = 0").alias("actual"),
         by_month("ago = 1").alias("last_year"),
@@ -63,9 +60,8 @@ def monthly_cases(raw_conditions: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _trend_weights() -> tuple[np.ndarray, np.ndarray]:
+def _trend_weights(ago: Column) -> tuple[Column, Column]:
     """Weights of the totals of 1, 2, ... years ago that give their mean and the rise since."""
-    ago = np.arange(1, _TREND_YEARS + 1)
-    weights = _YEARLY_DECAY**ago / np.sum(_YEARLY_DECAY**ago)
-    centre = weights @ ago
-    return weights, centre * weights * (centre - ago) / (weights @ (centre - ago) ** 2)
+    weight = (1 - _YEARLY_DECAY) * F.pow(_YEARLY_DECAY, ago - 1)
+    centre, variance = 1 / (1 - _YEARLY_DECAY), _YEARLY_DECAY / (1 - _YEARLY_DECAY) ** 2
+    return weight, centre * weight * (centre - ago) / variance

@@ -12,7 +12,12 @@ from chartloom.functions.documents import Json
 from chartloom.functions.times import completed_years
 from chartloom.learning.classifier import fit_probability
 from chartloom.operators.lookup import Lookup
-from chartloom.operators.records import LOAD_ORDER, latest_conditions, latest_patients
+from chartloom.operators.records import (
+    LOAD_ORDER,
+    condition_persons,
+    latest_conditions,
+    latest_patients,
+)
 from chartloom.sources.scratch import materialize_measured
 
 _FEATURES = ("code_log_odds", "severity", "kind", "season", "age_band", "gender")
@@ -75,7 +80,7 @@ def _decided_cases(
     age_band = F.width_bucket(completed_years("birth_date", "start_date"), F.lit(0), F.lit(18), 6)
     return (
         Lookup(patients, "person_id")
-        .join(conditions)
+        .join(conditions, "left", condition_persons(raw_conditions))
         .select(
             "id",
             "code",

@@ -1,8 +1,8 @@
 """Suggesting the diagnoses that a patient is most likely to get next.
 
 A code's score is its share of all histories, raised by how much more common it is among the people
-who share each of the patient's codes. Only clear rises are part of the model, so it is sparse, and
-the best codes of all are always among the raised ones and the most common ones still lacking.
+who share each of the patient's codes. A rise is shrunk by how unsure it is. The best codes of all are
+always among the raised ones and the most common ones still lacking.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ from chartloom.patterns.cooccurrence import associations
 from chartloom.session import shuffle_width
 from chartloom.sources.scratch import materialize_measured
 
-# An association is part of the model if this many persons show it and it rises by this share.
-# A code's shares add up to 1, so it raises at most 200 others.
-_MIN_PATIENTS = 5
-_LEAST_RISE = 0.005
+# An association needs this many persons, and counts half at this many standard deviations.
+_MIN_PATIENTS = 3
+_HALVING_Z_SCORE = 4
 
 # The codes of one history overlap in what they say. Their rises count half at this length.
 _HALVING_LENGTH = 5
@@ -82,8 +81,8 @@ def _learn(histories: DataFrame) -> DataFrame:
     counts = histories.select(F.explode("codes").alias("code")).groupBy("code").count()
     shares = counts.select("code", (F.col("count") / total).alias("share"))
     raised = (
-        associations(histories, _MIN_PATIENTS)
-        .where(F.col("rise") >= _LEAST_RISE)
+        associations(histories, _MIN_PATIENTS, least_z_score=0)
+        .withColumn("rise", F.col("rise") / (1 + (_HALVING_Z_SCORE / F.col("z_score")) ** 2))
         .join(shares.withColumnRenamed("code", "other"), "other")
         .groupBy("code")
         .agg(F.expr("collect_list((other AS candidate, share, rise)) AS raised"))

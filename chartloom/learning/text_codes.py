@@ -53,19 +53,22 @@ def _usual_code(examples: DataFrame, *key: str) -> DataFrame:
 
 
 def _vote(examples: DataFrame, wordings: DataFrame) -> DataFrame:
-    model = Lookup(_usual_code(_with_clues(examples), "clue"), "clue")
+    model = Lookup(_usual_code(_clues(examples, "code", "count"), "clue"), "clue")
+    # A clue carries a digest of its wording. The wording itself would grow with its own clues.
+    wordings = materialize(wordings.withColumn("digest", F.unhex(F.md5("wording"))))
     # Decimal weights add up to the same total in any order, so ties break the same way each run.
-    votes = model.join(_with_clues(wordings), "inner").selectExpr(
-        "wording", "guess AS code", "CAST(pow(confidence, 3) AS DECIMAL(7, 6)) AS count"
+    votes = model.join(_clues(wordings, "digest"), "inner").selectExpr(
+        "digest", "guess AS code", "CAST(pow(confidence, 3) AS DECIMAL(7, 6)) AS count"
     )
-    return _usual_code(votes, "wording")
+    return wordings.join(_usual_code(votes, "digest"), "digest").drop("digest")
 
 
-def _with_clues(rows: DataFrame) -> DataFrame:
-    words = rows.selectExpr("*", r"regexp_extract_all(wording, r'[\p{L}\p{N}]+', 0) AS words")
+def _clues(rows: DataFrame, *kept: str) -> DataFrame:
+    words = rows.selectExpr(*kept, r"regexp_extract_all(wording, r'[\p{L}\p{N}]+', 0) AS word")
+    followed = words.withColumn("next_word", F.slice("word", 2, F.size("word")))
     starts = f"sequence(1, greatest(1, length(word) - {_PIECE_LENGTH - 1}))"
     pieces = f"transform({starts}, start -> '~' || substr(word, start, {_PIECE_LENGTH}))"
-    clues = f"concat(array(word, word || ' ' || coalesce(get(words, place + 1), '')), {pieces})"
-    return words.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr(
-        *rows.columns, f"explode({clues}) AS clue"
+    clues = f"concat(array(word, word || ' ' || coalesce(next_word, '')), {pieces})"
+    return followed.selectExpr(*kept, "inline(arrays_zip(word, next_word))").selectExpr(
+        *kept, f"explode({clues}) AS clue"
     )

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.lookup import Lookup
-from chartloom.session import shuffle_width
+from chartloom.session import shuffle_width, slice_count
 from chartloom.sources.scratch import materialize
 
 _CROWDED_SEGMENT = 200
-_SLICES = 16
 
 
 def close_pairs(records: DataFrame, max_edits: int, crowded: int = _CROWDED_SEGMENT) -> DataFrame:
@@ -30,30 +29,35 @@ def close_pairs(records: DataFrame, max_edits: int, crowded: int = _CROWDED_SEGM
     packed = records.select(F.struct("id", *others).alias("record"), "block", "text")
     records = materialize(packed.dropna())
     texts = records.groupBy("block", "text").count()
-    close = (
-        _candidates(texts.drop("count"), max_edits, crowded)
-        .withColumn("edits", F.levenshtein("text", "other_text", max_edits))
-        .where("edits > 0")
-        .selectExpr(
-            "block", "least(text, other_text) text_a", "greatest(text, other_text) text_b", "edits"
-        )
-        .distinct()
-    )
+    close, slices = close_texts(texts, max_edits, crowded), slice_count(records.sparkSession)
     equal = texts.where("count > 1").selectExpr("block", "text", "text", "0")
     # The pairs of a text that many records share are put together in slices, by several tasks.
     sliced = records.toDF("other", "block", "text_b").withColumn(
-        "slice", F.pmod(F.hash("other.id"), F.lit(_SLICES))
+        "slice", F.pmod(F.hash("other.id"), F.lit(slices))
     )
     return (
         close.union(equal)
         .join(records.toDF("one", "block", "text_a"), ["block", "text_a"])
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
         .join(sliced, ["block", "text_b", "slice"])
         .where("if(edits = 0, one.id < other.id, one.id != other.id)")
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "block", "edits")
     )
 
 
+def close_texts(texts: DataFrame, max_edits: int, crowded: int = _CROWDED_SEGMENT) -> DataFrame:
+    """From distinct `block` and `text`, the pairs `text_a` and `text_b` with 1 or more `edits`."""
+    return (
+        _candidates(texts.select("block", "text"), max_edits, crowded)
+        .withColumn("edits", F.levenshtein("text", "other_text", max_edits))
+        .where("edits > 0")
+        .selectExpr(
+            "block", "least(text, other_text) text_a", "greatest(text, other_text) text_b", "edits"
+        )
+        .distinct()
+    )
+
+
 def _candidates(texts: DataFrame, max_edits: int, crowded: int) -> DataFrame:
     """Texts of one block that share a key. Every close pair is among them."""
     parts = range(max_edits + 1)

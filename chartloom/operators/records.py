@@ -72,6 +72,11 @@ def home_area() -> list[Column]:
     ]
 
 
+def condition_persons(raw_conditions: DataFrame) -> DataFrame:
+    """Every raw row's `person_id`: a scan of one column that shows which persons are crowded."""
+    return raw_conditions.select(_CONDITION_FIELDS["person_id"]().alias("person_id"))
+
+
 def person_codes(raw_conditions: DataFrame) -> DataFrame:
     """Distinct `person_id` and `code`. No person has more rows here than there are codes."""
     return condition_rows(raw_conditions, "person_id", "code").dropna().distinct()

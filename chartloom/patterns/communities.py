@@ -2,7 +2,9 @@
 
 The graph joins the codes that clearly go together. In each sweep a code looks for the neighbouring
 community that it is tied to most beyond chance (Barber and Clark, Physical Review E 80, 2009). Only
-a share of the codes moves at a time, so that two of them do not trade places for ever.
+a share of the codes moves at a time, so that two of them do not trade places for ever. A sweep
+that does not raise the modularity is taken back and tried with a smaller share, and the sweeps end
+when no single code could raise it.
 
 Most codes are too rare for a clear tie to any single other code. Each of them then joins the
 community that its patients mainly belong to.
@@ -10,18 +12,20 @@ community that its patients mainly belong to.
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.operators.lookup import Lookup
 from chartloom.patterns.cooccurrence import associations
+from chartloom.session import shuffle_width
 from chartloom.sources.scratch import materialize, materialize_measured
 
-_MAX_SWEEPS = 25
-_MOVING_PERCENT = 70
+logger = logging.getLogger(__name__)
 
-# The sweeps end once the codes that would rather be elsewhere hold this share of all ties.
-_SETTLED_SHARE = 0.01
+_MOVING_PERCENT = 70
 
 # An untied code joins a community only if this many of its patients mainly belong there.
 _PATIENTS_TO_JOIN = 2
@@ -32,13 +36,14 @@ def code_communities(sets: DataFrame, min_patients: int) -> DataFrame:
 
     A community is named after its most common code. `community_size` counts its codes, `patients`
     the code's own patients, and `cohesion` is the share of the code's ties that stay inside, null
-    without ties. A code that nothing places is a community of its own.
+    without ties. A code that nothing places is a community of its own. `modularity` is that of
+    the tied codes' communities, and the same in every row.
     """
     sets = materialize(sets)
     # Whole weights add up to the same totals in any order, so every run finds the same communities.
     ties = associations(sets, min_patients).selectExpr("code", "other", "ceil(10 * z_score) weight")
     ties = materialize(ties)
-    labels = _propagate(ties)
+    labels, modularity = _propagate(ties)
     tied = (
         _pull(ties, labels)
         .join(labels, ["code", "label"], "right")
@@ -58,36 +63,70 @@ def code_communities(sets: DataFrame, min_patients: int) -> DataFrame:
         "coalesce(size, 1) AS community_size",
         "patients",
         "cohesion",
+        f"round({modularity}D, 9) AS modularity",
     )
 
 
-def _propagate(ties: DataFrame) -> DataFrame:
-    """Each tied `code` with its `degree`, the `label` it settles on and that label's `volume`."""
+class _Standing(NamedTuple):
+    """Stored labels with each code's `wish`, their modularity, and the code that gains most."""
+
+    wishes: DataFrame
+    modularity: float
+    keenest: str | None
+
+
+def _propagate(ties: DataFrame) -> tuple[DataFrame, float]:
+    """Each tied `code` with its `degree`, `label` and that label's `volume`; and the modularity."""
     degrees = ties.groupBy("code").agg(F.sum("weight").alias("degree"))
     alone = degrees.selectExpr("code", "degree", "code AS label", "degree AS volume")
     labels, total = materialize_measured(alone, F.zeroifnull(F.sum("degree")))
-    for sweep in range(_MAX_SWEEPS if total else 0):
-        labels, restless = materialize_measured(
-            _sweep(ties, labels, total, sweep), F.expr("sum(if(restless, degree, 0))")
-        )
-        if restless <= _SETTLED_SHARE * total:
-            break
-    return labels
-
-
-def _sweep(ties: DataFrame, labels: DataFrame, total_weight: int, sweep: int) -> DataFrame:
-    """Move a share of the codes to their best label; `restless` marks all that wanted to move."""
-    gain = f"pull - degree / {total_weight} * (volume - if(label = current, degree, 0))"
+    if not total:
+        return labels, 0.0
+    # The ties are partitioned once for all sweeps. A weightless loop shows a code its own label.
+    with_loops = ties.union(labels.selectExpr("code", "code", "0L"))
+    ties = with_loops.repartition(shuffle_width(ties.sparkSession), "other").persist()
+    try:
+        best, percent, sweeps = _assess(ties, labels, total), _MOVING_PERCENT, 0
+        while best.keenest is not None:
+            tried, sweeps = _assess(ties, _moved(best, percent, sweeps), total), sweeps + 1
+            if tried.modularity > best.modularity or not percent:
+                best, percent = tried, _MOVING_PERCENT
+            else:
+                percent //= 3
+    finally:
+        ties.unpersist()
+    logger.info("modularity stopped rising at %.4f after %d sweeps", best.modularity, sweeps)
+    return best.wishes.select(*labels.columns), best.modularity
+
+
+def _assess(ties: DataFrame, labels: DataFrame, total_weight: int) -> _Standing:
+    # Gains are kept as whole numbers, scaled by the total weight, so that equal ones are equal.
+    others = "(volume - if(label = current, degree, 0))"
+    gain = f"pull::DECIMAL(19) * {total_weight} - degree::DECIMAL(19) * {others}"
     wishes = (
         _pull(ties, labels)
         .join(labels.selectExpr("code", "degree", "label AS current"), "code")
+        .withColumn("gain", F.expr(gain))
         .groupBy("code", "degree", "current")
-        .agg(F.expr(f"max_by(label, ({gain}, label = current, label)) AS wish"))
+        .agg(
+            F.expr("max((gain, label = current, label)) AS best"),
+            F.expr("max((gain, pull, volume)) FILTER (WHERE label = current) AS own"),
+        )
+        .selectExpr("*", "current AS label", "own.pull", "own.volume", "best.label AS wish")
     )
-    may_move = f"pmod(hash(code, {sweep}), 100) < {_MOVING_PERCENT}"
-    moved = wishes.selectExpr(
-        "code", "degree", f"if({may_move}, wish, current) AS label", "wish != current AS restless"
+    measures = (
+        f"(sum(pull::DECIMAL(19) * {total_weight} - degree::DECIMAL(19) * volume), "
+        "max_by(if(wish = label, NULL, code), (best.gain - own.gain, code)))"
     )
+    wishes, (scaled, keenest) = materialize_measured(wishes, F.expr(measures))
+    return _Standing(wishes, int(scaled) / total_weight**2, keenest)
+
+
+def _moved(standing: _Standing, percent: int, sweep: int) -> DataFrame:
+    """The labels after a share of the codes, and the keenest in any case, got their wish."""
+    is_drawn = F.pmod(F.hash("code", F.lit(sweep)), F.lit(100)) < percent
+    label = F.when(is_drawn | (F.col("code") == standing.keenest), F.col("wish"))
+    moved = standing.wishes.select("code", "degree", F.coalesce(label, "label").alias("label"))
     # A label's window has one row per code, however many patients there are.
     return moved.withColumn("volume", F.sum("degree").over(Window.partitionBy("label")))
 

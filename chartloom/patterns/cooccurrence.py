@@ -17,8 +17,8 @@ from chartloom.sources.scratch import materialize, materialize_counted
 
 _MASK_BITS = 63
 
-# Beyond this many codes, a person's having two of them says less and less about the two.
-_FULL_WEIGHT_CODES = 30
+# The more codes a person has, the less two of them say. At this many they weigh about 0.7.
+_MANY_CODES = 30
 
 # Two codes are associated if they coincide this many standard deviations more than expected.
 _LEAST_Z_SCORE = 2
@@ -39,8 +39,10 @@ def code_pairs(sets: DataFrame, min_patients: int) -> DataFrame:
     )
 
 
-def associations(stored_sets: DataFrame, min_patients: int) -> DataFrame:
-    """Each `code` with every `other` that clearly goes with it, in both directions.
+def associations(
+    stored_sets: DataFrame, min_patients: int, least_z_score: float = _LEAST_Z_SCORE
+) -> DataFrame:
+    """Each `code` with every `other` that goes with it, in both directions.
 
     Sicker children have more of everything, which lifts all pairs. So a pair is measured against
     how often each of its codes goes with any other. `z_score` says how sure the excess is, and
@@ -51,7 +53,7 @@ def associations(stored_sets: DataFrame, min_patients: int) -> DataFrame:
     return (
         pairs.withColumn("expected", F.expr("companions_a * companions_b") / total)
         .selectExpr("*", "together - expected AS excess", "excess / sqrt(expected) AS z_score")
-        .where(F.col("z_score") > _LEAST_Z_SCORE)
+        .where(F.col("z_score") > least_z_score)
         .selectExpr(
             "stack(2, code_a, code_b, excess / companions_a, code_b, code_a, excess / companions_b)"
             " AS (code, other, rise)",
@@ -69,14 +71,22 @@ def _frequent_pairs(sets: DataFrame, min_patients: int) -> tuple[DataFrame, Data
     """
     sets, weights_of_largest = _mark_largest(sets, min(min_patients - 1, _MASK_BITS))
     per_code = Lookup(_code_totals(sets), "code")
+    entries = sets.where("bit = 0").selectExpr("person_id", "weight", "explode(codes) AS code")
+    # A code with too few patients is in no frequent pair.
+    baskets = (
+        per_code.join(entries, "inner")
+        .where(F.col("patients") >= min_patients)
+        .groupBy("person_id", "weight")
+        .agg(F.sort_array(F.collect_list("code")).alias("items"))
+    )
     pairs = (
-        followers(sets.where("bit = 0").selectExpr("codes AS items", "weight"))
+        followers(baskets.select("items", "weight"))
         .groupBy(F.col("item").alias("code_a"), F.col("follower").alias("code_b"))
         .agg(F.count("*").alias("patients_both"), F.sum("weight").alias("together"))
     )
     for side in "ab":
         names = {name: f"{name}_{side}" for name in per_code.rows.columns}
-        pairs = per_code.join(pairs, "inner", **names)
+        pairs = per_code.join(pairs, "inner", per_code.rows.withColumnsRenamed(names), **names)
 
     largest_with_both = F.expr("mask_a & mask_b")
     their_weights = [
@@ -95,7 +105,7 @@ def _mark_largest(sets: DataFrame, count: int) -> tuple[DataFrame, list[float]]:
 
     The weights of the largest are returned too, in the order of their bits.
     """
-    sets = sets.withColumn("weight", F.least(F.lit(1.0), _FULL_WEIGHT_CODES / F.size("codes")))
+    sets = sets.withColumn("weight", _MANY_CODES / F.hypot(F.size("codes"), _MANY_CODES))
     by_size = sets.orderBy(F.size("codes").desc(), "person_id").select("person_id", "weight")
     largest = dict(by_size.take(count))
     bits = [F.when(F.col("person_id") == id, 1 << place) for place, id in enumerate(largest)]

@@ -11,7 +11,7 @@ import pytest
 from chartloom.identity.queries import patient_match_model
 from chartloom.learning import queries
 from chartloom.sql import statements, with_shared_views
-from tests.builders import raw_patient, rows_of, write_snapshot
+from tests.builders import raw_condition, raw_patient, rows_of, write_snapshot
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -179,17 +179,45 @@ def test_matching_copes_with_awkward_rows(spark, awkward_dir):
     assert scores.match_probability.dropna().between(0, 1).all()
 
 
-def test_a_placeholder_phone_makes_no_candidates(spark, tmp_path):
-    def child(id, family, born, phone):
-        name = [{"given": ["Ann"], "family": family}]
-        telecom = [{"system": "phone", "value": phone}]
-        return raw_patient(id, name=json.dumps(name), birthdate=born, telecom=json.dumps(telecom))
-
-    rows = [child(f"p{n}", "Li", f"{1900 + n}-01-01", "000") for n in range(120)]
-    rows += [child("q", "Lee", "1900-01-01", "000")]
-    rows += [child("x", "Oak", "2021-01-01", "1-2"), child("y", "Birch", None, "12")]
-    scores = patient_match_model(spark, write_snapshot(tmp_path, raw_patients=rows))
-    assert rows_of(scores, "id_a", "id_b", "phone_agreement", "match_probability") == [
-        ("p0", "q", "missing", None),
-        ("x", "y", "same", None),
-    ]
+def child(id, family, born, phone, **columns):
+    name = json.dumps([{"given": ["Ann"], "family": family}])
+    telecom = json.dumps([{"system": "phone", "value": phone}])
+    return raw_patient(id, name=name, birthdate=born, telecom=telecom, **columns)
+
+
+def test_equal_records_meet_a_representative_and_a_common_phone_weighs_less(spark, tmp_path):
+    link = json.dumps([{"other": {"reference": "urn:uuid:known"}}])
+    rows = [child(f"p{n}", "Doe", "1900-01-01", "000") for n in range(1000)]
+    rows += [child("known", "Elm", "2020-01-01", "7"), child("k", "Elm", "2020-01-01", "7", link=link)]
+    rows += [child(f"clinic{n}", "Birch", "2021-01-01", "000") for n in range(2)]
+    rows += [child(f"home{n}", "Willow", "2022-02-02", "1-2") for n in range(2)]
+    scores = patient_match_model(spark, write_snapshot(tmp_path, raw_patients=rows)).toPandas()
+
+    assert len(scores) < 1010
+    assert {*scores.id_a, *scores.id_b} >= {f"p{n}" for n in range(1000)}
+    assert set(scores.phone_agreement) == {"same"}
+    probability = scores.set_index(["id_a", "id_b"]).match_probability
+    assert probability["clinic0", "clinic1"] < probability["home0", "home1"]
+
+
+@pytest.mark.parametrize("children", [1, 199, 200])
+def test_the_burden_is_learnt_from_any_number_of_children(spark, tmp_path, children):
+    patients = [raw_patient(f"p{n}", birthdate=f"{2008 + n % 5}-01-01") for n in range(children)]
+    conditions = [raw_condition(f"c{n}", f"p{n // 9}", "A", "2023-05-01") for n in range(9 * children)]
+    data = write_snapshot(tmp_path, raw_patients=patients, raw_conditions=conditions)
+    # Every child's own rate is below one a year, so only learning can come near nine.
+    assert queries.next_year_burden(spark, data).where("predicted_conditions < 8").isEmpty()
+
+
+def test_scores_depend_on_the_history_even_with_few_patients(spark, data_root):
+    suggestions = queries.next_condition_suggestions(spark, str(data_root / "sf0.001")).toPandas()
+    assert suggestions.groupby("code").score.nunique().max() > 5
+
+
+def test_a_forecast_reads_every_earlier_year(spark, tmp_path):
+    conditions = [raw_condition(f"n{n}", "p", "AB"[n % 2], "2023-01-01") for n in range(600)]
+    conditions += [raw_condition(f"o{n}", "p", "A", "2014-01-01") for n in range(2000)]
+    conditions += [raw_condition(f"x{n}", "p", "B", "1990-01-01") for n in range(2000)]
+    forecast = queries.monthly_case_forecast(spark, write_snapshot(tmp_path, raw_conditions=conditions))
+    january = dict(rows_of(forecast.where("month(month_start) = 1"), "code", "forecast_cases"))
+    assert january["A"] < january["B"]
