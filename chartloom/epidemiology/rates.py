@@ -15,7 +15,13 @@ from chartloom.functions.clinical import first_code, gender_label, status_concep
 from chartloom.functions.times import completed_years
 from chartloom.operators.keyed import top_per_key
 from chartloom.operators.lookup import Lookup
-from chartloom.operators.records import condition_rows, home_area, latest_patients, person_codes
+from chartloom.operators.records import (
+    condition_persons,
+    condition_rows,
+    home_area,
+    latest_patients,
+    person_codes,
+)
 from chartloom.vocabulary.links import condition_concepts
 
 
@@ -123,7 +129,7 @@ def top_codes_by_age(
     conditions = condition_rows(raw_conditions, "person_id", "code", "start_date").dropna()
     counts = (
         Lookup(_births(raw_patients), "person_id")
-        .join(conditions, "inner")
+        .join(conditions, "inner", condition_persons(raw_conditions))
         .where("start_date >= birth_date")
         .groupBy(completed_years("birth_date", "start_date").alias("onset_age"), "code")
         .agg(F.count_distinct("person_id").alias("patients"))
@@ -142,7 +148,7 @@ def incidence(raw_conditions: DataFrame, raw_patients: DataFrame, as_of: date) -
     births = Lookup(_births(raw_patients), "person_id")
     conditions = condition_rows(raw_conditions, "person_id", "code", "start_date").dropna()
     new_cases = (
-        births.join(conditions, "inner")
+        births.join(conditions, "inner", condition_persons(raw_conditions))
         .where(F.col("start_date").between(F.col("birth_date"), as_of))
         .groupBy("person_id", "code")
         .agg(F.year(F.min("start_date")).alias("onset_year"))

@@ -9,7 +9,7 @@ from chartloom.functions.clinical import bare_id
 from chartloom.functions.times import wall_clock, written_date
 
 
-def staged_patients(raw_patients: DataFrame) -> DataFrame:
+def staged_patients(raw_patients: DataFrame, *kept: str) -> DataFrame:
     """One row per raw patient row. An incomplete or impossible birth date is null."""
     return raw_patients.select(
         F.col("resourcetype").alias("resource_type"),
@@ -25,10 +25,11 @@ def staged_patients(raw_patients: DataFrame) -> DataFrame:
         F.col("maritalstatus_coding").alias("marital_status_coding"),
         F.col("maritalstatus_text").alias("marital_status_text"),
         F.col("multiplebirthinteger").alias("multiple_birth_integer"),
+        *kept,
     )
 
 
-def staged_conditions(raw_conditions: DataFrame) -> DataFrame:
+def staged_conditions(raw_conditions: DataFrame, *kept: str) -> DataFrame:
     """One row per raw condition row, with wall clock times and bare patient and encounter ids."""
     return raw_conditions.select(
         F.col("resourcetype").alias("resource_type"),
@@ -42,4 +43,5 @@ def staged_conditions(raw_conditions: DataFrame) -> DataFrame:
         bare_id("subject_reference").alias("subject_reference"),
         bare_id("encounter_reference").alias("encounter_reference"),
         wall_clock("abatementdatetime").alias("abatement_date_time"),
+        *kept,
     )

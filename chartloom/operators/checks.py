@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.projection import union_all
@@ -21,6 +21,9 @@ class NotNull:
     name: ClassVar[str] = "not_null"
     column: str
 
+    def total(self) -> Column:
+        return F.count_if(F.isnull(self.column))
+
 
 @dataclass(frozen=True)
 class Unique:
@@ -41,8 +44,9 @@ class AcceptedValues:
     column: str
     values: tuple[int | str, ...]
 
-    def failures(self, value_counts: DataFrame, read: TableReader) -> DataFrame:
-        return value_counts.where(~F.col("value").isin(*self.values)).groupBy().count()
+    def total(self) -> Column:
+        value = F.col(self.column)
+        return F.count_distinct(F.when(~value.isin(*self.values), value))
 
 
 @dataclass(frozen=True)
@@ -66,20 +70,20 @@ Check = NotNull | Unique | AcceptedValues | Relationship
 def count_failures(rows: DataFrame, checks: Sequence[Check], read: TableReader) -> DataFrame:
     """One row per check: `column_name`, `check_name` and `failures`.
 
-    All null checks share one scan. The other kinds ignore nulls and work on counts per value.
+    Checks of single values share one scan. Checks of keys read only their column and ignore nulls.
     """
+    of_values = [check for check in checks if isinstance(check, NotNull | AcceptedValues)]
     results = [
         check.failures(_value_counts(rows, check.column), read)
         .toDF("failures")
         .withColumns({"column_name": F.lit(check.column), "check_name": F.lit(check.name)})
         for check in checks
-        if not isinstance(check, NotNull)
+        if check not in of_values
     ]
-    required = [check.column for check in checks if isinstance(check, NotNull)]
-    if required:
-        nulls = rows.agg(*[F.count_if(F.isnull(name)).alias(name) for name in required])
-        per_column = nulls.unpivot([], required, "column_name", "failures")
-        results.append(per_column.withColumn("check_name", F.lit(NotNull.name)))
+    if of_values:
+        totals = [F.struct(F.lit(c.column), F.lit(c.name), c.total().alias("n")) for c in of_values]
+        listed = rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+        results.append(listed.toDF("column_name", "check_name", "failures"))
     return union_all(results).select("column_name", "check_name", "failures")
 
 

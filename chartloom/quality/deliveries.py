@@ -24,28 +24,25 @@ _REFERRING_FIELDS = ("subject", "encounter")
 
 
 def waiting_work(files: DataFrame, objects: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The batches that need landing or loading, and how much each holds. Nothing is parsed."""
+    """The batches that need landing or loading, and how much each holds. No others are read."""
+    finished = ledger.where(Step.LANDED.is_done() & Step.LOADED.is_done()).collect()
     items = union_all(
         [
             files.selectExpr("batch_name", "octet_length(bundle_json) AS bytes", "modified_at"),
             objects.selectExpr("batch_name", "true AS is_object"),
         ]
-    )
+    ).where(~F.col("batch_name").isin([batch.batch_name for batch in finished]))
     per_batch = items.groupBy("batch_name").agg(
         F.count("bytes").alias("files"),
         F.zeroifnull(F.sum("bytes")).alias("file_bytes"),
         F.count("is_object").alias("objects"),
         F.min("modified_at").alias("oldest_file_at"),
     )
-    return (
-        per_batch.join(ledger, "batch_name", "left")
-        .select(
-            "batch_name",
-            (~Step.LANDED.is_done()).alias("needs_landing"),
-            (~Step.LOADED.is_done()).alias("needs_loading"),
-            *per_batch.columns[1:],
-        )
-        .where("needs_landing OR needs_loading")
+    return per_batch.join(ledger, "batch_name", "left").select(
+        "batch_name",
+        (~Step.LANDED.is_done()).alias("needs_landing"),
+        (~Step.LOADED.is_done()).alias("needs_loading"),
+        *per_batch.columns[1:],
     )
 
 
@@ -120,9 +117,10 @@ def rejected_objects(objects: DataFrame) -> DataFrame:
 
 def with_restore_source(rejects: DataFrame, files: DataFrame) -> DataFrame:
     """Add `restore_from`, the first inbox file that holds each rejected object's resource."""
+    batches = [row.batch_name for row in rejects.select("batch_name").distinct().collect()]
     holders = (
         Lookup(rejects.select("object_path"), "object_path")
-        .join(kept_resources(files), "left_semi")
+        .join(kept_resources(files.where(F.col("batch_name").isin(batches))), "left_semi")
         .groupBy("object_path")
         .agg(F.min("file_path").alias("restore_from"))
     )

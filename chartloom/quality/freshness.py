@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.times import written_date
+from chartloom.models.staging import staged_conditions, staged_patients
 from chartloom.operators.keyed import last_per_key
 from chartloom.operators.projection import union_all
 from chartloom.operators.quantiles import day_quantiles
-from chartloom.operators.records import LOAD_ORDER, condition_rows, patient_rows
-
-# The fields that the clinical model is built from.
-_PERSON_FIELDS = ("gender", "birth_date")
-_OCCURRENCE_FIELDS = ("person_id", "code", "start_date", "end_date")
+from chartloom.operators.records import LOAD_ORDER, condition_rows
 
 
 def days_until_recorded(raw_conditions: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -36,10 +33,11 @@ def ignored_changes(
     """The fields that later loads changed, of ids that models built before a day already hold.
 
     An incremental run keeps the `stored_value`; only a full refresh brings in the `latest_value`.
+    The fields are all columns of the staging tables, which the other keyed models are made from.
     """
     tables = {
-        "raw_patients": patient_rows(raw_patients, "id", *LOAD_ORDER, *_PERSON_FIELDS),
-        "raw_conditions": condition_rows(raw_conditions, "id", *LOAD_ORDER, *_OCCURRENCE_FIELDS),
+        "raw_patients": staged_patients(raw_patients, *LOAD_ORDER),
+        "raw_conditions": staged_conditions(raw_conditions, *LOAD_ORDER),
     }
     return union_all(
         _changed_fields(versions, built_before).select(F.lit(name).alias("raw_table"), "*")

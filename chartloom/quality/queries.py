@@ -15,10 +15,10 @@ from chartloom.quality import deliveries, freshness, rows
 from chartloom.sources.schemas import RAW_TABLES
 from chartloom.sources.snapshot import (
     RECENT_LOADS_FROM,
-    SNAPSHOT_DATE,
     Data,
     open_sources,
     read_tables,
+    report_day,
 )
 from chartloom.sources.warehouse import Warehouse
 
@@ -86,9 +86,10 @@ def raw_column_profile(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def condition_plausibility(
-    spark: SparkSession, data: Data, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, as_of: date | None = None
 ) -> DataFrame:
     """Flag the conditions whose dates are unreadable or clinically impossible."""
+    as_of = report_day(spark, data, as_of)
     tables = read_tables(spark, data, "raw_conditions", "raw_patients")
     return rows.implausible_conditions(*tables, as_of)
 

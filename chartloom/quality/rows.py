@@ -12,7 +12,12 @@ from chartloom.functions.names import quoted
 from chartloom.functions.times import written_date
 from chartloom.operators.keyed import last_per_key, top_per_key
 from chartloom.operators.lookup import Lookup
-from chartloom.operators.records import LOAD_ORDER, condition_rows, latest_patients
+from chartloom.operators.records import (
+    LOAD_ORDER,
+    condition_persons,
+    condition_rows,
+    latest_patients,
+)
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -33,7 +38,8 @@ def orphans(raw_conditions: DataFrame, raw_patients: DataFrame) -> DataFrame:
     """
     conditions = condition_rows(raw_conditions, "id", "batch_name", "person_id")
     patients = raw_patients.selectExpr("id AS person_id").distinct()
-    unknown = conditions.select("person_id").dropna().distinct().join(patients, "person_id", "anti")
+    persons = condition_persons(raw_conditions)
+    unknown = persons.dropna().distinct().join(patients, "person_id", "anti")
     relative = patients.select(
         F.concat(F.lit(RELATIVE_PREFIX), "person_id").alias("person_id"),
         F.lit("relative_reference").alias("cause"),
@@ -41,7 +47,7 @@ def orphans(raw_conditions: DataFrame, raw_patients: DataFrame) -> DataFrame:
     causes = unknown.join(relative, "person_id", "left").fillna({"cause": "unknown_patient"})
     return (
         Lookup(causes, "person_id")
-        .join(conditions, "inner")
+        .join(conditions, "inner", persons)
         .selectExpr("id AS condition_occurrence_id", "person_id", "batch_name", "cause")
     )
 
@@ -83,7 +89,8 @@ def implausible_conditions(
         has_recorded=F.isnotnull("recordeddate"),
     )
     lives = latest_patients(raw_patients, "birth_date", "death_date").drop(*LOAD_ORDER)
-    conditions = Lookup(lives, "person_id").join(last_per_key(versions, ["id"], LOAD_ORDER))
+    latest = last_per_key(versions, ["id"], LOAD_ORDER)
+    conditions = Lookup(lives, "person_id").join(latest, "left", condition_persons(raw_conditions))
     rules = {
         "unreadable_time": F.expr(
             "has_start AND start_date IS NULL OR has_end AND end_date IS NULL "

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from chartloom.catalog import all_queries
 from chartloom.models import definitions as models
+from chartloom.operators.lookup import Lookup
 from chartloom.operators.records import latest_conditions
 from chartloom.operators.resources import split_bundles
 from chartloom.plans.loading import RawLoad
+from chartloom.plans.merges import MergedTable
 from chartloom.sources.snapshot import RECENT_LOADS_FROM, Snapshot, split_loads
 from tests.builders import NOON
 
@@ -60,3 +63,32 @@ def test_a_load_reads_only_its_own_folders(read, plan_of, warehouse):
     assert re.search(r"PartitionFilters: .*batch_name#\d+ = 007", plan)
     assert re.search(r"PartitionFilters: .*resource_type#\d+ = patient", plan)
     assert "Exchange" not in plan
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_large_lookup_shuffles_each_side_once(spark, plan_of):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    plan = plan_of(Lookup(spark.range(900).toDF("key"), "key").join(rows))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(
+    "name",
+    ["orphan_conditions", "top_conditions_by_onset_age", "yearly_incidence", "condition_plausibility"],
+)
+def test_a_join_to_many_patients_reads_the_conditions_once(spark, awkward_dir, plan_of, name):
+    assert plan_of(all_queries()[name](spark, awkward_dir)).count("subject_reference:string") == 1
+
+
+def test_finished_batches_are_filtered_at_all_three_scans(spark, awkward_dir, plan_of):
+    plan = plan_of(all_queries()["pending_batches"](spark, awkward_dir))
+    assert plan.count("Not(EqualTo(batch_name,007))") == 3
+
+
+def test_a_merged_table_resolves_only_the_changed_keys(read, plan_of, warehouse):
+    merged = MergedTable(warehouse, "t", "id", lambda rows: rows.distinct(), settle_share=9)
+    for _ in range(2):
+        merged.merge(read("raw_patients").select("id"))
+    plan = plan_of(merged.read())
+    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
