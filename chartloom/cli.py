@@ -79,6 +79,11 @@ def _add_pipeline_commands(add: AddCommand) -> None:
     _take_pairs(command, "--option", "a writer option; for a connector, one must contain {table}")
     _take_retry_delay(command)
 
+    command = add("release", commands.release)
+    command.add_argument("--folder", required=True, help="a new folder for the release")
+    command.add_argument("--key-folder", required=True, help="a new folder for its key, elsewhere")
+    command.add_argument("--secret-file", required=True, help="a local file with the secret")
+
     command = add("merge", commands.merge_load)
     command.add_argument("--load-date", required=True, type=date.fromisoformat)
 
@@ -91,6 +96,9 @@ def _add_upkeep_commands(add: AddCommand) -> None:
     add("repair", commands.repair)
     _take_inbox(add("recover", commands.recover))
 
+    command = add("erase", commands.erase)
+    command.add_argument("--ids", required=True, help="a text file with one person id per line")
+
     command = add("compact", commands.compact)
     command.add_argument("--objects", help="a folder of files BATCH/TYPE/ID.json to add")
     command.add_argument("--file-bytes", type=int, default=DEFAULT_PACKED_BYTES)
@@ -102,7 +110,8 @@ def _add_stream_commands(add: AddCommand) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed", help="a folder that the stream's input arrives in, as Parquet")
     source.add_argument("--inbox", help="batch folders that bundle files arrive in")
-    command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    command.add_argument("--interval", type=float, help="seconds; without it, catch up and stop")
+    command.add_argument("--late-hours", type=float, help="how late a timed stream's rows may be")
 
     command = add("heartbeat", commands.send_heartbeat, warehouse=False)
     command.add_argument("table", choices=EVENT_TIMES)
@@ -118,6 +127,7 @@ def _add_reading_commands(add: AddCommand) -> None:
     command.add_argument("name", choices=queries, metavar="NAME", help="one of those below")
     command.add_argument("--data", required=True, help="a warehouse root or a snapshot folder")
     _take_inbox(command, required=False)
+    command.add_argument("--visits", help="the visit files, as a Parquet table")
     command.add_argument("--release", help="the CSV file of the vocabulary's next release")
     _take_pairs(command, "--set", "a parameter of the query, such as as_of=2026-01-01")
     _take_output(command)

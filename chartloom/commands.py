@@ -6,15 +6,17 @@ import inspect
 import json
 from argparse import Namespace
 from collections.abc import Callable, Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.catalog import STREAMS, all_queries
+from chartloom.identity.pseudonyms import Release
 from chartloom.models.definitions import MODELS
-from chartloom.plans import publish, recovery, status, upkeep
+from chartloom.plans import erasure, publish, recovery, status, upkeep
 from chartloom.plans.build import ModelRun, Status
 from chartloom.plans.data_checks import run_checks
 from chartloom.plans.ingest import Ingest
@@ -40,7 +42,7 @@ def run_all(spark: SparkSession, args: Namespace) -> bool:
         VocabularyRecords.from_file(spark, args.vocabulary, args.separator),
         retry_delay_seconds=args.retry_delay,
     )
-    return not report.ingest.landing.failed_batches
+    return not report.ingest.failed_batches
 
 
 def ingest(spark: SparkSession, args: Namespace) -> bool:
@@ -49,7 +51,7 @@ def ingest(spark: SparkSession, args: Namespace) -> bool:
     report = Ingest(warehouse, _inbox(spark, args)).run(args.batch)
     if args.show_status:
         _deliver(status.batch_status(warehouse, report).orderBy("batch_name"))
-    return not report.landing.failed_batches
+    return not report.failed_batches
 
 
 def seed_vocabulary(spark: SparkSession, args: Namespace) -> bool:
@@ -119,6 +121,20 @@ def recover(spark: SparkSession, args: Namespace) -> bool:
     return not recovery.catch_up(warehouse, inbox, now).landing.failed_batches
 
 
+def erase(spark: SparkSession, args: Namespace) -> bool:
+    """Erase persons for good from the landing zone, the raw tables and the models."""
+    person_ids = spark.read.text(args.ids).toDF("person_id").where("person_id != ''")
+    erasure.erase(Warehouse(spark, args.warehouse), person_ids)
+    return True
+
+
+def release(spark: SparkSession, args: Namespace) -> bool:
+    """Write persons and their conditions for researchers, under pseudonyms and with moved dates."""
+    raw = map(Warehouse(spark, args.warehouse).read, ("raw_patients", "raw_conditions"))
+    Release(args.folder, args.key_folder).write(*raw, Path(args.secret_file).read_text().strip())
+    return True
+
+
 def compact(spark: SparkSession, args: Namespace) -> bool:
     """Pack the landing zone into few large files, adding any objects kept as single files."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -129,15 +145,12 @@ def compact(spark: SparkSession, args: Namespace) -> bool:
 
 def run_stream(spark: SparkSession, args: Namespace) -> bool:
     """Start or resume a stream."""
-    stream = STREAMS[args.name](Warehouse(spark, args.warehouse))
+    options = {"lateness": timedelta(hours=args.late_hours)} if args.late_hours else {}
+    stream = STREAMS[args.name](Warehouse(spark, args.warehouse), **options)
+    interval = timedelta(seconds=args.interval) if args.interval else None
     if args.feed:
-        feed = feeds.packed_feed(spark, args.feed, stream.feed_table)
-    elif stream.feed_table == "bundle_files":
-        feed = feeds.bundle_folder_feed(spark, args.inbox)
-    else:
-        raise ValueError(f"the stream {args.name} needs a --feed of {stream.feed_table}")
-    stream.start(feed, args.interval).awaitTermination()
-    return True
+        return not stream.follow(feeds.packed_feed(spark, args.feed, stream.feed_table), interval)
+    return not stream.follow_folders(args.inbox, interval)
 
 
 def send_heartbeat(spark: SparkSession, args: Namespace) -> bool:
@@ -152,6 +165,8 @@ def run_query(spark: SparkSession, args: Namespace) -> bool:
     if args.inbox:
         inbox = _inbox(spark, args)
         files["bundle_files"] = inbox.files(inbox.batches())
+    if args.visits:
+        files["visit_files"] = spark.read.parquet(args.visits)
     if args.release:
         files["concept_csv"] = read_lines(spark, args.release)
     query = all_queries()[args.name]
@@ -185,15 +200,10 @@ def _deliver(rows: DataFrame, folder: str | None = None) -> None:
 
 
 def _typed_parameters(query: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, Any]:
-    """Read each text as the kind of value that the parameter's default is."""
+    """Read each text as the kind of value that the parameter is declared with."""
     _, _, *optional = inspect.signature(query).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in optional}
-    if unknown := texts.keys() - defaults.keys():
-        raise ValueError(f"{query.__name__} takes {sorted(defaults)}, not {sorted(unknown)}")
-
-    def typed(text: str, default: Any) -> Any:
-        if isinstance(default, date):
-            return type(default).fromisoformat(text)
-        return text if isinstance(default, str | None) else json.loads(text)
-
-    return {name: typed(text, defaults[name]) for name, text in texts.items()}
+    kinds = {parameter.name: parameter.annotation.removesuffix(" | None") for parameter in optional}
+    if unknown := texts.keys() - kinds.keys():
+        raise ValueError(f"{query.__name__} takes {sorted(kinds)}, not {sorted(unknown)}")
+    readers = {"str": str, "date": date.fromisoformat, "datetime": datetime.fromisoformat}
+    return {name: readers.get(kinds[name], json.loads)(text) for name, text in texts.items()}

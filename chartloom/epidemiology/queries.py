@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.epidemiology import corrected, estimates, rates, signals, timelines
-from chartloom.sources.snapshot import SNAPSHOT_DATE, Data, read_tables
+from chartloom.epidemiology import care, controls, corrected, estimates, rates, signals, timelines
+from chartloom.models.measurements import Observations
+from chartloom.sources.snapshot import Data, read_tables, report_day
 from chartloom.sources.warehouse import stored
 
+logger = logging.getLogger(__name__)
+
 _RAW = ("raw_conditions", "raw_patients")
 
 
@@ -26,9 +30,10 @@ def corrected_prevalence(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def prevalence_cube(
-    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Store each code's prevalence by gender and age band, with all subtotals."""
+    as_of = report_day(spark, data, as_of)
     cube = rates.rates_by_gender_and_age(*read_tables(spark, data, *_RAW), as_of)
     return stored(cube, "prevalence_cube", output_dir)
 
@@ -48,27 +53,30 @@ def top_conditions_by_onset_age(spark: SparkSession, data: Data, places: int = 1
     return rates.top_codes_by_age(*read_tables(spark, data, *_RAW, "concept"), places)
 
 
-def yearly_incidence(spark: SparkSession, data: Data, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+def yearly_incidence(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """First diagnoses per code and year, against the children still at risk."""
+    as_of = report_day(spark, data, as_of)
     return rates.incidence(*read_tables(spark, data, *_RAW), as_of)
 
 
 def monthly_active_patients(
-    spark: SparkSession, data: Data, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, as_of: date | None = None
 ) -> DataFrame:
     """The patients who have each condition on the first day of every month."""
+    as_of = report_day(spark, data, as_of)
     return timelines.monthly_census(*read_tables(spark, data, "raw_conditions"), as_of)
 
 
 def unusual_case_months(
     spark: SparkSession,
     data: Data,
-    as_of: date = SNAPSHOT_DATE,
+    as_of: date | None = None,
     baseline_years: int = 5,
     min_cases: int = 5,
     min_z: float = 3.0,
 ) -> DataFrame:
     """The months in which a condition had far more cases than in that season of earlier years."""
+    as_of = report_day(spark, data, as_of)
     (conditions,) = read_tables(spark, data, "raw_conditions")
     return signals.excess_months(conditions, as_of, baseline_years, min_cases, min_z)
 
@@ -77,11 +85,14 @@ def observation_periods(
     spark: SparkSession,
     data: Data,
     output_dir: str | None = None,
-    as_of: date = SNAPSHOT_DATE,
+    as_of: date | None = None,
     max_gap_days: int = 548,
 ) -> DataFrame:
     """Store the spans in which each patient was in care, as denominators for studies."""
-    periods = timelines.observed_periods(*read_tables(spark, data, *_RAW), as_of, max_gap_days)
+    as_of = report_day(spark, data, as_of)
+    *raw, bundles, visits = read_tables(spark, data, *_RAW, "bundle_files", "visit_files")
+    files = bundles.select("bundle_json").union(visits.select("bundle_json"))
+    periods = timelines.observed_periods(*raw, files, as_of, max_gap_days)
     return stored(periods, "observation_period", output_dir)
 
 
@@ -118,6 +129,40 @@ def confirmed_case_cohorts(
     return stored(cases, "confirmed_case_cohort", output_dir)
 
 
+def matched_controls(
+    spark: SparkSession,
+    data: Data,
+    output_dir: str | None = None,
+    confirm_days: tuple[int, int] = (30, 365),
+    lookback_days: int = 365,
+    seed: int = 0,
+) -> DataFrame:
+    """Store for each confirmed case a comparable child without the condition, drawn at random."""
+    conditions, patients = read_tables(spark, data, *_RAW)
+    cases = timelines.confirmed_cases(conditions, confirm_days, lookback_days)
+    pairs = controls.matched_pairs(cases, conditions, patients, lookback_days, seed)
+    pairs = stored(pairs, "matched_control", output_dir)
+    if unmatched := pairs.where("control_id IS NULL").count():
+        logger.warning("no control was left for %d cases", unmatched)
+    return pairs
+
+
+def hospital_stays(
+    spark: SparkSession, data: Data, output_dir: str | None = None, readmission_days: int = 30
+) -> DataFrame:
+    """Store hospital stays across providers, with their length and whether another soon came."""
+    stays = care.stays(*read_tables(spark, data, "visit_files"), readmission_days)
+    return stored(stays, "hospital_stay", output_dir)
+
+
+def lab_results_at_diagnosis(spark: SparkSession, data: Data, lookback_days: int = 30) -> DataFrame:
+    """The test results that children had at each condition's first diagnosis, and the abnormal."""
+    names = ("raw_conditions", "visit_files", "concept")
+    conditions, files, concepts = read_tables(spark, data, *names)
+    measurements = Observations(files).measurements(concepts)
+    return care.results_at_diagnosis(conditions, measurements, lookback_days)
+
+
 def approx_condition_prevalence(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct patients per condition, for dashboards over very large tables."""
     return estimates.estimated_prevalence(*read_tables(spark, data, "raw_conditions", "concept"))

@@ -1,6 +1,9 @@
 WITH contacts AS (
     SELECT DISTINCT person_id, day
-    FROM (SELECT person_id, unnest([start_date, end_date, recorded_at::DATE]) AS day FROM conditions)
+    FROM (
+        SELECT person_id, unnest([start_date, end_date, recorded_at::DATE]) AS day FROM conditions
+        UNION ALL SELECT person_id, unnest([start_date, end_date]) FROM visits
+    )
     JOIN latest_patients USING (person_id)
     WHERE day <= DATE '2025-07-01' AND (day < birth_date OR day > deceased_date) IS NOT TRUE
 ),
@@ -12,3 +15,5 @@ FROM (
     FROM gaps
 )
 GROUP BY ALL
+UNION ALL
+SELECT person_id, 0, NULL, NULL, 0 FROM latest_patients ANTI JOIN contacts USING (person_id)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.times import written_date
+from chartloom.models.visits import encounters
 from chartloom.operators.records import condition_rows, latest_conditions, latest_patients
 
 
@@ -48,24 +49,32 @@ def eras(raw_conditions: DataFrame, max_gap_days: int) -> DataFrame:
 
 
 def observed_periods(
-    raw_conditions: DataFrame, raw_patients: DataFrame, as_of: date, max_gap_days: int
+    raw_conditions: DataFrame,
+    raw_patients: DataFrame,
+    files: DataFrame,
+    as_of: date,
+    max_gap_days: int,
 ) -> DataFrame:
     """The spans in which each patient was in care, so that no diagnosis can mean no illness.
 
-    Every day on which a condition began, ended or was recorded is a contact, unless it lies
-    outside the patient's life or after `as_of`. A longer silence than `max_gap_days` ends a period.
+    A contact is a day on which a visit in the bundle `files` began or ended, or a condition began,
+    ended or was recorded, unless it lies outside the patient's life or after `as_of`. A longer
+    silence than `max_gap_days` ends a period. A patient without any contact has an undated period 0.
     """
     recorded = written_date("recordeddate")
+    dated = condition_rows(raw_conditions, "person_id", "start_date", "end_date", recorded=recorded)
+    visit_days = "explode(array(visit_start_date, visit_end_date))"
     contacts = (
-        condition_rows(raw_conditions, "person_id", "start_date", "end_date", recorded=recorded)
-        .selectExpr("person_id", "explode(array(start_date, end_date, recorded)) AS day")
+        dated.selectExpr("person_id", "explode(array(start_date, end_date, recorded)) AS day")
+        .union(encounters(files).selectExpr("person_id", visit_days))
         .dropna()
         .distinct()
     )
+    patients = latest_patients(raw_patients, "birth_date", "death_date")
     life = F.coalesce("birth_date", "day"), F.least("death_date", F.lit(as_of))
     history = Window.partitionBy("person_id").orderBy("day")
-    return (
-        contacts.join(latest_patients(raw_patients, "birth_date", "death_date"), "person_id")
+    periods = (
+        contacts.join(patients, "person_id")
         .where(F.col("day").between(*life))
         .withColumn("after_silence", F.datediff("day", F.lag("day").over(history)) > max_gap_days)
         .withColumn("period_no", F.count_if("after_silence").over(history).cast("int") + 1)
@@ -76,6 +85,7 @@ def observed_periods(
             F.count("*").alias("contact_days"),
         )
     )
+    return patients.select("person_id").join(periods, "person_id", "left").fillna(0)
 
 
 def monthly_census(raw_conditions: DataFrame, as_of: date) -> DataFrame:

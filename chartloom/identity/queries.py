@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.identity import anonymity, linkage, match_model, versions
+from chartloom.identity import anonymity, linkage, match_model, pseudonyms, versions
+from chartloom.sources.scratch import new_path
 from chartloom.sources.snapshot import Data, read_tables
 from chartloom.sources.warehouse import stored
 
@@ -41,3 +42,10 @@ def patient_match_model(spark: SparkSession, data: Data) -> DataFrame:
 def anonymous_patient_counts(spark: SparkSession, data: Data, min_patients: int = 11) -> DataFrame:
     """Patients by birth year, gender and home, blurred until no group could identify a child."""
     return anonymity.anonymous_groups(*read_tables(spark, data, "raw_patients"), min_patients)
+
+
+def research_extract(spark: SparkSession, data: Data, secret: str = "study-2025") -> DataFrame:
+    """A trial release of persons and conditions under pseudonyms, with each one's dates moved."""
+    release = pseudonyms.Release(new_path(spark, "release"), new_path(spark, "release-key"))
+    release.write(*read_tables(spark, data, "raw_patients", "raw_conditions"), secret)
+    return release.read(spark)

@@ -7,6 +7,7 @@ a single report reads only the raw columns that it needs.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chartloom.models import definitions as models
 from chartloom.models.definitions import MODEL_OF_TABLE, MODELS, Model, derive
+from chartloom.models.measurements import Observations
 from chartloom.models.visits import visit_occurrences
 from chartloom.operators.projection import union_all
 from chartloom.plans.attempts import side_by_side
@@ -24,16 +26,18 @@ from chartloom.plans.publish import FolderDestination, publish
 from chartloom.sources.scratch import new_path, small_frame
 from chartloom.sources.snapshot import (
     RECENT_LOADS_FROM,
-    SNAPSHOT_DATE,
     Amended,
     Data,
     LoadedBefore,
     Sources,
     open_sources,
+    report_day,
 )
 from chartloom.sources.vocabulary_file import VocabularyRecords
 from chartloom.sources.warehouse import Warehouse, stored
 
+logger = logging.getLogger(__name__)
+
 
 def stage_patients(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Typed patient rows with plain column names."""
@@ -72,6 +76,16 @@ def build_visit_occurrence(
     return stored(visits, "visit_occurrence", output_dir)
 
 
+def build_measurement(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+    """The measurement table of the common clinical model, from the visit files' observations."""
+    sources, warehouse = open_sources(spark, data), Warehouse(spark, output_dir)
+    observations = Observations(sources.read("visit_files"))
+    quarantine = warehouse.quarantine("broken_visit_files")
+    if broken := quarantine.replace(observations.broken_files()):
+        logger.warning("%d visit files are no JSON object; see %s", broken, quarantine.path)
+    return stored(observations.measurements(sources.read("concept")), "measurement", warehouse.root)
+
+
 def condition_summary(
     spark: SparkSession, data: Data, output_dir: str | None = None
 ) -> DataFrame:
@@ -94,16 +108,18 @@ def condition_by_gender(
 
 
 def patient_demographics(
-    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Every person with gender, birth year and age."""
+    as_of = report_day(spark, data, as_of)
     return _rebuilt(models.PATIENT_DEMOGRAPHICS, spark, data, output_dir, as_of)
 
 
 def patient_age_distribution(
-    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """The number of persons at each age, the youngest first."""
+    as_of = report_day(spark, data, as_of)
     return _rebuilt(models.PATIENT_AGE_DISTRIBUTION, spark, data, output_dir, as_of)
 
 
@@ -132,9 +148,10 @@ def concept_insert_new(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def models_full_refresh(
-    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild all ten models and count the rows and distinct keys of each."""
+    as_of = report_day(spark, data, as_of)
     warehouse = _all_rebuilt(Warehouse(spark, output_dir), open_sources(spark, data), as_of)
 
     def size(model: Model) -> DataFrame:
@@ -150,9 +167,10 @@ def models_incremental_run(
     spark: SparkSession,
     data: Data,
     recent_from: date = RECENT_LOADS_FROM,
-    as_of: date = SNAPSHOT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Each model's rows before and after a run that adds the recent loads and the next release."""
+    as_of = report_day(spark, data, as_of)
     sources = open_sources(spark, data)
     warehouse = _all_rebuilt(Warehouse(spark), LoadedBefore(sources, recent_from), as_of)
 
@@ -174,9 +192,10 @@ def run_data_checks(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def publish_tables(
-    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession, data: Data, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Publish the ten models twice, and compare the second copy with its source."""
+    as_of = report_day(spark, data, as_of)
     warehouse = _all_rebuilt(Warehouse(spark), open_sources(spark, data), as_of)
     destination = FolderDestination(output_dir or new_path(spark, "published"))
     for _ in range(2):

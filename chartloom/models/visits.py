@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.clinical import bare_id
 from chartloom.functions.times import written_date
 from chartloom.operators.keyed import last_per_key
-from chartloom.operators.resources import ARRIVAL_ORDER, RESOURCE, bundle_entries
+from chartloom.operators.projection import select_once
+from chartloom.operators.resources import ARRIVAL_ORDER, RESOURCE, bundle_entries, entries_of_type
 from chartloom.sources.scratch import materialize
 
 
@@ -16,12 +17,7 @@ def visit_occurrences(files: DataFrame) -> DataFrame:
     """One row per encounter id, from its newest copy, with the distinct conditions found at it."""
     is_visit = F.col("declared_type") == "Encounter"
     referred_visit = bare_id(RESOURCE.at("encounter", "reference").text())
-    details = {
-        "person_id": bare_id(RESOURCE.at("subject", "reference").text()),
-        "visit_start_date": written_date(RESOURCE.at("period", "start").text()),
-        "visit_end_date": written_date(RESOURCE.at("period", "end").text()),
-        "visit_source_value": RESOURCE.at("type", 0, "text").text(),
-    }
+    details = _details()
     # Both kinds of entry are stored in one narrow table, so the bundles are parsed once.
     entries = materialize(
         bundle_entries(files)
@@ -45,3 +41,20 @@ def visit_occurrences(files: DataFrame) -> DataFrame:
         .select("visit_occurrence_id", *details, "batch_name", "conditions")
         .fillna({"conditions": 0})
     )
+
+
+def encounters(files: DataFrame) -> DataFrame:
+    """Every copy of an encounter that has an `id`, with its file, details and `visit_class`."""
+    origin = [name for name in files.columns if name != "bundle_json"]
+    copies = entries_of_type(files, "Encounter").where("broken_text IS NULL")
+    visit_class = RESOURCE.at("class", "code").text()
+    return select_once(copies, *origin, "entry_index", "id", visit_class=visit_class, **_details())
+
+
+def _details() -> dict[str, Column]:
+    return {
+        "person_id": bare_id(RESOURCE.at("subject", "reference").text()),
+        "visit_start_date": written_date(RESOURCE.at("period", "start").text()),
+        "visit_end_date": written_date(RESOURCE.at("period", "end").text()),
+        "visit_source_value": RESOURCE.at("type", 0, "text").text(),
+    }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.names import quoted
 from chartloom.operators.lookup import Lookup
 from chartloom.session import shuffle_width
+from chartloom.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -51,6 +52,23 @@ def top_per_key(
     return leading(rows, *key)
 
 
+def in_drawn_order(rows: DataFrame, key: Sequence[str], draw: Column, place: str) -> DataFrame:
+    """Number each key's rows from 0 in the column `place`, in the order of a 64-bit hash.
+
+    Ranges of the hash are numbered apart and then offset, so no task sorts a whole key.
+    """
+    group, parts = [*key, "_part"], shuffle_width(rows.sparkSession)
+    part = F.shiftright(F.shiftright("_draw", 32) * parts, 32)
+    drawn = materialize(rows.withColumn("_draw", draw).withColumn("_part", part))
+    so_far = F.sum("count").over(Window.partitionBy(*key).orderBy("_part"))
+    starts = drawn.groupBy(*group).count().select(*group, (so_far - F.col("count")).alias("_start"))
+    return (
+        drawn.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy("_draw")))
+        .join(starts, group)
+        .select(*rows.columns, (F.col("_start") + F.col(place) - 1).alias(place))
+    )
+
+
 def with_new_keys(rows: DataFrame, key: str, stored_keys: DataFrame) -> DataFrame:
     """The rows whose key is not among `stored_keys`: all their copies, and all null keys.
 

@@ -1,10 +1,10 @@
-"""Exact quantiles of whole days. A histogram of days is as small as a sketch and has no error."""
+"""Exact quantiles from histograms. Days and measured values repeat so often that these are small."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,20 +13,40 @@ def day_quantiles(rows: DataFrame, key: str, percents: Sequence[int], count: str
 
     A quantile is the least value that at least its percent of the rows do not exceed.
     """
-    group = Window.partitionBy(key)
-    histogram = (
-        rows.groupBy(key, "days")
-        .count()
-        .withColumn("so_far", F.sum("count").over(group.orderBy("days")))
-        .withColumn("total", F.sum("count").over(group))
-    )
     quantiles = [
         F.expr(f"min(days) FILTER (WHERE 100 * so_far >= {percent} * total) AS p{percent}_days")
         for percent in percents
     ]
-    return histogram.groupBy(key).agg(
+    return _histogram(rows, [key], "days").groupBy(key).agg(
         F.sum("count").alias(count),
         F.min("days").alias("min_days"),
         *quantiles,
         F.max("days").alias("max_days"),
     )
+
+
+def medians(rows: DataFrame, key: Sequence[str], value: str, **tests: Column) -> DataFrame:
+    """Per key, the `count` of rows, their `median`, and how many pass each named test.
+
+    The median of an even number of values is the mean of the middle two.
+    """
+    passing = [F.count_if(test).alias(name) for name, test in tests.items()]
+    lower, upper = (f"min({value}) FILTER (WHERE 2 * so_far {reach} total)" for reach in (">=", ">"))
+    return (
+        _histogram(rows, key, value, *passing)
+        .groupBy(*key)
+        .agg(
+            F.expr(f"({lower} + {upper}) / 2 AS median"),
+            *[F.sum(name).alias(name) for name in ("count", *tests)],
+        )
+    )
+
+
+def _histogram(rows: DataFrame, key: Sequence[str], value: str, *totals: Column) -> DataFrame:
+    group = Window.partitionBy(*key)
+    return (
+        rows.groupBy(*key, value)
+        .agg(F.count("*").alias("count"), *totals)
+        .withColumn("so_far", F.sum("count").over(group.orderBy(value)))
+        .withColumn("total", F.sum("count").over(group))
+    )

@@ -6,7 +6,7 @@ there and returns what it stored. `data` itself is never changed.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,13 @@ from chartloom.functions.times import wall_clock_literal
 from chartloom.operators.projection import union_all
 from chartloom.operators.resources import with_document
 from chartloom.plans.attempts import side_by_side
+from chartloom.plans.erasure import STORES, born_before, erase
+from chartloom.plans.ingest import ingest_each
 from chartloom.plans.loading import RawLoad
 from chartloom.plans.merges import CurrentConditions, CurrentPersons
 from chartloom.plans.recovery import catch_up, restore_unreadable
 from chartloom.plans.running_prevalence import RunningPrevalence
-from chartloom.plans.status import stored_counts
+from chartloom.plans.status import batch_contents, stored_counts
 from chartloom.plans.upkeep import (
     DEFAULT_PACKED_BYTES,
     pack_objects,
@@ -34,7 +36,9 @@ from chartloom.sources.snapshot import (
     RECENT_LOADS_FROM,
     SNAPSHOT_DATE,
     SNAPSHOT_TIME,
+    Amended,
     Data,
+    open_sources,
     read_tables,
     split_loads,
 )
@@ -87,8 +91,7 @@ def load_raw_conditions(
 
 def raw_schema_evolution(spark: SparkSession, data: Data) -> DataFrame:
     """Find the columns of the objects that wait to be loaded, and widen the raw tables by them."""
-    warehouse = trial_copy(spark, data, *INGEST_TABLES)
-    load = RawLoad(warehouse, _unloaded_batches(warehouse))
+    load = RawLoad(*_unloaded_batches(spark, data, *RAW_TABLES))
     added = {(kind, name) for kind in RAW_TABLES for name in load.widen(kind)}
     rows = [
         (
@@ -99,7 +102,7 @@ def raw_schema_evolution(spark: SparkSession, data: Data) -> DataFrame:
             column.batches,
             (column.resource_type, column.name) in added,
         )
-        for column in load.columns
+        for column in load.discovery.columns
     ]
     schema = (
         "raw_table STRING, column_name STRING, kind STRING, filled_objects BIGINT, "
@@ -201,16 +204,51 @@ def catch_up_finished_batches(
     return stored_counts(warehouse)
 
 
-def _unloaded_batches(warehouse: Warehouse) -> list[str]:
-    return warehouse.ledger.pending(Step.LOADED, warehouse.landing_zone.partitions())
+def ingest_side_by_side(
+    spark: SparkSession, data: Data, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Ingest all providers at once, as independent tasks, and count what each batch then holds."""
+    warehouse = trial_copy(spark, data, *INGEST_TABLES)
+    inbox = PackedInbox(*read_tables(spark, data, "bundle_files"))
+    return batch_contents(warehouse, ingest_each(warehouse, inbox, run_time))
+
+
+def erase_patients(spark: SparkSession, data: Data, adult_age: int = 18) -> DataFrame:
+    """Erase everyone who has come of age from all stores, and count each batch's rows."""
+    sources = open_sources(spark, data)
+    today = sources.today()
+    born = date(today.year - adult_age, today.month, 1) + timedelta(today.day - 1)
+    adults = born_before(sources.read("raw_patients"), sources.read("landed_objects"), born)
+    warehouse = trial_copy(spark, sources, *STORES, "concept")
+    schema = "store STRING, batch_name STRING, rows_before BIGINT, persons_erased BIGINT"
+    before = small_frame(spark, erase(warehouse, adults, today).batches, schema)
+    after = union_all(
+        warehouse.read(store).groupBy(F.lit(store).alias("store"), "batch_name").count()
+        for store in STORES
+    )
+    return before.join(after, ["store", "batch_name"], "left").selectExpr(
+        "store", "batch_name", "rows_before", "zeroifnull(count) AS rows_after", "persons_erased"
+    )
+
+
+def _unloaded_batches(
+    spark: SparkSession, data: Data, *resource_types: str
+) -> tuple[Warehouse, list[str]]:
+    """A trial copy of only the batches that wait to be loaded, and their names."""
+    sources = open_sources(spark, data)
+    loaded = sources.read("batch_tracking").where(Step.LOADED.is_done()).collect()
+    is_waiting = ~F.col("batch_name").isin([row.batch_name for row in loaded])
+    names = ["landed_objects", *[RAW_TABLES[resource_type] for resource_type in resource_types]]
+    waiting = {name: sources.read(name, all_columns=True).where(is_waiting) for name in names}
+    warehouse = trial_copy(spark, Amended(sources, waiting), *names)
+    return warehouse, sorted(warehouse.landing_zone.partitions())
 
 
 def _loaded(
     spark: SparkSession, data: Data, resource_type: str, shown: tuple[str, ...], load_date: date
 ) -> DataFrame:
     raw_table = RAW_TABLES[resource_type]
-    warehouse = trial_copy(spark, data, "landed_objects", "batch_tracking", raw_table)
-    batches = _unloaded_batches(warehouse)
+    warehouse, batches = _unloaded_batches(spark, data, resource_type)
     load = RawLoad(warehouse, batches, [resource_type])
     load.write_rows(resource_type, load_date)
     load.set_aside_unreadable(resource_type)

@@ -16,6 +16,7 @@ _REUSED = {
     "build_person": "chartloom.models",
     "build_condition_occurrence": "chartloom.models",
     "build_concept": "chartloom.models",
+    "build_measurement": "chartloom.models",
     "condition_summary": "chartloom.models",
     "condition_prevalence": "chartloom.models",
     "condition_by_gender": "chartloom.models",

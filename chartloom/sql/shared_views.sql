@@ -133,6 +133,36 @@ waiting_objects AS (
     WHERE batch_name NOT IN (FROM loaded_batches) AND resource_type IN ('patient', 'condition')
 ),
 
+-- The resources of both inboxes; only visit files have a file_id. Members are reversed as above.
+visit_resources AS (
+    SELECT file_id, batch_name, entry_index, doc ->> '$.resourceType' AS declared_type,
+        doc ->> '$.id' AS id, replace(doc ->> '$.subject.reference', 'urn:uuid:', '') AS person_id, doc
+    FROM (
+        SELECT *, entry -> '$.resource' AS resource,
+            '{' || array_to_string(list_reverse([to_json(member[1]) || ':' || coalesce(member[2], 'null')
+                FOR member IN list_zip(json_keys(resource), json_extract(resource, '$.*'))]), ',') || '}'
+                AS doc
+        FROM (
+            SELECT file_id, batch_name, unnest(elements) AS entry,
+                generate_subscripts(elements, 1) AS entry_index
+            FROM (
+                SELECT *, json_extract(try_cast(bundle_json AS JSON), '$.entry[*]') AS elements
+                FROM (FROM visit_files UNION ALL BY NAME FROM bundle_files)
+            )
+        )
+    )
+    WHERE json_type(doc, '$.id') = 'VARCHAR' AND id != ''
+),
+visits AS (
+    SELECT *, try_cast(regexp_extract(COLUMNS('^period_(start|end)$'),
+        '^(\d{4}-\d\d-\d\d)(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?$',
+        1) AS DATE) AS "\1_date"
+    FROM (
+        SELECT *, doc ->> '$.period.start' AS period_start, doc ->> '$.period.end' AS period_end
+        FROM visit_resources WHERE declared_type = 'Encounter'
+    )
+),
+
 -- What an ingest of all batches leaves behind.
 handled_batches AS (SELECT batch_name FROM bundle_files UNION SELECT batch_name FROM landed_objects),
 failed_batches AS (
