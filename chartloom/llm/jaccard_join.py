@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm import corpus
-from chartloom.llm.arrays import as_binaries, as_lists, by_text_bytes, flat_bytes, offsets_of, owners
+from chartloom.llm.arrays import (
+    as_binaries,
+    as_lists,
+    by_text_bytes,
+    flat_bytes,
+    offsets_of,
+    owners,
+)
 from chartloom.llm.minhash import Banding, ngram_hashes
 from chartloom.operators.graphs import connected_components
 from chartloom.operators.keyed import first_per_key
@@ -65,9 +72,8 @@ class JaccardJoin:
             )
         )
         self._nodes = materialize(_nodes(self._signed))
-        members = Lookup(_cell_members(self._nodes, cell_places), "digest")
-        self._cell_pairs = _cell_pairs(members.rows)
-        self._cells = Lookup(_cells(members.join(texts, "inner", self._signed), width), "cell")
+        members = Lookup(_with_partner_cells(_cell_members(self._nodes, cell_places)), "digest")
+        self._tiles = _tiles(members.join(texts, "inner", self._signed), width, self.banding)
 
     def pairs(self) -> DataFrame:
         """Each link between two different texts: `doc_id`, `other_id` and `jaccard`.
@@ -120,14 +126,8 @@ class JaccardJoin:
         return Lookup(classed.selectExpr("digest", "text_id", "n_links", *facts), "digest")
 
     def _verified(self, report: Callable[[_Tile], pa.RecordBatch], schema: str) -> DataFrame:
-        tiles = self._cells.join(self._cell_pairs, "inner", cell="other", members="others")
-        tiles = self._cells.join(tiles, "inner").selectExpr(
-            "concat(members, others) AS members", "size(members) AS split"
-        )
-        inside = self._cells.rows.selectExpr("members", "0 AS split")
         step = functools.partial(_verify, threshold=self._threshold, report=report)
-        # Few rows can stand for much work here, so they are spread before anything is compared.
-        return inside.unionByName(tiles).hint("rebalance").mapInArrow(step, schema)
+        return self._tiles.mapInArrow(step, schema)
 
 
 class _Tile(NamedTuple):
@@ -165,26 +165,31 @@ def _cell_members(nodes: DataFrame, cell_places: int) -> DataFrame:
     cells = members.groupBy("home").agg(F.ceil(places / cell_places).alias("cells"))
     cell = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "cells")).alias("cell")
     housed = Lookup(cells, "home").join(members, "inner")
-    return housed.select("digest", "node", "text_id", "copies", "buckets", cell)
+    return materialize(housed.select("digest", "node", "text_id", "copies", "buckets", cell))
 
 
-def _cell_pairs(members: DataFrame) -> DataFrame:
-    """Each two cells, `cell` and `other`, that have a bucket in common."""
+def _with_partner_cells(members: DataFrame) -> DataFrame:
+    """Replace each member's buckets by `partners`: the cells that share one with its cell."""
     in_bucket = members.select(F.explode("buckets").alias("bucket"), "cell").distinct()
-    met = in_bucket.join(in_bucket.withColumnRenamed("cell", "other"), "bucket")
-    return materialize(met.where("cell < other").select("cell", "other").distinct())
+    met = in_bucket.join(in_bucket.withColumnRenamed("cell", "partner"), "bucket")
+    partners = met.groupBy("cell").agg(F.collect_set("partner").alias("partners"))
+    return members.drop("buckets").join(partners, "cell")
 
 
-def _cells(member_texts: DataFrame, width: int) -> DataFrame:
-    fields = ["node", "text_id", "copies", "buckets"]
+def _tiles(member_texts: DataFrame, width: int, banding: Banding) -> DataFrame:
+    """A row with the `members` of each cell, and of each two partners. Only this shuffles sets."""
+    ids = ["cell", "node", "text_id", "copies"]
     rows = member_texts.where(F.col("doc_id").eqNullSafe(F.col("text_id")))
-    with_sets = rows.select("cell", *fields, "text").mapInArrow(
-        functools.partial(_add_sets, width=width),
-        "cell BIGINT, node BIGINT, text_id BIGINT, copies BIGINT, buckets ARRAY<BIGINT>, set BINARY",
+    with_sets = rows.select(*ids, "partners", "text").mapInArrow(
+        functools.partial(_add_sets, width=width, banding=banding),
+        f"{' BIGINT, '.join(ids)} BIGINT, partners ARRAY<BIGINT>, buckets BINARY, set BINARY",
+    )
+    return (
+        with_sets.withColumn("partner", F.explode("partners"))
+        .groupBy(F.least("cell", "partner"), F.greatest("cell", "partner"))
+        .agg(F.collect_set(F.struct(*ids, "buckets", "set")).alias("members"))
+        .select("members")
     )
-    # An id may be repeated with its text, and the node must still be a member only once.
-    once = first_per_key(with_sets, ["node"], ["cell"])
-    return once.groupBy("cell").agg(F.collect_list(F.struct(*fields, "set")).alias("members"))
 
 
 def _sign(
@@ -198,46 +203,45 @@ def _sign(
         yield sized.append_column("buckets", buckets)
 
 
-def _add_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _add_sets(
+    batches: Iterator[pa.RecordBatch], width: int, banding: Banding
+) -> Iterator[pa.RecordBatch]:
     for batch in by_text_bytes(batches, _BATCH_BYTES):
         hashes, offsets = ngram_hashes(pc.ascii_lower(batch["text"]), width)
+        buckets = as_binaries(banding.keys(hashes, offsets), np.arange(len(offsets)))
         sets = [np.unique(hashes[start:stop]) for start, stop in itertools.pairwise(offsets)]
         packed = as_binaries(np.concatenate(sets), offsets_of([len(found) for found in sets]))
-        yield batch.drop_columns("text").append_column("set", packed)
+        keyed = batch.drop_columns("text").append_column("buckets", buckets)
+        yield keyed.append_column("set", packed)
 
 
 def _verify(
     batches: Iterator[pa.RecordBatch], threshold: float, report: Callable[[_Tile], pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tiles = (
-            _compare(members.values, split, threshold)
-            for members, split in zip(batch["members"], batch["split"].to_pylist())
-        )
-        if reports := [report(tile) for tile in tiles]:
+        if reports := [report(_compare(members.values, threshold)) for members in batch["members"]]:
             yield pa.concat_batches(reports)
 
 
-def _compare(members: pa.StructArray, split: int, threshold: float) -> _Tile:
-    """Verify the candidates across `split`, or all candidates if that is 0."""
-    buckets = members.field("buckets")
-    bucket_offsets = offsets_of(buckets.value_lengths().to_numpy())
-    side = np.arange(len(members)) < split if split else np.arange(len(members))
-    is_candidate = _overlaps(buckets.flatten().to_numpy(), bucket_offsets) > 0
-    is_candidate &= side[:, None] != side
+def _compare(members: pa.StructArray, threshold: float) -> _Tile:
+    """Verify the candidates between two cells, or within one."""
+    cells = members.field("cell").to_numpy()
+    side = cells if (cells != cells[0]).any() else np.arange(len(members))
+    is_candidate = (side[:, None] != side) & (_overlaps(members.field("buckets")) > 0)
 
-    data, offsets = flat_bytes(members.field("set"))
-    common, sizes = _overlaps(data.view(np.uint64), offsets // 8), np.diff(offsets) // 8
+    sets = members.field("set")
+    common, sizes = _overlaps(sets), pc.binary_length(sets).to_numpy() // 8
     jaccard = common / (sizes[:, None] + sizes - common)
     return _Tile(members, jaccard * (is_candidate & (jaccard >= threshold)))
 
 
-def _overlaps(items: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many items each two different sets have in common."""
-    _, numbers, holders = np.unique(items, return_inverse=True, return_counts=True)
+def _overlaps(sets: pa.Array) -> np.ndarray:
+    """How many 64-bit items each two different sets have in common."""
+    data, offsets = flat_bytes(sets)
+    _, numbers, holders = np.unique(data.view(np.uint64), return_inverse=True, return_counts=True)
     is_shared, width = holders[numbers] > 1, np.count_nonzero(holders > 1)
-    rows, columns = owners(offsets)[is_shared], np.cumsum(holders > 1)[numbers[is_shared]] - 1
-    overlaps = np.zeros((len(offsets) - 1,) * 2)
+    rows, columns = owners(offsets // 8)[is_shared], np.cumsum(holders > 1)[numbers[is_shared]] - 1
+    overlaps = np.zeros((len(sets), len(sets)))
     for first in range(0, width, _MATRIX_COLUMNS):
         inside = (columns >= first) & (columns < first + _MATRIX_COLUMNS)
         holds = np.zeros((len(overlaps), min(_MATRIX_COLUMNS, width - first)), np.float32)

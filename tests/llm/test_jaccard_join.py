@@ -70,6 +70,8 @@ def test_a_group_cut_into_many_cells_loses_no_link(spark):
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     words = [f"w{n}" for n in range(14)]
     rows = [*odd_rows(), (20, " ".join(words)), (21, " ".join(words[:12])), (22, "w0 w1")]
+    # One more repeat of a linked row, at the far end and so in another partition.
+    rows.append(rows[0])
     docs = frame(spark, rows)
     join = JaccardJoin(docs)
     expected = list(classes_of(rows))
