@@ -1,4 +1,4 @@
-"""Scoring texts by prediction by partial matching (Cleary and Witten, 1984), beside a word baseline.
+"""Scoring texts by prediction by partial matching (Cleary and Witten, 1984), and by their words.
 
 The model is a trie of byte contexts, read backwards from the byte to predict. A byte is coded in
 the longest context that has seen it. Each longer one first codes an escape, estimated by method D,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartloom.llm.packing import best_fit, pack_sequences
 from tests.llm.samples import frame, odd_rows, words_of
 
-PIECES = st.lists(st.tuples(st.integers(1, 10), st.sampled_from([1, 2]), st.sampled_from([0, 1, 2])))
+PIECES = st.lists(st.tuples(st.integers(1, 10), st.integers(1, 2), st.integers(0, 2)))
 
 
 def sequences_of(pieces, capacity):
