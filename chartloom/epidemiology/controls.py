@@ -47,7 +47,8 @@ def matched_pairs(
         .dropna()
     )
     seated = materialize(in_drawn_order(patients, _STRATUM, draw("seat", "person_id"), "seat"))
-    starts = materialize(condition_rows(raw_conditions, "person_id", "code", "start_date").distinct())
+    conditions = condition_rows(raw_conditions, "person_id", "code", "start_date")
+    starts = materialize(conditions.distinct())
     diagnosed = starts.select("person_id", "code").distinct().join(seated, "person_id")
     cases = cases.join(seated.drop("seat"), "person_id")
     queued = in_drawn_order(cases, _STUDY, draw("case", "code", "person_id"), "turn")

@@ -59,7 +59,7 @@ def observed_periods(
 
     A contact is a day on which a visit in the bundle `files` began or ended, or a condition began,
     ended or was recorded, unless it lies outside the patient's life or after `as_of`. A longer
-    silence than `max_gap_days` ends a period. A patient without any contact has an undated period 0.
+    silence than `max_gap_days` ends a period. A patient without contact has an undated period 0.
     """
     recorded = written_date("recordeddate")
     dated = condition_rows(raw_conditions, "person_id", "start_date", "end_date", recorded=recorded)

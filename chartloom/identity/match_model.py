@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from chartloom.functions.documents import Json
 from chartloom.identity.linkage import linked_groups, name_parts, tidy
 from chartloom.operators.edit_distance import close_texts
+from chartloom.operators.keyed import top_per_key
 from chartloom.operators.lookup import Lookup
 from chartloom.operators.records import latest_patients
 from chartloom.sources.scratch import materialize, materialize_counted, small_frame
 
 # Two records are candidates if, for any rule, they are equal in the first fields and at most two
 # edits apart in the last. Records that a rule cannot tell apart form a group, and are compared with
-# its representative and those of close groups. The last rule splits what the others leave together.
+# the first few of it and of each close group. So a household yields all its pairs, while those of a
+# placeholder grow only with its records. The last rule splits what the others leave together.
 CANDIDATE_RULES = (
     (("birth_date",), "full_name"),
     (("phone",), "given"),
@@ -35,6 +37,7 @@ CANDIDATE_RULES = (
     (("birth_date", "contact"), "full_name"),
 )
 _MAX_EDITS = 2
+_REPRESENTATIVES = 4
 
 _SPELLED_FIELDS = ("given", "family", "birth_date")
 _FIELDS = (*_SPELLED_FIELDS, "gender", "address", "phone", "birth_order")
@@ -143,34 +146,49 @@ def _with_rarities(profiles: DataFrame, patients: int) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
+    """Pairs `a` and `b`. Of records equal in every field, all but a few meet only the first."""
+    # The id comes first, so that records compare by it.
+    record = F.struct("id", *profiles.drop("id").columns).alias("record")
+    records = profiles.select(record, F.struct(*_FIELDS).alias("fields"))
+    leaders = _representatives(records, "fields")
+    firsts = Lookup(leaders.where("place = 1").selectExpr("fields", "record AS other"), "fields")
+    equals = firsts.join(records.where(F.coalesce("record.given", "record.family").isNotNull()))
+    return (
+        _lookalikes(leaders.select("record.*"))
+        .union(equals.select("record", "other"))
+        .where("record.id != other.id")
+        .selectExpr("least(record, other) AS a", "greatest(record, other) AS b")
+    )
+
+
+def _lookalikes(profiles: DataFrame) -> DataFrame:
     rules = [
         F.struct(F.concat(F.lit(f"{number}:"), *equal).alias("block"), F.col(close).alias("text"))
         for number, (equal, close) in enumerate(CANDIDATE_RULES)
     ]
-    record = F.struct("*").alias("record")
-    members = profiles.select(record, F.explode(F.array(*rules)).alias("group")).where(
-        "group.block IS NOT NULL AND group.text IS NOT NULL"
-    )
-    groups = materialize(members.groupBy("group").agg(F.min("record").alias("representative")))
+    members = profiles.select(
+        F.struct("*").alias("record"), F.explode(F.array(*rules)).alias("group")
+    ).where("group.block IS NOT NULL AND group.text IS NOT NULL")
+    leaders = _representatives(members, "group")
+    groups = leaders.where("place = 1")
     # Most phones and addresses belong to one group, which needs no search.
     shared = Lookup(groups.groupBy("group.block").count().where("count > 1"), "block")
     close = close_texts(shared.join(groups.select("group.*"), "left_semi"), _MAX_EDITS)
     one, other = (f"named_struct('block', block, 'text', text_{side})" for side in "ab")
     neighbours = close.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (near, group)")
     to_meet = (
-        neighbours.join(groups, "group")
-        .selectExpr("near AS group", "representative")
-        .union(groups)
+        neighbours.join(leaders, "group")
+        .selectExpr("near AS group", "record")
+        .union(leaders.select("group", "record"))
         .groupBy("group")
-        .agg(F.collect_list("representative").alias("representatives"))
-    )
-    return (
-        Lookup(to_meet, "group")
-        .join(members, "inner")
-        .selectExpr("record", "explode(representatives) AS other")
-        .where("record.id != other.id")
-        .selectExpr("least(record, other) AS a", "greatest(record, other) AS b")
+        .agg(F.collect_list("record").alias("others"))
     )
+    met = Lookup(to_meet, "group").join(members, "inner")
+    return met.selectExpr("record", "explode(others) AS other")
+
+
+def _representatives(records: DataFrame, group: str) -> DataFrame:
+    return materialize(top_per_key(records, [group], ["record.id"], _REPRESENTATIVES, "place"))
 
 
 def _random_pairs(profiles: DataFrame, patients: int) -> DataFrame:
@@ -183,10 +201,12 @@ def _random_pairs(profiles: DataFrame, patients: int) -> DataFrame:
 
 def _compared(pairs: DataFrame) -> DataFrame:
     """How each pair agrees. A linked group's pairs together weigh as much as one chain of links."""
+    rarities = [F.expr(f"if(a.{f} = b.{f}, a.{f}_rarity, 0)") for f in _WEIGHED_BY_RARITY]
     return pairs.select(
         F.expr("a.id AS id_a"),
         F.expr("b.id AS id_b"),
         *map(_agreement, _FIELDS),
+        F.round(sum(rarities)).cast("int").alias("rarity"),
         F.expr("if(a.master_id = b.master_id, 2 / a.group_size, 0) AS link_weight"),
     )
 

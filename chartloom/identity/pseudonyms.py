@@ -33,7 +33,8 @@ class Release:
         spark = raw_patients.sparkSession
         if not secret:
             raise ValueError("without a secret anyone could work out the pseudonyms")
-        if f"{Folder(spark, self.key_folder).path}/".startswith(f"{Folder(spark, self.folder).path}/"):
+        released, key = (f"{Folder(spark, path).path}/" for path in (self.folder, self.key_folder))
+        if key.startswith(released):
             raise ValueError("the key must be kept apart from the release")
 
         def digest(kind: str, id: str) -> Column:
@@ -51,8 +52,8 @@ class Release:
             "person_key", "gender_concept_id", "year(birth_date - shift) AS year_of_birth"
         ).sortWithinPartitions("person_key").write.parquet(f"{self.folder}/person")
 
-        conditions = latest_conditions(raw_conditions, "person_id", "code", "start_date", "end_date")
-        left_out = Observation()
+        fields = ("person_id", "code", "start_date", "end_date")
+        conditions, left_out = latest_conditions(raw_conditions, *fields), Observation()
         (
             persons.join(conditions, "left", condition_persons(raw_conditions))
             .observe(left_out, F.expr("count_if(person_key IS NULL) AS conditions"))

@@ -1,8 +1,8 @@
 """Suggesting the diagnoses that a patient is most likely to get next.
 
 A code's score is its share of all histories, raised by how much more common it is among the people
-who share each of the patient's codes. A rise is shrunk by how unsure it is. The best codes of all are
-always among the raised ones and the most common ones still lacking.
+who share each of the patient's codes. A rise is shrunk by how unsure it is. The best codes of all
+are always among the raised ones and the most common ones still lacking.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from chartloom.sources.scratch import materialize
 
 
 class Observations:
-    """The observations of some visit files, and the broken ones among these. Each is parsed once."""
+    """The observations of some visit files, and the broken files. Each file is parsed once."""
 
     def __init__(self, visit_files: DataFrame):
         effective = F.coalesce(

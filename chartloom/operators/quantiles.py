@@ -1,4 +1,4 @@
-"""Exact quantiles from histograms. Days and measured values repeat so often that these are small."""
+"""Exact quantiles from histograms. Days and measured values repeat, so these are small."""
 
 from __future__ import annotations
 
@@ -31,7 +31,8 @@ def medians(rows: DataFrame, key: Sequence[str], value: str, **tests: Column) ->
     The median of an even number of values is the mean of the middle two.
     """
     passing = [F.count_if(test).alias(name) for name, test in tests.items()]
-    lower, upper = (f"min({value}) FILTER (WHERE 2 * so_far {reach} total)" for reach in (">=", ">"))
+    lower = f"min({value}) FILTER (WHERE 2 * so_far >= total)"
+    upper = f"min({value}) FILTER (WHERE 2 * so_far > total)"
     return (
         _histogram(rows, key, value, *passing)
         .groupBy(*key)

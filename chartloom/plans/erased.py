@@ -39,8 +39,9 @@ class ErasedPersons:
 
     def marked(self, rows: DataFrame, store: str) -> DataFrame:
         """Add `_erased`, which stands for a row's person if they were erased and else is null."""
-        listed = Lookup(self._table.read().distinct().withColumn("_erased", F.col("_owner")), "_owner")
-        return listed.join(select_once(rows, "*", _owner=F.sha2(owner(store), 256)))
+        listed = self._table.read().distinct().withColumn("_erased", F.col("_owner"))
+        owned = select_once(rows, "*", _owner=F.sha2(owner(store), 256))
+        return Lookup(listed, "_owner").join(owned)
 
     def removed_from(self, rows: DataFrame, store: str = "landed_objects") -> DataFrame:
         if not self._table.exists():

@@ -68,7 +68,7 @@ def erase(warehouse: Warehouse, person_ids: DataFrame, as_of: date | None = None
     conditions = warehouse.read("landed_objects").where("resource_type = 'condition'")
     count = unchecked.replace(rejected_objects(conditions).select("object_path", "batch_name"))
     if count:
-        logger.warning("%d unreadable conditions could not be checked; see %s", count, unchecked.path)
+        logger.warning("%d unreadable conditions went unchecked; see %s", count, unchecked.path)
     return ErasureReport(batches, count)
 
 

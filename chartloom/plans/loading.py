@@ -58,7 +58,8 @@ class RawLoad:
     def discovery(self) -> Discovery:
         """The flattened columns of all the objects to load."""
         tables = [self._raw_table(resource_type) for resource_type in RAW_TABLES]
-        found = discover_columns(self._objects, {n for table in tables for n in table.schema().names})
+        stored_names = {name for table in tables for name in table.schema().names}
+        found = discover_columns(self._objects, stored_names)
         for batch in found.overflowing_batches:
             logger.warning("batch %s has too many fields; they are in %s", batch, OVERFLOW_COLUMN)
         return found

@@ -45,7 +45,8 @@ class FolderDestination:
 
     def replace(self, model: Model, rows: DataFrame) -> None:
         written = Observation()
-        named = rows.observe(written, F.count("*").alias("n")).withColumn("table", F.lit(model.table))
+        counted = rows.observe(written, F.count("*").alias("n"))
+        named = counted.withColumn("table", F.lit(model.table))
         writer = named.write.partitionBy("table").option("partitionOverwriteMode", "dynamic")
         writer.save(self.root, self.format, "overwrite", **self.options)
         if not written.get["n"]:

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyarrow import fs
 
 _BYTES_PER_BATCH = 16 << 20
+_QUALIFIED_PATH = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
 
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
     """The file system of a fully qualified Hadoop path, and the path on it."""
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", root, re.DOTALL).groups("")
+    scheme, authority, path = _QUALIFIED_PATH.fullmatch(root).groups("")
     if scheme == "file":
         return fs.LocalFileSystem(), path
     return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")

@@ -126,7 +126,7 @@ class Table:
             if name.startswith(f"{column}=")
         }
 
-    def _leaves(self, values: tuple[str, ...], folder: str) -> Iterator[tuple[tuple[str, ...], str]]:
+    def _leaves(self, values: tuple[str, ...], folder: str) -> Iterator[tuple[tuple, str]]:
         """The innermost partitions below one, each with all its values."""
         if len(values) == len(self.partition_by):
             yield values, folder

@@ -179,7 +179,8 @@ new_objects AS (
 ingested_rows AS (
     SELECT batch_name, resource_type, doc ->> '$.id' AS id, doc ->> '$.gender' AS gender,
         doc ->> '$.birthDate' AS birthdate, doc ->> '$.subject.reference' AS subject_reference,
-        doc ->> '$.onsetDateTime' AS onsetdatetime, doc ->> '$.code.coding[0].code' AS code
+        doc ->> '$.onsetDateTime' AS onsetdatetime, doc ->> '$.code.coding[0].code' AS code,
+        doc ->> '$.meta.versionId' AS meta_versionid
     FROM (
         SELECT batch_name, resource_type, doc FROM new_objects
         UNION ALL SELECT batch_name, resource_type, doc FROM waiting_objects

@@ -1,7 +1,7 @@
 """Builders of small inputs. Every patient, name and diagnosis in the tests is made up."""
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,6 +52,10 @@ def rows_of(rows, *columns):
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def day(number):
+    return date(2020, 1, 1) + timedelta(number)
+
+
 def coding(*codes, system="terms"):
     return json.dumps([{"system": system, "code": code} for code in codes])
 

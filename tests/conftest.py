@@ -9,7 +9,7 @@ from chartloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from chartloom.session import build_session, settings_applied
 from chartloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.builders import write_snapshot
+from tests.builders import rows_of, write_snapshot
 
 # Settings that make every join take the way that it takes with large tables.
 NOTHING_IS_SMALL = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -51,3 +51,14 @@ def warehouse(spark, tmp_path):
 def nothing_is_small(spark):
     with settings_applied(spark, NOTHING_IS_SMALL):
         yield
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """A function that gives a query's sorted rows on the tables that it is passed."""
+
+    def run(query, *columns, **tables):
+        data = write_snapshot(tmp_path_factory.mktemp("given"), **tables)
+        return rows_of(query(spark, data), *columns)
+
+    return run

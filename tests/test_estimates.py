@@ -1,13 +1,16 @@
 """Estimates and approximate searches, against exact answers."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from chartloom.epidemiology.queries import approx_condition_prevalence, approx_patient_rollup
+from chartloom.patterns.communities import code_communities
+from chartloom.patterns.cooccurrence import associations
 from chartloom.patterns.queries import comorbidity_communities, similar_patients
+from chartloom.sources.scratch import small_frame
 from chartloom.sql import with_shared_views
 from tests.builders import raw_condition, write_snapshot
 from tests.compare import run_sql
@@ -91,4 +94,26 @@ def test_a_code_without_ties_joins_its_patients_community(spark, tmp_path):
     folder = write_snapshot(tmp_path, raw_conditions=[raw_condition("c", *pair) for pair in held])
 
     found = {row.code: row for row in comorbidity_communities(spark, folder).collect()}
-    assert found["rare"][1:] == (found["B0"].community, 9, 3, None)
+    assert found["rare"][1:] == (found["B0"].community, 9, 3, None, pytest.approx(0.5, abs=0.01))
+
+
+def test_communities_settle_where_no_code_can_raise_the_modularity(spark):
+    rng = random.Random(7)
+    pairs = [sorted(map(str, rng.sample(range(40), 2))) for _ in range(90)]
+    rows = [(f"{n}-{copy}", pair) for n, pair in enumerate(pairs) for copy in range(5 + n % 4)]
+    sets = small_frame(spark, rows, "person_id STRING, codes ARRAY<STRING>")
+    ties = associations(sets, 5).selectExpr("code", "other", "ceil(10 * z_score)").collect()
+    total = sum(tie[2] for tie in ties)
+
+    def modularity(labels):
+        volumes = Counter()
+        for code, _, weight in ties:
+            volumes[labels[code]] += weight / total
+        inside = sum(weight for code, other, weight in ties if labels[code] == labels[other])
+        return inside / total - sum(volume**2 for volume in volumes.values())
+
+    found = code_communities(sets, 5).collect()
+    labels = {row.code: row.community for row in found}
+    assert found[0].modularity == pytest.approx(modularity(labels))
+    best_move = max(modularity(labels | {code: labels[other]}) for code, other, _ in ties)
+    assert best_move <= modularity(labels) + 1e-12

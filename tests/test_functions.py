@@ -3,8 +3,10 @@
 import json
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from chartloom import session
 from chartloom.functions import times
 from chartloom.functions.clinical import bare_id, first_code, gender_concept, status_concept
 from chartloom.functions.documents import Json, is_one_object, parse_framed
@@ -59,6 +61,22 @@ def test_first_code(spark):
     check(spark, first_code("x"), cases)
 
 
+def test_a_coding_with_anything_after_it_has_no_code(spark):
+    leftovers = [",1", ',"x":1', "]", "}", "]}", " x"]
+    check(spark, first_code("x"), {'[{"code":"A"}]' + rest: None for rest in leftovers})
+
+
+def test_a_numeric_code_keeps_its_digits(spark):
+    codes = ["250.00", "250.10", "250.1", "250", "-0.50"]
+    check(spark, first_code("x"), {f'[{{"code": {code} }}]': code for code in codes})
+
+
+def test_a_session_that_would_garble_accents_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(session, "_keeps_accents", lambda spark: False)
+    with pytest.raises(RuntimeError, match="UTF-8"):
+        session.prepare(spark)
+
+
 def test_the_usual_coding_reads_the_same_after_any_one_change(spark):
     # Made up, and then corrupted in every place.
     usual = '[{"system": "s", "code": "é1", "display": "a \\"b\\""}, {"system":"t","code":"2"}]'

@@ -188,7 +188,8 @@ def test_files_land_whatever_they_are_called(warehouse, ingest):
 @pytest.mark.parametrize("millions", [19, 21])
 def test_a_huge_attachment_lands_and_loads_whole(warehouse, ingest, millions):
     photo = [{"data": 'é\\"' + "x" * millions * 1_000_000}]
-    assert not ingest({"A/1.json": bundle(patient("p", photo=photo, gender="x"))}).run().failed_batches
+    report = ingest({"A/1.json": bundle(patient("p", photo=photo, gender="x"))}).run()
+    assert not report.failed_batches
     loaded = warehouse.source("raw_patients").read().selectExpr("gender", "length(photo)")
     expected = json.dumps(photo, ensure_ascii=False, separators=(",", ":"))
     assert rows_of(loaded) == [("x", len(expected))]
@@ -197,8 +198,10 @@ def test_a_huge_attachment_lands_and_loads_whole(warehouse, ingest, millions):
 def test_a_batch_with_too_many_fields_is_kept_whole_and_holds_up_no_other(warehouse, ingest):
     wide = patient("w", gender="x", **{f"key{n}": n for n in range(MAX_COLUMNS + 1)})
     report = ingest({"Wide/1.json": bundle(wide), "B/1.json": bundle(patient("b", new="y"))}).run()
-    assert (report.load.loaded_batches, report.load.overflowing_batches) == (["B", "Wide"], ["Wide"])
-    sound, overflowed = rows_of(warehouse.source("raw_patients").read(), "new", "gender", "unflattened")
+    assert report.load.loaded_batches == ["B", "Wide"]
+    assert report.load.overflowing_batches == ["Wide"]
+    patients = warehouse.source("raw_patients").read()
+    sound, overflowed = rows_of(patients, "new", "gender", "unflattened")
     assert sound == ("y", None, None)
     assert overflowed[1] == "x" and json.loads(overflowed[2]) == wide
 

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartloom.identity.queries import patient_match_model
-from chartloom.learning import queries
+from chartloom.learning import queries, text_codes
+from chartloom.sources.scratch import small_frame
 from chartloom.sql import statements, with_shared_views
 from tests.builders import raw_condition, raw_patient, rows_of, write_snapshot
 from tests.compare import assert_same_rows, run_sql
@@ -188,12 +189,14 @@ def child(id, family, born, phone, **columns):
 def test_equal_records_meet_a_representative_and_a_common_phone_weighs_less(spark, tmp_path):
     link = json.dumps([{"other": {"reference": "urn:uuid:known"}}])
     rows = [child(f"p{n}", "Doe", "1900-01-01", "000") for n in range(1000)]
-    rows += [child("known", "Elm", "2020-01-01", "7"), child("k", "Elm", "2020-01-01", "7", link=link)]
+    rows += [child("known", "Elm", "2020-01-01", "7")]
+    rows += [child("k", "Elm", "2020-01-01", "7", link=link)]
     rows += [child(f"clinic{n}", "Birch", "2021-01-01", "000") for n in range(2)]
     rows += [child(f"home{n}", "Willow", "2022-02-02", "1-2") for n in range(2)]
     scores = patient_match_model(spark, write_snapshot(tmp_path, raw_patients=rows)).toPandas()
 
-    assert len(scores) < 1010
+    # To the first placeholder, among its next three, from these four to the clinic, and two pairs.
+    assert len(scores) == 999 + 3 + 4 * 2 + 2
     assert {*scores.id_a, *scores.id_b} >= {f"p{n}" for n in range(1000)}
     assert set(scores.phone_agreement) == {"same"}
     probability = scores.set_index(["id_a", "id_b"]).match_probability
@@ -203,7 +206,9 @@ def test_equal_records_meet_a_representative_and_a_common_phone_weighs_less(spar
 @pytest.mark.parametrize("children", [1, 199, 200])
 def test_the_burden_is_learnt_from_any_number_of_children(spark, tmp_path, children):
     patients = [raw_patient(f"p{n}", birthdate=f"{2008 + n % 5}-01-01") for n in range(children)]
-    conditions = [raw_condition(f"c{n}", f"p{n // 9}", "A", "2023-05-01") for n in range(9 * children)]
+    conditions = [
+        raw_condition(f"c{n}", f"p{n // 9}", "A", "2023-05-01") for n in range(9 * children)
+    ]
     data = write_snapshot(tmp_path, raw_patients=patients, raw_conditions=conditions)
     # Every child's own rate is below one a year, so only learning can come near nine.
     assert queries.next_year_burden(spark, data).where("predicted_conditions < 8").isEmpty()
@@ -218,6 +223,15 @@ def test_a_forecast_reads_every_earlier_year(spark, tmp_path):
     conditions = [raw_condition(f"n{n}", "p", "AB"[n % 2], "2023-01-01") for n in range(600)]
     conditions += [raw_condition(f"o{n}", "p", "A", "2014-01-01") for n in range(2000)]
     conditions += [raw_condition(f"x{n}", "p", "B", "1990-01-01") for n in range(2000)]
-    forecast = queries.monthly_case_forecast(spark, write_snapshot(tmp_path, raw_conditions=conditions))
+    data = write_snapshot(tmp_path, raw_conditions=conditions)
+    forecast = queries.monthly_case_forecast(spark, data)
     january = dict(rows_of(forecast.where("month(month_start) = 1"), "code", "forecast_cases"))
     assert january["A"] < january["B"]
+
+
+def test_the_clues_of_a_long_text_grow_only_with_its_length(spark):
+    def clue_bytes(words):
+        text = small_frame(spark, [(" ".join(map(str, range(words))), 1)], "wording STRING, id INT")
+        return text_codes._clues(text, "id").toArrow().nbytes
+
+    assert clue_bytes(8_000) < 2.2 * clue_bytes(4_000)

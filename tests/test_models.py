@@ -180,7 +180,8 @@ def test_a_catalog_gets_tables_with_comments(spark, built):
 @pytest.mark.parametrize("kind", ["folder", "catalog"])
 def test_a_write_that_breaks_off_leaves_the_published_table(spark, tmp_path, kind):
     spark.sql("CREATE DATABASE IF NOT EXISTS kept")
-    destination = FolderDestination(str(tmp_path)) if kind == "folder" else CatalogDestination("kept")
+    kinds = {"folder": FolderDestination(str(tmp_path)), "catalog": CatalogDestination("kept")}
+    destination = kinds[kind]
     destination.replace(models.PERSON, spark.range(2))
     failing = spark.range(0, 9, 1, 3).selectExpr("if(id < 8, id, raise_error('stopped')) AS other")
     with pytest.raises(Exception, match="stopped"):

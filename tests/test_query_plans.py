@@ -75,7 +75,12 @@ def test_a_large_lookup_shuffles_each_side_once(spark, plan_of):
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     "name",
-    ["orphan_conditions", "top_conditions_by_onset_age", "yearly_incidence", "condition_plausibility"],
+    [
+        "orphan_conditions",
+        "top_conditions_by_onset_age",
+        "yearly_incidence",
+        "condition_plausibility",
+    ],
 )
 def test_a_join_to_many_patients_reads_the_conditions_once(spark, awkward_dir, plan_of, name):
     assert plan_of(all_queries()[name](spark, awkward_dir)).count("subject_reference:string") == 1

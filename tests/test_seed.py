@@ -72,3 +72,8 @@ def test_a_new_release_replaces_the_old_one(spark, warehouse, tmp_path):
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="lacks the header"):
         read(spark, tmp_path / "v.csv", ["id,name", "1,a"])
+
+
+def test_a_repeated_header_is_a_rejected_record(spark, warehouse, tmp_path):
+    records = read(spark, tmp_path / "twice.csv", [CSV_HEADER, "1,,,,,,,,,", CSV_HEADER])
+    assert seed(warehouse, records) == SeedReport(accepted=1, rejected=1)

@@ -2,7 +2,6 @@
 
 import hashlib
 from collections import Counter
-from datetime import date, timedelta
 
 import pytest
 
@@ -11,6 +10,7 @@ from chartloom.identity.pseudonyms import Release
 from chartloom.models.queries import build_measurement
 from tests.builders import (
     bundle,
+    day,
     encounter,
     frame,
     observation,
@@ -22,18 +22,14 @@ from tests.builders import (
 )
 
 TEST = {"concept_code": "T", "domain_id": "Measurement", "standard_concept": "S"}
-CONCEPTS = [TEST | {"concept_id": 8}, TEST | {"concept_id": 7}, {"concept_id": 1, "concept_code": "T"}]
-
-
-def day(number):
-    return date(2020, 1, 1) + timedelta(number)
+CONCEPTS = [TEST | {"concept_id": id} for id in (8, 7)] + [{"concept_id": 1, "concept_code": "T"}]
 
 
 def test_measurements_of_panels_first_copies_and_broken_files(spark, tmp_path, warehouse):
     parts = [{"valueString": "high"}, {"valueQuantity": {"value": 1e3}}]
     files = [
         visit_file(2, bundle(observation("o", "p", day(0), 2))),
-        visit_file(1, bundle(observation("o", "p", day(0), 1), observation("text", "p", "2020", "5"))),
+        visit_file(1, bundle(observation("o", "p", day(0), 1), observation("t", "p", "2020", "5"))),
         visit_file(3, bundle(observation("o", "p", day(1), 9, component=parts)), batch="B"),
         # A made-up file that is cut off.
         visit_file(4, '{"entry": ['),
@@ -83,7 +79,7 @@ def test_the_latest_result_of_the_thirty_days_before_a_diagnosis(spark, tmp_path
         tmp_path,
         visit_files=[visit_file(1, bundle(*results))],
         concept=CONCEPTS,
-        raw_conditions=[raw_condition(id + str(n), id, "A", day(n)) for id in "pqr" for n in (40, 45)],
+        raw_conditions=[raw_condition("c", id, "A", day(n)) for id in "pqr" for n in (40, 45)],
     )
     assert rows_of(queries.lab_results_at_diagnosis(spark, data)) == [("A", 7, "u", 2, 3.0, 0, 1)]
 
@@ -97,7 +93,8 @@ def test_controls_are_eligible_used_once_and_equally_likely(spark, tmp_path):
     conditions = [row for person in ("g0", "g1") for row in confirmed(person, "scarce")]
     conditions += [raw_condition(f"h{n}", "g2", f"h{n}", day(n)) for n in (34, 35, 399, 400)]
     for code in map(str, range(300)):
-        conditions += confirmed("p0", code) + confirmed("p1", code) + [raw_condition(code, "p2", code)]
+        conditions += confirmed("p0", code) + confirmed("p1", code)
+        conditions.append(raw_condition(code, "p2", code))
 
     def pairs(name, conditions, patients):
         data = write_snapshot(tmp_path / name, raw_patients=patients, raw_conditions=conditions)
