@@ -94,7 +94,7 @@ class Lexicon:
             for texts in batches:
                 yield pa.array([matcher.density(text.as_py()) for text in texts], pa.float64())
 
-        return F.arrow_udf(measure, "double")(text)
+        return F.arrow_udf(measure, "double")(F.make_valid_utf8(text))
 
 
 class Matcher:
@@ -168,7 +168,8 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     Otherwise every word of a much copied toxic text would look like a marker.
     """
     schema = "label INT, text STRING, fingerprint BIGINT, buckets ARRAY<BIGINT>"
-    folded = labelled.select("label", "text").mapInArrow(_fold_examples, schema)
+    decodable = labelled.select("label", F.make_valid_utf8("text").alias("text"))
+    folded = decodable.mapInArrow(_fold_examples, schema)
     examples = materialize(folded.withColumn("row", F.monotonically_increasing_id()))
     firsts = (
         examples.select("label", "fingerprint", "row", F.explode("buckets").alias("bucket"))

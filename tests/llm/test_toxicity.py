@@ -3,9 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartloom.llm.folding import fold
-from chartloom.llm.toxicity import Matcher, ToxicityModel
+from chartloom.llm.toxicity import Lexicon, Matcher, ToxicityModel
 from chartloom.sources.scratch import small_frame
 from tests.llm.samples import bag, frame, odd_rows, prose
 
@@ -69,3 +70,9 @@ def test_without_labels_the_known_insults_are_weighed_against_length(spark):
     assert [row.doc_id for row in scores if not 0 < row.score < 0.3] == [20]
     assert model.harmless(docs, 0.3).columns == docs.columns
     assert model.scores(frame(spark, [])).count() == 0
+
+
+def test_bytes_that_are_no_utf8_count_as_punctuation(spark):
+    # Deliberately corrupted text.
+    text = F.concat(F.lit("idiot"), F.unhex(F.lit("ff")).cast("string"))
+    assert spark.range(1).select(Lexicon().density(text)).first()[0] == 1 / 101
