@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from chartloom.operators.blocks import map_blocks
 from chartloom.operators.kernels import merge_nodes
 from chartloom.operators.lookup import Lookup
-from chartloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from chartloom.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+)
 
 _EDGES_PER_BLOCK = 500_000
 
@@ -26,16 +31,21 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     known path of exactly that reach, so each pass extends only those and doubles the reach.
     """
     first_steps = "stack(3, source, source, 0, target, target, 0, source, target, 1)"
-    candidates, reach = edges.selectExpr(f"{first_steps} AS (source, target, hops)"), 1
-    while True:
-        shortest = candidates.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        paths, longest = materialize_measured(shortest, F.max("hops"))
-        if (longest or 0) < reach:
-            return paths
+
+    def shortest(candidates: DataFrame) -> tuple[DataFrame, int]:
+        least = candidates.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        return materialize_measured(least, F.zeroifnull(F.max("hops")))
+
+    paths, longest = shortest(edges.selectExpr(f"{first_steps} AS (source, target, hops)"))
+    reach = 1
+    while longest >= reach:
         frontier = paths.where(F.col("hops") == reach).selectExpr("source", "target AS via")
         onward = paths.where("hops > 0").withColumnRenamed("source", "via")
         extended = frontier.join(onward, "via").withColumn("hops", F.col("hops") + reach)
-        candidates, reach = paths.unionByName(extended.drop("via")), 2 * reach
+        earlier, reach = paths, 2 * reach
+        paths, longest = shortest(earlier.unionByName(extended.drop("via")))
+        release(earlier)
+    return paths
 
 
 def chain_ends(successors: DataFrame) -> DataFrame:
@@ -59,10 +69,11 @@ def chain_ends(successors: DataFrame) -> DataFrame:
                 "coalesce(next_ended, true) AS ended",
             )
         )
-        finished_before = finished
+        earlier, finished_before = chains, finished
         chains, (finished, total) = materialize_measured(
             chains.where("ended").unionByName(jumped), F.struct(F.count_if("ended"), F.count("*"))
         )
+        release(earlier)
         if finished in (finished_before, total):
             return chains.selectExpr(
                 "source", "if(ended, target, NULL) AS target", "int(if(ended, hops, NULL)) AS hops"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chartloom.operators.lookup import Lookup
 from chartloom.patterns.cooccurrence import associations
 from chartloom.session import shuffle_width
-from chartloom.sources.scratch import materialize, materialize_measured
+from chartloom.sources.scratch import materialize, materialize_measured, release
 
 logger = logging.getLogger(__name__)
 
@@ -90,8 +90,10 @@ def _propagate(ties: DataFrame) -> tuple[DataFrame, float]:
         while best.keenest is not None:
             tried, sweeps = _assess(ties, _moved(best, percent, sweeps), total), sweeps + 1
             if tried.modularity > best.modularity or not percent:
+                release(best.wishes)
                 best, percent = tried, _MOVING_PERCENT
             else:
+                release(tried.wishes)
                 percent //= 3
     finally:
         ties.unpersist()

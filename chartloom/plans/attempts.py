@@ -19,11 +19,16 @@ Result = TypeVar("Result")
 _CONCURRENT_JOBS = 5
 
 
-def with_one_retry(name: str, step: Callable[[], Result], delay_seconds: float = 0) -> Result:
+def with_one_retry(
+    name: str,
+    step: Callable[[], Result],
+    delay_seconds: float = 0,
+    errors: tuple[type[Exception], ...] = (Exception,),
+) -> Result:
     """Run a step that is safe to repeat; if it fails, wait and run it once more."""
     try:
         return step()
-    except Exception:
+    except errors:
         logger.warning("%s failed; trying again in %g s", name, delay_seconds, exc_info=True)
     time.sleep(delay_seconds)
     return step()

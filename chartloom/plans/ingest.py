@@ -17,7 +17,7 @@ from typing import TypeVar
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from chartloom.plans.attempts import all_at_once, side_by_side
+from chartloom.plans.attempts import all_at_once, side_by_side, with_one_retry
 from chartloom.plans.landing import LandingReport, land_batches
 from chartloom.plans.loading import RawLoad
 from chartloom.plans.rewrites import finish_rewrites
@@ -28,6 +28,8 @@ from chartloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class UnknownBatchError(LookupError):
     """A batch was named that is neither in the inbox nor in the landing zone."""
@@ -158,8 +160,10 @@ def _isolating_faults(
     if not batches:
         return report()
     try:
+        if len(batches) == 1:
+            return with_one_retry(batches[0], lambda: step(batches), errors=_SPARK_ERRORS)
         return step(batches)
-    except (PySparkException, Py4JJavaError):
+    except _SPARK_ERRORS:
         if len(batches) == 1:
             logger.exception("batch %s failed and stays pending", batches[0])
             return report(failed_batches=batches)

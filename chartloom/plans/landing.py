@@ -46,16 +46,21 @@ def broken_files(warehouse: Warehouse) -> Table:
 
 
 def land_batches(
-    warehouse: Warehouse, inbox: Inbox, batches: Sequence[str], landed_at: datetime
+    warehouse: Warehouse,
+    inbox: Inbox,
+    batches: Sequence[str],
+    landed_at: datetime,
+    only_late_files: bool = False,
 ) -> LandingReport:
     """Land all the given batches in one job. A batch with a broken file lands nothing.
 
-    Files that an earlier landing has dealt with are not read again.
+    The files that landed are recorded, so that a search for late ones need not read them again.
     """
     if not batches:
         return LandingReport()
     dealt_with = warehouse.state("landed_files")
-    delivery = inbox.delivery(batches, dealt_with.read() if dealt_with.exists() else None)
+    known = dealt_with.read() if only_late_files and dealt_with.exists() else None
+    delivery = inbox.delivery(batches, known)
     # Whether a batch is whole is known only after its last file, so the resources wait in scratch
     # space meanwhile. That way each file is fetched once.
     pieces, failed = materialize_measured(

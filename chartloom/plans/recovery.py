@@ -72,7 +72,8 @@ def catch_up(warehouse: Warehouse, inbox: Inbox, run_time: datetime) -> CatchUpR
     """
     finish_rewrites(warehouse)
     ledger = warehouse.ledger
-    landing = land_batches(warehouse, inbox, ledger.finished(Step.LANDED), run_time)
+    landed = ledger.finished(Step.LANDED)
+    landing = land_batches(warehouse, inbox, landed, run_time, only_late_files=True)
     batches = ledger.finished(Step.LOADED)
     load = RawLoad(warehouse, batches, objects=materialize(_without_rows(warehouse, batches)))
     rows = {

@@ -93,7 +93,11 @@ class Folder:
             yield staging.path
             self._move_contents(staging._path, self._path)
         finally:
-            self._system.delete(staging._path, True)
+            staging.discard()
+
+    def discard(self) -> None:
+        """Remove a folder that this run made for its own intermediate results."""
+        self._system.delete(self._path, True)
 
     def _move_contents(self, source: JavaObject, target: JavaObject) -> None:
         for item in self._system.listStatus(source):

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.functions.times import from_instant
 from chartloom.sources import file_tasks
 from chartloom.sources.files import Folder
 from chartloom.sources.scratch import materialize_measured, small_frame
@@ -51,7 +52,7 @@ class FolderInbox(Inbox):
     """Batch folders under a root, each file holding one JSON document, whatever its name.
 
     Executors list the folders and read the files. One that cannot be read has an error message as
-    its text, and so counts as broken.
+    its text, and so counts as broken. Modification times are in UTC.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -66,7 +67,7 @@ class FolderInbox(Inbox):
             functools.partial(file_tasks.list_files, root=self._root.path),
             "file_path STRING, batch_name STRING, micros BIGINT, bytes BIGINT",
         )
-        timed = listed.withColumn("modified_at", F.timestamp_micros("micros").cast("timestamp_ntz"))
+        timed = listed.withColumn("modified_at", from_instant(F.timestamp_micros("micros")))
         tasks_needed = F.greatest(F.count("*") / _FILES_PER_TASK, F.sum("bytes") / _BYTES_PER_TASK)
         stored, tasks = materialize_measured(_without(timed, known), F.ceil(tasks_needed))
         versions = stored.select(*FILE_VERSION)

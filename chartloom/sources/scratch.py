@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -19,6 +20,8 @@ from chartloom.sources.files import Folder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
@@ -51,7 +54,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    stored = spark.read.schema(rows.schema).parquet(literal_path(path))
+    _folder_of[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the room of a result of `materialize` that will not be read again."""
+    Folder(stored.sparkSession, _folder_of.pop(stored)).discard()
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -1,6 +1,8 @@
 """Stored tables, the ledger and scratch space."""
 
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +110,13 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_a_released_scratch_table_frees_its_files(spark):
+    stored = scratch.materialize(spark.range(3))
+    files = [Path(urlparse(file).path) for file in stored.inputFiles()]
+    scratch.release(stored)
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
