@@ -80,13 +80,14 @@ class Ingest:
 
     Attributes:
         run_time: The wall clock time to record in the ledger.
-        after_write: Called with a table's name once it is written, before the ledger knows.
+        after_write: Called with a table's name once it is written, before the ledger knows. With
+            it the raw tables are written one after the other, and otherwise at once.
     """
 
     warehouse: Warehouse
     inbox: Inbox
     run_time: datetime = field(default_factory=datetime.now)
-    after_write: Callable[[str], None] = lambda table: None
+    after_write: Callable[[str], None] | None = None
 
     def run(self, batch: str | None = None) -> IngestReport:
         """Ingest all batches, or only the named one. A failed batch does not hold up the others."""
@@ -119,23 +120,29 @@ class Ingest:
     def _land_together(self, batches: list[str]) -> LandingReport:
         report = land_batches(self.warehouse, self.inbox, batches, self.run_time)
         if report.landed_batches:
-            self.after_write("landed_objects")
+            self._written("landed_objects")
             self.warehouse.ledger.mark(Step.LANDED, report.landed_batches, self.run_time)
         return report
 
     def _load_together(self, batches: list[str]) -> LoadReport:
-        load, rows = RawLoad(self.warehouse, batches), {}
+        spark, load = self.warehouse.spark, RawLoad(self.warehouse, batches)
 
-        def write_rows() -> None:
-            for resource_type, table in RAW_TABLES.items():
-                rows[table] = load.write_rows(resource_type, self.run_time.date())
-                self.after_write(table)
+        def write(resource_type: str) -> int:
+            written = load.write_rows(resource_type, self.run_time.date())
+            self._written(RAW_TABLES[resource_type])
+            return written
 
         set_aside = [functools.partial(load.set_aside_unreadable, kind) for kind in RAW_TABLES]
-        _, *skipped = all_at_once(self.warehouse.spark, write_rows, *set_aside)
+        discovery, *skipped = all_at_once(spark, lambda: load.discovery, *set_aside)
+        writes = [functools.partial(write, kind) for kind in RAW_TABLES]
+        rows = [step() for step in writes] if self.after_write else all_at_once(spark, *writes)
         self.warehouse.ledger.mark(Step.LOADED, batches, self.run_time)
-        unreadable = dict(zip(RAW_TABLES.values(), skipped, strict=True))
-        return LoadReport(batches, rows, unreadable, load.discovery.overflowing_batches)
+        per_table = [dict(zip(RAW_TABLES.values(), counts)) for counts in (rows, skipped)]
+        return LoadReport(batches, *per_table, discovery.overflowing_batches)
+
+    def _written(self, table: str) -> None:
+        if self.after_write:
+            self.after_write(table)
 
 
 def ingest_each(warehouse: Warehouse, inbox: Inbox, run_time: datetime) -> IngestReport:

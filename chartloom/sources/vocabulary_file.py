@@ -31,13 +31,15 @@ def read_lines(spark: SparkSession, path: str, separator: str = ",") -> DataFram
     header = separator.join(StructType.fromDDL(SOURCE_SCHEMAS["concept"]).names)
     lines = spark.read.text(literal_path(path)).selectExpr("value line_text", "_metadata.file_path")
     is_header = F.replace("line_text", F.lit('"')).rlike(rf"(?i)^\Q{header}\E\z")
-    copy = F.row_number().over(Window.partitionBy("file_path").orderBy("line_text"))
-    headers = lines.where(is_header).select(F.least(copy - 1, F.lit(1)), "line_text")
-    found = {row[0] for row in headers.drop("line_text").distinct().collect()}
+    headers = lines.where(is_header)
+    found = headers.take(2)
     if not found:
         raise ValueError(f"{path} lacks the header {header!r}")
     numbered = lines.select((~is_header).cast("bigint").alias("line_no"), "line_text")
-    return numbered.where("line_no = 1").union(headers) if 1 in found else numbered
+    if len(found) == 1:
+        return numbered
+    is_copy = F.row_number().over(Window.partitionBy("file_path").orderBy("line_text")) > 1
+    return numbered.where("line_no = 1").union(headers.select(is_copy.cast("bigint"), "line_text"))
 
 
 class VocabularyRecords:

@@ -144,3 +144,13 @@ def test_a_jvm_that_would_garble_names_is_refused(tmp_path):
     )
     assert finished.returncode == 1 and "-Dfile.encoding=UTF-8" in finished.stderr
     assert not (tmp_path / "warehouse").exists()
+
+
+def test_releasing_and_erasing(spark, root, tmp_path):
+    # The secret is made up for the test.
+    write_files(tmp_path, {"secret": "hush\n", "ids": "nobody\n"})
+    warehouse = ["--warehouse", f"{root}/warehouse"]
+    folders = ["--folder", f"{tmp_path}/out", "--key-folder", f"{tmp_path}/key"]
+    assert main(["release", *warehouse, *folders, "--secret-file", f"{tmp_path}/secret"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/condition").count() == 1
+    assert main(["erase", *warehouse, "--ids", f"{tmp_path}/ids"]) == 0
