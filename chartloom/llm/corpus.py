@@ -12,6 +12,9 @@ from chartloom.operators.lookup import Lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -62,6 +65,17 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: body(computed))[0]
 
 
+def map_texts(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+    """`mapInArrow`, with small batches unless the session has chosen their size.
+
+    Spark's default is 10,000 texts at a time, of which both the JVM and Python hold several copies
+    outside the heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, 4 * BATCH_BYTES)
+    return rows.mapInArrow(step, schema)
+
+
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows whose `doc_id` has a `label`. Of several labels for one id the greatest counts."""
     marks = labels.select(doc_id(), (F.col("label").cast("int") > 0).cast("int").alias("label"))

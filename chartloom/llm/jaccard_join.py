@@ -29,13 +29,13 @@ from chartloom.llm.arrays import (
     offsets_of,
     owners,
 )
+from chartloom.llm.corpus import BATCH_BYTES, map_texts
 from chartloom.llm.minhash import Banding, ngram_hashes
 from chartloom.operators.graphs import connected_components
 from chartloom.operators.keyed import first_per_key
 from chartloom.operators.lookup import Lookup
 from chartloom.sources.scratch import materialize
 
-_BATCH_BYTES = 1 << 20
 # A node takes one place in its cell for every so many n-grams, or part of that.
 _GRAMS_PER_PLACE = 512
 _MATRIX_COLUMNS = 4096
@@ -66,7 +66,8 @@ class JaccardJoin:
         self.banding = Banding.for_recall(threshold, recall, max_hashes)
         texts = docs.select(corpus.doc_id(), _digest(), corpus.text())
         self._signed = materialize(
-            texts.mapInArrow(
+            map_texts(
+                texts,
                 functools.partial(_sign, width=width, banding=self.banding),
                 "doc_id BIGINT, digest BINARY, grams BIGINT, buckets ARRAY<BIGINT>",
             )
@@ -127,7 +128,7 @@ class JaccardJoin:
 
     def _verified(self, report: Callable[[_Tile], pa.RecordBatch], schema: str) -> DataFrame:
         step = functools.partial(_verify, threshold=self._threshold, report=report)
-        return self._tiles.mapInArrow(step, schema)
+        return map_texts(self._tiles, step, schema)
 
 
 class _Tile(NamedTuple):
@@ -180,7 +181,8 @@ def _tiles(member_texts: DataFrame, width: int, banding: Banding) -> DataFrame:
     """A row with the `members` of each cell, and of each two partners. Only this shuffles sets."""
     ids = ["cell", "node", "text_id", "copies"]
     rows = member_texts.where(F.col("doc_id").eqNullSafe(F.col("text_id")))
-    with_sets = rows.select(*ids, "partners", "text").mapInArrow(
+    with_sets = map_texts(
+        rows.select(*ids, "partners", "text"),
         functools.partial(_add_sets, width=width, banding=banding),
         f"{' BIGINT, '.join(ids)} BIGINT, partners ARRAY<BIGINT>, buckets BINARY, set BINARY",
     )
@@ -195,7 +197,7 @@ def _tiles(member_texts: DataFrame, width: int, banding: Banding) -> DataFrame:
 def _sign(
     batches: Iterator[pa.RecordBatch], width: int, banding: Banding
 ) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_bytes(batches, _BATCH_BYTES):
+    for batch in by_text_bytes(batches, BATCH_BYTES):
         hashes, offsets = ngram_hashes(pc.ascii_lower(batch["text"]), width)
         keys = banding.keys(hashes, offsets).ravel()
         buckets = as_lists(keys, banding.bands * np.arange(len(offsets)))
@@ -206,7 +208,7 @@ def _sign(
 def _add_sets(
     batches: Iterator[pa.RecordBatch], width: int, banding: Banding
 ) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_bytes(batches, _BATCH_BYTES):
+    for batch in by_text_bytes(batches, BATCH_BYTES):
         hashes, offsets = ngram_hashes(pc.ascii_lower(batch["text"]), width)
         buckets = as_binaries(banding.keys(hashes, offsets), np.arange(len(offsets)))
         sets = [np.unique(hashes[start:stop]) for start, stop in itertools.pairwise(offsets)]

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from chartloom.llm import corpus
 from chartloom.llm.arrays import by_text_bytes
+from chartloom.llm.corpus import BATCH_BYTES, map_texts
 from chartloom.llm.text_statistics import NAMES, text_statistics
 
-_BATCH_BYTES = 1 << 20
 # Ridge scores are rounded to so many steps between 0 and 1 before they are calibrated.
 _SCORE_STEPS = 1000
 
@@ -33,12 +33,12 @@ def describe(docs: DataFrame) -> DataFrame:
     """A row per input row, with `doc_id` and the statistics that the classifier reads."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_bytes(batches, _BATCH_BYTES):
+        for batch in by_text_bytes(batches, BATCH_BYTES):
             columns = [batch["doc_id"], *text_statistics(batch["text"]).T]
             yield pa.record_batch(columns, ["doc_id", *NAMES])
 
     schema = ", ".join(["doc_id BIGINT", *(f"{name} DOUBLE" for name in NAMES)])
-    return docs.select(corpus.doc_id(), corpus.text()).mapInArrow(measure, schema)
+    return map_texts(docs.select(corpus.doc_id(), corpus.text()), measure, schema)
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from chartloom.llm import corpus
 from chartloom.llm.arrays import Words, as_lists, by_text_bytes, factorize, owners
+from chartloom.llm.corpus import BATCH_BYTES, map_texts
 from chartloom.llm.folding import fold
 from chartloom.llm.minhash import Banding, ngram_hashes
 from chartloom.operators.lookup import Lookup
@@ -76,7 +77,6 @@ _DENSITY_STEPS = 1000
 _PRIOR_EXAMPLES = ((0.0, 0.02), (0.015, 0.95))
 _PRIOR_WEIGHT = 5
 _COPY_BANDING = Banding(bands=4, rows=2)
-_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -169,7 +169,7 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     """
     schema = "label INT, text STRING, fingerprint BIGINT, buckets ARRAY<BIGINT>"
     decodable = labelled.select("label", F.make_valid_utf8("text").alias("text"))
-    folded = decodable.mapInArrow(_fold_examples, schema)
+    folded = map_texts(decodable, _fold_examples, schema)
     examples = materialize(folded.withColumn("row", F.monotonically_increasing_id()))
     firsts = (
         examples.select("label", "fingerprint", "row", F.explode("buckets").alias("bucket"))
@@ -183,8 +183,8 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
 def _marker_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """Words and stems that toxic texts have too often for chance, weighted by their precision."""
     totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    counted = examples.select("label", "text").mapInArrow(
-        _count_words, "word STRING, toxic BIGINT, clean BIGINT"
+    counted = map_texts(
+        examples.select("label", "text"), _count_words, "word STRING, toxic BIGINT, clean BIGINT"
     )
     words, (toxic, clean, vocabulary) = materialize_measured(
         counted.groupBy("word").agg(*totals), F.struct(*totals, F.count("*"))
@@ -205,7 +205,7 @@ def _marker_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
 
 
 def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_bytes(batches, _BATCH_BYTES):
+    for batch in by_text_bytes(batches, BATCH_BYTES):
         texts = pa.array([fold(text) for text in batch["text"].to_pylist()], pa.string())
         hashes, offsets = ngram_hashes(texts, 3)
         keys = _COPY_BANDING.keys(hashes, offsets).ravel()
@@ -221,7 +221,7 @@ def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word, how many toxic and how many clean texts have it."""
-    for batch in by_text_bytes(batches, _BATCH_BYTES):
+    for batch in by_text_bytes(batches, 2 * BATCH_BYTES):
         words = Words(batch["text"])
         uses = factorize(owners(words.offsets) << 32 | words.ids)[1]
         cells = 2 * (uses & 0xFFFFFFFF) + batch["label"].to_numpy()[uses >> 32]
