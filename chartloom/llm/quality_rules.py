@@ -5,6 +5,7 @@ Everything is an expression over one row, so nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ _SYMBOL = r"[#*$%&|<>]"
 _SENTENCE_END = r"""[.!?…:]["'”’»)\]]*+(?:\s|$)|[。！？।؟]"""
 _NOISE = r"[!?]{2,}|[#*$%&<>^~=]+"
 _MENU_SEPARATOR = r"[|•·]|\s[>»›]\s"
+# Most lines have none of the signs above, and one class of characters is far quicker to rule out.
+_SIGN = r"[!?#*$%&<>^~=|•·»›]"
 
 # Lines that consist of one of these are links of a site's frame.
 MENU_ITEMS = (
@@ -65,18 +68,20 @@ class Rules:
 
     def fault(self, line: Column) -> Column:
         """The first of `FAULTS` that a line has, or null."""
+        return bound(line.rlike(_SIGN), lambda has_signs: self._fault(line, has_signs))
 
+    def _fault(self, line: Column, has_signs: Column) -> Column:
         def crowded_by(pattern: str, per_word: float) -> Column:
             found = F.regexp_count(line, F.lit(pattern))
-            return line.rlike(pattern) & (found > per_word * corpus.word_count(line))
+            return has_signs & (found > per_word * corpus.word_count(line))
 
         is_menu = line.rlike(rf"(?i)^\W*+(?:{'|'.join(MENU_ITEMS)})\W*$")
         is_notice = (F.length(line) <= self.notice_chars) & line.rlike(f"(?i){'|'.join(NOTICES)}")
-        is_noise = crowded_by(_NOISE, self.noise_per_word)
+        has_sentence = line.endswith(".") | line.rlike(_SENTENCE_END)
         return (
             F.when(is_menu | crowded_by(_MENU_SEPARATOR, self.separators_per_word), "navigation")
             .when(is_notice, "boilerplate")
-            .when(~line.rlike(_SENTENCE_END) | is_noise, "punctuation")
+            .when(~has_sentence | crowded_by(_NOISE, self.noise_per_word), "punctuation")
         )
 
 
@@ -125,30 +130,43 @@ def clean_lines(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def _word_measures(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    windows = F.transform(
-        firsts,
-        lambda word, at: F.struct(
-            F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("words"), at.alias("at")
-        ),
-    )
     return F.struct(
         _size(words).alias("n_words"),
         _chars(words).alias("word_chars"),
-        bound(F.sort_array(windows), _words_in_repeats).alias("n_repeat_words"),
+        _words_in_repeats(words).alias("n_repeat_words"),
     )
 
 
-def _words_in_repeats(sorted_windows: Column) -> Column:
-    def equals_a_neighbour(window: Column, place: Column) -> Column:
-        before, after = (F.get(sorted_windows, place + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+def _words_in_repeats(words: Column) -> Column:
+    """Numbers sort much faster than words, so only windows that share a hash are compared."""
+
+    def hash_and_place(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[at + 1], words[at + 2]).cast("bigint"), 32) + at
 
-    starts = F.filter(sorted_windows, equals_a_neighbour)["at"]
+    def window(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("words"), at.alias("at"))
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    suspects = _repeated(F.transform(firsts, hash_and_place), lambda both: F.shiftright(both, 32))
+    starts = _repeated(F.transform(suspects, window), lambda found: found["words"])["at"]
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return _size(F.array_distinct(covered))
 
 
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. Items must sort by their key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_equal(item: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_equal)
+
+    return bound(F.sort_array(items), beside_an_equal)
+
+
 def _line_measures(lines: Column, rules: Rules) -> Column:
     distinct = F.array_distinct(lines)
     judged = F.transform(

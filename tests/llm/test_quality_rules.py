@@ -49,11 +49,11 @@ def test_faulty_lines_go_and_then_documents_that_lose_too_much(spark):
     assert not short.kept and short.lost_share == 0
 
 
-def test_a_filter_on_the_verdict_adds_no_shuffle_python_or_second_sort(spark, capsys):
+def test_a_filter_on_the_verdict_adds_no_shuffle_python_or_second_pass(spark, capsys):
     clean_lines(frame(spark, [(1, MENU)])).where("kept").explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
-    assert plan.count("sort_array") == 1
+    assert plan.count("hash(") == 1
 
 
 def test_an_empty_table(spark):
