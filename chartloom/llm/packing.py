@@ -28,7 +28,7 @@ _COPIES_AT_ONCE = 1 << 12
 def pack_sequences(
     docs: DataFrame,
     capacity: int = 2048,
-    per_source: int = 4,
+    per_source: int = 8,
     tokens: Column | None = None,
     cluster: Column | None = None,
     group_pieces: int = 8192,
