@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from chartloom.functions.names import quoted
+from chartloom.operators.bloom import PAGE_BYTES, BloomFilter
 from chartloom.session import shuffle_width
 from chartloom.sources.scratch import materialize_measured
 
@@ -34,10 +35,12 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str):
         self._key = key
         row_bytes = sum(_bytes_of(F.col(quoted(f.name)), f.dataType) for f in table.schema)
-        self.rows, size = materialize_measured(table, F.sum(row_bytes))
+        measures = F.struct(F.sum(row_bytes), F.count("*"))
+        self.rows, (size, self._count) = materialize_measured(table, measures)
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         self.is_empty = size is None
         self._is_small = self.is_empty or size <= int(limit)
+        self._filter_bytes = max(int(limit), PAGE_BYTES)
 
     def join(
         self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None, /, **renamed: str
@@ -63,6 +66,22 @@ class Lookup:
         copied = copied.repartitionById(width, "_task").hint("merge")
         return salted.join(copied, [key, "_task"], how).drop("_task")
 
+    def join_sparse(self, rows: DataFrame, how: str, keys: DataFrame | None = None) -> DataFrame:
+        """`join`, for rows that are costly to shuffle and of which many have no partner.
+
+        If the table is too large to broadcast, a Bloom filter of its keys within the same limit
+        keeps those rows out of the shuffle. A `left` or `left_anti` join then reads `rows` twice.
+        """
+        # With under one bit for each key, a filter would rule out too little to pay for itself.
+        if self._is_small or self._count > 8 * self._filter_bytes:
+            return self.join(rows, how, keys)
+        bloom = BloomFilter(self.rows, self._key, self._count, self._filter_bytes)
+        passed, ruled_out = bloom.split(rows)
+        joined = self.join(passed, how, rows if keys is None else keys)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(ruled_out, allowMissingColumns=True)
+
 
 def _salts(rows: DataFrame, key: str, width: int) -> Column:
     """Over how many tasks a key is spread. Keys go by their hash, so null is one like any other."""

@@ -53,6 +53,13 @@ def nothing_is_small(spark):
         yield
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark):
+    """Run a test with the joins of small tables, and again with those of large ones."""
+    with settings_applied(spark, NOTHING_IS_SMALL if request.param == "shuffled" else {}):
+        yield
+
+
 @pytest.fixture
 def answer(spark, tmp_path_factory):
     """A function that gives a query's sorted rows on the tables that it is passed."""
