@@ -5,6 +5,10 @@ and send every occurrence of a frequent key to one task. Here documents form blo
 A block sends each of its distinct keys once, in one parcel per shard of the key space, and a shard
 replies with bare values in the order asked. So a key weighs on its shard once per block however
 often it occurs, and neither ids nor positions are shuffled.
+
+Among very many blocks, parcels would shrink to single keys, and the shard of a frequent key would
+still hear from every block. Parcels then go through relays that merge them on the way, so that
+each task deals with about as many others as the square root of the number of blocks.
 """
 
 from __future__ import annotations
@@ -22,6 +26,10 @@ from pyspark.sql import functions as F
 from chartloom.llm.arrays import as_binaries, by_text_bytes, factorize, flat_bytes, scramble
 from chartloom.sources.scratch import materialize_measured
 
+# The session setting for the most blocks that send their parcels without relays.
+DIRECT_BLOCKS_SETTING = "spark.chartloom.directBlocks"
+_DEFAULT_DIRECT_BLOCKS = 1 << 15
+
 BLOCK_BYTES = 4 << 20
 REPLY_SCHEMA = "block BIGINT, shard BIGINT, values BINARY"
 _PARCEL_SCHEMA = "shard BIGINT, keys BINARY, values BINARY"
@@ -76,7 +84,10 @@ class Blocks:
         stored, size = materialize_measured(numbered, F.sum("bytes"))
         self._rows = stored.select("block", "documents")
         # A shard then receives about as much as a block sends, at any size of corpus.
-        self.shards = math.ceil((size or 1) / block_bytes)
+        needed = math.ceil((size or 1) / block_bytes)
+        direct = docs.sparkSession.conf.get(DIRECT_BLOCKS_SETTING, str(_DEFAULT_DIRECT_BLOCKS))
+        self._districts = 1 if needed <= int(direct) else math.ceil(math.sqrt(needed))
+        self.shards = math.ceil(needed / self._districts) * self._districts
 
     def map(self, step: Callable[..., pa.Table], schema: str, *replies: DataFrame) -> DataFrame:
         """The rows of `step(documents, *replied_values)` for each block, with its `block`."""
@@ -103,13 +114,16 @@ class Blocks:
 
         `merge` is `np.add` or `np.minimum`, and combines the values of equal keys.
         """
-        shards = self.shards
+        ranges = self.shards // self._districts
 
         def send(documents: pa.RecordBatch, *replied: np.ndarray) -> pa.Table:
             keys, values = question(documents, *replied)
-            return Tally(keys).parcels(values, merge, shards)
+            return Tally(keys).parcels(values, merge, ranges)
 
-        return Parcels(self.map(send, _PARCEL_SCHEMA, *replies), merge)
+        sent = self.map(send, _PARCEL_SCHEMA, *replies)
+        if self._districts == 1:
+            return Parcels(sent, merge)
+        return RelayedParcels(sent, merge, self._districts, ranges)
 
 
 class Parcels:
@@ -150,6 +164,39 @@ class Parcels:
         return self._by_shard.cogroup(table.groupBy("shard")).applyInArrow(reply, REPLY_SCHEMA)
 
 
+class RelayedParcels(Parcels):
+    """Parcels that were sent to whole ranges of shards, and are merged on their way.
+
+    Blocks are dealt into districts, each with a relay for every range. Towards the shards of its
+    range a relay acts as one block, and it shares their replies out among its own senders.
+    """
+
+    def __init__(self, rows: DataFrame, merge: np.ufunc, districts: int, ranges: int):
+        def forward(parcels: pa.Table) -> pa.Table:
+            keys, values = _contents(parcels.sort_by("block"))
+            merged = Tally(keys).parcels(values, merge, ranges * districts)
+            return merged.append_column("block", pa.repeat(parcels["relay"][0], len(merged)))
+
+        relay = F.pmod(F.xxhash64("block"), F.lit(districts)) * ranges + F.col("shard")
+        self._by_relay = rows.withColumn("relay", relay).groupBy("relay")
+        forwarded = self._by_relay.applyInArrow(forward, f"{_PARCEL_SCHEMA}, block BIGINT")
+        super().__init__(forwarded, merge)
+
+    def merged(self) -> DataFrame:
+        return self._shared_out(super().merged())
+
+    def looked_up(self, table: DataFrame) -> DataFrame:
+        return self._shared_out(super().looked_up(table))
+
+    def _shared_out(self, replies: DataFrame) -> DataFrame:
+        def reply(parcels: pa.Table, received: pa.Table) -> pa.Table:
+            # Rows leave a shuffle in any order, and the tally must be the one that was forwarded.
+            parcels = parcels.sort_by("block")
+            return _replies(parcels, Tally(_contents(parcels)[0]).spread(_in_order(received)))
+
+        return self._by_relay.cogroup(replies.groupBy("block")).applyInArrow(reply, REPLY_SCHEMA)
+
+
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for documents in by_text_bytes(batches, block_bytes):
@@ -166,10 +213,15 @@ def _merged(slots: np.ndarray, count: int, values: np.ndarray | int, merge: np.u
     return merged
 
 
-def _totals(parcels: pa.Table, merge: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     values = flat_bytes(parcels["values"])[0].view(np.int64)
     keys = flat_bytes(parcels["keys"])[0].view(np.uint64)
-    slots, distinct = factorize(keys if len(keys) == len(values) else keys.reshape(len(values), -1))
+    return keys if len(keys) == len(values) else keys.reshape(len(values), -1), values
+
+
+def _totals(parcels: pa.Table, merge: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, values = _contents(parcels)
+    slots, distinct = factorize(keys)
     return slots, distinct, _merged(slots, len(distinct), values, merge)
 
 
@@ -179,5 +231,8 @@ def _replies(parcels: pa.Table, values: np.ndarray) -> pa.Table:
 
 
 def _replied(received: pa.Table, topic: int) -> np.ndarray:
-    parts = received.filter(pc.equal(received["topic"], topic)).sort_by("shard")
-    return flat_bytes(parts["values"])[0].view(np.int64)
+    return _in_order(received.filter(pc.equal(received["topic"], topic)))
+
+
+def _in_order(received: pa.Table) -> np.ndarray:
+    return flat_bytes(received.sort_by("shard")["values"])[0].view(np.int64)

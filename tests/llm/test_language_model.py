@@ -59,6 +59,7 @@ def test_the_plain_model_is_a_distribution():
         assert sum(model.chance(context, byte) for byte in range(256)) == pytest.approx(1)
 
 
+@pytest.mark.usefixtures("either_route")
 @pytest.mark.parametrize("order", [2, 4])
 def test_scores_equal_the_plain_models(spark, order):
     rows = [*odd_rows(), (8, "Q? never seen: ÿ ba de QQ baQ", "b")]

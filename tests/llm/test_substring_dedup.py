@@ -43,6 +43,7 @@ def test_fifty_words_are_found_at_every_shift_and_forty_nine_never(spark):
     assert Counter(row[2] for row in found if 200 <= (row[0] or 0) < 300) == {0: 31, 50: 31}
 
 
+@pytest.mark.usefixtures("either_route")
 def test_texts_that_overlap_everywhere(spark):
     draw = random.Random(1)
     rows = [(n // 2, " ".join(draw.choices("ab", k=draw.randrange(60)))) for n in range(120)]

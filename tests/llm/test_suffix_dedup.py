@@ -38,6 +38,7 @@ def test_suffixes_are_sorted_and_share_a_pointer_only_if_equal(pieces, depth):
     assert len(set(whole)) == len(dict(whole)) == len({pointer for _, pointer in whole})
 
 
+@pytest.mark.usefixtures("either_route")
 def test_400_bytes_are_found_but_not_399_nor_across_documents(spark):
     exact, short, split = (prose(n, 200).encode("ascii", "ignore").decode() for n in range(3))
     rows = [
