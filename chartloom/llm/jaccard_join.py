@@ -74,7 +74,7 @@ class JaccardJoin:
         )
         self._nodes = materialize(_nodes(self._signed))
         members = Lookup(_with_partner_cells(_cell_members(self._nodes, cell_places)), "digest")
-        self._tiles = _tiles(members.join(texts, "inner", self._signed), width, self.banding)
+        self._tiles = _tiles(members.join_sparse(texts, "inner", self._signed), width, self.banding)
 
     def pairs(self) -> DataFrame:
         """Each link between two different texts: `doc_id`, `other_id` and `jaccard`.
@@ -100,7 +100,7 @@ class JaccardJoin:
     def one_per_class(self) -> DataFrame:
         """The input row with the least id of each class, with all its columns."""
         keyed = self._docs.select(corpus.whole_row(), corpus.doc_id(), _digest())
-        rows = self._classes.join(keyed, "left", self._signed)
+        rows = self._classes.join_sparse(keyed, "left", self._signed)
         leading = rows.where(F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id")))
         alone = rows.where(F.isnull("leads"))
         return alone.unionByName(first_per_key(leading, ["digest"], ["doc_id"])).select("row.*")
@@ -156,7 +156,7 @@ def _cell_members(nodes: DataFrame, cell_places: int) -> DataFrame:
     """The nodes that share a bucket, each with those `buckets` and its `cell`."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max("node").alias("last"))
-    shared = Lookup(sizes.where("size > 1"), "bucket").join(entries, "inner")
+    shared = Lookup(sizes.where("size > 1"), "bucket").join_sparse(entries, "inner")
     homes = shared.groupBy("node").agg(
         F.max(F.struct("size", "last"))["last"].alias("home"),
         F.collect_set("bucket").alias("buckets"),

@@ -56,6 +56,7 @@ def test_banding_is_the_most_selective_that_reaches_the_recall():
         Banding.for_recall(0.8, 0.999, 2)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_group_cut_into_many_cells_loses_no_link(spark):
     rows = near_copies()
     join = JaccardJoin(frame(spark, rows), cell_places=8)
