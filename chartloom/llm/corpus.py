@@ -80,4 +80,4 @@ def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows whose `doc_id` has a `label`. Of several labels for one id the greatest counts."""
     marks = labels.select(doc_id(), (F.col("label").cast("int") > 0).cast("int").alias("label"))
     per_id = marks.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    return Lookup(per_id, "doc_id").join(rows, "inner")
+    return Lookup(per_id, "doc_id").join_sparse(rows, "inner")

@@ -177,7 +177,8 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("fingerprint", "row"))["row"].alias("row"))
     )
     always_first = firsts.groupBy("row").count().where(F.col("count") == _COPY_BANDING.bands)
-    return Lookup(always_first.select("row"), "row").join(examples, "left_semi")
+    copies = examples.select("row").join(always_first, "row", "left_anti")
+    return Lookup(copies, "row").join_sparse(examples, "left_anti")
 
 
 def _marker_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
