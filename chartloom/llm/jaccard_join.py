@@ -2,9 +2,10 @@
 
 Equal texts are first merged into one node. Nodes are shuffled on their band keys, and those that
 share a bucket are candidates. Candidates are never listed as pairs. Each node joins a cell of
-bounded size beside the others of its largest bucket, and a task compares two cells that share a
-bucket, on their full n-gram sets. So a pair is verified once however many bands it shares, a small
-group of near copies is a single cell, and a huge one is spread over many tasks.
+bounded size beside the others of its largest bucket, and visits the other cells in which it has a
+candidate. A tile, the nodes of one cell or the visitors between two, is compared on the full n-gram
+sets. So a pair is verified once however many bands it shares, a small group of near copies is a
+single tile, and a huge one is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class JaccardJoin:
     """The links between all documents whose n-gram sets have a Jaccard similarity of `threshold`.
 
     N-grams are runs of `width` words with A to Z lower-cased. A link is never false. One exactly at
-    the threshold is found with the chance `recall`, and closer ones almost surely.
+    the threshold is found with at least the chance `recall`, and closer ones almost surely.
 
     A null text is empty. A text of under `width` words is linked only to texts with the same words,
     so all empty texts are linked. Texts of any length are read whole. Repeated rows are copies like
@@ -58,8 +59,8 @@ class JaccardJoin:
         docs: DataFrame,
         width: int = 5,
         threshold: float = 0.8,
-        recall: float = 0.999,
-        max_hashes: int = 160,
+        recall: float = 0.99999,
+        max_hashes: int = 384,
         cell_places: int = 512,
     ):
         self._docs, self._threshold = docs, threshold
@@ -74,7 +75,7 @@ class JaccardJoin:
         )
         self._nodes = materialize(_nodes(self._signed))
         members = Lookup(_with_partner_cells(_cell_members(self._nodes, cell_places)), "digest")
-        self._tiles = _tiles(members.join_sparse(texts, "inner", self._signed), width, self.banding)
+        self._tiles = _tiles(members.join_sparse(texts, "inner", self._signed), width)
 
     def pairs(self) -> DataFrame:
         """Each link between two different texts: `doc_id`, `other_id` and `jaccard`.
@@ -132,7 +133,7 @@ class JaccardJoin:
 
 
 class _Tile(NamedTuple):
-    """The nodes of one or two cells, and their similarities where they are linked, else 0."""
+    """Nodes of one or two cells, and their similarities where they are linked, else 0."""
 
     members: pa.StructArray
     jaccard: np.ndarray
@@ -162,34 +163,50 @@ def _cell_members(nodes: DataFrame, cell_places: int) -> DataFrame:
         F.collect_set("bucket").alias("buckets"),
     )
     members = materialize(nodes.drop("buckets").join(homes, "node"))
-    places = F.sum(F.ceil(F.col("grams") / _GRAMS_PER_PLACE))
-    cells = members.groupBy("home").agg(F.ceil(places / cell_places).alias("cells"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "cells")).alias("cell")
-    housed = Lookup(cells, "home").join(members, "inner")
+    cell = F.xxhash64("host", F.pmod(F.xxhash64("digest"), "cells")).alias("cell")
+    housed = Lookup(_hosts(members, cell_places), "home").join(members, "inner")
     return materialize(housed.select("digest", "node", "text_id", "copies", "buckets", cell))
 
 
+def _hosts(members: DataFrame, cell_places: int) -> DataFrame:
+    """For each `home`, the `host` whose `cells` its nodes are dealt over.
+
+    A home is named after one node of its bucket. If it cannot fill a cell it moves in with that
+    node, so the fringe of a large group makes no small cells that all the others must visit.
+    """
+    places = F.sum(F.ceil(F.col("grams") / _GRAMS_PER_PLACE)).alias("places")
+    onward = members.selectExpr("node AS home", "home AS next_home")
+    host = F.when(F.col("places") < cell_places, F.col("next_home")).otherwise(F.col("home"))
+    homes = members.groupBy("home").agg(places).join(onward, "home").withColumn("host", host)
+    cells = homes.groupBy("host").agg(F.ceil(F.sum("places") / cell_places).alias("cells"))
+    return homes.join(cells, "host").select("home", "host", "cells")
+
+
 def _with_partner_cells(members: DataFrame) -> DataFrame:
-    """Replace each member's buckets by `partners`: the cells that share one with its cell."""
-    in_bucket = members.select(F.explode("buckets").alias("bucket"), "cell").distinct()
-    met = in_bucket.join(in_bucket.withColumnRenamed("cell", "partner"), "bucket")
-    partners = met.groupBy("cell").agg(F.collect_set("partner").alias("partners"))
-    return members.drop("buckets").join(partners, "cell")
+    """Replace each member's buckets by `partners`: its cell and those of its candidates."""
+    entries = members.select("node", "cell", F.explode("buckets").alias("bucket"))
+    spans = entries.groupBy("bucket").agg(F.collect_set("cell").alias("cells"))
+    abroad = Lookup(spans.where(F.size("cells") > 1), "bucket").join_sparse(entries, "inner")
+    visits = abroad.groupBy("node").agg(
+        F.array_distinct(F.flatten(F.collect_list("cells"))).alias("partners")
+    )
+    routed = members.drop("buckets").join(visits, "node", "left")
+    return routed.withColumn("partners", F.coalesce("partners", F.array("cell")))
 
 
-def _tiles(member_texts: DataFrame, width: int, banding: Banding) -> DataFrame:
-    """A row with the `members` of each cell, and of each two partners. Only this shuffles sets."""
+def _tiles(member_texts: DataFrame, width: int) -> DataFrame:
+    """A row with the `members` of each tile. Only this shuffles sets."""
     ids = ["cell", "node", "text_id", "copies"]
     rows = member_texts.where(F.col("doc_id").eqNullSafe(F.col("text_id")))
     with_sets = map_texts(
         rows.select(*ids, "partners", "text"),
-        functools.partial(_add_sets, width=width, banding=banding),
-        f"{' BIGINT, '.join(ids)} BIGINT, partners ARRAY<BIGINT>, buckets BINARY, set BINARY",
+        functools.partial(_add_sets, width=width),
+        f"{' BIGINT, '.join(ids)} BIGINT, partners ARRAY<BIGINT>, set BINARY",
     )
     return (
         with_sets.withColumn("partner", F.explode("partners"))
         .groupBy(F.least("cell", "partner"), F.greatest("cell", "partner"))
-        .agg(F.collect_set(F.struct(*ids, "buckets", "set")).alias("members"))
+        .agg(F.collect_set(F.struct(*ids, "set")).alias("members"))
         .select("members")
     )
 
@@ -205,16 +222,12 @@ def _sign(
         yield sized.append_column("buckets", buckets)
 
 
-def _add_sets(
-    batches: Iterator[pa.RecordBatch], width: int, banding: Banding
-) -> Iterator[pa.RecordBatch]:
+def _add_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in by_text_bytes(batches, BATCH_BYTES):
         hashes, offsets = ngram_hashes(pc.ascii_lower(batch["text"]), width)
-        buckets = as_binaries(banding.keys(hashes, offsets), np.arange(len(offsets)))
         sets = [np.unique(hashes[start:stop]) for start, stop in itertools.pairwise(offsets)]
         packed = as_binaries(np.concatenate(sets), offsets_of([len(found) for found in sets]))
-        keyed = batch.drop_columns("text").append_column("buckets", buckets)
-        yield keyed.append_column("set", packed)
+        yield batch.drop_columns("text").append_column("set", packed)
 
 
 def _verify(
@@ -226,10 +239,10 @@ def _verify(
 
 
 def _compare(members: pa.StructArray, threshold: float) -> _Tile:
-    """Verify the candidates between two cells, or within one."""
+    """Verify a tile. Where it has two cells, the pairs within either belong to other tiles."""
     cells = members.field("cell").to_numpy()
     side = cells if (cells != cells[0]).any() else np.arange(len(members))
-    is_candidate = (side[:, None] != side) & (_overlaps(members.field("buckets")) > 0)
+    is_candidate = side[:, None] != side
 
     sets = members.field("set")
     common, sizes = _overlaps(sets), pc.binary_length(sets).to_numpy() // 8

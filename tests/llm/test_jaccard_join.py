@@ -85,13 +85,13 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert bag(kept, "doc_id") == Counter(zip(ids))
 
 
-def test_a_higher_recall_finds_all_of_thousands_of_pairs_exactly_at_the_threshold(spark):
+def test_all_of_thousands_of_pairs_exactly_at_the_threshold_are_found(spark):
     rows = [
         (2 * pair + side, " ".join(f"p{pair}w{n}" for n in range(length)))
         for pair in range(5_000)
         for side, length in enumerate((14, 12))
     ]
-    join = JaccardJoin(frame(spark, rows), recall=0.99999, max_hashes=384)
+    join = JaccardJoin(frame(spark, rows))
     assert bag(join.pairs(), "jaccard") == {(0.8,): 5_000}
 
 
