@@ -18,23 +18,21 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.documents import Json
 from chartloom.identity.linkage import linked_groups, name_parts, tidy
-from chartloom.operators.edit_distance import close_texts
+from chartloom.operators.edit_distance import close_pairs
 from chartloom.operators.keyed import top_per_key
 from chartloom.operators.lookup import Lookup
 from chartloom.operators.records import latest_patients
 from chartloom.sources.scratch import materialize, materialize_counted, small_frame
 
 # Two records are candidates if, for any rule, they are equal in the first fields and at most two
-# edits apart in the last. Records that a rule cannot tell apart form a group, and are compared with
-# the first few of it and of each close group. So a household yields all its pairs, while those of a
-# placeholder grow only with its records. The last rule splits what the others leave together.
+# edits apart in the last. All candidates are compared, so n different records that a rule cannot
+# tell apart yield n(n - 1) / 2 pairs. Only records equal in every field have representatives.
 CANDIDATE_RULES = (
     (("birth_date",), "full_name"),
     (("phone",), "given"),
     (("address",), "given"),
     (("birth_date", "phone"), "family"),
     (("birth_date", "address"), "family"),
-    (("birth_date", "contact"), "full_name"),
 )
 _MAX_EDITS = 2
 _REPRESENTATIVES = 4
@@ -131,7 +129,6 @@ def _profiles(raw_patients: DataFrame) -> DataFrame:
         F.nullifzero("gender_concept_id").alias("gender"),
         address.alias("address"),
         digits.alias("phone"),
-        F.concat_ws("|", address, digits).alias("contact"),
         F.col("multiplebirthinteger").alias("birth_order"),
     )
 
@@ -150,7 +147,7 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     # The id comes first, so that records compare by it.
     record = F.struct("id", *profiles.drop("id").columns).alias("record")
     records = profiles.select(record, F.struct(*_FIELDS).alias("fields"))
-    leaders = _representatives(records, "fields")
+    leaders = materialize(top_per_key(records, ["fields"], ["record.id"], _REPRESENTATIVES, "place"))
     firsts = Lookup(leaders.where("place = 1").selectExpr("fields", "record AS other"), "fields")
     equals = firsts.join(records.where(F.coalesce("record.given", "record.family").isNotNull()))
     return (
@@ -162,33 +159,16 @@ def _candidates(profiles: DataFrame) -> DataFrame:
 
 
 def _lookalikes(profiles: DataFrame) -> DataFrame:
+    """Each `record` and `other` that are candidates, once for every rule that pairs them."""
     rules = [
         F.struct(F.concat(F.lit(f"{number}:"), *equal).alias("block"), F.col(close).alias("text"))
         for number, (equal, close) in enumerate(CANDIDATE_RULES)
     ]
-    members = profiles.select(
-        F.struct("*").alias("record"), F.explode(F.array(*rules)).alias("group")
-    ).where("group.block IS NOT NULL AND group.text IS NOT NULL")
-    leaders = _representatives(members, "group")
-    groups = leaders.where("place = 1")
-    # Most phones and addresses belong to one group, which needs no search.
-    shared = Lookup(groups.groupBy("group.block").count().where("count > 1"), "block")
-    close = close_texts(shared.join(groups.select("group.*"), "left_semi"), _MAX_EDITS)
-    one, other = (f"named_struct('block', block, 'text', text_{side})" for side in "ab")
-    neighbours = close.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (near, group)")
-    to_meet = (
-        neighbours.join(leaders, "group")
-        .selectExpr("near AS group", "record")
-        .union(leaders.select("group", "record"))
-        .groupBy("group")
-        .agg(F.collect_list("record").alias("others"))
-    )
-    met = Lookup(to_meet, "group").join(members, "inner")
-    return met.selectExpr("record", "explode(others) AS other")
-
-
-def _representatives(records: DataFrame, group: str) -> DataFrame:
-    return materialize(top_per_key(records, [group], ["record.id"], _REPRESENTATIVES, "place"))
+    members = profiles.select("*", F.inline(F.array(*rules))).dropna(subset=["block", "text"])
+    # Most phones and addresses belong to one record, which needs no search.
+    shared = Lookup(members.groupBy("block").count().where("count > 1"), "block")
+    pairs = close_pairs(shared.join(members, "left_semi"), _MAX_EDITS)
+    return pairs.selectExpr("a AS record", "b AS other")
 
 
 def _random_pairs(profiles: DataFrame, patients: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The learned models, judged on records that they did not learn from."""
 
+import itertools
 import json
 from collections import Counter, defaultdict
 
@@ -180,8 +181,8 @@ def test_matching_copes_with_awkward_rows(spark, awkward_dir):
     assert scores.match_probability.dropna().between(0, 1).all()
 
 
-def child(id, family, born, phone, **columns):
-    name = json.dumps([{"given": ["Ann"], "family": family}])
+def child(id, family, born, phone, given="Ann", **columns):
+    name = json.dumps([{"given": [given], "family": family}])
     telecom = json.dumps([{"system": "phone", "value": phone}])
     return raw_patient(id, name=name, birthdate=born, telecom=telecom, **columns)
 
@@ -203,6 +204,20 @@ def test_equal_records_meet_a_representative_and_a_common_phone_weighs_less(spar
     assert probability["clinic0", "clinic1"] < probability["home0", "home1"]
 
 
+def test_lookalikes_on_a_shared_phone_are_compared_whatever_their_ids(spark, tmp_path):
+    # The children and their phone are made up for the test.
+    names = ["Alder", "Cedar", "Hazel", "Maple", "Poplar", "Spruce"]
+    rows = [child(f"a{n}", name, f"201{n}-01-01", "000") for n, name in enumerate(names)]
+    rows += [child(f"b{n}", name, f"200{n}-01-01", "000", "Anne") for n, name in enumerate(names)]
+    rows += [child("x", "Birch", "2021-03-04", "000"), child("y", "Birch", "2021-04-03", "000")]
+    rows += [child("z", "Birch", "unreadable", "000", "Anne")]
+    scores = patient_match_model(spark, write_snapshot(tmp_path, raw_patients=rows)).toPandas()
+
+    pairs = sorted(zip(scores.id_a, scores.id_b, strict=True))
+    assert len(pairs) == 15 * 14 // 2
+    assert pairs == list(itertools.combinations([row["id"] for row in rows], 2))
+
+
 @pytest.mark.parametrize("children", [1, 199, 200])
 def test_the_burden_is_learnt_from_any_number_of_children(spark, tmp_path, children):
     patients = [raw_patient(f"p{n}", birthdate=f"{2008 + n % 5}-01-01") for n in range(children)]
