@@ -11,6 +11,7 @@ an empty table gives no rows.
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -77,6 +78,9 @@ _DENSITY_STEPS = 1000
 _PRIOR_EXAMPLES = ((0.0, 0.02), (0.015, 0.95))
 _PRIOR_WEIGHT = 5
 _COPY_BANDING = Banding(bands=4, rows=2)
+# Texts are copies if their sets of runs of so many words have this Jaccard similarity.
+_COPY_WIDTH = 3
+_COPY_SIMILARITY = 0.8
 
 
 @dataclass(frozen=True)
@@ -165,20 +169,36 @@ class ToxicityModel:
 def _without_copies(labelled: DataFrame) -> DataFrame:
     """Folded `text` and `label`, once for texts that are nearly equal.
 
-    Otherwise every word of a much copied toxic text would look like a marker.
+    Otherwise every word of a much copied toxic text would look like a marker. A row goes only if
+    a comparison of the whole texts shows it to be a copy of the first row of one of its buckets.
     """
     schema = "label INT, text STRING, fingerprint BIGINT, buckets ARRAY<BIGINT>"
     decodable = labelled.select("label", F.make_valid_utf8("text").alias("text"))
     folded = map_texts(decodable, _fold_examples, schema)
     examples = materialize(folded.withColumn("row", F.monotonically_increasing_id()))
-    firsts = (
-        examples.select("label", "fingerprint", "row", F.explode("buckets").alias("bucket"))
-        .groupBy("label", "bucket")
-        .agg(F.min(F.struct("fingerprint", "row"))["row"].alias("row"))
+    copies = map_texts(_beside_firsts(examples), _verified_copies, "row BIGINT")
+    return Lookup(copies.distinct(), "row").join_sparse(examples, "left_anti")
+
+
+def _beside_firsts(examples: DataFrame) -> DataFrame:
+    """A `row` and its `text` with the `first_text` of each bucket that another row leads."""
+    # Unlike texts may lead all the bands of a group of copies. It then meets in two finer buckets.
+    buckets = F.concat("buckets", F.array(F.xxhash64("buckets"), "fingerprint"))
+    entries = examples.select("label", "fingerprint", "row", F.explode(buckets).alias("bucket"))
+    entries = entries.select("fingerprint", "row", F.xxhash64("label", "bucket").alias("bucket"))
+    leader = F.min(F.struct("fingerprint", "row"))["row"].alias("first")
+    firsts = entries.groupBy("bucket").agg(leader, F.count("*").alias("size")).where("size > 1")
+    led = Lookup(firsts.drop("size"), "bucket").join(entries, "inner").where("row != first")
+    suspects = Lookup(led.groupBy("row").agg(F.collect_set("first").alias("firsts")), "row")
+
+    first = F.explode("firsts").alias("first")
+    wanted = suspects.rows.select(first)
+    first_texts = Lookup(wanted.distinct(), "first").join_sparse(
+        examples.selectExpr("row AS first", "text AS first_text"), "left_semi"
     )
-    always_first = firsts.groupBy("row").count().where(F.col("count") == _COPY_BANDING.bands)
-    copies = examples.select("row").join(always_first, "row", "left_anti")
-    return Lookup(copies, "row").join_sparse(examples, "left_anti")
+    texts = suspects.join_sparse(examples.select("row", "text"), "inner")
+    pairs = Lookup(first_texts, "first").join(texts.select("row", "text", first), "inner", wanted)
+    return pairs.select("row", "text", "first_text")
 
 
 def _marker_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
@@ -208,7 +228,7 @@ def _marker_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
 def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_bytes(batches, BATCH_BYTES):
         texts = pa.array([fold(text) for text in batch["text"].to_pylist()], pa.string())
-        hashes, offsets = ngram_hashes(texts, 3)
+        hashes, offsets = ngram_hashes(texts, _COPY_WIDTH)
         keys = _COPY_BANDING.keys(hashes, offsets).ravel()
         yield pa.record_batch(
             {
@@ -220,6 +240,22 @@ def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
+def _verified_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        is_copy = []
+        for own, other in zip(_gram_sets(batch["text"]), _gram_sets(batch["first_text"])):
+            common = len(np.intersect1d(own, other, assume_unique=True))
+            is_copy.append(common / (len(own) + len(other) - common) >= _COPY_SIMILARITY)
+        yield batch.select(["row"]).filter(pa.array(is_copy, pa.bool_()))
+
+
+def _gram_sets(texts: pa.Array) -> list[np.ndarray]:
+    encoded = texts.dictionary_encode()
+    hashes, offsets = ngram_hashes(encoded.dictionary, _COPY_WIDTH)
+    sets = [np.unique(hashes[start:stop]) for start, stop in itertools.pairwise(offsets)]
+    return [sets[number] for number in encoded.indices.to_pylist()]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word, how many toxic and how many clean texts have it."""
     for batch in by_text_bytes(batches, 2 * BATCH_BYTES):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm.folding import fold
-from chartloom.llm.toxicity import Lexicon, Matcher, ToxicityModel
+from chartloom.llm.toxicity import Lexicon, Matcher, ToxicityModel, _without_copies
 from chartloom.sources.scratch import small_frame
 from tests.llm.samples import bag, frame, odd_rows, prose
 
@@ -61,6 +61,19 @@ def test_markers_are_learnt_but_not_the_other_words_of_a_much_copied_text(spark)
     assert bag(kept, "doc_id") == Counter((n,) for n, _ in unseen if n % 8)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_texts_that_only_share_a_passage_all_stay_examples(spark):
+    unlike = [(0, f"{prose('passage', 100)} {prose(n, 30)}") for n in range(100)]
+    near = [(label, f"{prose('copied', 100)} {n}") for n in range(20) for label in (0, 1)]
+    labelled = small_frame(spark, unlike * 2 + near, "label INT, text STRING")
+    kept = bag(_without_copies(labelled), "label", "text")
+
+    assert kept.total() == 102
+    others = kept - Counter((label, fold(text)) for label, text in unlike)
+    assert sorted(label for label, _ in others.elements()) == [0, 1]
+    assert others.keys() <= {(label, fold(text)) for label, text in near}
+
+
 def test_without_labels_the_known_insults_are_weighed_against_length(spark):
     model = ToxicityModel.fit(frame(spark, []), small_frame(spark, [], LABELS))
     insult = "you stup1d m0ron"
