@@ -135,16 +135,14 @@ class ToxicityModel:
     slope: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, known: Lexicon = Lexicon(), max_terms: int = 50_000
-    ) -> ToxicityModel:
-        """Learn up to `max_terms` more terms, and the scale, from all documents with a `label`.
+    def fit(cls, docs: DataFrame, labels: DataFrame, known: Lexicon = Lexicon()) -> ToxicityModel:
+        """Learn every term that marks toxicity, and the scale, from all documents with a `label`.
 
         Null labels and ids are ignored. Without labels the known lexicon is used as it is.
         """
         labelled = corpus.with_labels(docs.select(corpus.doc_id(), corpus.text()), labels)
         examples = _without_copies(labelled)
-        learnt = _marker_terms(examples, max_terms)
+        learnt = _marker_terms(examples)
         lexicon = dataclasses.replace(known, terms={**known.terms, **learnt})
         step = F.round(F.sqrt(lexicon.density(F.col("text"))) * _DENSITY_STEPS).alias("step")
         steps = examples.select(step, "label").groupBy("step").agg(F.avg("label"), F.count("*"))
@@ -201,7 +199,7 @@ def _beside_firsts(examples: DataFrame) -> DataFrame:
     return pairs.select("row", "text", "first_text")
 
 
-def _marker_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _marker_terms(examples: DataFrame) -> dict[str, float]:
     """Words and stems that toxic texts have too often for chance, weighted by their precision."""
     totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     counted = map_texts(
@@ -221,8 +219,8 @@ def _marker_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     evidence = F.col("toxic") * (per_clean + math.log(_MARKER_ODDS)) + F.col("clean") * per_clean
     # With this much evidence, chance alone lets about one word of the whole vocabulary through.
     markers = terms.groupBy("term").agg(*totals).where(evidence > math.log(vocabulary + 1))
-    strongest = markers.orderBy(evidence.desc(), "term").limit(max_terms)
-    return dict(strongest.selectExpr("term", "toxic / (toxic + clean + 1)").collect())
+    ranked = markers.select(-evidence, "term", F.expr("toxic / (toxic + clean + 1)")).collect()
+    return {term: weight for _, term, weight in sorted(ranked)}
 
 
 def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -74,6 +76,20 @@ def test_texts_that_only_share_a_passage_all_stay_examples(spark):
     assert others.keys() <= {(label, fold(text)) for label, text in near}
 
 
+def test_every_marker_of_a_large_vocabulary_is_learnt(spark):
+    draw = random.Random(0)
+    words = [fold("".join(draw.choices(string.ascii_lowercase, k=9))) for _ in range(20_000)]
+    plain, rude = words[:10_000], words[10_000:]
+    rows = [(n, " ".join(draw.sample(rude if n < 10 else plain, 10_000))) for n in range(50)]
+    labels = small_frame(spark, [(n, int(n < 10)) for n in range(50)], LABELS)
+    learnt = ToxicityModel.fit(frame(spark, rows), labels, Lexicon({})).lexicon.terms
+
+    expected = {*rude, *(f"{word[:length]}*" for word in rude for length in range(4, 9))}
+    expected -= {f"{word[:length]}*" for word in plain for length in range(4, 9)}
+    assert len(expected - learnt.keys()) == 0
+    assert learnt.keys().isdisjoint(plain)
+
+
 def test_without_labels_the_known_insults_are_weighed_against_length(spark):
     model = ToxicityModel.fit(frame(spark, []), small_frame(spark, [], LABELS))
     insult = "you stup1d m0ron"
