@@ -106,9 +106,25 @@ class JaccardJoin:
         alone = rows.where(F.isnull("leads"))
         return alone.unionByName(first_per_key(leading, ["digest"], ["doc_id"])).select("row.*")
 
+    def with_class_key(self, *columns: Column | str) -> DataFrame:
+        """The given columns of each input row, and its `class_key`.
+
+        Unlike `class_id`, the key tells classes apart even if their ids are null or repeated.
+        """
+        leaders = Lookup(self._classed.selectExpr("digest", "leader.digest AS leader"), "digest")
+        keyed = self._docs.select(F.struct(*columns).alias("row"), _digest())
+        key = F.hex(F.coalesce("leader", "digest")).alias("class_key")
+        return leaders.join(keyed, "left", self._signed).select("row.*", key)
+
     @functools.cached_property
     def _classes(self) -> Lookup:
         """The class of each text that is not alone in its own."""
+        facts = ["leader.text_id AS class_id", "leader.digest = digest AS leads", "class_size"]
+        return Lookup(self._classed.selectExpr("digest", "text_id", "n_links", *facts), "digest")
+
+    @functools.cached_property
+    def _classed(self) -> DataFrame:
+        """Each text that has a link, with the `leader` and the size of its class."""
         found = materialize(self._verified(_condensed, "node BIGINT, root BIGINT, links BIGINT"))
         components = connected_components(found.selectExpr("node AS source", "root AS target"))
         linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
@@ -123,9 +139,7 @@ class JaccardJoin:
             F.min(F.struct(F.isnull("text_id"), "text_id", "digest")).alias("leader"),
             F.sum("copies").alias("class_size"),
         )
-        classed = Lookup(leaders, "component").join(texts, "inner")
-        facts = ["leader.text_id AS class_id", "leader.digest = digest AS leads", "class_size"]
-        return Lookup(classed.selectExpr("digest", "text_id", "n_links", *facts), "digest")
+        return Lookup(leaders, "component").join(texts, "inner")
 
     def _verified(self, report: Callable[[_Tile], pa.RecordBatch], schema: str) -> DataFrame:
         step = functools.partial(_verify, threshold=self._threshold, report=report)

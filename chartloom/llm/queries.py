@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.llm.corpus import in_fold, read_documents, read_labels
+from chartloom.llm.corpus import in_fold, read_documents, read_labels, text, word_count
 from chartloom.llm.exact_dedup import mark_copies
 from chartloom.llm.jaccard_join import JaccardJoin
 from chartloom.llm.language_model import score_texts
@@ -85,8 +85,15 @@ def seen_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2,048 words."""
-    return pack_sequences(read_documents(spark, data_dir))
+    """Where each piece of each document lies in training sequences of 2,048 words.
+
+    No sequence holds two pieces of one class of near copies, whatever the case of their letters.
+    """
+    docs = read_documents(spark, data_dir).withColumns(
+        {"tokens": word_count(text()), "text": F.lower(text())}
+    )
+    classed = JaccardJoin(docs).with_class_key("doc_id", "source", "tokens")
+    return pack_sequences(classed, tokens=F.col("tokens"), cluster=F.col("class_key"))
 
 
 def stepped_recipe(mixer: Mixer) -> Recipe:

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartloom.llm.packing import best_fit, pack_sequences
-from tests.llm.samples import frame, odd_rows, words_of
+from chartloom.llm.queries import packed_sequences
+from tests.llm.samples import frame, odd_rows, prose, words_of
 
 PIECES = st.lists(st.tuples(st.integers(1, 10), st.integers(1, 2), st.integers(0, 2)))
 
@@ -75,5 +76,18 @@ def test_odd_rows_lose_no_word_and_copies_never_meet(spark):
         assert sum(piece.doc_id == 9 for piece in members) <= 1
 
 
+def test_near_copies_in_a_folder_never_meet_whatever_their_ids(spark, tmp_path):
+    rows = [(n, f"{prose('a', 100)} {n}", "a") for n in range(3)]
+    rows += [(None, f"{prose(source, 100)} {n}", source) for source in "bc" for n in range(3)]
+    rows += [(0, prose("d", 101), "d"), (7, prose("d", 101).upper(), "d"), (8, None, "e")]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = packed_sequences(spark, str(tmp_path)).collect()
+
+    sources = ["".join(sorted(p.source for p in members)) for members in sequences_of(pieces, 2048)]
+    assert sorted(sources) == ["abc", "abcd", "abcd"]
+    lengths = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
+    assert Counter((piece.doc_id, piece.n_tokens) for piece in pieces) == lengths
+
+
 def test_an_empty_table(spark):
     assert pack_sequences(frame(spark, [])).count() == 0
