@@ -1,23 +1,28 @@
 """Suggesting the diagnoses that a patient is most likely to get next.
 
 A code's score is its share of all histories, raised by how much more common it is among the people
-who share each of the patient's codes. A rise is shrunk by how unsure it is. The best codes of all
-are always among the raised ones and the most common ones still lacking.
+who share each of the patient's codes. A rise is shrunk by how unsure it is.
+
+A common code raises much of the code list, so the scores of all persons and codes are too many to
+become rows. Persons are cut into groups and candidate codes into stripes, both of bounded size. A
+task scores one group against one stripe and passes on only each person's best.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartloom.operators.blocks import map_block_pairs
+from chartloom.operators.kernels import best_candidates
 from chartloom.operators.keyed import top_per_key
-from chartloom.operators.lookup import Lookup
 from chartloom.operators.records import code_sets, condition_rows
 from chartloom.patterns.cooccurrence import associations
-from chartloom.session import shuffle_width
-from chartloom.sources.scratch import materialize_measured
+from chartloom.session import slice_count
+from chartloom.sources.scratch import materialize_counted, materialize_measured
 
 # An association needs this many persons, and counts half at this many standard deviations.
 _MIN_PATIENTS = 3
@@ -26,65 +31,63 @@ _HALVING_Z_SCORE = 4
 # The codes of one history overlap in what they say. Their rises count half at this length.
 _HALVING_LENGTH = 5
 
+# Scores that agree to so many decimals are tied.
+_SCORE_DIGITS = 12
+
+# About the most that a task holds: codes in a group's histories, and rises of a stripe's codes.
+_GROUP_CODES = 1_000_000
+_STRIPE_RISES = 2_000_000
+
 
 def next_codes(raw_conditions: DataFrame, learn_before: date, places: int) -> DataFrame:
     """For each person with a history before the day, the best codes that it lacks."""
     conditions = condition_rows(raw_conditions, "person_id", "code", "start_date")
-    histories, longest = materialize_measured(
+    histories, total = materialize_measured(
         code_sets(conditions.where(F.col("start_date") < F.lit(learn_before))),
-        F.zeroifnull(F.max(F.size("codes"))),
+        F.zeroifnull(F.sum(F.size("codes"))),
     )
-    model = Lookup(_learn(histories), "code")
-    entries = _with_common_codes(histories, model.rows, longest, places)
-    # Every entry proposes its own code, and a held code also proposes those that it raises.
-    itself = "array((code AS candidate, share, 0D AS rise))"
-    proposals = model.join(entries).selectExpr(
-        "person_id",
-        "size",
-        "if(is_held, code, NULL) AS held",
-        f"inline(if(is_held, concat({itself}, raised), {itself}))",
+    model, stripes = _learn(histories, total)
+    groups = max(slice_count(histories.sparkSession), math.ceil(total / _GROUP_CODES))
+    persons = histories.withColumns(
+        {
+            "block": F.pmod(F.xxhash64("person_id"), F.lit(groups)),
+            "damping": _HALVING_LENGTH / (_HALVING_LENGTH + F.size("codes")),
+        }
     )
-    damping = _HALVING_LENGTH / (_HALVING_LENGTH + F.max("size"))
-    scored = proposals.groupBy("person_id", F.col("candidate").alias("code")).agg(
-        F.round(F.max("share") + F.sum("rise") * damping, 12).alias("score"),
-        F.expr("bool_or(held <=> candidate)").alias("is_held"),
-    )
-    best_first = [F.desc("score"), "code"]
-    best = top_per_key(scored.where("NOT is_held"), ["person_id"], best_first, places, "place")
+    scored = map_block_pairs(
+        persons,
+        model,
+        (groups, stripes),
+        lambda group, stripe: best_candidates(group, stripe, places, _SCORE_DIGITS),
+        "person_id STRING, code STRING, score DOUBLE",
+    ).withColumn("score", F.round("score", _SCORE_DIGITS))
+    best = top_per_key(scored, ["person_id"], [F.desc("score"), "code"], places, "place")
     return best.select("person_id", "place", "code", "score")
 
 
-def _with_common_codes(
-    histories: DataFrame, shares: DataFrame, longest: int, places: int
-) -> DataFrame:
-    """One row per `code` that a person holds, and for the `places` most common that they lack.
+def _learn(histories: DataFrame, total: int) -> tuple[DataFrame, int]:
+    """The model, with a row per stripe (`block`) and `code`, and the number of its stripes.
 
-    Persons are partitioned here, so that the many proposals made from these rows need no shuffle.
+    In its own stripe a code has a `slot`, which counts from 0 in the order of the codes, and its
+    `share` of the histories' `total` codes. In any stripe it may raise some `slots` by `rises`.
     """
-    most_common = (
-        shares.orderBy(F.desc("share"), "code")
-        .limit(longest + places)
-        .agg(F.expr("sort_array(collect_list((-share, code))).code"))
+    counts, code_count = materialize_counted(
+        histories.select(F.explode("codes").alias("code")).groupBy("code").count()
     )
-    lacking = f"slice(array_except(slice(most_common, 1, size + {places}), codes), 1, {places})"
-    return (
-        histories.repartition(shuffle_width(histories.sparkSession), "person_id")
-        .withColumns({"most_common": most_common.scalar(), "size": F.size("codes")})
-        .selectExpr("person_id", "size", f"posexplode(concat(codes, {lacking})) AS (entry, code)")
-        .withColumn("is_held", F.col("entry") < F.col("size"))
+    shrunk = F.col("rise") / (1 + (_HALVING_Z_SCORE / F.col("z_score")) ** 2)
+    associated = associations(histories, _MIN_PATIENTS, least_z_score=0)
+    rises, rise_count = materialize_counted(associated.withColumn("rise", shrunk).drop("z_score"))
+    stripes = max(1, math.ceil((code_count + rise_count) / _STRIPE_RISES))
+    candidates = counts.withColumn("block", F.pmod(F.xxhash64("code"), F.lit(stripes))).select(
+        "block",
+        "code",
+        (F.row_number().over(Window.partitionBy("block").orderBy("code")) - 1).alias("slot"),
+        (F.col("count") / total).alias("share"),
     )
-
-
-def _learn(histories: DataFrame) -> DataFrame:
-    """Per `code`, its `share` of all histories' codes and the candidates that it has `raised`."""
-    total = histories.agg(F.sum(F.size("codes"))).scalar()
-    counts = histories.select(F.explode("codes").alias("code")).groupBy("code").count()
-    shares = counts.select("code", (F.col("count") / total).alias("share"))
     raised = (
-        associations(histories, _MIN_PATIENTS, least_z_score=0)
-        .withColumn("rise", F.col("rise") / (1 + (_HALVING_Z_SCORE / F.col("z_score")) ** 2))
-        .join(shares.withColumnRenamed("code", "other"), "other")
-        .groupBy("code")
-        .agg(F.expr("collect_list((other AS candidate, share, rise)) AS raised"))
+        rises.join(candidates.withColumnRenamed("code", "other"), "other")
+        .groupBy("block", "code")
+        .agg(F.expr("collect_list((slot, rise)) AS raised"))
+        .selectExpr("block", "code", "raised.slot AS slots", "raised.rise AS rises")
     )
-    return shares.join(raised, "code", "left").withColumn("raised", F.expr("nvl(raised, array())"))
+    return candidates.join(raised, ["block", "code"], "full"), stripes

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,10 +12,12 @@ import pytest
 
 from chartloom.identity.queries import patient_match_model
 from chartloom.learning import queries, text_codes
+from chartloom.learning.suggestions import next_codes
 from chartloom.sources.scratch import small_frame
 from chartloom.sql import statements, with_shared_views
-from tests.builders import raw_condition, raw_patient, rows_of, write_snapshot
+from tests.builders import day, frame, raw_condition, raw_patient, rows_of, write_snapshot
 from tests.compare import assert_same_rows, run_sql
+from tests.metrics import collect_measured
 
 
 @pytest.fixture(scope="module")
@@ -234,6 +237,39 @@ def test_scores_depend_on_the_history_even_with_few_patients(spark, data_root):
     assert suggestions.groupby("code").score.nunique().max() > 5
 
 
+@pytest.fixture
+def related_conditions(spark):
+    """300 made-up persons, each with 12 of the 40 codes of one of three families."""
+    draw = random.Random(1)
+    conditions = [
+        raw_condition(f"c{person}-{code}", f"p{person}", f"{'ABC'[person % 3]}{code}", day(0))
+        for person in range(300)
+        for code in draw.sample(range(40), 12)
+    ]
+    return frame(spark, "raw_conditions", conditions)
+
+
+def test_only_the_best_suggestions_become_rows(related_conditions):
+    found, made = collect_measured(next_codes(related_conditions, day(1), 5), "numOutputRows")
+    assert len(found) == 300 * 5
+    assert max(made) < 3 * related_conditions.count()
+
+
+def test_suggestions_do_not_depend_on_how_the_work_is_cut(related_conditions, monkeypatch):
+    whole = next_codes(related_conditions, day(1), 5).toArrow()
+    monkeypatch.setattr("chartloom.learning.suggestions._GROUP_CODES", 550)
+    monkeypatch.setattr("chartloom.learning.suggestions._STRIPE_RISES", 2_000)
+    assert_same_rows(next_codes(related_conditions, day(1), 5), whole)
+
+
+def test_few_codes_give_few_suggestions_and_ties_go_to_the_least(spark):
+    held = ["pA", "qB", "rC", "sA", "sB", "sC"]
+    conditions = frame(spark, "raw_conditions", [raw_condition(id, *id, day(0)) for id in held])
+    found = rows_of(next_codes(conditions, day(1), 5), "person_id", "place", "code")
+    assert [person + code for person, _, code in found] == ["pB", "pC", "qA", "qC", "rA", "rB"]
+    assert not next_codes(conditions, day(0), 5).collect()
+
+
 def test_a_forecast_reads_every_earlier_year(spark, tmp_path):
     conditions = [raw_condition(f"n{n}", "p", "AB"[n % 2], "2023-01-01") for n in range(600)]
     conditions += [raw_condition(f"o{n}", "p", "A", "2014-01-01") for n in range(2000)]
