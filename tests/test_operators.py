@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from chartloom.operators.baskets import followers
 from chartloom.operators.edit_distance import close_pairs
 from chartloom.operators.graphs import chain_ends, connected_components, shortest_paths
-from chartloom.operators.keyed import top_per_key
-from chartloom.operators.lookup import Lookup
+from chartloom.operators.keyed import top_per_key, with_new_keys
+from chartloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from chartloom.session import settings_applied
 from chartloom.sources.scratch import small_frame
 from tests.builders import rows_of
+from tests.metrics import collect_measured
 
 EDGES = "source BIGINT, target BIGINT"
 
@@ -117,3 +119,23 @@ def test_close_pairs_misses_none(spark, max_edits, crowded):
         if block_a == block_b and (edits := edits_between(text_a, text_b)) <= max_edits
     ]
     assert rows_of(close_pairs(rows, max_edits, crowded), "a.id", "b.id", "edits") == expected
+
+
+def test_rows_are_not_shuffled_when_their_new_keys_are_too_many_to_broadcast(spark):
+    rows = spark.range(20_000).selectExpr("string(id) AS key", "sha2(string(id), 256) AS text")
+    with settings_applied(spark, {BROADCAST_LIMIT_SETTING: "50000"}):
+        new_rows = with_new_keys(rows, "key", spark.range(0, 20_000, 2).selectExpr("string(id)"))
+    found, shuffled = collect_measured(new_rows, "shuffleRecordsWritten")
+    assert sorted(int(row.key) for row in found) == list(range(1, 20_000, 2))
+    assert sum(shuffled) == 0
+
+
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("stored_below", [0, 30_000])
+def test_new_keys_keep_their_copies_and_null_is_always_new(spark, stored_below):
+    rows = spark.range(40_000).selectExpr("int(nullif(id % 35000, 4)) AS key", "id")
+    stored = spark.range(0, stored_below, 2).selectExpr("nullif(id, 4) AS wider_key")
+    found = with_new_keys(rows, "key", stored.union(stored))
+    held = set(range(0, stored_below, 2)) - {4}
+    assert found.columns == rows.columns
+    assert rows_of(found, "id") == [(n,) for n in range(40_000) if n % 35_000 not in held]
