@@ -5,13 +5,17 @@ import pytest
 from chartloom.models import definitions as models
 from chartloom.models import queries
 from chartloom.operators.checks import AcceptedValues, NotNull, Relationship, Unique, count_failures
+from chartloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from chartloom.plans.build import ModelRun, ModelRunError, Status, raise_unless_built
 from chartloom.plans.data_checks import run_checks
 from chartloom.plans.publish import CatalogDestination, FolderDestination, publish
+from chartloom.session import settings_applied
 from chartloom.sources.scratch import small_frame
 from chartloom.sources.snapshot import Snapshot
+from chartloom.sources.tables import Table
 from chartloom.sources.warehouse import Warehouse
 from tests.builders import raw_condition, raw_patient, rows_of, write_snapshot
+from tests.metrics import collect_measured
 
 TABLES = {
     "raw_patients": [
@@ -189,3 +193,26 @@ def test_a_write_that_breaks_off_leaves_the_published_table(spark, tmp_path, kin
     assert rows_of(destination.read(spark, models.PERSON), "id") == [(0,), (1,)]
     destination.replace(models.PERSON, spark.range(2).where("id > 5"))
     assert destination.read(spark, models.PERSON).isEmpty()
+
+
+def test_a_large_load_of_conditions_is_inserted_without_a_shuffle(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    shuffled, append = [], Table.append
+
+    def measured_append(table, rows):
+        written = append(table, rows)
+        shuffled.append(sum(collect_measured(rows, "shuffleRecordsWritten")[1]))
+        return written
+
+    def inserted(count):
+        conditions = [raw_condition(f"c{n}", "p", "01") for n in range(count)]
+        sources = Snapshot(spark, write_snapshot(tmp_path / str(count), raw_conditions=conditions))
+        chain = [models.STAGE_CONDITIONS, models.CONDITION_OCCURRENCE]
+        results = raise_unless_built(ModelRun(warehouse, sources).build_all(chain))
+        return [result.rows_written for result in results.values()]
+
+    monkeypatch.setattr(Table, "append", measured_append)
+    with settings_applied(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        assert [inserted(1_000), inserted(3_000)] == [[1_000, 1_000], [2_000, 2_000]]
+    assert shuffled == [0, 0]
