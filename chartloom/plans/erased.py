@@ -39,9 +39,10 @@ class ErasedPersons:
 
     def marked(self, rows: DataFrame, store: str) -> DataFrame:
         """Add `_erased`, which stands for a row's person if they were erased and else is null."""
-        listed = self._table.read().distinct().withColumn("_erased", F.col("_owner"))
+        listed = self._table.read().distinct().withColumn("_erased", F.lit(True))
         owned = select_once(rows, "*", _owner=F.sha2(owner(store), 256))
-        return Lookup(listed, "_owner").join(owned)
+        found = Lookup(listed, "_owner").join_sparse(owned, "left")
+        return found.withColumn("_erased", F.when(F.col("_erased"), F.col("_owner")))
 
     def removed_from(self, rows: DataFrame, store: str = "landed_objects") -> DataFrame:
         if not self._table.exists():

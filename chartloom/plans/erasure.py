@@ -90,6 +90,6 @@ def _erase_from(table: Table, store: str, erased: ErasedPersons) -> list[BatchEr
     batches = [BatchErasure(store, *row) for row in counts.collect()]
     if affected := [batch.batch_name for batch in batches if batch.persons_erased]:
         rows = table.read().where(F.col("batch_name").isin(affected))
-        rewrite_batches(table, erased.removed_from(rows, store), affected)
+        rewrite_batches(table, erased.removed_from(rows, store), affected, gather=False)
     table.forget_earlier()
     return batches

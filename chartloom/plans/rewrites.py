@@ -15,9 +15,15 @@ from chartloom.sources.tables import Table
 from chartloom.sources.warehouse import Warehouse
 
 
-def rewrite_batches(table: Table, rows: DataFrame, batches: Collection[str]) -> None:
-    """Make `rows`, which may be read from the table, the contents of the given batches."""
-    _waiting_rows(table).replace(table.gathered(rows), {"batches": list(batches)})
+def rewrite_batches(
+    table: Table, rows: DataFrame, batches: Collection[str], gather: bool = True
+) -> None:
+    """Make `rows`, which may be read from the table, the contents of the given batches.
+
+    Rows that still lie as they did in the table's files need no shuffle to `gather` them.
+    """
+    arranged = table.gathered(rows) if gather else rows
+    _waiting_rows(table).replace(arranged, {"batches": list(batches)})
     finish_rewrite(table)
 
 

@@ -34,7 +34,7 @@ def import_tables(
     def copy(name: str) -> int:
         table = warehouse.source(name)
         finish_rewrite(table)
-        return table.replace(table.gathered(sources.read(name, all_columns=True)))
+        return table.replace(table.gathered_if_scattered(sources.read(name, all_columns=True)))
 
     copies = side_by_side(warehouse.spark, copy, names)
     return {name: outcome.result() for name, outcome in copies.items()}

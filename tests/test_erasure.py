@@ -4,13 +4,30 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from chartloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from chartloom.plans.build import ModelRun
+from chartloom.plans.erased import ErasedPersons
 from chartloom.plans.erasure import erase
 from chartloom.plans.ingest import Ingest
-from chartloom.plans.upkeep import compact_landing_zone
+from chartloom.plans.upkeep import compact_landing_zone, import_tables
+from chartloom.session import settings_applied
 from chartloom.sources.inbox import PackedInbox
 from chartloom.sources.scratch import small_frame
-from tests.builders import NOON, bundle, bundle_file, condition, frame, landed, patient, rows_of
+from chartloom.sources.snapshot import Snapshot
+from chartloom.sources.tables import Table
+from tests.builders import (
+    NOON,
+    bundle,
+    bundle_file,
+    condition,
+    frame,
+    landed,
+    patient,
+    raw_condition,
+    rows_of,
+    write_snapshot,
+)
+from tests.metrics import collect_measured
 
 
 def test_no_trace_remains_and_none_comes_back(spark, warehouse):
@@ -50,3 +67,34 @@ def test_no_trace_remains_and_none_comes_back(spark, warehouse):
     assert not traces()
     assert rows_of(warehouse.read("raw_patients"), "id") == [("p",), ("q",), ("r",)]
     assert rows_of(warehouse.analytics("omop_person").read(), "person_id") == [("p",), ("q",)]
+
+
+def test_records_are_copied_and_rewritten_without_a_shuffle(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    shuffled, replace = [], Table.replace
+
+    def measured_replace(table, rows, notes=None):
+        if table.partition_by:
+            shuffled.append(sum(collect_measured(rows, "shuffleRecordsWritten")[1]))
+        return replace(table, rows, notes)
+
+    monkeypatch.setattr(Table, "replace", measured_replace)
+    conditions = [raw_condition(f"c{n}", f"p{n % 5}", batch_name="AB"[n % 2]) for n in range(100)]
+    snapshot = Snapshot(spark, write_snapshot(tmp_path / "given", raw_conditions=conditions))
+    import_tables(warehouse, snapshot, ["raw_conditions", "concept"])
+    erase(warehouse, small_frame(spark, [("p0",)], "person_id STRING"))
+    kept = sorted((f"c{n}",) for n in range(100) if n % 5)
+    assert rows_of(warehouse.read("raw_conditions"), "id") == kept
+    assert shuffled and not any(shuffled)
+
+
+def test_a_list_too_long_to_broadcast_leaves_other_persons_out_of_the_shuffle(spark, warehouse):
+    erased = ErasedPersons(warehouse)
+    erased.add(spark.range(1_000).selectExpr("string(id) AS person_id"))
+    patients = spark.range(10_000).selectExpr("string(nullif(id, 0)) AS id")
+    with settings_applied(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        kept = erased.removed_from(patients, "raw_patients")
+    found, shuffled = collect_measured(kept, "shuffleRecordsWritten")
+    assert sorted(int(row.id or 0) for row in found) == [0, *range(1_000, 10_000)]
+    assert max(shuffled) < 1_200

@@ -123,3 +123,17 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(spark)
+
+
+@pytest.mark.parametrize("batch", ["id % 4", "id DIV 100"], ids=["scattered", "together"])
+def test_a_small_table_gets_one_file_per_partition_however_its_rows_lie(spark, table, batch):
+    given = spark.range(0, 400, 1, 4).selectExpr(f"string({batch}) AS batch", "id")
+    assert table.replace(table.gathered_if_scattered(given)) == 400
+    assert len(table.read().inputFiles()) == 4
+
+
+def test_a_task_writes_more_partitions_than_it_keeps_files_open(spark, table):
+    given = spark.range(0, 400, 1, 1).selectExpr("string(id % 40) AS batch", "id")
+    table.replace(given)
+    assert rows_of(table.read()) == rows_of(given)
+    assert len(table.read().inputFiles()) == 40
