@@ -4,14 +4,16 @@ from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartloom.session import settings_applied
 from chartloom.sources import scratch
 from chartloom.sources.ledger import Step
 from chartloom.sources.scratch import small_frame
-from chartloom.sources.tables import MissingTableError, Table
+from chartloom.sources.tables import CODEC_SETTING, MissingTableError, Table
 from tests.builders import NOON, frame, rows_of
 
 
@@ -137,3 +139,23 @@ def test_a_task_writes_more_partitions_than_it_keeps_files_open(spark, table):
     table.replace(given)
     assert rows_of(table.read()) == rows_of(given)
     assert len(table.read().inputFiles()) == 40
+
+
+@pytest.mark.parametrize("write", [Table.replace, Table.append])
+def test_a_row_of_a_large_load_takes_about_the_room_of_one_of_a_small_load(spark, tmp_path, write):
+    def bytes_per_row(deliveries):
+        # Each delivery brings 15,000 other persons, with four rows each.
+        person = "md5(concat(id DIV 60000, '/', pmod(hash(id), 15000))) AS person_id"
+        table = Table(spark, str(tmp_path / str(deliveries)))
+        rows = write(table, spark.range(0, deliveries * 60_000, 1, 1).selectExpr(person))
+        return sum(file.stat().st_size for file in Path(table.location()).glob("*.parquet")) / rows
+
+    assert bytes_per_row(10) < 1.1 * bytes_per_row(1)
+
+
+@pytest.mark.parametrize(("settings", "codec"), [({}, "ZSTD"), ({CODEC_SETTING: "gzip"}, "GZIP")])
+def test_files_use_zstandard_unless_the_session_names_a_codec(spark, table, settings, codec):
+    with settings_applied(spark, settings):
+        table.replace(spark.range(0, 3, 1, 1).selectExpr("'first' AS batch", "id"))
+    (file,) = Path(table.location()).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
