@@ -26,6 +26,7 @@ class Model:
         input_key: The input's column that becomes `key`. Models that have one can be loaded
             incrementally; the others are always rebuilt.
         dated: Whether `transform` also takes an as-of date.
+        counts_codes: Whether `transform` also takes the `marts.code_counts` that a run shares.
         parsed_times: The input column behind each date or time, to count the unreadable ones.
         order: How readers get its rows, as pairs of a sort function and a column.
     """
@@ -38,11 +39,19 @@ class Model:
     key: str
     input_key: str | None = None
     dated: bool = False
+    counts_codes: bool = False
     parsed_times: Mapping[str, str] = field(default_factory=dict)
     order: Sequence[tuple[Callable[[str], Column], str]] = ()
     checks: Sequence[Check] = ()
 
-    def rows(self, inputs: Sequence[DataFrame], as_of: date | None = None) -> DataFrame:
+    def rows(
+        self,
+        inputs: Sequence[DataFrame],
+        as_of: date | None = None,
+        code_counts: DataFrame | None = None,
+    ) -> DataFrame:
+        if self.counts_codes:
+            return self.transform(*inputs, code_counts)
         return self.transform(*inputs, as_of) if self.dated else self.transform(*inputs)
 
     def in_order(self, rows: DataFrame) -> DataFrame:
@@ -133,6 +142,7 @@ CONDITION_SUMMARY = Model(
     transform=marts.code_summary,
     inputs=[CONDITION_OCCURRENCE.table, CONCEPT.table],
     key="snomed_code",
+    counts_codes=True,
     order=[(F.desc, "count")],
 )
 CONDITION_PREVALENCE = Model(
@@ -142,6 +152,7 @@ CONDITION_PREVALENCE = Model(
     transform=marts.code_prevalence,
     inputs=[CONDITION_OCCURRENCE.table, CONCEPT.table],
     key="snomed_code",
+    counts_codes=True,
     order=[(F.desc, "patient_count")],
 )
 CONDITION_BY_GENDER = Model(
@@ -151,6 +162,7 @@ CONDITION_BY_GENDER = Model(
     transform=marts.codes_by_gender,
     inputs=[CONDITION_OCCURRENCE.table, CONCEPT.table, PERSON.table],
     key="snomed_code",
+    counts_codes=True,
     order=[(F.asc_nulls_last, "gender"), (F.desc, "count")],
 )
 PATIENT_DEMOGRAPHICS = Model(

@@ -3,18 +3,21 @@
 An occurrence counts once for every concept row with its code and every person row with its id.
 These pairings are never built: each side is counted per key first and the counts are multiplied,
 so neither a common code nor a placeholder patient piles rows onto one task.
+
+Reports on codes that are built together share one result of `code_counts`, given as `counts`. One
+that is built alone counts only what it needs.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_concept_names(per_code: DataFrame, concepts: DataFrame, pairings: str) -> DataFrame:
-    """Give each `snomed_code` row its names, scaling the column `pairings` by each name's rows."""
+def with_concept_names(per_code: DataFrame, concepts: DataFrame, *pairings: str) -> DataFrame:
+    """Give each `snomed_code` row its names, scaling the columns `pairings` by each name's rows."""
     names = concepts.groupBy(F.col("concept_code").alias("snomed_code"), "concept_name").agg(
         F.count("*").alias("concept_rows")
     )
@@ -22,19 +25,52 @@ def with_concept_names(per_code: DataFrame, concepts: DataFrame, pairings: str)
     after_code = columns.index("snomed_code") + 1
     return (
         per_code.join(names, "snomed_code", "left")
-        .withColumn(pairings, F.col(pairings) * F.expr("coalesce(concept_rows, 1)"))
+        .withColumns({name: F.col(name) * F.expr("coalesce(concept_rows, 1)") for name in pairings})
         .select(*columns[:after_code], "concept_name", *columns[after_code:])
     )
 
 
-def code_summary(occurrences: DataFrame, concepts: DataFrame) -> DataFrame:
+def code_counts(occurrences: DataFrame, concepts: DataFrame, persons: DataFrame) -> DataFrame:
+    """What the three reports on codes count, per gender, code and name, in one pass.
+
+    `count` pairs an occurrence with all its person's rows. `patient_count` and `total_occurrences`
+    take a person under only one of their genders, so they add up over the genders.
+    """
+    histories = _codes(occurrences).groupBy("person_id", "snomed_code").count()
+    genders = (
+        persons.groupBy("person_id", F.col("gender_source_value").alias("gender"))
+        .agg(F.count("*").alias("person_rows"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("person_id").orderBy("gender")))
+    )
+    per_code = (
+        histories.join(genders, "person_id", "left")
+        .groupBy("gender", "snomed_code")
+        .agg(
+            F.expr("sum(count * coalesce(person_rows, 1)) AS count"),
+            F.expr("count(if(place > 1, NULL, person_id)) AS patient_count"),
+            F.expr("sum(if(place > 1, 0, count)) AS total_occurrences"),
+        )
+    )
+    return with_concept_names(per_code, concepts, "count", "total_occurrences")
+
+
+def code_summary(
+    occurrences: DataFrame, concepts: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """How often each code occurs. Null and unknown codes keep a row with a null name."""
+    if counts is not None:
+        return _over_genders(counts, F.sum("total_occurrences").alias("count"))
     per_code = _codes(occurrences).groupBy("snomed_code").count()
     return with_concept_names(per_code, concepts, "count")
 
 
-def code_prevalence(occurrences: DataFrame, concepts: DataFrame) -> DataFrame:
+def code_prevalence(
+    occurrences: DataFrame, concepts: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Exact distinct persons and total occurrences of each code."""
+    if counts is not None:
+        totals = [F.sum(name).alias(name) for name in ("patient_count", "total_occurrences")]
+        return _over_genders(counts, *totals)
     per_code = (
         _codes(occurrences)
         .groupBy("snomed_code")
@@ -46,18 +82,13 @@ def code_prevalence(occurrences: DataFrame, concepts: DataFrame) -> DataFrame:
     return with_concept_names(per_code, concepts, "total_occurrences")
 
 
-def codes_by_gender(occurrences: DataFrame, concepts: DataFrame, persons: DataFrame) -> DataFrame:
+def codes_by_gender(
+    occurrences: DataFrame, concepts: DataFrame, persons: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Occurrences per gender, as providers spell it, and code. Unknown persons have no gender."""
-    histories = _codes(occurrences).groupBy("person_id", "snomed_code").count()
-    genders = persons.groupBy("person_id", F.col("gender_source_value").alias("gender")).agg(
-        F.count("*").alias("person_rows")
-    )
-    per_code = (
-        histories.join(genders, "person_id", "left")
-        .groupBy("gender", "snomed_code")
-        .agg(F.expr("sum(count * coalesce(person_rows, 1)) AS count"))
-    )
-    return with_concept_names(per_code, concepts, "count")
+    if counts is None:
+        counts = code_counts(occurrences, concepts, persons)
+    return counts.select("gender", "snomed_code", "concept_name", "count")
 
 
 def demographics(persons: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -72,5 +103,9 @@ def age_distribution(persons: DataFrame, as_of: date | None = None) -> DataFrame
     return demographics(persons, as_of).groupBy("age").agg(F.count("*").alias("patient_count"))
 
 
+def _over_genders(counts: DataFrame, *totals: Column) -> DataFrame:
+    return counts.groupBy("snomed_code", "concept_name").agg(*totals)
+
+
 def _codes(occurrences: DataFrame) -> DataFrame:
     return occurrences.selectExpr("person_id", "condition_source_value AS snomed_code")

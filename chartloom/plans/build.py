@@ -5,6 +5,7 @@ from __future__ import annotations
 import enum
 import logging
 from collections.abc import Collection, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from chartloom.models.definitions import LAYERS, MODEL_OF_TABLE, MODELS, Model
+from chartloom.models.definitions import CONDITION_BY_GENDER, LAYERS, MODEL_OF_TABLE, MODELS, Model
 from chartloom.models.descriptions import COLUMN_DESCRIPTIONS
+from chartloom.models.marts import code_counts
 from chartloom.operators.keyed import with_new_keys
 from chartloom.plans.attempts import side_by_side
+from chartloom.sources.scratch import materialize, release
 from chartloom.sources.snapshot import Sources
 from chartloom.sources.warehouse import Warehouse
 
@@ -78,7 +81,7 @@ class ModelRun:
             chosen = [model for model in layer if model in models]
             results.update({model: ModelResult(Status.SKIPPED) for model in chosen})
             ready = [model for model in chosen if stale.isdisjoint(model.inputs)]
-            for model, outcome in side_by_side(self.warehouse.spark, self.build, ready).items():
+            for model, outcome in self._build_together(ready).items():
                 if error := outcome.exception():
                     logger.error("%s failed", model.name, exc_info=error)
                     results[model] = ModelResult(Status.FAILED, error=error)
@@ -86,8 +89,11 @@ class ModelRun:
                     results[model] = outcome.result()
         return {model.name: result for model, result in results.items()}
 
-    def build(self, model: Model) -> ModelResult:
-        """Build one model and report its rows and unreadable dates or times."""
+    def build(self, model: Model, counts: DataFrame | None = None) -> ModelResult:
+        """Build one model and report its rows and unreadable dates or times.
+
+        A report on codes is made from `counts`, a result of `code_counts`, if that is given.
+        """
         target = self.warehouse.analytics(model.table)
         first, *others = [self._read(name) for name in model.inputs]
         incremental = model.input_key and not self.full_refresh and target.exists()
@@ -95,7 +101,8 @@ class ModelRun:
             first = with_new_keys(first, model.input_key, target.read().select(model.key))
 
         first, given = _count_values(first, model.parsed_times.values())
-        rows, parsed = _count_values(model.rows([first, *others], self.as_of), model.parsed_times)
+        rows = model.rows([first, *others], self.as_of, counts)
+        rows, parsed = _count_values(rows, model.parsed_times)
         rows = rows.withColumns({name: F.lit(value) for name, value in self.audit_columns.items()})
         rows = _with_comments(rows, COLUMN_DESCRIPTIONS.get(model.table, {}))
         if incremental:
@@ -107,6 +114,24 @@ class ModelRun:
         logger.info("%s: %d rows written, %d unreadable times", model.table, written, unreadable)
         return ModelResult(Status.BUILT, written, unreadable)
 
+    def _build_together(self, models: Collection[Model]) -> dict[Model, Future[ModelResult]]:
+        counts = self._shared_counts(models)
+        outcomes = side_by_side(self.warehouse.spark, lambda m: self.build(m, counts), models)
+        if counts is not None:
+            release(counts)
+        return outcomes
+
+    def _shared_counts(self, models: Collection[Model]) -> DataFrame | None:
+        """The counts behind the report by gender, stored if other reports can use them too."""
+        if CONDITION_BY_GENDER not in models or sum(model.counts_codes for model in models) < 2:
+            return None
+        try:
+            return materialize(code_counts(*map(self._read, CONDITION_BY_GENDER.inputs)))
+        except Exception:
+            # The fault may lie with the persons, which must not fail the reports that need none.
+            logger.warning("shared counts failed; each report counts for itself", exc_info=True)
+            return None
+
     def _read(self, name: str) -> DataFrame:
         """A source table or a stored model. A model that was never stored serves as a view."""
         if name not in MODEL_OF_TABLE:

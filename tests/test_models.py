@@ -29,6 +29,23 @@ TABLES = {
     ],
     "concept": [{"concept_id": 1, "concept_code": "01", "concept_name": "Fever"}] * 2,
 }
+# Made up for the tests: repeated rows, and null ids, genders, codes and names.
+ODD_TABLES = {
+    "raw_patients": [
+        *[raw_patient("p", gender=gender) for gender in ("male", "male", "", None)],
+        *[raw_patient(id, gender="female") for id in ("q", "healthy", None)],
+    ],
+    "raw_conditions": [
+        raw_condition("c", person, code)
+        for person in ("p", "p", "q", "stranger", None)
+        for code in ("01", "02", "unknown", None)
+    ],
+    "concept": [
+        {"concept_code": code, "concept_name": name}
+        for code, name in [("01", "A"), ("01", "A"), ("01", None), ("02", "A"), (None, "B")]
+    ],
+}
+CODE_REPORTS = [models.CONDITION_SUMMARY, models.CONDITION_PREVALENCE, models.CONDITION_BY_GENDER]
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +71,42 @@ def test_repeated_concepts_and_persons_multiply_an_occurrence(built):
     assert rows_of(prevalence) == [("01", "Fever", 2, 4), (None, None, 0, 1)]
 
 
+def test_reports_on_codes_share_one_count_of_the_occurrences(built, monkeypatch):
+    files_read, replace = [], Table.replace
+
+    def noting_inputs(table, rows, notes):
+        files_read.append(frozenset(rows.inputFiles()))
+        return replace(table, rows, notes)
+
+    monkeypatch.setattr(Table, "replace", noting_inputs)
+    raise_unless_built(ModelRun(built, built).build_all(CODE_REPORTS))
+    assert len(files_read) == 3 and len(set(files_read)) == 1
+    occurrences = built.analytics(models.CONDITION_OCCURRENCE.table).read()
+    assert files_read[0].isdisjoint(occurrences.inputFiles())
+
+
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("tables", [ODD_TABLES, {}], ids=["odd", "empty"])
+def test_reports_built_together_equal_those_built_alone(spark, warehouse, tmp_path, tables):
+    sources = Snapshot(spark, write_snapshot(tmp_path / "snapshot", **tables))
+    raise_unless_built(ModelRun(warehouse, sources).build_all(CODE_REPORTS))
+    for model in CODE_REPORTS:
+        stored, alone = warehouse.analytics(model.table).read(), models.derive(model, sources.read)
+        assert stored.dtypes == alone.dtypes
+        assert rows_of(stored) == rows_of(alone)
+
+
+def test_unreadable_persons_fail_only_the_report_by_gender(spark, warehouse, tmp_path):
+    folder = write_snapshot(tmp_path / "snapshot", **TABLES)
+    (tmp_path / "snapshot" / "raw_patients.parquet").write_text("made up: not a Parquet file")
+    results = ModelRun(warehouse, Snapshot(spark, folder)).build_all(CODE_REPORTS)
+    assert {name: result.status for name, result in results.items()} == {
+        "condition_by_gender": Status.FAILED,
+        "condition_prevalence": Status.BUILT,
+        "condition_summary": Status.BUILT,
+    }
+
+
 def test_ages_refer_to_today_by_default(spark, built):
     this_year = spark.sql("SELECT year(current_date())").first()[0]
     ages = built.analytics("mart_patient_age_distribution").read()

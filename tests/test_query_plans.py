@@ -43,6 +43,11 @@ def test_a_report_reads_only_the_raw_columns_it_needs(read, plan_of):
     }
 
 
+def test_the_report_by_gender_alone_leaves_out_what_only_the_others_count(read, plan_of):
+    plan = plan_of(models.derive(models.CONDITION_BY_GENDER, read))
+    assert "Window" not in plan and "patient_count" not in plan
+
+
 def test_bundles_are_split_without_a_shuffle_or_python(read, plan_of):
     plan = plan_of(split_bundles(read("bundle_files")))
     assert "Exchange" not in plan and "Python" not in plan
