@@ -132,10 +132,11 @@ class Ingest:
             self._written(RAW_TABLES[resource_type])
             return written
 
-        set_aside = [functools.partial(load.set_aside_unreadable, kind) for kind in RAW_TABLES]
-        discovery, *skipped = all_at_once(spark, lambda: load.discovery, *set_aside)
+        discovery = load.discovery
         writes = [functools.partial(write, kind) for kind in RAW_TABLES]
         rows = [step() for step in writes] if self.after_write else all_at_once(spark, *writes)
+        set_aside = [functools.partial(load.set_aside_unreadable, kind) for kind in RAW_TABLES]
+        skipped = all_at_once(spark, *set_aside)
         self.warehouse.ledger.mark(Step.LOADED, batches, self.run_time)
         per_table = [dict(zip(RAW_TABLES.values(), counts)) for counts in (rows, skipped)]
         return LoadReport(batches, *per_table, discovery.overflowing_batches)

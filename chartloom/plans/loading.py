@@ -7,7 +7,7 @@ import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -53,6 +53,8 @@ class RawLoad:
         )
         allowed = ErasedPersons(warehouse).removed_from(chosen)
         self._objects = with_document(allowed, "resource_json")
+        # Per type, the batches that may hold unreadable objects. Writing the rows narrows them.
+        self._suspect_batches = dict.fromkeys(RAW_TABLES, self._batches)
 
     @functools.cached_property
     def discovery(self) -> Discovery:
@@ -74,8 +76,13 @@ class RawLoad:
             logger.info("%s: added columns %s", RAW_TABLES[resource_type], ", ".join(added))
         return added
 
-    def rows(self, resource_type: str, load_date: date) -> DataFrame:
-        """One row per readable object of a type, once its raw table is wide enough for them."""
+    def rows(
+        self, resource_type: str, load_date: date, skipped: Observation | None = None
+    ) -> DataFrame:
+        """One row per readable object of a type, once its raw table is wide enough for them.
+
+        While the rows are made, `skipped` learns the `batches` in which an object gave none.
+        """
         self.widen(resource_type)
         schema = self._warehouse.source(RAW_TABLES[resource_type]).schema()
         fields = [
@@ -85,20 +92,30 @@ class RawLoad:
         if overflowing := self.discovery.overflowing_batches:
             whole = F.when(F.col("batch_name").isin(overflowing), F.col("resource_json"))
             fields.append(whole.alias(OVERFLOW_COLUMN, metadata={"kind": "json"}))
-        objects = self._objects_of(resource_type).where("readable")
-        return objects.withColumn("load_date", F.lit(load_date)).select(*fields, *_OWN_COLUMNS)
+        objects = self._objects_of(resource_type).withColumn("load_date", F.lit(load_date))
+        if skipped is not None:
+            batches = F.expr("collect_set(if(readable, NULL, batch_name))")
+            objects = objects.observe(skipped, batches.alias("batches"))
+        return objects.where("readable").select(*fields, *_OWN_COLUMNS)
 
     def write_rows(self, resource_type: str, load_date: date) -> int:
         """Replace the batches' rows in the type's raw table."""
         table = self._warehouse.source(RAW_TABLES[resource_type])
-        loaded = table.replace_partitions(self.rows(resource_type, load_date), self._batches)
+        skipped = Observation()
+        rows = self.rows(resource_type, load_date, skipped)
+        loaded = table.replace_partitions(rows, self._batches)
+        self._suspect_batches[resource_type] = skipped.get["batches"]
         logger.info("%s: %d rows loaded", RAW_TABLES[resource_type], loaded)
         return loaded
 
     def set_aside_unreadable(self, resource_type: str) -> int:
-        """Copy the objects that give no row to the quarantine, and count them."""
+        """Copy the objects that give no row to the quarantine, and count them.
+
+        After `write_rows`, only the batches in which it met such objects are read again.
+        """
         quarantine = unreadable_objects(self._warehouse, resource_type)
-        objects = self._objects_of(resource_type).where("NOT readable")
+        is_suspect = F.col("batch_name").isin(self._suspect_batches[resource_type])
+        objects = self._objects_of(resource_type).where(is_suspect & ~F.col("readable"))
         if "file_path" in objects.columns:
             # What was landed from a file here is JSON, so only imported objects are parsed again.
             objects = objects.where("file_path IS NULL")

@@ -9,9 +9,10 @@ from chartloom.operators.flatten import MAX_COLUMNS
 from chartloom.plans import status
 from chartloom.plans.ingest import Ingest, UnknownBatchError, ingest_each
 from chartloom.plans.landing import broken_files
-from chartloom.plans.loading import unreadable_objects
+from chartloom.plans.loading import RawLoad, unreadable_objects
 from chartloom.sources.inbox import FolderInbox, PackedInbox
 from chartloom.sources.schemas import INGEST_TABLES
+from chartloom.sources.tables import Table
 from chartloom.sources.warehouse import Warehouse
 from tests.builders import (
     NOON,
@@ -25,6 +26,7 @@ from tests.builders import (
     rows_of,
     write_files,
 )
+from tests.metrics import collect_measured
 
 
 @pytest.fixture
@@ -124,6 +126,46 @@ def test_stored_objects_win_and_stale_rows_go(spark, warehouse, ingest):
     assert rows_of(warehouse.read("raw_conditions"), "id") == [("kept",)]
 
 
+def test_only_batches_with_unreadable_objects_are_read_again(spark, warehouse, monkeypatch):
+    objects = [
+        landed("Cut/patient/p.json", "{"),
+        landed("Cut/patient/p.json", "{"),
+        landed("Cut/condition/c.json", condition("c")),
+        landed("Null/patient/p.json", "") | {"resource_json": None},
+        landed("Sound/patient/p.json", patient("p")),
+    ]
+    warehouse.landing_zone.replace(frame(spark, "landed_objects", objects).coalesce(1))
+    files_read, replace = {}, Table.replace_partitions
+
+    def noting_files(table, rows, batches):
+        if "/quarantine/" in table.path:
+            files_read[table.path] = sum(collect_measured(rows, "numFiles")[1])
+        return replace(table, rows, batches)
+
+    monkeypatch.setattr(Table, "replace_partitions", noting_files)
+    report = Ingest(warehouse, PackedInbox(frame(spark, "bundle_files", [])), NOON).run()
+    assert report.load.rows == {"raw_patients": 1, "raw_conditions": 1}
+    assert report.load.unreadable_objects == {"raw_patients": 3, "raw_conditions": 0}
+    patients = unreadable_objects(warehouse, "patient")
+    conditions = unreadable_objects(warehouse, "condition")
+    kept = rows_of(patients.read(), "batch_name", "resource_json")
+    assert kept == [("Cut", "{"), ("Cut", "{"), ("Null", None)]
+    assert conditions.read().isEmpty()
+    assert files_read == {patients.path: 2, conditions.path: 0}
+
+
+def test_a_sound_or_empty_load_clears_what_an_earlier_one_set_aside(spark, warehouse):
+    def set_aside(*texts):
+        objects = frame(spark, "landed_objects", [landed("A/patient/p.json", t) for t in texts])
+        load = RawLoad(warehouse, ["A"], objects=objects)
+        load.write_rows("patient", NOON.date())
+        load.set_aside_unreadable("patient")
+        return rows_of(unreadable_objects(warehouse, "patient").read(), "resource_json")
+
+    assert (set_aside("{"), set_aside(patient("p"))) == ([("{",)], [])
+    assert (set_aside("["), set_aside()) == ([("[",)], [])
+
+
 def test_a_later_batch_widens_the_raw_table(warehouse, ingest):
     ingest({"A/1.json": bundle(patient("a", multipleBirthBoolean=True))}).run()
     fields = {"multipleBirthBoolean": "yes", "meta": {"tag": ["t"]}, "batch": {"name": "theirs"}}
